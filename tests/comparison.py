@@ -36,13 +36,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, rows: list | None = None) -> None:
+    """The same column names, types and rows. Pass ``rows`` if the result has been collected already."""
     described = [(name, kind.lower()) for name, kind, *_ in query(data_dir, f"DESCRIBE {sql}")]
     assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in described]
-    assert_same_rows(result.collect(), query(data_dir, sql))
+    assert_same_rows(result.collect() if rows is None else rows, query(data_dir, sql))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after ``collect`` it shows what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _exact_values_first(row: tuple) -> tuple:
-    exact = [repr(value + 0 if hasattr(value, "quantize") else value) for value in row if not isinstance(value, float)]
+    exact = [(position, value) for position, value in enumerate(row) if not isinstance(value, float | None)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -12,9 +12,12 @@ from tillbook.sources.workspace import cached, scratch_folder
 def load_feed(uploads: DataFrame, feed: str, target: Target) -> None:
     """Replace the tables ``<feed>``, ``<feed>_quarantine`` and ``<feed>_skipped_files``, parsing each line once."""
     with cached(parse_uploads(uploads, feed)) as parsed:
-        target.replace(feed, parsed.where(F.col("status") == "ok").drop("line", "status"))
-        target.replace(f"{feed}_quarantine", rejected_lines(parsed))
-    target.replace(f"{feed}_skipped_files", skipped_files(uploads, feed))
+        tables = {
+            feed: parsed.where(F.col("status") == "ok").drop("line", "status"),
+            f"{feed}_quarantine": rejected_lines(parsed),
+            f"{feed}_skipped_files": skipped_files(uploads, feed),
+        }
+        target.replace_all(uploads.sparkSession, tables)
 
 
 def load_log(spark: SparkSession, feed: str, target: Target) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillbook.functions import csv_text
-from tillbook.operators.joins import shuffle_width
 from tillbook.sources.tables import DAY, FEED_TABLES, ID, TEXT, feed_header, feed_schema
 
 LINES_PER_BLOCK = 1_000
@@ -39,7 +38,7 @@ def data_lines(uploads: DataFrame, *kept: str) -> DataFrame:
         uploads.where(F.col("body").isNotNull())
         .withColumn("lines", csv_text.split_lines(F.col("body")))
         .select("file_id", *kept, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(shuffle_width(uploads), "file_id", "block_no")
+        .repartition("file_id", "block_no")
         .select("*", F.posexplode("block").alias("offset", "line"))
         .select("file_id", *kept, (F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1).alias("line_no"), "line")
         .where((F.col("line_no") > 1) & (F.col("line") != ""))

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe, with_positions
+from tillbook.operators.joins import as_lookup, join_null_safe, with_positions
 from tillbook.operators.ranking import top_ranked, with_running_totals
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
@@ -66,7 +66,7 @@ def recommend(purchases: DataFrame, products: DataFrame, k: int = 10, n_staples:
     taste = F.when(F.col("is_overall"), 0).otherwise(F.col("n_on_shelf") * F.col("shelf_share"))
     score = (taste + CHAIN_TASTE_PRODUCTS * F.col("chain_share")) / (F.col("n_owned") + CHAIN_TASTE_PRODUCTS)
     candidates = (
-        join_null_safe(places, shelves, [*shelf, "place"])
+        join_null_safe(places, as_lookup(shelves, max_row_bytes=128), [*shelf, "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")

@@ -1,14 +1,14 @@
-"""Exact counts of the items that occur together, for baskets of any size.
+"""Exact counts of the products that occur together, for baskets of any size.
 
-Joining baskets to themselves would cost the square of the largest one. Instead:
+A basket is the set of distinct catalogue products in one known order. Joining baskets to themselves
+would cost the square of the largest one. Instead:
 
-* items that are in too few baskets are dropped first, since no set with them can be frequent;
-* an ordinary basket has a bounded size, so walking through it costs a bounded amount per line;
-* bulk baskets go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). A pair that needs
-  ``s`` baskets must turn up outside the ``s - 1`` largest baskets of its rarer item. Those are never
-  walked through; pairs that were found elsewhere are only looked up in them.
-
-In a pair, the ``anchor`` is the item that is in fewer baskets and the ``partner`` the other one.
+* products that sold too rarely are dropped first, since no set with them can be frequent;
+* an ordinary basket has a bounded size, so walking through it costs a bounded amount per line, and
+  each task adds up its counts before they are shuffled;
+* bulk baskets are never gathered in one row, and go through a prefix filter (Chaudhuri, Ganti and
+  Kaushik, ICDE 2006). A pair ``a < b`` that needs ``s`` baskets must turn up outside the ``s - 1``
+  largest baskets of ``a``. Those are not walked through; pairs found elsewhere are looked up in them.
 """
 
 from dataclasses import dataclass
@@ -16,98 +16,126 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import shuffle_width, with_positions
 from tillbook.operators.ranking import top_ranked
+from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
 
-MAX_ORDINARY_SIZE = 512
-PAIR = ["anchor", "partner"]
+MAX_ORDINARY_LINES = 512
+PAIR = ["a", "b"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct ``(basket, item)`` rows, split by the size of their basket."""
+    """The baskets, prepared for finding what at least ``min_baskets`` of them have in common.
+
+    ``ordinary`` has one row per order with its sorted ``products``. ``bulk`` has one row per order and
+    ``product_id``, and is None if no order is that large. ``count`` is the number of both.
+    """
 
     ordinary: DataFrame
     bulk: DataFrame | None
-    item_counts: DataFrame
     count: int
+    min_baskets: int
+    block_size: int
 
     @classmethod
-    def of(cls, members: DataFrame, max_ordinary_size: int = MAX_ORDINARY_SIZE) -> "Baskets":
-        """Store and measure distinct rows of ``basket`` and ``item``."""
-        members = materialize(members)
-        item_counts = materialize(members.groupBy("item").agg(F.count("*").alias("item_count")))
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        is_bulk = F.col("size") > max_ordinary_size
-        count, n_bulk = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
-        if not n_bulk:
-            return cls(members, None, item_counts, count)
-        bulk_sizes = sizes.where(is_bulk).withColumn("n_blocks", F.ceil(F.col("size") / max_ordinary_size))
-        sized = materialize(members.join(materialize(bulk_sizes), "basket", "left"))
-        return cls(sized.where(F.col("size").isNull()), sized.where(is_bulk), item_counts, count)
-
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """``anchor``, ``partner`` and ``n_baskets`` of the pairs that at least so many baskets hold."""
-        sightings = self._ordinary_pairs(min_baskets)
-        if self.bulk is None:
-            return _count(sightings, PAIR).where(F.col("n_baskets") >= min_baskets)
-
-        bulk = materialize(self._with_frequent_item(self.bulk, min_baskets))
-        largest = top_ranked(bulk, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
-        skipped = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("skipped")))
-        walked = bulk.join(skipped.select("item", F.explode("skipped").alias("basket")), ["basket", "item"], "left_anti")
-        candidates = _count(sightings.unionByName(_bulk_pairs(walked, bulk)), PAIR)
-        hopeful = materialize(
-            candidates.join(skipped.withColumnRenamed("item", "anchor"), "anchor", "left").where(
-                F.col("n_baskets") + F.coalesce(F.array_size("skipped"), F.lit(0)) >= min_baskets
-            )
-        )
-        confirmed = (
-            hopeful.withColumn("basket", F.explode("skipped"))
-            .join(bulk.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-            .select(*PAIR, F.lit(1).alias("n_baskets"))
-        )
-        totals = hopeful.drop("skipped").unionByName(confirmed).groupBy(*PAIR).agg(F.sum("n_baskets").alias("n_baskets"))
-        return totals.where(F.col("n_baskets") >= min_baskets)
-
-    def frequent_sets(self, min_baskets: int) -> DataFrame:
-        """Sorted ``items`` and ``n_baskets`` of all sets of two or more items that at least so many baskets hold.
-
-        Sets grow by one item per pass, until a pass finds none. A basket only offers the items that
-        already extend the same prefix to a frequent set, so the work follows the size of the result
-        and not that of the basket.
+    def of(cls, sales: Sales, min_baskets: int, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> "Baskets":
+        """Gather and store the baskets. Raw line counts, cheap upper bounds, decide what is rare and what is bulk."""
+        sold = materialize(sales.in_catalogue(sales.items.groupBy("product_id").count()))
+        # A rare product becomes null rather than vanishing, because its basket still counts.
+        frequent = F.when(F.col("count") >= min_baskets, F.col("product_id")).alias("product_id")
+        lines = sales.items.join(sold, "product_id").select("order_id", frequent)
+
+        def of_known_orders(rows: DataFrame) -> DataFrame:
+            return materialize(rows.join(sales.orders, "order_id", "left_semi"))
+
+        bulk_orders = of_known_orders(sales.items.groupBy("order_id").count().where(F.col("count") > max_ordinary_lines))
+        bulk, n_bulk = None, 0
+        if not bulk_orders.isEmpty():
+            marked = materialize(lines.join(bulk_orders, "order_id", "left"))
+            lines = marked.where(F.col("count").isNull())
+            bulk = materialize(marked.where(F.col("count").isNotNull()).drop("count").distinct())
+            bulk, n_bulk = bulk.where(F.col("product_id").isNotNull()), bulk.select("order_id").distinct().count()
+        products = F.sort_array(F.collect_set("product_id")).alias("products")
+        ordinary = of_known_orders(lines.groupBy("order_id").agg(products))
+        return cls(ordinary, bulk, ordinary.count() + n_bulk, min_baskets, max_ordinary_lines)
+
+    def frequent_pairs(self) -> DataFrame:
+        """``a``, ``b`` and ``n_baskets`` of the pairs of products that enough baskets hold."""
+        counts = _count(_walk(self.ordinary), PAIR) if self.bulk is None else self._count_with_bulk()
+        return counts.where(F.col("n_baskets") >= self.min_baskets)
+
+    def with_product_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add ``n_a`` and ``n_b``, the numbers of baskets that hold each product of a pair."""
+        members = self.ordinary.select(F.explode("products").alias("product_id"))
+        if self.bulk is not None:
+            members = members.union(self.bulk.select("product_id"))
+        counts = materialize(members.groupBy("product_id").count())
+        return pairs.join(counts.toDF("a", "n_a"), "a").join(counts.toDF("b", "n_b"), "b")
+
+    def frequent_sets(self) -> DataFrame:
+        """Sorted ``products`` and ``n_baskets`` of all sets of two or more products that enough baskets hold.
+
+        A set starts from its rarest product and grows by one per pass, until a pass finds none. A basket
+        only offers products that already extend the same prefix to a frequent set, so the work follows
+        the size of the result and not that of the basket.
         """
-        pairs = materialize(self.frequent_pairs(min_baskets))
-        as_set = [F.array("anchor").alias("prefix"), F.col("partner").alias("item")]
-        found = newest = pairs.select(*as_set, "n_baskets")
-        sightings = self._sightings_of(pairs, min_baskets).select("basket", *as_set)
+        a_is_rarer = F.col("n_a") <= F.col("n_b")
+        as_sets = {
+            "prefix": F.array(F.when(a_is_rarer, F.col("a")).otherwise(F.col("b"))),
+            "last": F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")),
+        }
+        pairs = materialize(self.with_product_counts(self.frequent_pairs()).withColumns(as_sets))
+        found = newest = pairs.select("prefix", "last", "n_baskets")
+        sightings = self._sightings_of(pairs)
         while not newest.isEmpty():
-            offers = sightings.groupBy("basket", "prefix").agg(F.sort_array(F.collect_list("item")).alias("items"))
-            candidates = _walk(materialize(offers.where(F.size("items") > 1))).select(
-                "basket", F.array_append("prefix", F.col("anchor")).alias("prefix"), F.col("partner").alias("item")
+            offers = sightings.groupBy("order_id", "prefix").agg(F.sort_array(F.collect_list("last")).alias("products"))
+            candidates = _walk(materialize(offers.where(F.size("products") > 1))).select(
+                "order_id", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("last")
             )
-            newest = materialize(_count(candidates, ["prefix", "item"]).where(F.col("n_baskets") >= min_baskets))
-            sightings = candidates.join(newest, ["prefix", "item"], "left_semi")
+            newest = materialize(_count(candidates, ["prefix", "last"]).where(F.col("n_baskets") >= self.min_baskets))
+            sightings = candidates.join(newest, ["prefix", "last"], "left_semi")
             found = found.unionByName(newest)
-        return found.select(F.sort_array(F.array_append("prefix", F.col("item"))).alias("items"), "n_baskets")
-
-    def _with_frequent_item(self, members: DataFrame, min_baskets: int) -> DataFrame:
-        frequent = members.join(self.item_counts.where(F.col("item_count") >= min_baskets), "item")
-        return frequent.withColumn("rarest_first", F.struct("item_count", "item"))
-
-    def _ordinary_pairs(self, min_baskets: int) -> DataFrame:
-        members = self._with_frequent_item(self.ordinary, min_baskets)
-        baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("rarest_first"))["item"].alias("items"))
-        return _walk(baskets).select("basket", *PAIR)
+        return found.select(F.sort_array(F.array_append("prefix", F.col("last"))).alias("products"), "n_baskets")
 
-    def _sightings_of(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
-        """Which baskets hold which of the given pairs."""
-        sightings = self._ordinary_pairs(min_baskets).join(pairs, PAIR, "left_semi")
+    def _sightings_of(self, pairs: DataFrame) -> DataFrame:
+        """The given pairs, once for each ``order_id`` that holds them."""
+        sightings = _walk(self.ordinary).join(pairs, PAIR)
         if self.bulk is None:
             return sightings
-        offered = self.bulk.withColumnRenamed("item", "anchor").join(pairs, "anchor")
-        held = offered.join(self.bulk.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-        return sightings.unionByName(held.select("basket", *PAIR))
+        offered = self.bulk.toDF("order_id", "a").join(pairs, "a")
+        return sightings.unionByName(offered.join(self.bulk.toDF("order_id", "b"), ["order_id", "b"], "left_semi"))
+
+    def _count_with_bulk(self) -> DataFrame:
+        sizes = materialize(self.bulk.groupBy("order_id").agg(F.count("*").alias("size")))
+        members = materialize(self.bulk.toDF("order_id", "a").join(sizes, "order_id"))
+        largest = top_ranked(members, ["a"], [F.desc("size"), "order_id"], self.min_baskets - 1)
+        skipped = materialize(largest.groupBy("a").agg(F.collect_list("order_id").alias("skipped")))
+        passed = members.join(skipped.withColumn("order_id", F.explode("skipped")), ["order_id", "a"], "left_anti")
+
+        seen = _count(_walk(self.ordinary).unionByName(self._partners_in_bulk(passed, members)), PAIR)
+        at_most = F.col("n_baskets") + F.coalesce(F.array_size("skipped"), F.lit(0))
+        hopeful = materialize(seen.join(skipped, "a", "left").where(at_most >= self.min_baskets))
+        confirmed = (
+            hopeful.withColumn("order_id", F.explode("skipped"))
+            .join(self.bulk.toDF("order_id", "b"), ["order_id", "b"], "left_semi")
+            .select(*PAIR, F.lit(1).alias("n_baskets"))
+        )
+        return hopeful.drop("skipped").unionByName(confirmed).groupBy(*PAIR).agg(F.sum("n_baskets").alias("n_baskets"))
+
+    def _partners_in_bulk(self, passed: DataFrame, members: DataFrame) -> DataFrame:
+        """Pairs for the members that passed the prefix filter. Each basket is cut into blocks that tasks share."""
+        n_blocks = F.ceil(F.col("size") / self.block_size)
+        block = (F.pmod(F.xxhash64("a"), n_blocks) + 1).alias("block")
+        blocks = members.groupBy("order_id", block).agg(F.collect_list("a").alias("partners"))
+        return (
+            with_positions(passed, n_blocks, "block")
+            .repartition(shuffle_width(passed), "order_id", "block")
+            .join(blocks.hint("merge"), ["order_id", "block"])
+            .select("order_id", "a", F.explode("partners").alias("b"))
+            .where(F.col("a") < F.col("b"))
+        )
 
 
 def _count(sightings: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,19 +143,7 @@ def _count(sightings: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _walk(rows: DataFrame) -> DataFrame:
-    """Take each element of the array ``items`` as ``anchor``, with each later one as ``partner``."""
-    anchors = rows.select("*", F.posexplode("items").alias("position", "anchor"))
-    return anchors.withColumn("partner", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))))
-
-
-def _bulk_pairs(anchors: DataFrame, members: DataFrame) -> DataFrame:
-    """The partners of the anchors that passed the prefix filter. A basket is cut into blocks that tasks share."""
-    block = F.pmod(F.xxhash64("item"), "n_blocks").alias("block")
-    blocks = members.groupBy("basket", block).agg(F.collect_list("rarest_first").alias("others"))
-    return (
-        anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .join(blocks, ["basket", "block"])
-        .withColumn("other", F.explode("others"))
-        .where(F.col("other") > F.col("rarest_first"))
-        .select("basket", F.col("item").alias("anchor"), F.col("other.item").alias("partner"))
-    )
+    """Take each element of the bounded array ``products`` as ``a``, with each later one as ``b``."""
+    firsts = rows.select("*", F.posexplode("products").alias("position", "a"))
+    later = F.slice("products", F.col("position") + 2, F.size("products"))
+    return firsts.withColumn("b", F.explode(later)).drop("products", "position")

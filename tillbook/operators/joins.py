@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.workspace import materialize
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null in its rows."""
@@ -55,3 +59,12 @@ def with_positions(rows: DataFrame, last: Column, name: str, block: int = 1_000)
     positions = F.sequence("_first", F.least("_last", F.col("_first") + block - 1))
     spread = blocks.repartition(shuffle_width(rows), *blocks.columns)
     return spread.select(*rows.columns, F.explode(positions).alias(name))
+
+
+def as_lookup(rows: DataFrame, max_row_bytes: int) -> DataFrame:
+    """Prepare the table that exploded rows are joined to: broadcast if its counted size allows, else merged.
+
+    Spark assumes that exploding does not enlarge a table, and left alone might broadcast that side.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored.count() * max_row_bytes <= MAX_BROADCAST_BYTES else "merge")

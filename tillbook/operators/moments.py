@@ -5,35 +5,68 @@ mean and be flagged. The test is therefore made on decimal sums, with the square
 Only where those exceed 38 digits does floating point stand in.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, ratio
 
 
-def with_moments(rows: DataFrame, value: str, frame: WindowSpec, padded_to: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Frame:
+    """A window frame: a window's ``rowsBetween`` or ``rangeBetween``, and the bounds to call it with."""
+
+    between: Callable[[int, int], WindowSpec]
+    start: int
+    end: int
+
+    @property
+    def window(self) -> WindowSpec:
+        """The window with this frame."""
+        return self.between(self.start, self.end)
+
+    def exact_sum(self, decimal: Column) -> Column:
+        """The sum over the frame: zero without values, null on overflow.
+
+        Spark adds up a sliding frame anew for every row, which is slow for wide decimals. The difference
+        of two running sums costs two additions per row, and with decimals it loses nothing.
+        """
+
+        def running(end: int) -> Column:
+            so_far = self.between(Window.unboundedPreceding, end)
+            return F.when(F.count(decimal).over(so_far) > 0, F.try_sum(decimal).over(so_far)).otherwise(0)
+
+        if self.start == Window.unboundedPreceding:
+            return running(self.end)
+        return F.try_subtract(running(self.end), running(self.start - 1))
+
+
+def with_moments(rows: DataFrame, value: str, frame: Frame, padded_to: int | None = None) -> DataFrame:
     """Add the struct ``moments``, which describes the non-null values in each row's frame.
 
     Its fields are ``n_values``, ``n``, ``total``, ``mean``, ``sd`` and ``spread``, the exact value of
     ``n * (n - 1) * variance``. ``padded_to`` fills the frame up with zeros to that ``n``. The mean needs
     one value and the deviation two; with fewer they are null.
     """
-    exact, rough = F.col(value).cast(MONEY), F.col(value).cast("double")
-    squared = rows.withColumns({"_exact": exact, "_square": F.try_multiply(exact, exact), "_rough": rough})
-    sums = F.struct(
-        F.count("_exact").over(frame).alias("n_values"),
-        F.count("_square").over(frame).alias("n_squares"),
-        F.sum("_exact").over(frame).alias("total"),
-        F.try_sum("_square").over(frame).alias("squares"),
-        F.var_pop("_rough").over(frame).alias("variance"),
-    )
-    n_values, total = F.col("_sums.n_values"), F.col("_sums.total")
+    exact = F.col(value).cast(MONEY)
+    terms = {"_exact": exact, "_square": F.try_multiply(exact, exact), "_rough": F.col(value).cast("double")}
+    sums = {
+        "_n_values": F.count("_rough").over(frame.window),
+        "_n_squares": F.count("_has_square").over(frame.window),
+        "_total": frame.exact_sum(F.col("_exact")),
+        "_squares": frame.exact_sum(F.col("_square")),
+        "_variance": F.var_pop("_rough").over(frame.window),
+    }
+    summed = rows.withColumns(terms).withColumn("_has_square", F.when(F.col("_square").isNotNull(), 1)).withColumns(sums)
+
+    n_values, total, spread = F.col("_n_values"), F.col("_total"), F.col("_spread")
     n = n_values if padded_to is None else F.lit(padded_to).cast("bigint")
-    squares = F.when(F.col("_sums.n_squares") == n_values, F.col("_sums.squares"))
-    spread = F.try_subtract(F.try_multiply(squares, n), F.try_multiply(total, total))
-    rough_spread = n * n_values * F.col("_sums.variance") + F.pow(total, 2) * ratio(n - n_values, n_values)
+    squares = F.when(F.col("_n_squares") == n_values, F.col("_squares"))
+    summed = summed.withColumn("_spread", F.try_subtract(F.try_multiply(squares, n), F.try_multiply(total, total)))
+    rough_spread = n * n_values * F.col("_variance") + F.pow(total, 2) * ratio(n - n_values, n_values)
     moments = F.struct(
         n_values.alias("n_values"),
         n.alias("n"),
@@ -42,7 +75,7 @@ def with_moments(rows: DataFrame, value: str, frame: WindowSpec, padded_to: int
         ratio(total, n).alias("mean"),
         F.sqrt(ratio(F.coalesce(spread.cast("double"), rough_spread), n * (n - 1))).alias("sd"),
     )
-    return squared.withColumn("_sums", sums).select(*rows.columns, moments.alias("moments"))
+    return summed.select(*rows.columns, moments.alias("moments"))
 
 
 def stands_out(value: Column, moments: Column, deviations: float) -> Column:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tillbook.sources.workspace import materialize
 
 
+def greatest_first(amount: str) -> list[Column]:
+    """The exact descending order of a wide decimal, nulls last.
+
+    Sorting unpacks wide decimals for every comparison. Their nearest doubles settle almost all of them.
+    """
+    return [F.col(amount).cast("double").desc(), F.desc(amount)]
+
+
 def top_ranked(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str = "ranking"
 ) -> DataFrame:
@@ -57,11 +65,15 @@ def descending_ranks(rows: DataFrame, group: Sequence[str], value: str, name: st
     """
     counts = rows.groupBy(*group, value).count()
     ranked = with_running_totals(counts, group, [F.desc(value)], {"rows": F.col("count")})
-    return ranked.select(*group, value, (F.col("rows_before") + 1).cast("int").alias(name))
+    return ranked.select(*group, value, (F.col("rows_before") + 1).alias(name))
+
+
+def with_row_number(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows from 1 in ascending order of a unique key; text is ordered by code point."""
+    numbered = with_running_totals(rows, [], [key], {"rows": F.lit(1)})
+    return numbered.select((F.col("rows_before") + 1).cast("int").alias(name), *rows.columns)
 
 
 def number_distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Number a column's distinct non-null values from 1 in ascending order; text is ordered by code point."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    numbered = with_running_totals(values, [], [column], {"values": F.lit(1)})
-    return numbered.select((F.col("values_before") + 1).cast("int").alias(name), column)
+    """A column's distinct non-null values, numbered from 1 in ascending order."""
+    return with_row_number(rows.select(column).where(F.col(column).isNotNull()).distinct(), column, name)

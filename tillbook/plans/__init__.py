@@ -2,7 +2,7 @@
 
 from tillbook.plans.analytics import result_tables_audit, sales_analytics_job
 from tillbook.plans.corrections import merge_item_corrections, top_products_restatement
-from tillbook.plans.exports import raw_feed_export, sales_enriched
+from tillbook.plans.exports import raw_feed_export, sales_enriched, scan_csv_inferred
 from tillbook.plans.incremental import monthly_kpis_incremental
 from tillbook.plans.price_history import product_price_history
 from tillbook.plans.releases import publish_results_after_stop
@@ -24,5 +24,6 @@ __all__ = [
     "result_tables_audit",
     "sales_analytics_job",
     "sales_enriched",
+    "scan_csv_inferred",
     "top_products_restatement",
 ]

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.operators.changes import latest_per_key
-from tillbook.operators.ranking import top_ranked
+from tillbook.operators.ranking import greatest_first, top_ranked
 from tillbook.operators.sales import Sales
 from tillbook.sources.deliveries import split_deliveries
-from tillbook.sources.partitioned import PartitionedTable, id_bucket
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
 from tillbook.sources.tables import FLAG, ID, INT, LINE_CONTENT, MOMENT, SCHEMAS, TEXT, read_table, schema_of
 from tillbook.sources.workspace import materialize, scratch_folder
 
@@ -34,7 +34,8 @@ class CorrectedLines:
     An older correction that arrives late therefore loses, and cannot bring a line back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: IdBuckets = IdBuckets()) -> None:
+        self.bucket = buckets.of("order_item_id")
         columns = schema_of(
             order_item_id=ID, **LINE_CONTENT, correction_id=ID, corrected_at=MOMENT, deleted=FLAG, bucket=INT
         )
@@ -46,13 +47,13 @@ class CorrectedLines:
     def load(self, items: DataFrame) -> None:
         """Start afresh from the raw lines, each once."""
         lines = items.select("order_item_id", *LINE_CONTENT).distinct()
-        self.table.replace(lines.withColumns({"deleted": F.lit(False), "bucket": id_bucket("order_item_id")}))
+        self.table.replace(lines.withColumns({"deleted": F.lit(False), "bucket": self.bucket}))
 
     def merge(self, corrections: DataFrame, delivery: str) -> None:
         """Apply a named delivery, rewriting only the buckets it touches. Unusable corrections are set aside."""
         self.set_aside.replace_partitions(corrections.where(~is_applicable()).withColumn("delivery", F.lit(delivery)))
-        winners = winning_corrections(corrections).withColumn("bucket", id_bucket("order_item_id"))
-        self.table.merge(materialize(winners), _keep_newer)
+        winners = materialize(winning_corrections(corrections).withColumn("bucket", self.bucket))
+        self.table.rewrite(distinct_values(winners, "bucket"), lambda stored: _keep_newer(stored, winners))
 
     def read(self) -> DataFrame:
         """The lines as they now stand, with the ``correction_id`` that set them, null if untouched."""
@@ -107,7 +108,7 @@ def top_products_restatement(spark: SparkSession, data_dir: str, k: int = 10) ->
         return F.max(F.when(F.col("version") == version, F.col(column))).alias(f"{version}_{column}")
 
     entries = (
-        top_ranked(versions, ["order_date", "version"], [F.desc("total")], k)
+        top_ranked(versions, ["order_date", "version"], greatest_first("total"), k)
         .groupBy("order_date", "product_id")
         .agg(*[entry_in(version, column) for version in ("old", "new") for column in ("ranking", "total")])
     )

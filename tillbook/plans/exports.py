@@ -9,6 +9,7 @@ from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
+from tillbook.session import for_each_at_once
 from tillbook.sources.csv_feeds import read_feed, write_feed
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import FEED_TABLES, TEXT, feed_schema, read_table
@@ -20,8 +21,11 @@ def export_feeds(
 ) -> str:
     """Replace the CSV feeds under ``<destination>/<prefix>`` with the raw tables, and return that folder."""
     folder = f"{destination.rstrip('/')}/{prefix.strip('/')}".rstrip("/")
-    for feed in feeds:
+
+    def export(feed: str) -> None:
         write_feed(read_table(spark, data_dir, FEED_TABLES[feed]), folder, feed)
+
+    for_each_at_once(spark, feeds, export)
     return folder
 
 
@@ -54,6 +58,12 @@ def raw_feed_export(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def scan_csv_inferred(spark: SparkSession, data_dir: str, output: str | None = None, feed: str = "orders") -> DataFrame:
+    """Export one feed and read it the way a receiver without our schema would: with inferred types."""
+    folder = export_feeds(spark, data_dir, output or scratch_folder(spark, "export"), feeds=[feed])
+    return read_feed(spark, folder, feed, infer_types=True)
+
+
 def enrich(sales: Sales) -> DataFrame:
     """Every sale line with the columns of its order and product, its ``importe_total`` and its month, ``mes``."""
     names = dict.fromkeys(name for feed in ("order_items", "orders", "products") for name in feed_schema(feed).names)

@@ -11,7 +11,7 @@ from tillbook.functions.dates import moment, month_label, received_before
 from tillbook.operators.sales import Sales
 from tillbook.reports.kpis import product_month_kpis
 from tillbook.sources import files
-from tillbook.sources.partitioned import PartitionedTable, is_among
+from tillbook.sources.partitioned import PartitionedTable, distinct_values, is_among
 from tillbook.sources.tables import COUNT, FLAG, ID, MOMENT, TEXT, schema_of
 from tillbook.sources.workspace import scratch_folder
 
@@ -73,8 +73,7 @@ def _just_after_last_arrival(sales: Sales) -> datetime | None:
 def _months_with_news(sales: Sales, since: datetime) -> list[str | None]:
     """A line is new if it or its order is. Asking twice gives each join one side that the scan has made small."""
     is_new = ~received_before(since)
-    by_line, by_order = (part.lines().select("order_date") for part in (sales.where_items(is_new), sales.where_orders(is_new)))
-    return [row[0] for row in by_line.union(by_order).select(month_label()).distinct().collect()]
+    return distinct_values(sales.where_items(is_new).lines().union(sales.where_orders(is_new).lines()), month_label())
 
 
 def monthly_kpis_incremental(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.reports.pricing import daily_prices
 from tillbook.sources.deliveries import split_deliveries
-from tillbook.sources.partitioned import PartitionedTable, id_bucket
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
 from tillbook.sources.tables import DAY, INT, SCHEMAS, read_table, schema_of
 from tillbook.sources.workspace import scratch_folder
 
@@ -17,13 +17,15 @@ class PriceHistory:
     none, but is kept: a backdated entry that arrives later may turn it into a change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: IdBuckets = IdBuckets()) -> None:
+        self.bucket = buckets.of("product_id")
         columns = schema_of(*SCHEMAS["price_changes"], valid_to=DAY, version=INT, bucket=INT)
         self.table = PartitionedTable(spark, f"{folder}/price_history", columns, ["bucket"])
 
     def merge(self, price_changes: DataFrame) -> None:
         """Take in a delivery of entries and redraw the periods in the buckets that it touches."""
-        self.table.merge(price_changes.withColumn("bucket", id_bucket("product_id")), _redraw_periods)
+        delivery = price_changes.withColumn("bucket", self.bucket)
+        self.table.rewrite(distinct_values(delivery, "bucket"), lambda stored: _redraw_periods(stored, delivery))
 
     def read(self) -> DataFrame:
         """The periods. ``valid_to`` is exclusive, and null for the price that is still in force."""

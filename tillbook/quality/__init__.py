@@ -1,14 +1,22 @@
 """Checks of the raw tables: what is wrong with them, and what that does to the reports."""
 
 from tillbook.quality.accounts import duplicate_customer_accounts
-from tillbook.quality.lines import net_price_check, order_items_quarantine, revenue_reconciliation
+from tillbook.quality.lines import (
+    historic_price_check,
+    net_price_check,
+    order_items_quarantine,
+    revenue_arrival_curve,
+    revenue_reconciliation,
+)
 from tillbook.quality.rules import feed_key_checks, feed_value_checks
 
 __all__ = [
     "duplicate_customer_accounts",
     "feed_key_checks",
     "feed_value_checks",
+    "historic_price_check",
     "net_price_check",
     "order_items_quarantine",
+    "revenue_arrival_curve",
     "revenue_reconciliation",
 ]

@@ -2,13 +2,15 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.business import MAX_DISCOUNT
 from tillbook.functions.dates import month_label, month_start, received_date
-from tillbook.functions.money import MONEY, line_amount, money_sum
+from tillbook.functions.money import MONEY, line_amount, money_sum, ratio
 from tillbook.operators.sales import Sales
+from tillbook.reports.pricing import with_historic_price
+from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import scratch_folder
 
 # Discounts are stored to three decimals and prices to two, so a right price can be off by this much.
@@ -16,12 +18,11 @@ DISCOUNT_ROUNDING = Decimal("0.0005")
 PRICE_ROUNDING = Decimal("0.01")
 
 
-def net_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines, each once, that were charged something other than today's list price less their discount."""
+def mispriced_lines(lines: DataFrame) -> DataFrame:
+    """The lines, each once, whose price differs from ``list_price`` less discount by more than rounding explains."""
     list_price = F.col("list_price")
     expected = F.round(list_price * (1 - F.col("discount")), 2).cast("decimal(15,2)")
     difference = (F.col("unit_price") - expected).cast("decimal(15,2)")
-    lines = Sales.read(spark, data_dir).with_products()
     mispriced = lines.where(F.abs(difference) > list_price * DISCOUNT_ROUNDING + PRICE_ROUNDING)
     # Copies are identical, so they are removed last, when few rows are left to shuffle.
     return mispriced.select(
@@ -34,6 +35,23 @@ def net_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def net_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that were charged something other than today's list price less their discount."""
+    return mispriced_lines(Sales.read(spark, data_dir).with_products())
+
+
+def historic_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that were charged something other than the list price of their own day less their discount.
+
+    Against today's catalogue every older line of a repriced product looks wrong. This leaves the real
+    overrides and typing errors.
+    """
+    lines = Sales.read(spark, data_dir).having("order_date").with_orders()
+    days = lines.select("product_id", "order_date").distinct()
+    prices = with_historic_price(days, read_table(spark, data_dir, "price_changes"))
+    return mispriced_lines(lines.join(prices, ["product_id", "order_date"]))
+
+
 def _with_known_links(lines: DataFrame, sales: Sales) -> DataFrame:
     """Add ``order_date`` and the flags ``has_order`` and ``has_product``, which are true or null."""
     orders = sales.orders.select("order_id", "order_date", F.lit(True).alias("has_order"))
@@ -97,3 +115,23 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("n_rows").alias("n_rows"), money_sum(F.col("amount") * F.col("n_rows")).alias("amount"))
         .select(month_label("month").alias("received_month"), "bucket", "n_rows", "amount")
     )
+
+
+def revenue_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a month's revenue is known 0, 1, 2 … days after the sale, to judge when a report is final.
+
+    A line is known once both it and its order's header have arrived. Wrong till clocks show as lags
+    that are negative or years long.
+    """
+    sales = Sales.read(spark, data_dir).priced().having("order_date")
+    orders = sales.orders.withColumn("header_date", received_date())
+    lag = F.datediff(F.greatest(received_date(), "header_date"), "order_date")
+    steps = (
+        Sales(sales.items, orders, sales.products)
+        .lines()
+        .groupBy(month_start().alias("month"), lag.alias("lag_days"))
+        .agg(F.count("*").alias("n_lines"), money_sum().alias("revenue"))
+    )
+    month = Window.partitionBy("month")
+    known_share = ratio(F.sum("revenue").over(month.orderBy("lag_days")), F.sum("revenue").over(month))
+    return steps.withColumn("known_share", known_share).withColumn("month", month_label("month"))

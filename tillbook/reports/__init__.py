@@ -23,6 +23,7 @@ from tillbook.reports.estimates import (
 from tillbook.reports.kpis import category_growth, monthly_kpis_by_category, monthly_kpis_by_product, sales_cube
 from tillbook.reports.orders import order_audit_sample, order_totals, ticket_percentiles
 from tillbook.reports.outliers import (
+    daily_store_sales,
     outlier_day_drivers,
     outliers_calendar_30d,
     outliers_daily_store,
@@ -56,6 +57,7 @@ __all__ = [
     "customer_rfm_scores",
     "daily_product_rank",
     "daily_product_totals",
+    "daily_store_sales",
     "discount_band_sales",
     "dormant_products",
     "frequent_itemsets",

@@ -15,27 +15,11 @@ from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
 
 
-def order_baskets(sales: Sales) -> Baskets:
-    """The baskets of all orders that have a sale line."""
-    members = sales.with_products().select("order_id", "product_id").distinct()
-    return Baskets.of(members.join(sales.orders, "order_id", "left_semi").toDF("basket", "item"))
-
-
-def _links(baskets: Baskets, min_baskets: int) -> DataFrame:
-    return baskets.frequent_pairs(min_baskets).select(
-        F.least("anchor", "partner").alias("a"), F.greatest("anchor", "partner").alias("b"), "n_baskets"
-    )
-
-
-def _with_product_counts(links: DataFrame, baskets: Baskets) -> DataFrame:
-    return links.join(baskets.item_counts.toDF("a", "n_a"), "a").join(baskets.item_counts.toDF("b", "n_b"), "b")
-
-
 def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least five baskets, with support, confidence and lift, for cross-selling."""
-    baskets = order_baskets(Sales.read(spark, data_dir))
+    baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
     together, n_a, n_b = F.col("n_baskets"), F.col("n_a"), F.col("n_b")
-    return _with_product_counts(_links(baskets, min_baskets), baskets).select(
+    return baskets.with_product_counts(baskets.frequent_pairs()).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         "n_baskets",
@@ -48,10 +32,10 @@ def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5)
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:
     """Every set of two or more products that at least twenty baskets hold whole, as candidates for bundles."""
-    baskets = order_baskets(Sales.read(spark, data_dir))
-    return baskets.frequent_sets(min_baskets).select(
-        F.array_join(F.col("items").cast("array<string>"), ",").alias("products"),
-        F.size("items").alias("n_products"),
+    baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
+    return baskets.frequent_sets().select(
+        F.array_join(F.col("products").cast("array<string>"), ",").alias("products"),
+        F.size("products").alias("n_products"),
         "n_baskets",
         (F.col("n_baskets") / baskets.count).alias("support"),
     )
@@ -65,8 +49,8 @@ def product_affinity_groups(
     Two products are linked if enough baskets hold both, and these make up at least ``min_overlap`` of
     the baskets that hold one or the other. A group is named after its smallest product id.
     """
-    baskets = order_baskets(Sales.read(spark, data_dir))
-    pairs = _with_product_counts(_links(baskets, min_baskets), baskets)
+    baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
+    pairs = baskets.with_product_counts(baskets.frequent_pairs())
     holding_either = F.col("n_a") + F.col("n_b") - F.col("n_baskets")
     links = materialize(pairs.where(F.col("n_baskets") >= holding_either * min_overlap).select("a", "b"))
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("n_links"))
@@ -79,6 +63,6 @@ def product_affinity_groups(
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str, min_baskets: int = 2, steps: int = 20) -> DataFrame:
     """The products that anchor baskets: PageRank on the network whose weights are the shared baskets."""
-    baskets = order_baskets(Sales.read(spark, data_dir))
-    links = materialize(_links(baskets, min_baskets).withColumnRenamed("n_baskets", "weight"))
+    baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
+    links = materialize(baskets.frequent_pairs().withColumnRenamed("n_baskets", "weight"))
     return page_rank(links, steps).withColumnRenamed("node", "product_id")

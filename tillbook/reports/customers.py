@@ -149,12 +149,19 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = purchases.withColumns(
         {"nth": F.row_number().over(in_turn), "gap": F.datediff("order_date", F.lag("order_date").over(in_turn))}
     )
-    products = gaps.groupBy("product_id").agg(
-        F.count_if(F.col("nth") == 1).alias("n_buyers"),
-        F.count_if(F.col("nth") == 2).alias("n_repeat_buyers"),
-        F.count("gap").alias("n_gaps"),
-        F.avg("gap").alias("mean_gap_days"),
-        F.median("gap").alias("median_gap_days"),
+    gap, times = F.col("gap"), F.col("times")
+    n_gaps = or_zero(F.sum(F.when(gap.isNotNull(), times)))
+    products = (
+        gaps.groupBy("product_id", "gap")
+        .agg(F.count("*").alias("times"), F.count_if(F.col("nth") == 2).alias("second_purchases"))
+        .groupBy("product_id")
+        .agg(
+            (F.sum(times) - n_gaps).alias("n_buyers"),
+            F.sum("second_purchases").alias("n_repeat_buyers"),
+            n_gaps.alias("n_gaps"),
+            ratio(F.sum(gap * times), n_gaps).alias("mean_gap_days"),
+            F.percentile(gap, 0.5, times).alias("median_gap_days"),
+        )
     )
     return sales.in_catalogue(products)
 

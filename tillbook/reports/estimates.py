@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start, received_date
 from tillbook.functions.money import MONEY
-from tillbook.operators.ranking import number_distinct
+from tillbook.operators.joins import as_lookup, with_positions
+from tillbook.operators.ranking import with_row_number
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import materialize, scratch_folder
+from tillbook.sources.workspace import scratch_folder
 
 # Distinct-count sketches get 2**14 slots, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -87,19 +88,16 @@ def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     they meet the sketches.
     """
     orders = read_table(spark, data_dir, "shop_orders")
-    audiences = materialize(
+    audiences = (
         orders.where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("store_id")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience"))
     )
-    places = number_distinct(audiences, "store_id", "place")
-    numbered = places.join(audiences, "store_id").select("place", "store_id", "audience")
-    later = places.select(F.col("place").alias("place_b")).where(F.col("place_b") > 1)
+    stores = as_lookup(with_row_number(audiences, "store_id", "place"), max_row_bytes=16 << SKETCH_BITS)
     pairs = (
-        later.withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-        .repartition("place_a", "place_b")
-        .join(numbered.toDF("place_a", "store_a", "audience_a"), "place_a")
-        .join(numbered.toDF("place_b", "store_b", "audience_b"), "place_b")
+        with_positions(stores.select(F.col("place").alias("place_b")), F.col("place_b") - 1, "place_a")
+        .join(stores.toDF("place_a", "store_a", "audience_a"), "place_a")
+        .join(stores.toDF("place_b", "store_b", "audience_b"), "place_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

@@ -4,11 +4,11 @@ Every window here runs over daily totals. A partition therefore holds at most on
 day, however large a share of the lines one store or product has.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum, or_zero, ratio
-from tillbook.operators.moments import stands_out, with_moments
+from tillbook.operators.moments import Frame, stands_out, with_moments
 from tillbook.operators.sales import Sales
 
 HISTORY_DAYS = 30
@@ -20,17 +20,17 @@ def store_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("store_id", "order_date").agg(F.sum("amount").alias("ventas_dia"))
 
 
-def previous_selling_days(days: int = HISTORY_DAYS) -> WindowSpec:
+def previous_selling_days(days: int = HISTORY_DAYS) -> Frame:
     """A store's latest earlier days with sales, however long ago they were."""
-    return Window.partitionBy("store_id").orderBy("order_date").rowsBetween(-days, -1)
+    return Frame(Window.partitionBy("store_id").orderBy("order_date").rowsBetween, -days, -1)
 
 
-def previous_calendar_days(key: str, days: int = HISTORY_DAYS) -> WindowSpec:
+def previous_calendar_days(key: str, days: int = HISTORY_DAYS) -> Frame:
     """The rows of the same store or product that are dated up to so many days earlier."""
-    return Window.partitionBy(key).orderBy(F.unix_date("order_date")).rangeBetween(-days, -1)
+    return Frame(Window.partitionBy(key).orderBy(F.unix_date("order_date")).rangeBetween, -days, -1)
 
 
-def judge_days(days: DataFrame, history: WindowSpec | None = None, deviations: float = DEVIATIONS) -> DataFrame:
+def judge_days(days: DataFrame, history: Frame | None = None, deviations: float = DEVIATIONS) -> DataFrame:
     """Add to :func:`store_days` the ``moments`` of each day's history and whether the day ``is_high``."""
     judged = with_moments(days, "ventas_dia", history or previous_selling_days())
     return judged.withColumn("is_high", stands_out(F.col("ventas_dia"), F.col("moments"), deviations))
@@ -51,6 +51,22 @@ def _dated_store_sales(spark: SparkSession, data_dir: str) -> Sales:
     return Sales.read(spark, data_dir).priced().having("order_date", "store_id")
 
 
+def daily_store_sales(spark: SparkSession, data_dir: str, days: int = HISTORY_DAYS) -> DataFrame:
+    """Each store's daily takings with their rolling mean and deviation, for charts.
+
+    Unlike in the outlier report, a missing value stays null, so that it is not drawn as a slump.
+    """
+    totals = store_days(Sales.read(spark, data_dir).tickets())
+    return with_moments(totals, "ventas_dia", previous_selling_days(days)).select(
+        "store_id",
+        "order_date",
+        "ventas_dia",
+        F.col("moments.n").alias("n_history"),
+        F.col("moments.mean").alias("media_30d"),
+        F.col("moments.sd").alias("desviacion_30d"),
+    )
+
+
 def outliers_daily_store(
     spark: SparkSession, data_dir: str, days: int = HISTORY_DAYS, deviations: float = DEVIATIONS
 ) -> DataFrame:
@@ -75,7 +91,7 @@ def outliers_simulated_store(spark: SparkSession, data_dir: str, n_stores: int =
     """The outlier report over stand-in stores that receive the sale lines evenly at random.
 
     A line's store comes from a hash of its id, so neither reruns nor retried tasks nor another file
-    layout can change it. Copies of a line are dealt round the stores from there; they would otherwise
+    layout can change it. Copies of a line are dealt to the stores in turn from there; they would otherwise
     all land in one.
     """
     sales = Sales.read(spark, data_dir)
@@ -109,7 +125,7 @@ def outlier_day_drivers(spark: SparkSession, data_dir: str, days: int = HISTORY_
     )
     flagged = (
         judge_days(store_days(category_days), previous_selling_days(days))
-        .withColumn("history", F.collect_list("order_date").over(previous_selling_days(days)))
+        .withColumn("history", F.collect_list("order_date").over(previous_selling_days(days).window))
         .where("is_high")
     )
     relevant_days = flagged.select(
@@ -184,7 +200,7 @@ def store_baseline_clipped(spark: SparkSession, data_dir: str, deviations: float
     then replays all passes, however many there are, without a Spark job for each.
     """
     totals = store_days(_dated_store_sales(spark, data_dir).tickets())
-    with_smaller = Window.partitionBy("store_id").orderBy("ventas_dia").rowsBetween(Window.unboundedPreceding, 0)
+    with_smaller = Frame(Window.partitionBy("store_id").orderBy("ventas_dia").rowsBetween, Window.unboundedPreceding, 0)
     day = F.struct(
         F.col("moments.n").alias("position"),
         "ventas_dia",
@@ -230,7 +246,11 @@ def product_demand_spikes(
     """
     sales = Sales.read(spark, data_dir).where_items(F.col("quantity").isNotNull()).having("order_date")
     totals = sales.with_orders().groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
-    judged = with_moments(sales.in_catalogue(totals), "units", previous_calendar_days("product_id", days), days)
+    product = Window.partitionBy("product_id")
+    took = F.datediff("order_date", F.lag("order_date", min_selling_days).over(product.orderBy("order_date")))
+    # Most of the catalogue never sells that regularly, and is spared the costlier statistics.
+    paced = sales.in_catalogue(totals).withColumn("took", took).withColumn("took", F.min("took").over(product))
+    judged = with_moments(paced.where(F.col("took") <= days), "units", previous_calendar_days("product_id", days), days)
     moments = F.col("moments")
     is_spike = (moments["n_values"] >= min_selling_days) & stands_out(F.col("units"), moments, deviations)
     return judged.where(is_spike).select(

@@ -10,7 +10,7 @@ from tillbook.business import REPORT_DAY
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import MONEY, money_sum, or_zero, ratio
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.ranking import descending_ranks, top_ranked, with_running_totals
+from tillbook.operators.ranking import descending_ranks, greatest_first, top_ranked, with_running_totals
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
 
@@ -24,7 +24,7 @@ def product_days(lines: DataFrame) -> DataFrame:
 
 def best_sellers(totals: DataFrame, products: DataFrame, k: int = 10, keep_ties: bool = True) -> DataFrame:
     """Each day's ``k`` leading catalogue products among :func:`product_days`, with name and ``ranking``."""
-    order = [F.desc("importe_total")] if keep_ties else [F.desc("importe_total"), "product_id"]
+    order = greatest_first("importe_total") + ([] if keep_ties else ["product_id"])
     return top_ranked(_named(totals, products), ["order_date"], order, k)
 
 
@@ -81,7 +81,7 @@ def top_products_by_store_category(spark: SparkSession, data_dir: str, k: int =
     )
     chain = local.groupBy("month", "category", "product_id").agg(F.sum("revenue").alias("chain_revenue"))
     chain_ranks = descending_ranks(chain, ["month", "category"], "chain_revenue", "chain_ranking")
-    leaders = top_ranked(local, ["month", "store_id", "category"], [F.desc("revenue")], k, "store_ranking")
+    leaders = top_ranked(local, ["month", "store_id", "category"], greatest_first("revenue"), k, "store_ranking")
     leaders = leaders.join(chain.drop("category"), ["month", "product_id"])
     return join_null_safe(leaders, chain_ranks, ["month", "category", "chain_revenue"]).select(
         month_label("month").alias("month"),
@@ -90,7 +90,7 @@ def top_products_by_store_category(spark: SparkSession, data_dir: str, k: int =
         "category",
         "revenue",
         "store_ranking",
-        "chain_ranking",
+        F.col("chain_ranking").cast("int"),
     )
 
 

@@ -8,5 +8,5 @@ WITH sale_lines AS (
     GROUP BY ALL
 )
 SELECT order_date, product_id, product_name, unidades, total::DOUBLE AS importe_total,
-    (rank() OVER (PARTITION BY order_date ORDER BY total DESC NULLS LAST))::INT AS ranking
+    rank() OVER (PARTITION BY order_date ORDER BY total DESC NULLS LAST) AS ranking
 FROM totals

@@ -1,7 +1,9 @@
-"""The Spark session of the command line. Library functions accept any session."""
+"""Starting a session for the command line, and keeping one busy. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -30,3 +32,10 @@ def build_session(
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def for_each_at_once(spark: SparkSession, names: Iterable[str], write: Callable[[str], None]) -> None:
+    """Submit a few independent writes together, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        for job in [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]:
+            job.result()

@@ -9,17 +9,26 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources import files
 
-IDS_PER_BLOCK = 1 << 16
-N_BUCKETS = 4096
 
+@dataclass(frozen=True)
+class IdBuckets:
+    """Partitions for ids. A block of neighbouring ids shares one, so that changes to recent rows touch few.
 
-def id_bucket(column: str) -> Column:
-    """A partition for an id. Neighbouring ids share one, so that changes to recent rows touch few.
-
-    Stored tables depend on this mapping; they have to be loaded anew if it changes.
+    Choose a block of about a day's ids. A stored table has to be loaded anew if these numbers change.
     """
-    block = F.col(column) - F.pmod(column, F.lit(IDS_PER_BLOCK))
-    return F.pmod(F.xxhash64(block), F.lit(N_BUCKETS)).cast("int")
+
+    ids_per_block: int = 1 << 18
+    n_buckets: int = 4096
+
+    def of(self, column: str) -> Column:
+        """The bucket of each id in the column."""
+        block = F.call_function("div", F.col(column), F.lit(self.ids_per_block))
+        return F.pmod(F.xxhash64(block), F.lit(self.n_buckets)).cast("int")
+
+
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """Collect the values of a column that can only have few, such as days, months or buckets."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
 
 
 def is_among(column: Column, values: Sequence) -> Column:
@@ -30,30 +39,20 @@ def is_among(column: Column, values: Sequence) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one writer at a time.
-
-    The first partition column must have a bounded set of values, such as months or hash buckets,
-    because the values that a change touches are collected to prune the scan.
-    """
+    """A table with one writer at a time. Lists of ``partitions`` hold values of the first partition column."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        if files.exists(self.spark, self.path):
-            return self._read(self.path)
-        return self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema]).limit(0)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in."""
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """All rows, or those of some partitions; none before the first write."""
         if not files.exists(self.spark, self.path):
-            return self.read()
-        column = self.partition_by[0]
-        touched = [row[0] for row in rows.select(column).distinct().collect()]
-        return self.read().where(is_among(F.col(column), touched))
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        rows = self._read(self.path)
+        return rows if partitions is None else rows.where(is_among(F.col(self.partition_by[0]), partitions))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -67,20 +66,22 @@ class PartitionedTable:
         """Replace the partitions that the rows fall in and leave the files of all others alone."""
         self._writer(self._clustered(rows), "dynamic").parquet(self.path, mode="overwrite")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the changes fall in by ``combine(stored rows, changes)``.
+    def rewrite(self, partitions: Sequence, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by ``update(their rows)``, which must neither leave them nor empty one.
 
-        ``combine`` must not leave a partition empty. The new content depends on the files that it
-        replaces, so it is staged first: if the job dies while partitions are being swapped, the next
-        merge completes the swap from the staged copy before it reads anything.
+        The new content depends on the files that it replaces, so it is staged first. If the job dies
+        while partitions are being swapped, the next rewrite completes the swap from the staged copy
+        before it reads anything.
         """
         self._apply_staged()
-        merged = combine(self.read_partitions_of(changes), changes)
-        if not files.exists(self.spark, self.path):
-            self.replace_partitions(merged)
+        if not partitions:
             return
-        self._clustered(merged).write.parquet(self._staged, mode="overwrite")
-        self._apply_staged()
+        updated = update(self.read(partitions))
+        if files.exists(self.spark, self.path):
+            self._clustered(updated).write.parquet(self._staged, mode="overwrite")
+            self._apply_staged()
+        else:
+            self.replace_partitions(updated)
 
     @property
     def _staged(self) -> str:

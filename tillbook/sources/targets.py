@@ -1,15 +1,19 @@
 """Places that result tables are published to: a folder of Parquet tables or a JDBC database."""
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
+from tillbook.session import for_each_at_once
 from tillbook.sources import files
+from tillbook.sources.workspace import materialize
 
 PASSWORD_VARIABLE = "DB_PASSWORD"
+WRITE_ATTEMPTS = 3
 
 
 class TargetError(RuntimeError):
@@ -26,6 +30,10 @@ class FolderTarget:
         """Replace the table, columns and all."""
         rows.write.parquet(f"{self.folder}/{name}", mode="overwrite")
 
+    def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, side by side."""
+        for_each_at_once(spark, tables, lambda name: self.replace(name, tables[name]))
+
     def refill(self, name: str, rows: DataFrame, declared: StructType) -> None:
         """Replace the rows of a table that has the declared columns, creating it if it is missing."""
         self.replace(name, conform(rows, declared))
@@ -55,6 +63,11 @@ class DatabaseTarget:
         """Drop the table and create it anew from the rows."""
         self._write(name, rows)
 
+    def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, one after another so as to stay within the allowed connections."""
+        for name, rows in tables.items():
+            self.replace(name, rows)
+
     def refill(self, name: str, rows: DataFrame, declared: StructType) -> None:
         """Replace the table's rows but keep its definition; a missing table gets the declared columns."""
         options = {"truncate": "true"}
@@ -74,21 +87,34 @@ class DatabaseTarget:
             raise TargetError(f"Result table {name} is missing or cannot be read: {cause}") from error
         if split_by not in table.columns:
             return table
-        low, high = self._bounds(spark, name, split_by)
+        column = f"`{split_by}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{split_by}"'
+        low, high = self._ask(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}")
         if low is None:
             return table
         return reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high).load()
 
-    def _bounds(self, spark: SparkSession, name: str, column: str) -> tuple[int | None, int | None]:
-        """Ask the database for a column's range, so that its values need not travel over one connection."""
-        quoted = f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
-        query = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) bounds"
-        return tuple(spark.read.format("jdbc").options(**self._options(query)).load().first())
-
     def _write(self, name: str, rows: DataFrame, **options: str) -> None:
+        """Overwrite the table and check its row count.
+
+        The rows are computed first, so that a failing query leaves the old table alone. A task that is
+        lost just after its commit runs again and inserts its rows twice; the load is then repeated.
+        """
+        finished = materialize(rows)
+        expected = finished.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._load(name, finished, options)
+            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n_rows FROM {name}")[0] == expected:
+                return
+        raise TargetError(f"Table {name} does not hold the {expected} rows that were written to it.")
+
+    def _load(self, name: str, rows: DataFrame, options: Mapping[str, str]) -> None:
         writer = rows.repartition(self.max_connections).write.format("jdbc").mode("overwrite")
         writer.options(**self._options(name), **options).save()
 
+    def _ask(self, spark: SparkSession, aggregate: str) -> Row:
+        """Let the database compute one row, so that the table need not travel over one connection for it."""
+        return spark.read.format("jdbc").options(**self._options(f"({aggregate}) answer")).load().first()
+
     def _options(self, table: str) -> dict[str, str | int]:
         login = {key: value for key, value in {"user": self.user, "password": self.password}.items() if value}
         sizes = {"numPartitions": self.max_connections, "batchsize": 10_000, "fetchsize": 10_000}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, received_date
 from tillbook.operators.changes import upsert
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import COUNT, ID, INT, MOMENT, TEXT, schema_of
 from tillbook.sources.workspace import cached
 from tillbook.streaming.job import StreamingJob
@@ -50,11 +51,16 @@ class ArrivalMonitor(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as updated:
-            self.hours.merge(updated, lambda stored, changes: upsert(stored, changes, ["window_start", "store_id"]))
+            months = distinct_values(updated, "month")
+            self.hours.rewrite(months, lambda stored: upsert(stored, updated, ["window_start", "store_id"]))
+
+    def read(self) -> DataFrame:
+        """The counts of every hour and store with orders."""
+        return self.hours.read().drop("month")
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order headers through the monitor and return the stored hourly rows."""
     job = ArrivalMonitor(spark, output)
     job.backfill(data_dir)
-    return job.hours.read().drop("month")
+    return job.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import month_label, received_date
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import SCHEMAS, TEXT, schema_of
 from tillbook.streaming.job import StreamingJob
 
@@ -18,17 +19,22 @@ class LineDeduplication(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.lines = self._table("order_lines", schema_of(*SCHEMAS["order_items"], received_month=TEXT), "received_month")
+        columns = schema_of(*SCHEMAS["order_items"], received_month=TEXT)
+        self.lines = self._table("order_lines", columns, "received_month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         month = month_label(received_date())
-        stored = self.lines.read_partitions_of(batch.select(month.alias("received_month")))
+        stored = self.lines.read(distinct_values(batch, month))
         new_lines = batch.dropDuplicates(["order_item_id"]).join(stored, "order_item_id", "left_anti")
         self.lines.append(new_lines.withColumn("received_month", month))
 
+    def read(self) -> DataFrame:
+        """Every line that has arrived, once."""
+        return self.lines.read().drop("received_month")
+
 
 def stream_item_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order lines through the deduplication and return the stored table."""
     job = LineDeduplication(spark, output)
     job.backfill(data_dir)
-    return job.lines.read().drop("received_month")
+    return job.read()

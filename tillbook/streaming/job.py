@@ -45,6 +45,10 @@ class StreamingJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's current result, from its stored tables."""
+
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run a batch at each interval, or without one stop when all is read."""
         limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}

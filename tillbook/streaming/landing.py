@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label
 from tillbook.ingest.uploads import parse_uploads, rejected_lines, skipped_files
 from tillbook.operators.changes import add_once
-from tillbook.sources.partitioned import id_bucket
+from tillbook.sources.partitioned import IdBuckets, distinct_values
 from tillbook.sources.tables import COUNT, DAY, ID, INT, MOMENT, TEXT, schema_of
-from tillbook.sources.workspace import cached, materialize
+from tillbook.sources.targets import FolderTarget
+from tillbook.sources.workspace import cached
 from tillbook.streaming.job import StreamingJob
 
 # Where and when a line gave an order, then what it said. Of an order's sightings, the least counts.
@@ -24,42 +25,48 @@ class OrderFileIntake(StreamingJob):
 
     inputs = ("feed_files",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: IdBuckets = IdBuckets()) -> None:
         super().__init__(spark, folder)
-        sightings = schema_of(order_id=ID, sighting=SIGHTING, bucket=INT, batch_id=COUNT)
+        self.buckets = buckets
+        sightings = schema_of(order_id=ID, sighting=SIGHTING, displaced=SIGHTING, bucket=INT, batch_id=COUNT)
         counts = schema_of(store_id=ID, order_date=DAY, n_orders=COUNT, batch_id=COUNT, month=TEXT)
         self.first_sightings = self._table("first_sightings", sightings, "bucket", "batch_id")
         self.order_counts = self._table("order_counts", counts, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        skipped_files(batch, "orders").write.parquet(f"{self.folder}/skipped_files/batch_id={batch_id}", "overwrite")
         with cached(parse_uploads(batch, "orders")) as parsed:
-            rejected_lines(parsed).write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", "overwrite")
-            accepted = parsed.where(F.col("status") == "ok").withColumn("bucket", id_bucket("order_id"))
-            winners = materialize(self._new_winners(accepted, batch_id))
-        self.first_sightings.replace_partitions(winners.withColumn("batch_id", F.lit(batch_id)))
+            refused = {
+                f"quarantine/batch_id={batch_id}": rejected_lines(parsed),
+                f"skipped_files/batch_id={batch_id}": skipped_files(batch, "orders"),
+            }
+            FolderTarget(self.folder).replace_all(batch.sparkSession, refused)
+            winners = self._log_winners(parsed.where(F.col("status") == "ok"), batch_id)
 
-        keys = ["month", "store_id", "order_date"]
         moves = winners.select(F.inline(F.array_compact(F.array(_move("sighting", 1), _move("displaced", -1)))))
-        self.order_counts.merge(
-            moves.withColumn("month", month_label()),
-            lambda stored, changes: add_once(stored, changes, keys, ["n_orders"], batch_id),
+        moves, keys = moves.withColumn("month", month_label()), ["month", "store_id", "order_date"]
+        self.order_counts.rewrite(
+            distinct_values(moves, "month"), lambda stored: add_once(stored, moves, keys, ["n_orders"], batch_id)
         )
 
     def read(self) -> DataFrame:
         """The number of orders per store and day."""
         return self.order_counts.read().where(F.col("n_orders") > 0).select("store_id", "order_date", "n_orders")
 
-    def _new_winners(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        earliest = accepted.groupBy("bucket", "order_id").agg(F.min(F.struct(*SIGHTING.names)).alias("sighting"))
-        logged = self.first_sightings.read_partitions_of(accepted).where(F.col("batch_id") < batch_id)
-        rivals = logged.select("bucket", "order_id", F.col("sighting").alias("rival"))
-        compared = (
-            earliest.join(rivals, ["bucket", "order_id"], "left")
-            .groupBy("bucket", "order_id", "sighting")
+    def _log_winners(self, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """Log the batch's lines that are earlier than any read before, and return them from the log."""
+        bucket = self.buckets.of("order_id")
+        buckets = distinct_values(accepted, bucket)
+        logged = self.first_sightings.read(buckets).where(F.col("batch_id") < batch_id)
+        winners = (
+            accepted.groupBy("order_id")
+            .agg(F.min(F.struct(*SIGHTING.names)).alias("sighting"))
+            .join(logged.select("order_id", F.col("sighting").alias("rival")), "order_id", "left")
+            .groupBy("order_id", "sighting")
             .agg(F.min("rival").alias("displaced"))
+            .where(F.col("displaced").isNull() | (F.col("sighting") < F.col("displaced")))
         )
-        return compared.where(F.col("displaced").isNull() | (F.col("sighting") < F.col("displaced")))
+        self.first_sightings.replace_partitions(winners.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id)}))
+        return self.first_sightings.read(buckets).where(F.col("batch_id") == batch_id)
 
 
 def _move(sighting: str, step: int) -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import MONEY
 from tillbook.operators.changes import add_once
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, union_all
 from tillbook.reports.kpis import kpi_columns, line_measures
 from tillbook.reports.outliers import judge_days, outlier_report, store_days
 from tillbook.reports.products import best_sellers, product_days, with_float_total
+from tillbook.sources.partitioned import distinct_values, is_among
 from tillbook.sources.tables import COUNT, DAY, ID, INT, TEXT, schema_of
 from tillbook.sources.workspace import cached
 from tillbook.streaming.job import SalesStreamingJob
@@ -34,14 +35,14 @@ class LiveTopProducts(SalesStreamingJob):
         sales = self.sales_of(batch)
         keys, sums = ["month", "order_date", "product_id"], ["unidades", "importe_total"]
         with cached(product_days(sales.with_orders()).withColumn("month", month_label())) as increments:
-            self.totals.merge(increments, lambda stored, changes: add_once(stored, changes, keys, sums, batch_id))
+            touched = increments.select("month", F.unix_date("order_date").alias("day")).distinct().collect()
+            months = list({row.month for row in touched})
+            self.totals.rewrite(months, lambda stored: add_once(stored, increments, keys, sums, batch_id))
 
-            def rank_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
-                totals = join_null_safe(self.totals.read_partitions_of(days), days, ["order_date"], "left_semi")
-                leaders = best_sellers(totals, sales.products, self.k).withColumn("month", month_label())
-                return join_null_safe(stored, days, ["order_date"], "left_anti").unionByName(leaders)
-
-            self.ranking.merge(increments.select("month", "order_date").distinct(), rank_anew)
+        is_touched = is_among(F.unix_date("order_date"), [row.day for row in touched]).eqNullSafe(True)
+        leaders = best_sellers(self.totals.read(months).where(is_touched), sales.products, self.k)
+        leaders = leaders.withColumn("month", month_label())
+        self.ranking.rewrite(months, lambda stored: stored.where(~is_touched).unionByName(leaders))
 
     def read(self) -> DataFrame:
         """The current top ten of every day."""
@@ -60,20 +61,22 @@ class LiveCategoryKpis(SalesStreamingJob):
         keys = {"mes": TEXT, "category": TEXT}
         self.sums = {"n_customers": COUNT, "n_lines": COUNT, "n_amounts": COUNT, "amount": MONEY}
         self.kpis = self._table("category_kpis", schema_of(**keys, **self.sums, batch_id=COUNT), "mes")
-        self.counted = self._table("counted_customers", schema_of(**keys, customer_id=ID, batch_id=COUNT), "mes", "batch_id")
+        customers = schema_of(**keys, customer_id=ID, batch_id=COUNT)
+        self.counted = self._table("counted_customers", customers, "mes", "batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["mes", "category"]
         lines = self.sales_of(batch).lines().withColumn("mes", month_label())
         with cached(lines.groupBy(*keys, "customer_id").agg(*line_measures())) as buyers:
-            counted = self.counted.read_partitions_of(buyers).where(F.col("batch_id") < batch_id)
+            months = distinct_values(buyers, "mes")
+            counted = self.counted.read(months).where(F.col("batch_id") < batch_id)
             known = buyers.where(F.col("customer_id").isNotNull())
             uncounted = join_null_safe(known, counted, [*keys, "customer_id"], "left_anti")
             self.counted.replace_partitions(uncounted.withColumn("batch_id", F.lit(batch_id)))
 
-            newcomers = self.counted.read().where(F.col("batch_id") == batch_id).withColumn("n_customers", F.lit(1))
-            increments = buyers.withColumn("n_customers", F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
-            self.kpis.merge(increments, lambda stored, changes: add_once(stored, changes, keys, [*self.sums], batch_id))
+            newcomers = self.counted.read(months).where(F.col("batch_id") == batch_id)
+            added = union_all([buyers.withColumn("n_customers", F.lit(0)), newcomers.withColumn("n_customers", F.lit(1))])
+            self.kpis.rewrite(months, lambda stored: add_once(stored, added, keys, list(self.sums), batch_id))
 
     def read(self) -> DataFrame:
         """The current figures of every month and category."""
@@ -98,7 +101,8 @@ class LiveOutlierAlerts(SalesStreamingJob):
         keys = ["year", "store_id", "order_date"]
         tickets = self.sales_of(batch).priced().having("order_date", "store_id").tickets()
         with cached(store_days(tickets).withColumn("year", F.year("order_date"))) as increments:
-            self.totals.merge(increments, lambda stored, changes: add_once(stored, changes, keys, ["ventas_dia"], batch_id))
+            years = distinct_values(increments, "year")
+            self.totals.rewrite(years, lambda stored: add_once(stored, increments, keys, ["ventas_dia"], batch_id))
         alerts = outlier_report(judge_days(self.totals.read().drop("year", "batch_id")).where("is_high"))
         alerts.drop("is_outlier").write.parquet(self.alerts_path, mode="overwrite")
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label, received_date
 from tillbook.functions.money import line_amount, money_sum
 from tillbook.operators.joins import union_all
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import COUNT, MOMENT, SCHEMAS, TEXT, feed_schema, schema_of
 from tillbook.streaming.job import StreamingJob
 
-LINE_COLUMNS = SCHEMAS["order_items"].names
+TOLERANCE = timedelta(hours=24)
+LINE = SCHEMAS["order_items"]
+HEADER = schema_of(*feed_schema("orders"), header_received_at=MOMENT)
 
 
 class OrderLineMatching(StreamingJob):
@@ -24,13 +27,12 @@ class OrderLineMatching(StreamingJob):
 
     inputs = ("order_items", "shop_orders")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, tolerance: timedelta = timedelta(hours=24)) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, tolerance: timedelta = TOLERANCE) -> None:
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        header = schema_of(*feed_schema("orders"), header_received_at=MOMENT)
         log = {"received_month": TEXT, "batch_id": COUNT}
-        self.headers = self._table("headers", schema_of(*header, **log), *log)
-        self.lines = self._table("lines", schema_of(*SCHEMAS["order_items"], *header[1:], state=TEXT, **log), *log, "state")
+        self.headers = self._table("headers", schema_of(*HEADER, **log), *log)
+        self.lines = self._table("lines", schema_of(*LINE, *HEADER[1:], state=TEXT, **log), *log, "state")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         lines, headers = streams
@@ -40,18 +42,15 @@ class OrderLineMatching(StreamingJob):
         def logged(rows: DataFrame, arrival: str) -> DataFrame:
             return rows.withColumns({"received_month": month_label(F.to_date(arrival)), "batch_id": F.lit(batch_id)})
 
-        is_line = F.col("order_item_id").isNotNull()
-        new_lines = batch.where(is_line).select(LINE_COLUMNS)
-        new_headers = batch.where(~is_line).select(*feed_schema("orders").names, "header_received_at")
+        is_line, months = F.col("order_item_id").isNotNull(), self._months_in_reach(batch)
+        new_lines, new_headers = batch.where(is_line).select(LINE.names), batch.where(~is_line).select(HEADER.names)
         self.headers.replace_partitions(logged(new_headers, "header_received_at"))
 
-        headers = self.headers.read_partitions_of(self._months_in_reach(new_lines, "received_at"))
-        on_arrival = self._match(new_lines, headers.select(new_headers.columns), "left").withColumn(
+        on_arrival = self._match(new_lines, self.headers.read(months).select(HEADER.names), "left").withColumn(
             "state", F.when(F.col("header_received_at").isNull(), "waiting").otherwise("matched")
         )
-        earlier = self.lines.read_partitions_of(self._months_in_reach(new_headers, "header_received_at"))
-        waiting = earlier.where((F.col("state") == "waiting") & (F.col("batch_id") < batch_id)).select(LINE_COLUMNS)
-        later = self._match(waiting, new_headers, "inner").withColumn("state", F.lit("matched_later"))
+        waiting = self.lines.read(months).where((F.col("state") == "waiting") & (F.col("batch_id") < batch_id))
+        later = self._match(waiting.select(LINE.names), new_headers, "inner").withColumn("state", F.lit("matched_later"))
         self.lines.replace_partitions(logged(on_arrival.unionByName(later), "received_at"))
 
     def matched(self) -> DataFrame:
@@ -61,13 +60,12 @@ class OrderLineMatching(StreamingJob):
     def unmatched(self) -> DataFrame:
         """The lines whose header came too early, too late or not at all so far."""
         waiting, settled = (self.lines.read().where(F.col("state") == state) for state in ("waiting", "matched_later"))
-        return waiting.join(settled.select("order_item_id").distinct(), "order_item_id", "left_anti").select(LINE_COLUMNS)
+        settled_ids = settled.select("order_item_id").distinct()
+        return waiting.join(settled_ids, "order_item_id", "left_anti").select(LINE.names)
 
-    def report_unmatched(self) -> DataFrame:
-        """Replace the table ``unmatched_lines``, the list to chase the stores with, and read it back."""
-        path = f"{self.folder}/unmatched_lines"
-        self.unmatched().write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(SCHEMAS["order_items"]).parquet(path)
+    def read(self) -> DataFrame:
+        """The number and amount of each day's matched and unmatched lines."""
+        return _daily_outcomes(self.matched(), self.unmatched())
 
     def _match(self, lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
         arrival = F.col("received_at")
@@ -75,20 +73,29 @@ class OrderLineMatching(StreamingJob):
         keyed = headers.withColumnRenamed("order_id", "header_id")
         return lines.join(keyed, (F.col("order_id") == F.col("header_id")) & in_time, how).drop("header_id")
 
-    def _months_in_reach(self, rows: DataFrame, arrival: str) -> DataFrame:
-        first, last = (F.trunc(F.to_date(F.col(arrival) + shift), "month") for shift in (-self.tolerance, self.tolerance))
-        spans = rows.select(first.alias("first"), last.alias("last")).distinct()
-        months = spans.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-        return months.select(month_label("month").alias("received_month"))
+    def _months_in_reach(self, batch: DataFrame) -> list[str]:
+        days = batch.select(F.to_date(F.coalesce("received_at", "header_received_at")).alias("day")).distinct()
+        reach = self.tolerance.days + 1
+        nearby = days.select(F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))).alias("day"))
+        return distinct_values(nearby, month_label("day"))
 
 
-def stream_order_item_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream all headers and lines through the matching; count and sum each day's matched and unmatched lines."""
-    job = OrderLineMatching(spark, output)
-    job.backfill(data_dir)
-    outcomes = {"matched": job.matched(), "unmatched": job.report_unmatched()}
+def _daily_outcomes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+    outcomes = {"matched": matched, "unmatched": unmatched}
     return (
         union_all(lines.withColumn("status", F.lit(status)) for status, lines in outcomes.items())
         .groupBy(received_date().alias("received_date"), "status")
         .agg(F.count("*").alias("n_lines"), money_sum(line_amount()).alias("amount"))
     )
+
+
+def stream_order_item_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream all headers and lines through the matching; count and sum each day's matched and unmatched lines.
+
+    The lines that still wait at the end go to the table ``unmatched_lines``, to chase the stores with.
+    """
+    job = OrderLineMatching(spark, output)
+    job.backfill(data_dir)
+    target = FolderTarget(job.folder)
+    target.replace("unmatched_lines", job.unmatched())
+    return _daily_outcomes(job.matched(), target.read(spark, "unmatched_lines"))
