@@ -33,8 +33,8 @@ def test_missing_statistics_are_filled_only_after_flagging(spark, shop):
 
 def test_a_day_exactly_on_the_limit_is_not_flagged(spark, shop):
     sell_daily(shop, ["0.70"] * 12, store=1)
-    sell_daily(shop, ["0.10", "0.20", "0.30", "0.40"], store=2)
-    sell_daily(shop, ["0.10", "0.20", "0.30", "0.41"], store=3)
+    sell_daily(shop, ["0.30", "0.10", "0.20", "0.40"], store=2)
+    sell_daily(shop, ["0.30", "0.10", "0.20", "0.41"], store=3)
     flagged = reports.outliers_daily_store(spark, shop.save()).where("is_outlier = 'SI'")
     assert [row.store_id for row in flagged.collect()] == [3]
 

@@ -35,7 +35,11 @@ def test_the_main_run_replaces_all_three_reports(spark, awkward_data, output, da
     target.replace_all(spark, dict.fromkeys(REPORT_OF_TABLE, spark.range(3)))
     analytics.run_analytics(spark, export_feeds(spark, awkward_data, output, "raw"), target, infer_types)
     for name, table in analytics.read_results(spark, target).items():
-        assert_matches_sql(table, equivalent_sql(REPORT_OF_TABLE[name]), awkward_data)
+        sql = equivalent_sql(REPORT_OF_TABLE[name])
+        if "product_name" in table.columns:
+            # CSV has one way to write an empty name and a missing one.
+            sql = f"SELECT * REPLACE (nullif(product_name, '') AS product_name) FROM ({sql})"
+        assert_matches_sql(table, sql, awkward_data)
 
 
 def test_the_kpi_table_comes_back_from_a_database(spark, awkward_data, database_url):

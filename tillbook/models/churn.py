@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.business import REPORT_DAY
+from tillbook.functions.money import or_zero
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import materialize
 
 HORIZON_DAYS = 90
 CUT_OFF = REPORT_DAY - timedelta(days=HORIZON_DAYS)
 
-# Orders are counted over fixed spans, so that a feature means the same however long the history is.
-LOOKBACK_DAYS = (30, 90, 180, 270)
+# A customer's pace is taken from the orders of the last year, and their momentum from these shorter spans.
+PACE_DAYS = 365
+MOMENTUM_DAYS = (90, 180)
+# Before any evidence, a customer is taken to order half a time in sixty days.
+PRIOR_ORDERS, PRIOR_DAYS = 0.5, 60
 
 
 def customer_snapshot(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
@@ -25,17 +29,20 @@ def customer_snapshot(orders: DataFrame, day: date, horizon_days: int) -> DataFr
         F.count_if(age >= 0).alias("n_orders"),
         F.min(F.when(age >= 0, age)).alias("recency_days"),
         (F.count_if(age.between(-horizon_days, -1)) == 0).alias("churned"),
-        *[F.count_if(age.between(0, days - 1)).alias(f"orders_{days}d") for days in LOOKBACK_DAYS],
+        F.max(F.when(age.between(0, PACE_DAYS - 1), age)).alias("first_order_days"),
+        *[F.count_if(age.between(0, days - 1)).alias(f"orders_{days}d") for days in (*MOMENTUM_DAYS, PACE_DAYS)],
     )
     return customers.where(F.col("n_orders") > 0)
 
 
 def _features() -> Column:
-    longest = max(LOOKBACK_DAYS)
-    recency = F.least("recency_days", F.lit(longest)) / longest
-    counts = [F.log1p(f"orders_{days}d") for days in LOOKBACK_DAYS]
-    # The product tells a regular who has gone quiet from someone who only ever came rarely.
-    return array_to_vector(F.array(recency, F.sqrt(recency), *counts, recency * counts[-1]))
+    recency = F.col("recency_days")
+    active_days = or_zero(F.col("first_order_days") - recency)
+    pace = (F.col(f"orders_{PACE_DAYS}d") + PRIOR_ORDERS) / (active_days + PRIOR_DAYS)
+    # This tells a regular who has gone quiet from someone who only ever came rarely.
+    missed_orders = pace * recency
+    momentum = [F.log1p(f"orders_{days}d") for days in MOMENTUM_DAYS]
+    return array_to_vector(F.array(F.log1p(recency), F.log(pace), F.log1p(missed_orders), *momentum))
 
 
 def customer_churn_scores(

@@ -68,6 +68,20 @@ def descending_ranks(rows: DataFrame, group: Sequence[str], value: str, name: st
     return ranked.select(*group, value, (F.col("rows_before") + 1).alias(name))
 
 
+def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Each group's ``n_values`` and, as ``p<percent>``, the value at position ``ceil(percent% * n_values)``.
+
+    The positions come from a distributed running count, so a group does not have to fit in one task.
+    """
+    placed = with_running_totals(rows.groupBy(*group, value).count(), group, [value], {"rows": F.col("count")})
+
+    def percentile(percent: int) -> Column:
+        reached = (F.col("rows_before") + F.col("count")) * 100 >= F.col("rows_total") * percent
+        return F.min(F.when(reached, F.col(value))).alias(f"p{percent}")
+
+    return placed.groupBy(*group).agg(F.max("rows_total").alias("n_values"), *map(percentile, percents))
+
+
 def with_row_number(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows from 1 in ascending order of a unique key; text is ordered by code point."""
     numbered = with_running_totals(rows, [], [key], {"rows": F.lit(1)})

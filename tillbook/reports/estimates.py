@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start, received_date
 from tillbook.functions.money import MONEY
-from tillbook.operators.joins import as_lookup, with_positions
-from tillbook.operators.ranking import with_row_number
+from tillbook.operators.joins import as_lookup, join_null_safe, with_positions
+from tillbook.operators.ranking import exact_percentiles, with_row_number
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import scratch_folder
+from tillbook.sources.workspace import materialize, scratch_folder
 
 # Distinct-count sketches get 2**14 slots, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A double keeps fifteen digits, two of which are the cents.
+LARGEST_AMOUNT_IN_A_DOUBLE = 10**13
+
 
 def approx_unique_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unique customers by month, category, both and neither.
@@ -46,16 +49,23 @@ def roll_up_customer_sketches(sketches: DataFrame) -> DataFrame:
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and upper tail of line amounts per month and category, to set limits for unusual lines.
 
-    Each value is a real amount whose position is off by about ``n_lines / accuracy`` at most.
+    Each value is a real amount whose position is off by about ``n_lines / accuracy`` at most. The sketch
+    holds doubles; a group whose result is too large for them to keep its cents is counted out exactly.
     """
-    percents = (50, 90, 99)
-    lines = Sales.read(spark, data_dir).priced().having("order_date").lines()
-    groups = lines.groupBy(month_start().alias("month"), "category").agg(
-        F.count("*").alias("n_lines"),
-        F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy).alias("quantiles"),
+    percents, group = (50, 90, 99), ["month", "category"]
+    lines = Sales.read(spark, data_dir).priced().having("order_date").lines().withColumn("month", month_start())
+    sketched = materialize(
+        lines.groupBy(*group).agg(
+            F.count("*").alias("n_lines"),
+            F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy).alias("quantiles"),
+        )
     )
+    keeps_cents = F.forall("quantiles", lambda amount: F.abs(amount) < LARGEST_AMOUNT_IN_A_DOUBLE)
     quantiles = [F.col("quantiles")[i].cast(MONEY).alias(f"p{percent}") for i, percent in enumerate(percents)]
-    return groups.select(month_label("month").alias("month"), "category", "n_lines", *quantiles)
+    groups = sketched.where(keeps_cents).select(*group, "n_lines", *quantiles)
+    if not (blurred := sketched.where(~keeps_cents).select(group)).isEmpty():
+        groups = groups.union(exact_percentiles(join_null_safe(lines, blurred, group), group, "amount", percents))
+    return groups.withColumn("month", month_label("month"))
 
 
 def approx_heavy_products(

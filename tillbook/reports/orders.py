@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import MONEY, or_zero
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.ranking import top_ranked, with_running_totals
+from tillbook.operators.ranking import exact_percentiles, top_ranked
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
 
@@ -41,22 +41,12 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Exact percentiles of order value per month and store, because bulk orders distort the average.
 
-    Each is a real ticket, the one at position ``ceil(p * n_orders)``. The positions come from a
-    distributed running count, so the web shop's month does not have to fit in one task.
+    Each is a real ticket, the one at position ``ceil(p * n_orders)``; nothing is interpolated.
     """
     tickets = Sales.read(spark, data_dir).priced().having("order_date").tickets()
-    values = tickets.groupBy(month_start().alias("month"), "store_id", "amount").count()
-    placed = with_running_totals(values, ["month", "store_id"], ["amount"], {"orders": F.col("count")})
-
-    def percentile(percent: int) -> Column:
-        reached = (F.col("orders_before") + F.col("count")) * 100 >= F.col("orders_total") * percent
-        return F.min(F.when(reached, F.col("amount"))).cast(MONEY).alias(f"p{percent}")
-
-    return (
-        placed.groupBy("month", "store_id")
-        .agg(F.max("orders_total").alias("n_orders"), *map(percentile, percents))
-        .withColumn("month", month_label("month"))
-    )
+    values = tickets.select(month_start().alias("month"), "store_id", F.col("amount").cast(MONEY))
+    percentiles = exact_percentiles(values, ["month", "store_id"], "amount", percents)
+    return percentiles.withColumnRenamed("n_values", "n_orders").withColumn("month", month_label("month"))
 
 
 def order_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 5, seed: int = 42) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw tables as CSV feeds: UTF-8, a header in every file, RFC 4180 quoting and CRLF line ends."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import StructField
 
 from tillbook.functions.csv_text import quoted_if_needed
 from tillbook.sources import files
@@ -23,16 +23,15 @@ def write_feed(table: DataFrame, folder: str, feed: str) -> None:
     """Replace a feed with a table's rows, one file per partition.
 
     The lines are put together here because Spark's CSV writer, once asked for CRLF, also rewrites
-    the line breaks inside values.
+    the line breaks inside values. Spark writes a file for the first partition even if it has no rows,
+    so that one is given a placeholder which becomes a header and nothing else.
     """
-    schema, path = feed_schema(feed), feed_path(folder, feed)
-    if table.isEmpty():
-        table.select(schema.names).write.csv(path, mode="overwrite", header=True, lineSep=CRLF)
-        return
-    line = F.concat_ws(",", *[_as_field(field) for field in schema])
+    placeholder = table.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast(TEXT).alias("line"))
+    lines = placeholder.union(table.select(F.concat_ws(",", *[_as_field(field) for field in feed_schema(feed)])))
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    text = F.concat(F.when(opens_file, feed_header(feed) + CRLF).otherwise(""), line)
-    table.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=CRLF)
+    text = F.concat_ws(CRLF, F.when(opens_file, feed_header(feed)), "line")
+    writer = lines.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(feed_path(folder, feed), lineSep=CRLF)
 
 
 def _as_field(field: StructField) -> Column:
@@ -43,29 +42,37 @@ def _as_field(field: StructField) -> Column:
 def read_feed(
     spark: SparkSession, folder: str, feed: str, infer_types: bool = False, line_breaks_in_text: bool = True
 ) -> DataFrame:
-    """Read a feed with its declared types, or with those that an extra pass over it suggests.
+    """Read a feed into its declared types. A value that doesn't fit becomes null.
 
-    With declared types a file with another header is an error, and a value that doesn't fit becomes
-    null. Inference accepts reordered and extra columns; dates and money still get their declared types.
+    A file with another header is an error, unless ``infer_types`` is set: the columns are then found by
+    :func:`infer_feed`, so they may be reordered and have others among them.
 
     A file whose text may hold line breaks cannot be split among tasks; pass
     ``line_breaks_in_text=False`` for large single files that are known to have none.
     """
-    schema, path = feed_schema(feed), feed_path(folder, feed)
+    schema = feed_schema(feed)
+    if infer_types:
+        rows = infer_feed(spark, folder, feed, line_breaks_in_text)
+    else:
+        # The reader's date parser would roll 30 February over into March; the cast below refuses it.
+        dates_as_text = schema_of(**{f.name: TEXT if f.dataType == DAY else f.dataType for f in schema})
+        rows = _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), schema=dates_as_text)
+    return rows.select([F.col(field.name).try_cast(field.dataType) for field in schema])
+
+
+def infer_feed(spark: SparkSession, folder: str, feed: str, line_breaks_in_text: bool = True) -> DataFrame:
+    """Read a feed with the columns that its header names and the types that an extra pass over it suggests."""
+    return _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), inferSchema=True)
+
+
+def _reader(spark: SparkSession, folder: str, feed: str, line_breaks_in_text: bool) -> DataFrameReader:
     reader = spark.read.options(header=True, escape='"', encoding="UTF-8", enforceSchema=False)
-    if line_breaks_in_text and any(field.dataType == TEXT for field in schema):
+    if line_breaks_in_text and any(field.dataType == TEXT for field in feed_schema(feed)):
         reader = reader.option("multiLine", True)
-        if _has_crlf_line_ends(spark, path):
+        if _has_crlf_line_ends(spark, feed_path(folder, feed)):
             # Left to detect CRLF by itself, the reader would turn it into LF inside values too.
             reader = reader.option("lineSep", CRLF)
-    dates = [field.name for field in schema if field.dataType == DAY]
-    if infer_types:
-        rows = reader.csv(path, inferSchema=True)
-    else:
-        # The reader's date parser would roll 30 February over into March; the cast below refuses it.
-        rows = reader.csv(path, schema=schema_of(**{f.name: TEXT if f.name in dates else f.dataType for f in schema}))
-    exact = [field for field in schema if field.name in dates or isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in exact if f.name in rows.columns})
+    return reader
 
 
 def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
