@@ -79,11 +79,12 @@ def product_recommendations(spark: SparkSession, data_dir: str, held_out_from: d
     """Ten new products for each customer, learned from earlier sales; ``bought_later`` shows the hits."""
     sales = Sales.read(spark, data_dir).having("customer_id", "order_date")
     is_later = F.col("order_date") >= held_out_from
-    pairs = materialize(
-        sales.lines()
+    bought = (
+        sales.with_orders()
         .groupBy("customer_id", "product_id")
         .agg(F.bool_or(~is_later).alias("bought_before"), F.bool_or(is_later).alias("bought_later"))
     )
+    pairs = materialize(sales.in_catalogue(bought))
     recommended = recommend(pairs.where("bought_before").select("customer_id", "product_id"), sales.products)
     return recommended.join(pairs.where("bought_later"), ["customer_id", "product_id"], "left").select(
         *recommended.columns, F.col("bought_later").isNotNull().alias("bought_later")

@@ -4,10 +4,13 @@ Repeated rows count as often as they occur. A report picks the join order that s
 
 * by product: aggregate :meth:`Sales.with_orders` and meet the catalogue afterwards, when a best
   seller has shrunk to one row per group;
-* by order, store or customer: :meth:`Sales.per_order` aggregates before it meets the headers, so that
-  a bulk order is one row, and one shuffle serves both the aggregate and the join;
+* by order, store or customer: :meth:`Sales.per_order` aggregates before it meets the headers, when a
+  bulk order has shrunk to one row;
 * otherwise :meth:`Sales.lines`, whose two plain joins Spark's adaptive skew join can split.
 
+Do not group by a join's key straight after the join. Spark would reuse the join's partitions for the
+aggregate, and to keep them it would leave a hot key in one task.
+
 No join is forced to broadcast. Orders and catalogue grow with the business, so Spark decides by size.
 """
 
@@ -55,7 +58,7 @@ class Sales:
 
     def lines(self) -> DataFrame:
         """Every sale line with its ``amount`` and the columns of its order and product."""
-        return self.with_products().join(self._headers(), "order_id")
+        return self.with_orders().join(self.products, "product_id")
 
     def with_products(self) -> DataFrame:
         """Lines with their ``amount`` and product. The caller still has to drop unknown orders."""

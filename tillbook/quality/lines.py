@@ -11,7 +11,7 @@ from tillbook.functions.money import MONEY, line_amount, money_sum, ratio
 from tillbook.operators.sales import Sales
 from tillbook.reports.pricing import with_historic_price
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import scratch_folder
+from tillbook.sources.workspace import materialize, scratch_folder
 
 # Discounts are stored to three decimals and prices to two, so a right price can be off by this much.
 DISCOUNT_ROUNDING = Decimal("0.0005")
@@ -32,7 +32,7 @@ def mispriced_lines(lines: DataFrame) -> DataFrame:
         expected.alias("expected_price"),
         difference.alias("difference"),
         (F.col("quantity") * difference).cast(MONEY).alias("overcharge"),
-    ).distinct()
+    ).dropDuplicates(["order_item_id"])
 
 
 def net_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,10 @@ def historic_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Against today's catalogue every older line of a repriced product looks wrong. This leaves the real
     overrides and typing errors.
     """
-    lines = Sales.read(spark, data_dir).having("order_date").with_orders()
+    dated = Sales.read(spark, data_dir).having("order_date").with_orders()
+    lines = materialize(dated.select("order_item_id", "product_id", "order_date", "quantity", "unit_price", "discount"))
     days = lines.select("product_id", "order_date").distinct()
-    prices = with_historic_price(days, read_table(spark, data_dir, "price_changes"))
+    prices = materialize(with_historic_price(days, read_table(spark, data_dir, "price_changes")))
     return mispriced_lines(lines.join(prices, ["product_id", "order_date"]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
-from tillbook.functions.money import MONEY, or_zero
+from tillbook.functions.money import MONEY, line_amount, or_zero
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ranking import exact_percentiles, top_ranked
 from tillbook.operators.sales import Sales
@@ -16,12 +16,10 @@ from tillbook.sources.tables import read_table
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, also without lines: its size, value and the product that brought in most."""
     sales = Sales.read(spark, data_dir).priced()
-    products = (
-        sales.with_products()
-        .groupBy("order_id", "product_id")
-        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    products = sales.items.groupBy("order_id", "product_id").agg(
+        F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount")
     )
-    contents = products.groupBy("order_id").agg(
+    contents = sales.in_catalogue(products).groupBy("order_id").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("*").alias("n_products"),
         F.sum("units").alias("units"),

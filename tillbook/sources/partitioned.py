@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources import files
 
+# What Spark calls the folder of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class IdBuckets:
@@ -39,7 +42,10 @@ def is_among(column: Column, values: Sequence) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one writer at a time. Lists of ``partitions`` hold values of the first partition column."""
+    """A table with one writer at a time.
+
+    Lists of ``partitions`` hold values of the first partition column: numbers, months or days.
+    """
 
     spark: SparkSession
     path: str
@@ -47,12 +53,13 @@ class PartitionedTable:
     partition_by: Sequence[str]
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none before the first write."""
-        if not files.exists(self.spark, self.path):
+        """All rows, or those of some partitions; none before the first write. Other partitions are not even listed."""
+        wanted = [self.path] if partitions is None else map(self._folder_of, partitions)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(nulls).limit(0)
-        rows = self._read(self.path)
-        return rows if partitions is None else rows.where(is_among(F.col(self.partition_by[0]), partitions))
+        return self._read(*folders, basePath=self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -93,8 +100,11 @@ class PartitionedTable:
             self._writer(self._read(self._staged), "dynamic").parquet(self.path, mode="overwrite")
             files.touch(self.spark, applied)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+    def _folder_of(self, partition: str | int | None) -> str:
+        return f"{self.path}/{self.partition_by[0]}={NULL_PARTITION if partition is None else partition}"
+
+    def _read(self, *folders: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders).select(self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition. Unlike a repartition, a rebalance splits a hot partition among tasks."""
