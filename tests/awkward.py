@@ -71,6 +71,8 @@ def _trade(shop: Shop, rng: random.Random, products: list[int]) -> None:
                 at=arrival + timedelta(seconds=delay),
                 copies=_copies(rng),
             )
+    for number in (55, 55, 419, 419):
+        shop.line(shop.order(day(number), store=2, customer=3), product=5)
     for number, quantity in enumerate([5, 7, 2**31 - 1, 6, -(2**31), 2**31 - 1]):
         order = shop.order(day(200 + 31 * number), store=4, customer=40 + number, key=LARGEST_ID - number)
         shop.line(order, 20 + number % 5, "9999999999.99", quantity, copies=2)

@@ -13,8 +13,13 @@ from tillbook.session import build_session
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "Europe/Madrid",

@@ -7,7 +7,7 @@ from tests.comparison import assert_same_rows
 from tillbook import ingest
 from tillbook.functions.csv_text import BYTE_ORDER_MARK
 from tillbook.ingest.uploads import LINES_PER_BLOCK
-from tillbook.sources.tables import feed_header
+from tillbook.sources.tables import feed_header, read_table
 
 
 def file_of(feed, *lines):
@@ -74,3 +74,13 @@ def test_one_value_decides_a_columns_type(spark, shop):
     shop.upload("odd", "a,b,c,d,e,f\n1,1,1,2024-01-01,2024-01-01,\n-2147483648,2147483648,1E+07,,2024-02-30,\n")
     inferred = ingest.csv_schema_inference(spark, shop.save()).select("column_name", "inferred_type")
     assert_same_rows(inferred.collect(), zip("abcdef", ["int", "bigint", "double", "date", "string", "string"]))
+
+
+def test_only_the_first_delivery_of_an_unknown_id_is_added(spark, shop, output):
+    shop.order(key=1)
+    shop.upload("orders", file_of("orders", "2,9,9,,cash", "1,9,9,,cash"), datetime(2024, 2, 1))
+    shop.upload("orders", file_of("orders", "x", "2,5,6,2024-01-30,card", "2,7,7,,"), datetime(2024, 1, 31))
+    counts = ingest.absorb_uploaded_sales(spark, shop.save(), output)
+    assert_same_rows(counts.collect(), [("orders", "2024-01", 3, 2, 0, 1), ("orders", "2024-02", 1, 0, 1, 0)])
+    added = read_table(spark, f"{output}/additions", "shop_orders")
+    assert_same_rows(added.collect(), [(2, 5, 6, date(2024, 1, 30), "card", datetime(2024, 1, 31))])

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.shop import data_files, day
-from tillbook import plans
+from tillbook import cli, plans, reports
 from tillbook.catalog import equivalent_sql
 from tillbook.operators.sales import Sales
 from tillbook.plans import analytics
 from tillbook.plans.corrections import CorrectedLines
 from tillbook.plans.exports import export_feeds
 from tillbook.plans.incremental import MonthlyKpiTable
+from tillbook.plans.layout import store_bucketed
 from tillbook.plans.price_history import PriceHistory
 from tillbook.plans.releases import Releases
 from tillbook.sources.partitioned import IdBuckets
@@ -57,6 +58,41 @@ def test_the_audit_names_a_missing_table(spark, output, database_url, in_databas
         analytics.audit_results(spark, target)
 
 
+def test_tables_from_different_runs_are_found_out(spark, shop, output):
+    shop.sale(10, day(0))
+    shop.sale(10, day(31))
+    target = FolderTarget(output)
+    analytics.publish_results(Sales.read(spark, shop.save()), target)
+    shop.sale("0.01", day(31))
+    target.replace(analytics.MONTHLY_KPIS, reports.monthly_kpis_by_product(spark, shop.save()))
+    months = analytics.reconcile_results(analytics.read_results(spark, target)).select("month", "agrees")
+    assert_same_rows(months.collect(), [("2024-01", True), ("2024-02", False)])
+    assert cli.main(["audit", "--target", output]) == 1
+
+
+def test_the_recovery_drill_can_be_repeated_in_the_same_folder(spark, awkward_data, output):
+    for _ in range(2):
+        seen = plans.publish_results_after_stop(spark, awkward_data, output)
+    assert_matches_sql(seen, equivalent_sql("publish_results_after_stop"), awkward_data)
+
+
+def test_bucketed_lines_and_orders_join_without_a_shuffle(spark, configure, awkward_data):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = reports.top_products_daily(spark, store_bucketed(spark, awkward_data, "evenly", n_buckets=4))
+    assert_matches_sql(result, equivalent_sql("top_products_daily"), awkward_data)
+    assert "Bucketed: true" in physical_plan(result) and "hashpartitioning(order_id" not in physical_plan(result)
+
+
+def test_lines_are_not_bucketed_if_one_order_would_overfill_its_bucket(spark, configure, shop):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for _ in range(200):
+        shop.sale(1)
+    shop.basket(range(100))
+    sales = Sales.read(spark, store_bucketed(spark, shop.save(), "unevenly", n_buckets=16))
+    assert physical_plan(sales.with_orders()).count("Bucketed: true") == 1
+    assert sales.with_orders().count() == 300
+
+
 def test_serving_tables_in_a_database_can_be_refilled_and_audited(spark, awkward_data, database_url):
     jobs = [plans.publish_top_products_declared, plans.publish_category_kpis_declared, plans.publish_outliers_declared]
     for job in [*jobs, jobs[0]]:

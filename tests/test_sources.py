@@ -116,6 +116,12 @@ def test_a_database_needs_its_password_and_does_not_show_it(database_url, monkey
         open_target(database_url)
 
 
+def test_the_named_connector_class_is_the_one_used(spark, database_url):
+    open_target(database_url, jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver").replace("things", spark.range(1))
+    with pytest.raises(TargetError, match="no.such.Connector"):
+        open_target(database_url, jdbc_class="no.such.Connector").read(spark, "things")
+
+
 def test_a_parallel_extract_keeps_null_and_extreme_keys(spark, database_url):
     rows = [(key, None if key == 0 else "Málaga") for key in (None, -(2**63), -1, 0, 1, 1, 2**63 - 1)]
     database = open_target(database_url, max_connections=3)

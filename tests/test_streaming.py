@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, query
 from tests.shop import ARRIVAL, day, write_rows
 from tillbook.catalog import equivalent_sql
 from tillbook.streaming.arrivals import ArrivalMonitor
+from tillbook.streaming.corrections import LiveCorrections
 from tillbook.streaming.dedup import LineDeduplication
 from tillbook.streaming.job import SalesStreamingJob
 from tillbook.streaming.landing import OrderFileIntake
@@ -20,6 +21,7 @@ from tillbook.streaming.matching import OrderLineMatching
 JOB_CLASSES = {
     "stream_arrival_monitor": ArrivalMonitor,
     "stream_csv_landing": OrderFileIntake,
+    "stream_item_corrections": LiveCorrections,
     "stream_item_dedup": LineDeduplication,
     "stream_monthly_kpis": LiveCategoryKpis,
     "stream_order_item_match": OrderLineMatching,
@@ -49,7 +51,8 @@ def landing(tmp_path):
 @pytest.mark.parametrize("name", JOB_CLASSES)
 def test_random_order_and_a_repeated_batch_change_nothing(spark, awkward_data, landing, output, name):
     job_class = JOB_CLASSES[name]
-    arguments = (spark, awkward_data, output) if issubclass(job_class, SalesStreamingJob) else (spark, output)
+    reads_tables = issubclass(job_class, SalesStreamingJob | LiveCorrections)
+    arguments = (spark, awkward_data, output) if reads_tables else (spark, output)
     tables = {table: query(awkward_data, f"SELECT * FROM {table}") for table in job_class.inputs}
     for rows in tables.values():
         random.Random(0).shuffle(rows)

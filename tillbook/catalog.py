@@ -1,5 +1,6 @@
 """The jobs by name, for the command line, and the SQL that states what each returns."""
 
+import re
 from collections.abc import Callable
 from importlib import resources
 
@@ -14,14 +15,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # Jobs that must end up with exactly the rows of another.
-SAME_RESULT_AS = {"stream_top_products": "top_products_daily"}
+SAME_RESULT_AS = {"stream_item_corrections": "merge_item_corrections", "stream_top_products": "top_products_daily"}
 
 
 def equivalent_sql(name: str) -> str | None:
     """Plain DuckDB SQL over the raw tables that gives a job's result, or None if SQL cannot state it.
 
-    The statements are written to be read, not to scale. The tests hold every job to its statement.
+    The statements are written to be read, not to scale, and one may include another as ``({name})``.
+    The tests hold every job to its statement.
     """
     file_name = f"{SAME_RESULT_AS.get(name, name)}.sql"
     candidates = (resources.files(package) / "sql" / file_name for package in PACKAGES)
-    return next((file.read_text(encoding="utf-8") for file in candidates if file.is_file()), None)
+    sql = next((file.read_text(encoding="utf-8") for file in candidates if file.is_file()), None)
+    return sql and re.sub(r"(?<=\()\{(\w+)\}(?=\))", lambda included: equivalent_sql(included[1]), sql)

@@ -6,8 +6,9 @@ import sys
 from collections.abc import Sequence
 
 from tillbook.catalog import JOBS
-from tillbook.plans.analytics import audit_results, run_analytics
+from tillbook.plans.analytics import audit_results, read_results, reconcile_results, run_analytics
 from tillbook.plans.exports import export_feeds
+from tillbook.plans.layout import store_bucketed
 from tillbook.session import build_session
 from tillbook.sources.targets import PASSWORD_VARIABLE, Target, TargetError, open_target
 
@@ -47,9 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--destination", required=True, help="folder or bucket to write to")
     export.add_argument("--prefix", default="", help="folder below the destination")
 
+    layout = command("layout", _layout)
+    layout.add_argument("--data", required=True, help="folder with the raw Parquet tables")
+    layout.add_argument("--database", required=True, help="catalog database to store them in")
+    layout.add_argument("--buckets", type=int, required=True, help="about one for every 500 MB of order lines")
+
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
-    run.add_argument("--data", required=True, help="folder with the raw Parquet tables")
+    run.add_argument("--data", required=True, help="folder with the raw Parquet tables, or catalog:<database>")
     run.add_argument("--output", help="folder for the tables that the job itself stores; scratch space by default")
     _add_target(run, required=False)
 
@@ -59,14 +65,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_target(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument(
-        "--target", required=required, help=f"folder, or JDBC address of a database whose password is in {PASSWORD_VARIABLE}"
+        "--target", required=required, help=f"folder, or JDBC address whose password is in {PASSWORD_VARIABLE}"
     )
+    parser.add_argument("--jdbc-class", help="class of the database connector, such as com.mysql.cj.jdbc.Driver")
     parser.add_argument("--user", help="database user")
     parser.add_argument("--connections", type=int, default=8, help="most database connections to use at once")
 
 
 def _target(args: argparse.Namespace) -> Target:
-    return open_target(args.target, args.user, args.connections)
+    return open_target(args.target, args.user, args.connections, args.jdbc_class)
 
 
 def _analytics(args: argparse.Namespace) -> None:
@@ -76,9 +83,11 @@ def _analytics(args: argparse.Namespace) -> None:
 
 
 def _audit(args: argparse.Namespace) -> None:
-    """Preview and summarise the published result tables."""
-    target = _target(args)
-    audit_results(build_session(), target).show(truncate=False)
+    """Preview and summarise the published result tables, and fail if they contradict each other."""
+    target, spark = _target(args), build_session()
+    audit_results(spark, target).show(truncate=False)
+    if months := reconcile_results(read_results(spark, target)).where("NOT agrees").select("month").collect():
+        raise TargetError(f"The result tables disagree about {', '.join(sorted(str(row.month) for row in months))}.")
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -86,6 +95,11 @@ def _export(args: argparse.Namespace) -> None:
     print(export_feeds(build_session(), args.data, args.destination, args.prefix))
 
 
+def _layout(args: argparse.Namespace) -> None:
+    """Store the raw tables in a catalog database, bucketed so that lines and orders join without a shuffle."""
+    print(store_bucketed(build_session(), args.data, args.database, args.buckets))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run any job, and store its result in the target or else show its first rows."""
     job, target = JOBS[args.job], args.target and _target(args)

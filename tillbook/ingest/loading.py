@@ -51,3 +51,8 @@ def load_products_csv(spark: SparkSession, data_dir: str, output: str | None = N
 def load_customers_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded customer accounts. An account with an unreadable signup date is kept, undated."""
     return _load(spark, data_dir, "customers", output)
+
+
+def load_stores_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the uploaded store lists."""
+    return _load(spark, data_dir, "stores", output)

@@ -49,6 +49,10 @@ class Sales:
         """Keep the lines that have an amount."""
         return self.where_items(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
 
+    def without_copies(self) -> "Sales":
+        """Keep each line once, however often it was sent."""
+        return replace(self, items=self.items.dropDuplicates(["order_item_id"]))
+
     def having(self, *columns: str) -> "Sales":
         """Keep the orders in which all the given columns are filled."""
         sales = self

@@ -1,6 +1,6 @@
 """Batch jobs of several steps that store, publish or maintain tables."""
 
-from tillbook.plans.analytics import result_tables_audit, sales_analytics_job
+from tillbook.plans.analytics import result_tables_audit, result_tables_reconciliation, sales_analytics_job
 from tillbook.plans.corrections import merge_item_corrections, top_products_restatement
 from tillbook.plans.exports import raw_feed_export, sales_enriched, scan_csv_inferred
 from tillbook.plans.incremental import monthly_kpis_incremental
@@ -22,6 +22,7 @@ __all__ = [
     "publish_top_products_declared",
     "raw_feed_export",
     "result_tables_audit",
+    "result_tables_reconciliation",
     "sales_analytics_job",
     "sales_enriched",
     "scan_csv_inferred",

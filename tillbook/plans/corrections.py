@@ -7,10 +7,11 @@ from tillbook.functions.money import MONEY
 from tillbook.operators.changes import latest_per_key
 from tillbook.operators.ranking import greatest_first, top_ranked
 from tillbook.operators.sales import Sales
+from tillbook.sources import files
 from tillbook.sources.deliveries import split_deliveries
 from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
 from tillbook.sources.tables import FLAG, ID, INT, LINE_CONTENT, MOMENT, SCHEMAS, TEXT, read_table, schema_of
-from tillbook.sources.workspace import materialize, scratch_folder
+from tillbook.sources.workspace import cached, materialize, scratch_folder
 
 # Of a line's corrections, the last in this order counts.
 VERSION = ["corrected_at", "correction_id"]
@@ -49,11 +50,15 @@ class CorrectedLines:
         lines = items.select("order_item_id", *LINE_CONTENT).distinct()
         self.table.replace(lines.withColumns({"deleted": F.lit(False), "bucket": self.bucket}))
 
+    def is_loaded(self) -> bool:
+        """Whether :meth:`load` has run to its end."""
+        return files.is_complete(self.table.spark, self.table.path)
+
     def merge(self, corrections: DataFrame, delivery: str) -> None:
         """Apply a named delivery, rewriting only the buckets it touches. Unusable corrections are set aside."""
         self.set_aside.replace_partitions(corrections.where(~is_applicable()).withColumn("delivery", F.lit(delivery)))
-        winners = materialize(winning_corrections(corrections).withColumn("bucket", self.bucket))
-        self.table.rewrite(distinct_values(winners, "bucket"), lambda stored: _keep_newer(stored, winners))
+        with cached(winning_corrections(corrections).withColumn("bucket", self.bucket)) as winners:
+            self.table.rewrite(distinct_values(winners, "bucket"), lambda stored: _keep_newer(stored, winners))
 
     def read(self) -> DataFrame:
         """The lines as they now stand, with the ``correction_id`` that set them, null if untouched."""

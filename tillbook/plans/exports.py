@@ -9,7 +9,7 @@ from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
-from tillbook.session import for_each_at_once
+from tillbook.session import at_once
 from tillbook.sources.csv_feeds import infer_feed, read_feed, write_feed
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import FEED_TABLES, TEXT, feed_schema, read_table
@@ -25,7 +25,7 @@ def export_feeds(
     def export(feed: str) -> None:
         write_feed(read_table(spark, data_dir, FEED_TABLES[feed]), folder, feed)
 
-    for_each_at_once(spark, feeds, export)
+    at_once(spark, export, feeds)
     return folder
 
 

@@ -1,6 +1,6 @@
 """Publishing the result tables together, so that readers never see some of one run and some of another."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from tillbook.functions.dates import received_before
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
-from tillbook.plans.analytics import build_results, read_results, summarise_results
+from tillbook.plans.analytics import TOP_PRODUCTS, build_results, read_results, summarise_results
 from tillbook.sources import files
 from tillbook.sources.targets import FolderTarget, TargetError
 from tillbook.sources.workspace import scratch_folder
@@ -22,30 +22,32 @@ MARKER = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class Releases:
-    """Numbered releases below a folder. A release counts once its marker file exists, which is written last."""
+    """Releases below a folder, numbered from 1. A release counts once its marker file exists, which is written last."""
 
     spark: SparkSession
     folder: str
 
+    def latest(self) -> int:
+        """The number of the latest published release, 0 before the first."""
+        markers = files.glob(self.spark, f"{self._folder_of('*')}/{MARKER}")
+        return max((int(path.split("/")[-2].partition("=")[2]) for path in markers), default=0)
+
     def current(self) -> FolderTarget:
         """The tables of the latest published release."""
-        markers = files.glob(self.spark, f"{self._folder_of('*')}/{MARKER}")
-        if not markers:
+        if not (number := self.latest()):
             raise TargetError(f"No release has been published in {self.folder}.")
-        return FolderTarget(self._folder_of(max(int(path.split("/")[-2].partition("=")[2]) for path in markers)))
+        return FolderTarget(self._folder_of(number))
 
     def publish(self, number: int, tables: Mapping[str, DataFrame]) -> list[str]:
         """Publish a release, or finish one that was stopped. Returns the tables that still had to be written."""
-        return list(self.publish_stepwise(number, tables))
+        missing = [name for name in tables if not files.is_complete(self.spark, f"{self._folder_of(number)}/{name}")]
+        self.prepare(number, {name: tables[name] for name in missing})
+        files.touch(self.spark, f"{self._folder_of(number)}/{MARKER}")
+        return missing
 
-    def publish_stepwise(self, number: int, tables: Mapping[str, DataFrame]) -> Iterator[str]:
-        """Like :meth:`publish`, but yields after each table, where the caller may stop."""
-        folder = self._folder_of(number)
-        for name, rows in tables.items():
-            if not files.is_complete(self.spark, f"{folder}/{name}"):
-                FolderTarget(folder).replace(name, rows)
-                yield name
-        files.touch(self.spark, f"{folder}/{MARKER}")
+    def prepare(self, number: int, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables of a release without showing them to readers yet."""
+        FolderTarget(self._folder_of(number)).replace_all(self.spark, tables)
 
     def _folder_of(self, number: int | str) -> str:
         return f"{self.folder}/release={number}"
@@ -56,8 +58,8 @@ def publish_results_after_stop(
 ) -> DataFrame:
     """A recovery drill: what readers see while a release is stopped halfway, and after it has been restarted.
 
-    Release 1 holds the lines received before the cut-off. Release 2 holds all; it is stopped after its
-    first table, which the restart does not write again.
+    The first release holds the lines received before the cut-off. The second holds all; it is stopped
+    after its first table, which the restart does not write again.
     """
     releases = Releases(spark, output or scratch_folder(spark, "releases"))
     sales = Sales.read(spark, data_dir)
@@ -66,9 +68,10 @@ def publish_results_after_stop(
         summary = summarise_results(read_results(spark, releases.current()))
         return summary.select(F.lit(moment).alias("moment"), "result_table", "n_rows", or_zero("total").alias("total"))
 
-    releases.publish(1, build_results(sales.where_items(received_before(first_cut_off))))
+    first = releases.latest() + 1
+    releases.publish(first, build_results(sales.where_items(received_before(first_cut_off))))
     complete = build_results(sales)
-    next(releases.publish_stepwise(2, complete), None)
+    releases.prepare(first + 1, {TOP_PRODUCTS: complete[TOP_PRODUCTS]})
     stopped = seen("stopped")
-    releases.publish(2, complete)
+    releases.publish(first + 1, complete)
     return union_all([stopped, seen("restarted")])

@@ -20,7 +20,14 @@ from tillbook.reports.estimates import (
     approx_store_overlap,
     approx_unique_customers,
 )
-from tillbook.reports.kpis import category_growth, monthly_kpis_by_category, monthly_kpis_by_product, sales_cube
+from tillbook.reports.kpis import (
+    category_growth,
+    monthly_kpis_by_category,
+    monthly_kpis_by_official_category,
+    monthly_kpis_by_product,
+    revenue_bridge,
+    sales_cube,
+)
 from tillbook.reports.orders import order_audit_sample, order_totals, ticket_percentiles
 from tillbook.reports.outliers import (
     daily_store_sales,
@@ -32,18 +39,25 @@ from tillbook.reports.outliers import (
     product_demand_spikes,
     store_baseline_clipped,
 )
-from tillbook.reports.pricing import discount_band_sales, markdown_at_historic_prices
+from tillbook.reports.pricing import discount_band_sales, markdown_at_historic_prices, price_change_impact
 from tillbook.reports.products import (
     daily_product_rank,
     daily_product_totals,
     dormant_products,
     product_abc_classes,
+    suspected_stockouts,
     top_product_streaks,
     top_products_by_store_category,
     top_products_daily,
     top_products_daily_exact10,
 )
-from tillbook.reports.stores import payment_mix_by_store, store_monthly_scorecard, store_sales_gaps
+from tillbook.reports.stores import (
+    like_for_like_sales,
+    payment_mix_by_store,
+    store_assortment_gaps,
+    store_monthly_scorecard,
+    store_sales_gaps,
+)
 
 __all__ = [
     "active_customers_30d",
@@ -61,9 +75,11 @@ __all__ = [
     "discount_band_sales",
     "dormant_products",
     "frequent_itemsets",
+    "like_for_like_sales",
     "markdown_at_historic_prices",
     "monthly_customer_movement",
     "monthly_kpis_by_category",
+    "monthly_kpis_by_official_category",
     "monthly_kpis_by_product",
     "order_audit_sample",
     "order_totals",
@@ -73,16 +89,20 @@ __all__ = [
     "outliers_robust_weekday",
     "outliers_simulated_store",
     "payment_mix_by_store",
+    "price_change_impact",
     "product_abc_classes",
     "product_affinity_groups",
     "product_copurchase_rank",
     "product_demand_spikes",
     "repurchase_intervals",
+    "revenue_bridge",
     "sales_cube",
     "signup_cohort_retention",
+    "store_assortment_gaps",
     "store_baseline_clipped",
     "store_monthly_scorecard",
     "store_sales_gaps",
+    "suspected_stockouts",
     "ticket_percentiles",
     "top_product_streaks",
     "top_products_by_store_category",

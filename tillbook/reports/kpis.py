@@ -1,10 +1,13 @@
 """Monthly key figures by product and category, and the cube behind the dashboards."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.business import CATEGORIES
 from tillbook.functions.dates import month_label, month_number, month_start
-from tillbook.functions.money import money_sum, ratio
+from tillbook.functions.money import mean_to_cents, money_sum, ratio
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
 
@@ -65,8 +68,23 @@ def monthly_kpis_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order counts in every category that it touches. Categories are compared as they are spelled.
     """
+    return _category_kpis(Sales.read(spark, data_dir))
+
+
+def monthly_kpis_by_official_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly category figures after mending the catalogue's spellings, which would split a category in several.
+
+    Case, padding and accents don't matter. What matches no official category goes to the null one.
+    """
+    sales = Sales.read(spark, data_dir)
+    spelling = F.collate(F.trim("category"), "UNICODE_CI_AI")
+    official = F.coalesce(*[F.when(spelling == name, name) for name in CATEGORIES])
+    return _category_kpis(replace(sales, products=sales.products.withColumn("category", official)))
+
+
+def _category_kpis(sales: Sales) -> DataFrame:
     amount = F.col("amount")
-    return category_months(Sales.read(spark, data_dir)).select(
+    return category_months(sales).select(
         "mes",
         "category",
         F.col("n_customers").alias("clientes_unicos"),
@@ -102,6 +120,45 @@ def _growth_since(earlier: str) -> Column:
     return ratio(F.col("revenue") - F.col(earlier), F.abs(earlier))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a category's sales differ from the month before: prices, volumes, or products that came and went.
+
+    A product that sold in both months has this month's units valued at last month's mean price. The step
+    up to that value is its ``volume_effect`` and the rest its ``price_effect``. The four effects add up to
+    the change, to the cent. Returns are left out.
+    """
+    sales = Sales.read(spark, data_dir).priced().where_items(F.col("quantity") > 0).having("order_date")
+    sold = (
+        sales.with_orders()
+        .groupBy("product_id", month_start().alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+        .join(sales.products.select("product_id", "category"), "product_id")
+    )
+    # A product's month is the end of one bridge and the start of the next.
+    ends = sold.select("*", F.explode(F.lit([0, 1])).alias("months_ago"))
+    now, before = F.col("months_ago") == 0, F.col("months_ago") == 1
+    products = ends.groupBy("product_id", "category", F.add_months("month", "months_ago").alias("month")).agg(
+        *[F.max(F.when(now, F.col(name))).alias(name) for name in ("units", "revenue")],
+        *[F.max(F.when(before, F.col(name))).alias(f"prev_{name}") for name in ("units", "revenue")],
+    )
+    revenue, prev_revenue = F.col("revenue"), F.col("prev_revenue")
+    at_prev_price = mean_to_cents(prev_revenue * F.col("units"), F.col("prev_units"))
+    categories = (
+        products.withColumn("at_prev_price", at_prev_price)
+        .groupBy("month", "category")
+        .agg(
+            money_sum(prev_revenue).alias("prev_revenue"),
+            money_sum(revenue - F.col("at_prev_price")).alias("price_effect"),
+            money_sum(F.col("at_prev_price") - prev_revenue).alias("volume_effect"),
+            money_sum(F.when(prev_revenue.isNull(), revenue)).alias("new_products"),
+            money_sum(F.when(revenue.isNull(), -prev_revenue)).alias("lost_products"),
+            money_sum(revenue).alias("revenue"),
+            ((F.count(revenue) > 0) & (F.count(prev_revenue) > 0)).alias("sold_in_both"),
+        )
+    )
+    return categories.where("sold_in_both").drop("sold_in_both").withColumn("month", month_label("month"))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and exact order counts for every combination of month, store city and category.
 

@@ -1,13 +1,14 @@
-"""What discounts cost and what they bring in."""
+"""What discounts and price changes cost, and what they bring in."""
 
+from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.business import MAX_DISCOUNT
+from tillbook.business import MAX_DISCOUNT, REPORT_DAY, TRADING_START
 from tillbook.functions.dates import month_label, month_start
-from tillbook.functions.money import money_sum, or_zero
+from tillbook.functions.money import money_sum, or_zero, ratio
 from tillbook.operators.changes import latest_per_key
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
@@ -81,3 +82,37 @@ def markdown_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame
         )
     )
     return months.withColumns({"month": month_label("month"), "markdown": F.col("list_value") - F.col("revenue")})
+
+
+def price_change_impact(
+    spark: SparkSession, data_dir: str, days: int = 28, first_day: date = TRADING_START, last_day: date = REPORT_DAY
+) -> DataFrame:
+    """The units sold in the four weeks before and after each change of a list price, and the ``elasticity`` they imply.
+
+    That is the relative change in units over the relative change in price, each measured from the midpoint.
+    Changes too near either end of the trading period for a fair comparison are left out, and so are returns.
+    """
+    sales = Sales.read(spark, data_dir).where_items(F.col("quantity") > 0).having("order_date")
+    old_price = F.lag("list_price").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    changes = (
+        daily_prices(read_table(spark, data_dir, "price_changes"))
+        .select("product_id", "valid_from", old_price.alias("old_price"), F.col("list_price").alias("new_price"))
+        .where(F.col("old_price") != F.col("new_price"))
+        .where(F.col("valid_from").between(first_day + timedelta(days), last_day - timedelta(days - 1)))
+    )
+    sold = sales.with_orders().groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
+    timeline = sold.join(changes, "product_id", "left_semi").unionByName(changes, allowMissingColumns=True)
+    calendar = Window.partitionBy("product_id").orderBy(F.unix_date(F.coalesce("valid_from", "order_date")))
+    compared = timeline.withColumns(
+        {
+            "units_before": or_zero(F.sum("units").over(calendar.rangeBetween(-days, -1))),
+            "units_after": or_zero(F.sum("units").over(calendar.rangeBetween(0, days - 1))),
+        }
+    )
+    elasticity = ratio(_midpoint_change("units_before", "units_after"), _midpoint_change("old_price", "new_price"))
+    impacts = compared.where(F.col("valid_from").isNotNull()).drop("order_date", "units")
+    return sales.in_catalogue(impacts).withColumn("elasticity", elasticity)
+
+
+def _midpoint_change(old: str, new: str) -> Column:
+    return ratio((F.col(new) - F.col(old)) * 2, F.col(new) + F.col(old))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.business import REPORT_DAY
+from tillbook.business import REPORT_DAY, TRADING_START
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import MONEY, money_sum, or_zero, ratio
 from tillbook.operators.joins import join_null_safe
@@ -14,6 +14,9 @@ from tillbook.operators.ranking import descending_ranks, greatest_first, top_ran
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
 
+# With fewer selling days a product has no usual pace to fall behind.
+MIN_SELLING_DAYS = 20
+
 
 def product_days(lines: DataFrame) -> DataFrame:
     """Units (``unidades``) and exact revenue (``importe_total``) per day and product."""
@@ -169,3 +172,39 @@ def dormant_products(
         or_zero("n_stores").alias("n_stores"),
     )
     return catalogue.where(F.col("idle_days").isNull() | (F.col("idle_days") > max_idle_days))
+
+
+def suspected_stockouts(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = TRADING_START,
+    last_day: date = REPORT_DAY,
+    max_chance: float = 0.001,
+) -> DataFrame:
+    """Pauses in a product's sales that are too long to be luck, after which it sold again: the shelves were empty.
+
+    A product that otherwise sells on a share ``p`` of the days skips ``n`` in a row with a ``chance`` of
+    ``(1 - p) ** n``. Its usual pace is taken from its first to its last sale, without the pause itself, and
+    two idle days are added so that a short unbroken history does not make ``p`` a certainty.
+    """
+    sales = Sales.read(spark, data_dir).where_items(F.col("quantity") > 0)
+    lines = sales.where_orders(F.col("order_date").between(first_day, last_day)).with_orders()
+    days = sales.in_catalogue(lines.groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units")))
+    product = Window.partitionBy("product_id")
+    pauses = days.select(
+        "product_id",
+        F.date_add(F.lag("order_date").over(product.orderBy("order_date")), 1).alias("first_date"),
+        F.date_sub("order_date", 1).alias("last_date"),
+        (F.datediff(F.max("order_date").over(product), F.min("order_date").over(product)) + 1).alias("span"),
+        F.count("*").over(product).alias("selling_days"),
+        F.sum("units").over(product).alias("units"),
+    ).withColumn("n_days", F.datediff("last_date", "first_date") + 1)
+    other_days = F.col("span") - F.col("n_days")
+    return pauses.select(
+        "product_id",
+        "first_date",
+        "last_date",
+        "n_days",
+        F.pow(1 - F.col("selling_days") / (other_days + 2), "n_days").alias("chance"),
+        (F.col("units") / other_days * F.col("n_days")).alias("missed_units"),
+    ).where((F.col("chance") < max_chance) & (F.col("selling_days") >= MIN_SELLING_DAYS))

@@ -1,4 +1,4 @@
-"""How the stores trade: monthly scorecards, takings by payment method and days of silence."""
+"""How the stores trade: scorecards, like-for-like growth, payment methods, days of silence and holes in the range."""
 
 import string
 from datetime import date, timedelta
@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from tillbook.business import PAYMENT_METHODS, REPORT_DAY, TRADING_START
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import money_sum, ratio
+from tillbook.operators.joins import join_null_safe
+from tillbook.operators.ranking import greatest_first, top_ranked
 from tillbook.operators.sales import Sales
 from tillbook.sources.tables import read_table
+from tillbook.sources.workspace import materialize
+
+# Fifty-two weeks: a year earlier, on the same weekday.
+RETAIL_YEAR_DAYS = 364
 
 
 def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +42,27 @@ def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth over the year before, per store and for the chain, undistorted by openings and closures.
+
+    Only days on which the store also traded 52 weeks earlier count. The chain's rows have a null ``store_id``.
+    """
+    tickets = Sales.read(spark, data_dir).priced().having("order_date", "store_id").tickets()
+    calendar = Window.partitionBy("store_id").orderBy(F.unix_date("order_date"))
+    a_year_earlier = calendar.rangeBetween(-RETAIL_YEAR_DAYS, -RETAIL_YEAR_DAYS)
+    comparable = (
+        tickets.groupBy("store_id", "order_date")
+        .agg(F.sum("amount").alias("amount"))
+        .withColumns({"earlier": F.max("amount").over(a_year_earlier), "month": month_label()})
+        .where(F.col("earlier").isNotNull())
+    )
+    months = comparable.groupingSets([["month", "store_id"], ["month"]], "month", "store_id").agg(
+        F.count("*").alias("n_days"), money_sum().alias("revenue"), money_sum("earlier").alias("prev_year_revenue")
+    )
+    earlier = F.col("prev_year_revenue")
+    return months.withColumn("growth", ratio(F.col("revenue") - earlier, F.abs(earlier)))
+
+
 def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily takings by payment method, with a month-to-date total, for reconciliation.
 
@@ -77,3 +104,39 @@ def store_sales_gaps(
     return gaps.where(F.col("first_date") <= F.col("last_date")).withColumns(
         {"n_days": F.datediff("last_date", "first_date") + 1, "ongoing": F.col("last_date") == last_day}
     )
+
+
+def store_assortment_gaps(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY, days: int = 120, k: int = 20
+) -> DataFrame:
+    """The chain's leading products that a store has not sold lately, although it sells others of their category.
+
+    ``expected_revenue`` is what the product would have brought in at its chain-wide share of the store's
+    takings in that category. Only ``k`` leaders per category are ever paired with the stores.
+    """
+    recent = F.col("order_date").between(report_day - timedelta(days - 1), report_day)
+    sales = Sales.read(spark, data_dir).priced().where_items(F.col("quantity") > 0).where_orders(recent)
+    sold = materialize(
+        sales.having("store_id")
+        .with_orders()
+        .groupBy("store_id", "product_id")
+        .agg(F.sum("amount").alias("amount"))
+        .join(sales.products.select("product_id", "category"), "product_id")
+    )
+    chain = sold.groupBy("category", "product_id").agg(money_sum().alias("chain_revenue"))
+    leaders = top_ranked(chain, ["category"], [*greatest_first("chain_revenue"), "product_id"], k, "chain_ranking")
+    shelves = sold.groupBy("store_id", "category").agg(F.sum("amount").alias("takings"))
+    shelves = shelves.withColumn("chain_takings", F.sum("takings").over(Window.partitionBy("category")))
+    store_share = ratio(F.col("takings"), F.col("chain_takings"))
+    return (
+        join_null_safe(shelves, leaders, ["category"])
+        .join(sold, ["store_id", "product_id"], "left_anti")
+        .select(
+            "store_id",
+            "product_id",
+            "category",
+            "chain_ranking",
+            "chain_revenue",
+            (F.col("chain_revenue") * store_share).alias("expected_revenue"),
+        )
+    )

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew join.
@@ -34,8 +37,8 @@ def build_session(
     return spark
 
 
-def for_each_at_once(spark: SparkSession, names: Iterable[str], write: Callable[[str], None]) -> None:
-    """Submit a few independent writes together, so that one's last tasks don't leave the cluster idle."""
+def at_once(spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> list[T]:
+    """Run a few independent actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]:
-            job.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        return [future.result() for future in running]

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+CATALOG_PREFIX = "catalog:"
+
 ID = LongType()
 COUNT = LongType()
 INT = IntegerType()
@@ -69,5 +71,10 @@ def feed_header(feed: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    A ``data_dir`` of the form ``catalog:<database>`` stands for the tables of that database instead.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}").select(SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
-from tillbook.session import for_each_at_once
+from tillbook.session import at_once
 from tillbook.sources import files
 from tillbook.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ class FolderTarget:
 
     def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, side by side."""
-        for_each_at_once(spark, tables, lambda name: self.replace(name, tables[name]))
+        at_once(spark, lambda name: self.replace(name, tables[name]), tables)
 
     def refill(self, name: str, rows: DataFrame, declared: StructType) -> None:
         """Replace the rows of a table that has the declared columns, creating it if it is missing."""
@@ -48,12 +48,16 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """Tables in a relational database, written and read over at most ``max_connections`` connections."""
+    """Tables in a relational database, written and read over at most ``max_connections`` connections.
+
+    ``jdbc_class`` names the connector's class. Spark needs it when the connector's jar is shipped with the job.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     max_connections: int = 8
+    jdbc_class: str | None = None
 
     def __post_init__(self) -> None:
         if self.max_connections < 1:
@@ -116,7 +120,8 @@ class DatabaseTarget:
         return spark.read.format("jdbc").options(**self._options(f"({aggregate}) answer")).load().first()
 
     def _options(self, table: str) -> dict[str, str | int]:
-        login = {key: value for key, value in {"user": self.user, "password": self.password}.items() if value}
+        given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
+        login = {key: value for key, value in given.items() if value}
         sizes = {"numPartitions": self.max_connections, "batchsize": 10_000, "fetchsize": 10_000}
         return {"url": self.url, "dbtable": table, **sizes, **login}
 
@@ -124,14 +129,16 @@ class DatabaseTarget:
 Target = FolderTarget | DatabaseTarget
 
 
-def open_target(address: str, user: str | None = None, max_connections: int = 8) -> Target:
+def open_target(
+    address: str, user: str | None = None, max_connections: int = 8, jdbc_class: str | None = None
+) -> Target:
     """A database for a ``jdbc:`` address, else a folder. A database's password must be in the environment."""
     if not address.startswith("jdbc:"):
         return FolderTarget(address)
     password = os.environ.get(PASSWORD_VARIABLE)
     if not password:
         raise TargetError(f"Set the environment variable {PASSWORD_VARIABLE} to use a database target.")
-    return DatabaseTarget(address, user, password, max_connections)
+    return DatabaseTarget(address, user, password, max_connections, jdbc_class)
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:

@@ -61,6 +61,4 @@ class ArrivalMonitor(StreamingJob):
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order headers through the monitor and return the stored hourly rows."""
-    job = ArrivalMonitor(spark, output)
-    job.backfill(data_dir)
-    return job.read()
+    return ArrivalMonitor(spark, output).backfill(data_dir)

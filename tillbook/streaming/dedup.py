@@ -35,6 +35,4 @@ class LineDeduplication(StreamingJob):
 
 def stream_item_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order lines through the deduplication and return the stored table."""
-    job = LineDeduplication(spark, output)
-    job.backfill(data_dir)
-    return job.read()
+    return LineDeduplication(spark, output).backfill(data_dir)

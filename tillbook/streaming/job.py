@@ -30,6 +30,7 @@ class StreamingJob(ABC):
     """
 
     inputs: tuple[str, ...]
+    arrival = "received_at"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -60,16 +61,20 @@ class StreamingJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def backfill(self, data_dir: str, n_deliveries: int = 3) -> None:
-        """Feed the stored tables through the job in order of arrival, stopping and resuming it for each delivery."""
+    def backfill(self, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+        """Feed the stored tables through the job in order of arrival, and return its result.
+
+        The job is stopped after each delivery and resumed from its checkpoint for the next.
+        """
         landing = f"{self.folder}/landing"
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        for number, is_included in enumerate(split_deliveries(tables[self.inputs[0]], "received_at", n_deliveries)):
+        for number, is_included in enumerate(split_deliveries(tables[self.inputs[0]], self.arrival, n_deliveries)):
             for name, table in tables.items():
                 delivery = f"{landing}/{name}/backfill-{number}"
                 if not files.is_complete(self.spark, delivery):
                     table.where(is_included).write.parquet(delivery, mode="overwrite")
             self.start(landing).awaitTermination()
+        return self.read()
 
     def _table(self, name: str, schema: StructType, *partition_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

@@ -76,6 +76,4 @@ def _move(sighting: str, step: int) -> Column:
 
 def stream_csv_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all uploaded files through the intake and return each store's daily order count."""
-    job = OrderFileIntake(spark, output)
-    job.backfill(data_dir)
-    return job.read()
+    return OrderFileIntake(spark, output).backfill(data_dir)

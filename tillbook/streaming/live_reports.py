@@ -113,20 +113,14 @@ class LiveOutlierAlerts(SalesStreamingJob):
 
 def stream_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order lines through the live ranking and return the stored daily top ten."""
-    job = LiveTopProducts(spark, data_dir, output)
-    job.backfill(data_dir)
-    return job.read()
+    return LiveTopProducts(spark, data_dir, output).backfill(data_dir)
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order lines through the live category figures and return the stored table."""
-    job = LiveCategoryKpis(spark, data_dir, output)
-    job.backfill(data_dir)
-    return job.read()
+    return LiveCategoryKpis(spark, data_dir, output).backfill(data_dir)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all order lines through the alerting and return the alerts that stand at the end."""
-    job = LiveOutlierAlerts(spark, data_dir, output)
-    job.backfill(data_dir)
-    return job.read()
+    return LiveOutlierAlerts(spark, data_dir, output).backfill(data_dir)
