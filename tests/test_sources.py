@@ -1,6 +1,5 @@
 import csv
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 

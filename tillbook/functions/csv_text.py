@@ -36,14 +36,13 @@ def first_line(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, f"{FIELD}(?:,{FIELD})*+"), F.transform(quoted_fields, _unquoted)
-    )
+    """The fields of a line, still in their quotes, or null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(matches(line, f"{FIELD}(?:,{FIELD})*+"), fields)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The text that one of :func:`split_fields` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

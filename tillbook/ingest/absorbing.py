@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, received_date
-from tillbook.ingest.uploads import parse_uploads
+from tillbook.ingest.uploads import accepted_lines, parse_uploads
 from tillbook.operators.joins import union_all
 from tillbook.session import at_once
 from tillbook.sources.tables import FEED_TABLES, SCHEMAS, feed_schema, read_table
@@ -17,7 +17,7 @@ def first_deliveries(uploads: DataFrame, feed: str, stored: DataFrame) -> DataFr
     The stored table is far larger than the uploads. It is only scanned for their ids, never grouped.
     """
     key, *content = feed_schema(feed).names
-    accepted = parse_uploads(uploads, feed).where(F.col("status") == "ok")
+    accepted = accepted_lines(parse_uploads(uploads, feed))
     first = F.min(F.struct("received_at", "file_id", "line_no", *content)).alias("first")
     delivered = materialize(accepted.groupBy(key).agg(first, F.count("*").alias("copies")))
     known = materialize(stored.select(key).join(delivered, key, "left_semi")).groupBy(key).count()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.ingest.uploads import parse_uploads, rejected_lines, skipped_files
+from tillbook.ingest.uploads import accepted_lines, parse_uploads, rejected_lines, skipped_files
 from tillbook.sources.tables import feed_schema, read_table
 from tillbook.sources.targets import FolderTarget, Target
 from tillbook.sources.workspace import cached, scratch_folder
@@ -13,7 +13,7 @@ def load_feed(uploads: DataFrame, feed: str, target: Target) -> None:
     """Replace the tables ``<feed>``, ``<feed>_quarantine`` and ``<feed>_skipped_files``, parsing each line once."""
     with cached(parse_uploads(uploads, feed)) as parsed:
         tables = {
-            feed: parsed.where(F.col("status") == "ok").drop("line", "status"),
+            feed: accepted_lines(parsed),
             f"{feed}_quarantine": rejected_lines(parsed),
             f"{feed}_skipped_files": skipped_files(uploads, feed),
         }

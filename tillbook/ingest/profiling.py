@@ -49,10 +49,13 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     type. Columns are matched by each file's own header, so reordered and extra ones are covered.
     """
     uploads = read_table(spark, data_dir, "feed_files")
-    uploads = uploads.withColumn("column_name", csv_text.split_fields(csv_text.first_line(file_text())))
-    lines = data_lines(uploads, "feed", "column_name").withColumn("text", csv_text.split_fields(F.col("line")))
-    fits_header = F.array_size("text") == F.array_size("column_name")
-    values = lines.select("feed", F.inline(F.when(fits_header, F.arrays_zip("column_name", "text"))))
+    header = F.transform(csv_text.split_fields(csv_text.first_line(file_text())), csv_text.unquoted)
+    values = (
+        data_lines(uploads.withColumn("header", header), "feed", "header")
+        .where(F.array_size("fields") == F.array_size("header"))
+        .select("feed", "header", F.posexplode("fields").alias("position", "field"))
+        .withColumns({"column_name": F.get("header", "position"), "text": csv_text.unquoted(F.col("field"))})
+    )
 
     text, integer = F.col("text"), F.col("integer")
     kind = (
@@ -80,4 +83,5 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("n_date") == filled, "date")
         .otherwise("string")
     )
-    return columns.select("feed", "column_name", inferred.alias("inferred_type"), *[f"n_{name}" for name in VALUE_KINDS])
+    counts = [f"n_{name}" for name in VALUE_KINDS]
+    return columns.select("feed", "column_name", inferred.alias("inferred_type"), *counts)

@@ -26,7 +26,7 @@ def file_fault() -> Column:
 
 
 def data_lines(uploads: DataFrame, *kept: str) -> DataFrame:
-    """The non-empty lines after each file's first, as ``line_no`` and ``line`` beside the ``kept`` columns.
+    """The non-empty lines after each file's first, as ``line_no``, ``line`` and ``fields`` beside the ``kept`` columns.
 
     Files differ in size by orders of magnitude. They are cut into blocks of lines, and the blocks are
     spread evenly before the costly part, parsing, begins.
@@ -34,14 +34,17 @@ def data_lines(uploads: DataFrame, *kept: str) -> DataFrame:
     lines = F.col("lines")
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
+    line_no = F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1
+    # As a plain column, the split would be copied into a later filter once for every field that it tests.
+    fields = F.explode(F.array(csv_text.split_fields(F.col("line"))))
     return (
         uploads.where(F.col("body").isNotNull())
         .withColumn("lines", csv_text.split_lines(F.col("body")))
         .select("file_id", *kept, F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_id", "block_no")
         .select("*", F.posexplode("block").alias("offset", "line"))
-        .select("file_id", *kept, (F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1).alias("line_no"), "line")
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        .where((line_no > 1) & (F.col("line") != ""))
+        .select("file_id", *kept, line_no.alias("line_no"), "line", fields.alias("fields"))
     )
 
 
@@ -52,34 +55,49 @@ def skipped_files(uploads: DataFrame, feed: str) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame, feed: str) -> DataFrame:
-    """Every data line of a feed's loadable uploads, with its raw text, a ``status`` and the typed fields.
+    """Every data line of a feed's loadable uploads with a ``status``: the typed fields if ``ok``, else ``raw_text``.
 
     Fields are trimmed, and empty means null. A line is ``bad_shape`` if its quoting is broken or it has
     the wrong number of fields. It is ``bad_value`` if its key is missing or a number doesn't fit its
     type exactly; in a feed whose only numbers are ids this reads ``bad_id``. An unreadable date only
-    becomes null. The fields are null unless the line is ``ok``.
+    becomes null.
     """
     schema = feed_schema(feed)
-    loadable = uploads.where((F.col("feed") == feed) & file_fault().isNull())
-    lines = data_lines(loadable, "received_at").withColumn("fields", csv_text.split_fields(F.col("line")))
-    texts = {name: F.nullif(F.trim(F.get("fields", position)), F.lit("")) for position, name in enumerate(schema.names)}
-    typed = lines.withColumns({field.name: _parse(texts[field.name], field.dataType) for field in schema})
+    lines = data_lines(uploads.where((F.col("feed") == feed) & file_fault().isNull()), "received_at")
+    trimmed = lines.withColumns({f"{name}_text": _field_text(position) for position, name in enumerate(schema.names)})
+    typed = trimmed.withColumns({field.name: _parse(F.col(f"{field.name}_text"), field.dataType) for field in schema})
 
     numbers = [field for field in schema if field.dataType not in (TEXT, DAY)]
-    unreadable = [texts[field.name].isNotNull() & F.col(field.name).isNull() for field in numbers]
+    unreadable = [F.col(f"{field.name}_text").isNotNull() & F.col(field.name).isNull() for field in numbers]
     is_misfit = reduce(operator.or_, unreadable, F.col(schema.names[0]).isNull())
     status = (
         F.when(~F.array_size("fields").eqNullSafe(len(schema)), "bad_shape")
         .when(is_misfit, "bad_id" if all(field.dataType == ID for field in numbers) else "bad_value")
         .otherwise("ok")
     )
-    values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in schema.names]
-    return typed.withColumn("status", status).select("file_id", "line_no", "received_at", "line", "status", *values)
+    is_ok = F.col("status") == "ok"
+    return typed.withColumn("status", status).select(
+        "file_id",
+        "line_no",
+        "received_at",
+        "status",
+        F.when(~is_ok, F.col("line")).alias("raw_text"),
+        *[F.when(is_ok, F.col(name)).alias(name) for name in schema.names],
+    )
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The typed rows among :func:`parse_uploads`, with where and when they were delivered."""
+    return parsed.where(F.col("status") == "ok").drop("status", "raw_text")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """What the sender needs to mend the lines that :func:`parse_uploads` did not accept."""
-    return parsed.where(F.col("status") != "ok").select("file_id", "line_no", "status", F.col("line").alias("raw_text"))
+    return parsed.where(F.col("status") != "ok").select("file_id", "line_no", "status", "raw_text")
+
+
+def _field_text(position: int) -> Column:
+    return F.nullif(F.trim(csv_text.unquoted(F.get("fields", position))), F.lit(""))
 
 
 def _parse(text: Column, data_type: DataType) -> Column:

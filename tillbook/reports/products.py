@@ -82,7 +82,7 @@ def top_products_by_store_category(spark: SparkSession, data_dir: str, k: int =
         .agg(money_sum().alias("revenue"))
         .join(sales.products.select("product_id", "category"), "product_id")
     )
-    chain = local.groupBy("month", "category", "product_id").agg(F.sum("revenue").alias("chain_revenue"))
+    chain = materialize(local.groupBy("month", "category", "product_id").agg(F.sum("revenue").alias("chain_revenue")))
     chain_ranks = descending_ranks(chain, ["month", "category"], "chain_revenue", "chain_ranking")
     leaders = top_ranked(local, ["month", "store_id", "category"], greatest_first("revenue"), k, "store_ranking")
     leaders = leaders.join(chain.drop("category"), ["month", "product_id"])

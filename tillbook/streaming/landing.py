@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label
-from tillbook.ingest.uploads import parse_uploads, rejected_lines, skipped_files
+from tillbook.ingest.uploads import accepted_lines, parse_uploads, rejected_lines, skipped_files
 from tillbook.operators.changes import add_once
 from tillbook.sources.partitioned import IdBuckets, distinct_values
 from tillbook.sources.tables import COUNT, DAY, ID, INT, MOMENT, TEXT, schema_of
@@ -40,7 +40,7 @@ class OrderFileIntake(StreamingJob):
                 f"skipped_files/batch_id={batch_id}": skipped_files(batch, "orders"),
             }
             FolderTarget(self.folder).replace_all(batch.sparkSession, refused)
-            winners = self._log_winners(parsed.where(F.col("status") == "ok"), batch_id)
+            winners = self._log_winners(accepted_lines(parsed), batch_id)
 
         moves = winners.select(F.inline(F.array_compact(F.array(_move("sighting", 1), _move("displaced", -1)))))
         moves, keys = moves.withColumn("month", month_label()), ["month", "store_id", "order_date"]
