@@ -57,10 +57,12 @@ def _trade(shop: Shop, rng: random.Random, products: list[int]) -> None:
         arrival = datetime.combine(traded, time(rng.choice([0, 2, 23]), rng.choice([0, 30])))
         arrival += timedelta(days=rng.choices([0, 1, 50], [12, 1, 1])[0])
         on = rng.choices([traded, None, date(2010, 1, 1), date(2031, 1, 1)], [60, 3, 1, 1])[0]
-        store, customer = rng.choice([1, 1, 1, 1, 2, 2, 3, 77, None]), rng.choice([1] * 10 + [*range(2, 33), None, None])
+        store = rng.choice([1, 1, 1, 1, 2, 2, 3, 77, None])
+        customer = rng.choice([1] * 10 + [*range(2, 33), None, None])
         order = shop.order(on, store, customer, rng.choice(METHODS), arrival)
         bundle = [1, 2, 3, 4] if rng.random() < 0.1 else []
-        for product in bundle + rng.choices([1] * 12 + [*products, 99, None], k=rng.choices([0, 2, 4, 25], [1, 8, 8, 1])[0]):
+        n_lines = rng.choices([0, 2, 4, 25], [1, 8, 8, 1])[0]
+        for product in bundle + rng.choices([1] * 12 + [*products, 99, None], k=n_lines):
             delay = rng.choices([0, 86_400, 86_401, -86_400, -86_401, 4_000_000], [20, 1, 1, 1, 1, 1])[0]
             shop.line(
                 rng.choices([order, None, 9_999], [50, 1, 1])[0],
@@ -98,7 +100,8 @@ def _upload(shop: Shop, rng: random.Random) -> None:
         return rng.choices([",".join(fields), ",".join(fields[1:]), "", " "], [20, 1, 1, 1])[0]
 
     header = feed_header(feed)
-    header = rng.choices([header, BYTE_ORDER_MARK + header, header.upper(), f'"{header}', header + ",till"], [12, 3, 1, 1, 1])[0]
+    variants = [header, BYTE_ORDER_MARK + header, header.upper(), f'"{header}', header + ",till"]
+    header = rng.choices(variants, [12, 3, 1, 1, 1])[0]
     end = rng.choice(["\r\n", "\r\n", "\n"])
     text = "".join(row + end for row in [header, *(line() for _ in range(rng.choice([0, 5, 30, 30])))])
     body = rng.choices([text, text[:-1], text[:-7], "", BYTE_ORDER_MARK, "\n", None], [20, 3, 2, 1, 1, 1, 2])[0]

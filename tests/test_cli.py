@@ -1,12 +1,17 @@
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 
+from tests.shop import write_rows
 from tillbook import cli
-from tillbook.catalog import JOBS
+from tillbook.catalog import JOBS, parse_settings, settings_of
+from tillbook.plans.analytics import MONTHLY_KPIS, OUTLIERS
+from tillbook.plans.releases import Releases
+from tillbook.sources.targets import open_target
 
 
 @pytest.mark.parametrize("password", [{}, {"DB_PASSWORD": ""}])
@@ -46,3 +51,51 @@ def test_any_job_can_be_run_into_a_target(spark, shop, output):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_every_described_setting_reads_back_as_its_default(capsys):
+    for name, job in JOBS.items():
+        assert cli.main(["describe", name]) == 0
+        described = re.findall(r"^--set '(.*)'$", capsys.readouterr().out, re.MULTILINE)
+        assert parse_settings(job, described) == {key: setting.default for key, setting in settings_of(job).items()}
+
+
+def test_a_setting_reaches_the_job_and_a_wrong_one_is_refused(spark, shop, output, capsys):
+    for product in range(5):
+        shop.sale(product, product=product)
+    run = ["run", "top_products_daily", "--data", shop.save(), "--target", output, "--set"]
+    assert cli.main([*run, "k=2"]) == 0
+    assert spark.read.parquet(f"{output}/top_products_daily").count() == 2
+    assert cli.main([*run, "k=few"]) == 1 and "its default is 10" in capsys.readouterr().err
+    assert cli.main([*run, "top=2"]) == 1 and "It has: k" in capsys.readouterr().err
+
+
+def test_releases_with_real_and_with_stand_in_stores(spark, shop, output, capsys):
+    for _ in range(60):
+        shop.sale(1, store=77)
+    assert cli.main(["export", "--data", shop.save(), "--destination", output]) == 0
+    analytics = ["analytics", "--raw", output, "--target", output, "--release"]
+    assert cli.main([*analytics, "9"]) == 0
+    assert cli.main([*analytics, "10", "--stand-in-stores", "5"]) == 0
+    days = Releases(spark, output).current().read(spark, OUTLIERS).collect()
+    assert sorted(row.store_id for row in days) == [1, 2, 3, 4, 5] and sum(row.ventas_dia for row in days) == 60
+
+    assert cli.main(["audit", "--target", output, "--released"]) == 0
+    assert f"|{OUTLIERS}|2024-01|5|1|0|60.0|60.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_serving_tables_are_filled_as_the_given_user(spark, shop, database_url):
+    shop.sale(3)
+    assert cli.main(["serve", "--data", shop.save(), "--target", database_url, "--user", "dashboards"]) == 0
+    assert open_target(database_url, "dashboards").read(spark, MONTHLY_KPIS).first().facturacion_mensual == 3
+
+
+def test_following_a_landing_area_goes_on_where_it_stopped(spark, shop, output, tmp_path):
+    shop.sale(3)
+    shop.sale(4)
+    follow = ["follow", "stream_top_products", "--landing", str(tmp_path), "--output", output]
+    assert cli.main(follow) == 1
+    for number, line in enumerate(shop.rows["order_items"]):
+        write_rows(tmp_path / "order_items" / str(number) / "rows.parquet", "order_items", [line])
+        assert cli.main([*follow, "--data", shop.save()]) == 0
+    assert spark.read.parquet(f"{output}/top_products").first().importe_total == 7

@@ -47,7 +47,8 @@ def test_quantiles_are_real_amounts_near_their_position(spark, data):
 
 
 def assert_heavy_products_are_found(spark, data):
-    sql = """SELECT strftime(received_at, '%Y-%m') AS month, product_id, count(*), sum(count(*)) OVER (PARTITION BY month)
+    sql = """SELECT strftime(received_at, '%Y-%m') AS month, product_id, count(*),
+            sum(count(*)) OVER (PARTITION BY month)
         FROM order_items WHERE product_id IS NOT NULL GROUP BY 1, 2"""
     truth = {(month, product): (n, total) for month, product, n, total in query(data, sql)}
     reported = {row[:2]: row for row in reports.approx_heavy_products(spark, data).collect()}

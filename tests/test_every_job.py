@@ -14,7 +14,8 @@ DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython
 
 @pytest.fixture(scope="module")
 def folders(sample_data, awkward_data, tmp_path_factory):
-    return {"sample": sample_data(0.001), "awkward": awkward_data, "empty": Shop(tmp_path_factory.mktemp("empty")).save()}
+    empty = Shop(tmp_path_factory.mktemp("empty")).save()
+    return {"sample": sample_data(0.001), "awkward": awkward_data, "empty": empty}
 
 
 @pytest.fixture(scope="module")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan
 from tillbook.functions.money import mean_to_cents
+from tillbook.operators.bitmaps import count_ids, id_bitmaps
 from tillbook.operators.changes import add_once, latest_per_key, upsert
-from tillbook.operators.joins import MAX_BROADCAST_BYTES, as_lookup, with_group_summary, with_positions
+from tillbook.operators.joins import MAX_BROADCAST_BYTES, MAX_FIELD_BYTES, as_lookup, with_group_summary, with_positions
 from tillbook.operators.moments import Frame, sd_to_cents, with_moments
 from tillbook.operators.ranking import descending_ranks, number_distinct, with_running_totals
 
@@ -47,17 +48,29 @@ def test_group_summary_equals_a_plain_window(spark):
     assert_same_rows(summed.select("id", "total", "least").collect(), expected.collect())
 
 
+def test_combined_bitmaps_equal_plain_distinct_counts(spark):
+    rng = random.Random(6)
+    ids = [None, -(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1, *range(128, 192)]
+    values = [(rng.choice([1, 2, None]), rng.choice(ids), rng.choice(ids[:9]), n) for n in range(900)]
+    rows = spark.createDataFrame([*values, (3, None, None, None)], "g int, a bigint, b bigint, n int")
+    total = F.sum("n").alias("n")
+    early, late = (id_bitmaps(rows.where(part), ["g"], ["a", "b"], [total]) for part in ("n < 99", "nvl(n, 99) >= 99"))
+    expected = rows.groupBy("g").agg(F.count_distinct("a"), F.count_distinct("b"), total)
+    assert_same_rows(count_ids(early.union(late), ["g"], ["n_a", "n_b"], ["n"]).collect(), expected.collect())
+
+
 def test_positions_run_across_blocks(spark):
     positions = with_positions(spark.range(-1, 9), F.col("id"), "position", block=3)
     assert_same_rows(positions.collect(), [(last, n) for last in range(9) for n in range(1, last + 1)])
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
-    def plan(max_row_bytes):
-        return physical_plan(spark.range(5).join(as_lookup(spark.range(4), max_row_bytes), "id"))
+    def plan(text_bytes):
+        lookup = spark.range(4).withColumn("text", F.repeat(F.lit("x"), text_bytes))
+        return physical_plan(spark.range(5).join(as_lookup(lookup), "id"))
 
-    assert "BroadcastHashJoin" in plan(MAX_BROADCAST_BYTES // 4)
-    assert "Broadcast" not in plan(MAX_BROADCAST_BYTES // 3)
+    assert "BroadcastHashJoin" in plan(MAX_BROADCAST_BYTES // 4 - 2 * MAX_FIELD_BYTES)
+    assert "Broadcast" not in plan(MAX_BROADCAST_BYTES // 4)
 
 
 def test_a_mean_is_rounded_once(spark):
@@ -72,7 +85,8 @@ def test_a_deviation_of_exactly_half_a_cent_is_rounded_up(spark):
     rng = random.Random(3)
     groups = [[base, base, base, base + step] for base in (0, 7, 123_456_789) for step in range(1, 120, 2)]
     groups += [[rng.randint(-(10**7), 10**7) for _ in range(4)] for _ in range(100)]
-    rows = spark.createDataFrame([(g, v * CENT) for g, cents in enumerate(groups) for v in cents], "g int, v decimal(15,2)")
+    values = [(g, v * CENT) for g, cents in enumerate(groups) for v in cents]
+    rows = spark.createDataFrame(values, "g int, v decimal(15,2)")
     described = with_moments(rows, "v", Frame(Window.partitionBy("g").orderBy("v").rowsBetween, -3, 0))
     rounded = described.where("moments.n = 4").select("g", sd_to_cents(F.col("moments")))
     deviations = [statistics.stdev(v * CENT for v in cents).quantize(CENT, ROUND_HALF_UP) for cents in groups]
@@ -90,7 +104,8 @@ def test_upsert_replaces_null_keys(spark):
 
 
 def test_a_batch_is_added_once_even_if_it_was_half_applied(spark):
-    stored = spark.createDataFrame([(None, 1, 3), (1, 12, 4), (2, None, 0), (3, 9, 1)], "key int, n int, batch_id bigint")
+    rows = [(None, 1, 3), (1, 12, 4), (2, None, 0), (3, 9, 1)]
+    stored = spark.createDataFrame(rows, "key int, n int, batch_id bigint")
     increments = spark.createDataFrame([(None, 10), (1, 10), (2, None), (4, 10)], "key int, n int")
     once = add_once(stored, increments, ["key"], ["n"], 4)
     expected = [(None, 11, 4), (1, 12, 4), (2, None, 4), (3, 9, 1), (4, 10, 4)]

@@ -11,7 +11,7 @@ from tests.shop import data_files, day
 from tillbook import cli, plans, reports
 from tillbook.catalog import equivalent_sql
 from tillbook.operators.sales import Sales
-from tillbook.plans import analytics
+from tillbook.plans import analytics, audit
 from tillbook.plans.corrections import CorrectedLines
 from tillbook.plans.exports import export_feeds
 from tillbook.plans.incremental import MonthlyKpiTable
@@ -55,7 +55,7 @@ def test_the_audit_names_a_missing_table(spark, output, database_url, in_databas
     target = open_target(database_url if in_database else output)
     target.replace(analytics.TOP_PRODUCTS, spark.range(1))
     with pytest.raises(TargetError, match=analytics.MONTHLY_KPIS):
-        analytics.audit_results(spark, target)
+        audit.audit_results(spark, target)
 
 
 def test_tables_from_different_runs_are_found_out(spark, shop, output):
@@ -65,7 +65,7 @@ def test_tables_from_different_runs_are_found_out(spark, shop, output):
     analytics.publish_results(Sales.read(spark, shop.save()), target)
     shop.sale("0.01", day(31))
     target.replace(analytics.MONTHLY_KPIS, reports.monthly_kpis_by_product(spark, shop.save()))
-    months = analytics.reconcile_results(analytics.read_results(spark, target)).select("month", "agrees")
+    months = audit.reconcile_results(analytics.read_results(spark, target)).select("month", "agrees")
     assert_same_rows(months.collect(), [("2024-01", True), ("2024-02", False)])
     assert cli.main(["audit", "--target", output]) == 1
 
@@ -98,7 +98,7 @@ def test_serving_tables_in_a_database_can_be_refilled_and_audited(spark, awkward
     for job in [*jobs, jobs[0]]:
         assert_matches_sql(job(spark, awkward_data, database_url), equivalent_sql(job.__name__), awkward_data)
     database = open_target(database_url)
-    assert all(row.n_rows and row.total for row in analytics.audit_results(spark, database).collect())
+    assert all(row.n_rows and row.total for row in audit.audit_results(spark, database).collect())
     lookup = sorted(database.read(spark, "category_lookup").collect())
     assert [tuple(row) for row in lookup] == list(enumerate(sorted(row.category for row in lookup), start=1))
 
@@ -198,3 +198,19 @@ def test_price_entries_may_be_split_reordered_and_replayed(spark, awkward_data,
     for number in (1, 2, 0, 1):
         history.merge(entries.where(F.col("change_id") % 3 == number))
     assert_matches_sql(history.read(), equivalent_sql("product_price_history"), awkward_data)
+
+
+def test_a_correction_can_flag_a_later_day_that_it_does_not_touch(spark, shop):
+    lines = [shop.sale(price, day(number)) for number, price in enumerate([10, 900, 11, 50])]
+    shop.correction(lines[1], "delete", datetime(2024, 2, 1))
+    changes = plans.outliers_restatement(spark, shop.save()).drop("store_id").collect()
+    assert_same_rows(changes, [(day(1), "left", 900, False, None, None), (day(3), "changed", 50, False, 50, True)])
+
+
+def test_a_line_moved_to_another_customer_restates_only_the_customer_count(spark, shop):
+    shop.sale(10, customer=1)
+    moved = shop.sale(5, customer=2)
+    shop.sale(7, product=2)
+    shop.correction(moved, "upsert", datetime(2024, 2, 1), order=1, product=1, quantity=1, price=5)
+    changes = plans.monthly_kpis_restatement(spark, shop.save()).collect()
+    assert_same_rows(changes, [("2024-01", 1, "changed", 2, 2, 15, 1, 2, 15)])

@@ -12,7 +12,8 @@ def test_a_price_is_judged_by_its_own_day(spark, shop):
     shop.price_change(1, 12, day(5))
     before_the_rise, overridden = shop.sale(10, day(4)), shop.sale(10, day(5), quantity=3)
     data = shop.save()
-    assert {row.order_item_id for row in quality.net_price_check(spark, data).collect()} == {before_the_rise, overridden}
+    against_today = quality.net_price_check(spark, data).collect()
+    assert {row.order_item_id for row in against_today} == {before_the_rise, overridden}
     assert_same_rows(quality.historic_price_check(spark, data).collect(), [(overridden, 1, 10, 12, -2, -6)])
 
 

@@ -1,5 +1,6 @@
 import csv
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,13 @@ def test_a_single_file_with_bad_dates(spark, tmp_path, line_end, options):
     assert_same_rows(read_feed(spark, str(tmp_path), "orders", **options).collect(), expected)
 
 
+def test_a_decimal_comma_is_not_read_as_a_larger_price(spark, tmp_path):
+    # The damaged prices are made up for the test.
+    (tmp_path / "products.csv").write_text(f'{feed_header("products")}\n1,a,b,"6,5"\n2,a,b,6.5\n3,a,b,1e99\n')
+    prices = read_feed(spark, str(tmp_path), "products").select("product_id", "list_price")
+    assert_same_rows(prices.collect(), [(1, None), (2, Decimal("6.50")), (3, None)])
+
+
 def test_reordered_columns_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "stores.csv").write_text("store_id,city,store_name\n1,Vado,Centro\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -61,7 +69,7 @@ def test_reordered_columns_are_refused_rather_than_misread(spark, tmp_path):
 
 def test_deliveries_hold_every_row_once(spark):
     backlog = spark.range(90).select(F.least("id", F.lit(50)).alias("arrival"))
-    sizes = [backlog.where(is_included).count() for is_included in split_deliveries(backlog, "arrival", 3)]
+    sizes = [delivery.count() for delivery in split_deliveries(backlog, "arrival", 3)]
     assert len(sizes) == 3 and sum(sizes) == 90 and all(sizes)
 
 
@@ -116,7 +124,8 @@ def test_a_database_needs_its_password_and_does_not_show_it(database_url, monkey
 
 
 def test_the_named_connector_class_is_the_one_used(spark, database_url):
-    open_target(database_url, jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver").replace("things", spark.range(1))
+    database = open_target(database_url, jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    database.replace("things", spark.range(1))
     with pytest.raises(TargetError, match="no.such.Connector"):
         open_target(database_url, jdbc_class="no.such.Connector").read(spark, "things")
 

@@ -1,5 +1,6 @@
 """The streaming jobs with deliveries in random order, crashes, and revisions of what they had reported."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -8,27 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_rows, query
-from tests.shop import ARRIVAL, day, write_rows
-from tillbook.catalog import equivalent_sql
-from tillbook.streaming.arrivals import ArrivalMonitor
+from tests.shop import ARRIVAL, data_files, day, write_rows
+from tillbook.catalog import STREAMS, equivalent_sql
+from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.tables import INT, TEXT, schema_of
 from tillbook.streaming.corrections import LiveCorrections
 from tillbook.streaming.dedup import LineDeduplication
 from tillbook.streaming.job import SalesStreamingJob
 from tillbook.streaming.landing import OrderFileIntake
 from tillbook.streaming.live_reports import LiveCategoryKpis, LiveOutlierAlerts, LiveTopProducts
+from tillbook.streaming.log import BatchLog
 from tillbook.streaming.matching import OrderLineMatching
 
-JOB_CLASSES = {
-    "stream_arrival_monitor": ArrivalMonitor,
-    "stream_csv_landing": OrderFileIntake,
-    "stream_item_corrections": LiveCorrections,
-    "stream_item_dedup": LineDeduplication,
-    "stream_monthly_kpis": LiveCategoryKpis,
-    "stream_order_item_match": OrderLineMatching,
-    "stream_outlier_alerts": LiveOutlierAlerts,
-    "stream_top_products": LiveTopProducts,
-}
-
 
 class Landing:
     def __init__(self, folder: Path) -> None:
@@ -48,9 +40,11 @@ def landing(tmp_path):
     return Landing(tmp_path / "landing")
 
 
-@pytest.mark.parametrize("name", JOB_CLASSES)
-def test_random_order_and_a_repeated_batch_change_nothing(spark, awkward_data, landing, output, name):
-    job_class = JOB_CLASSES[name]
+@pytest.mark.parametrize("name", STREAMS)
+def test_random_order_and_a_repeated_batch_change_nothing(spark, awkward_data, landing, output, name, monkeypatch):
+    # The third batch has to share the first one's slot.
+    monkeypatch.setattr(BatchLog, "n_slots", 2)
+    job_class = STREAMS[name]
     reads_tables = issubclass(job_class, SalesStreamingJob | LiveCorrections)
     arguments = (spark, awkward_data, output) if reads_tables else (spark, output)
     tables = {table: query(awkward_data, f"SELECT * FROM {table}") for table in job_class.inputs}
@@ -105,3 +99,54 @@ def test_a_line_waits_for_a_header_feed_that_lags_behind(spark, shop, landing, o
     landing.deliver(job, shop_orders=shop.rows["shop_orders"])
     assert [row.store_id for row in job.matched().collect()] == [7, 7]
     assert job.unmatched().count() == 0
+
+
+def test_a_file_that_was_held_up_for_months_is_still_read(spark, shop, landing, output):
+    shop.sale(1)
+    shop.sale(2)
+    in_time, held_up = shop.rows["order_items"]
+    job = LineDeduplication(spark, output)
+    landing.deliver(job, order_items=[in_time])
+    path = landing.folder / "order_items" / "held-up" / "rows.parquet"
+    write_rows(path, "order_items", [held_up])
+    written = path.stat().st_mtime - timedelta(days=60).total_seconds()
+    os.utime(path, (written, written))
+    landing.deliver(job)
+    assert job.read().count() == 2
+
+
+def test_an_interrupted_backfill_goes_on_with_the_deliveries_that_it_had_cut(spark, awkward_data, output):
+    class DiesInSecondBatch(LiveCategoryKpis):
+        def apply(self, batch, batch_id):
+            if batch_id:
+                raise RuntimeError("on purpose")
+            super().apply(batch, batch_id)
+
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        DiesInSecondBatch(spark, awkward_data, output).backfill(awkward_data, n_deliveries=3)
+    kpis = LiveCategoryKpis(spark, awkward_data, output).backfill(awkward_data, n_deliveries=2)
+    assert_matches_sql(kpis, equivalent_sql("stream_monthly_kpis"), awkward_data)
+
+
+def test_a_log_reuses_its_slots_and_loses_nothing_in_a_crash(spark, output, monkeypatch):
+    monkeypatch.setattr(BatchLog, "n_slots", 2)
+    log = BatchLog(spark, output, schema_of(month=TEXT, n=INT), ["month"])
+
+    def add(batch_id):
+        log.add(spark.sql(f"SELECT explode(array('2024-01', NULL)) AS month, {batch_id} AS n"), batch_id)
+
+    def die_in_the_swap(*_):
+        for path in data_files(f"{output}/month=2024-01/slot=1"):
+            path.unlink()
+        raise KeyboardInterrupt
+
+    for batch_id in (0, 1, 1, 2, 2):
+        add(batch_id)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "_writer", die_in_the_swap)
+        add(3)
+    assert sorted(row.n for row in log.before(3, ["2024-01"]).collect()) == [0, 1, 2]
+    add(3)
+    assert_same_rows(log.added_by(3).collect(), [("2024-01", 3, 3), (None, 3, 3)])
+    assert_same_rows(log.read().collect(), [(month, n, n) for month in ("2024-01", None) for n in range(4)])
+    assert len({path.parent for path in data_files(output)}) == 4

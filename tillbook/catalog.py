@@ -1,23 +1,76 @@
-"""The jobs by name, for the command line, and the SQL that states what each returns."""
+"""The jobs by name, with their settings and the SQL that states what each returns."""
 
+import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
 from tillbook import ingest, models, plans, quality, reports, streaming
+from tillbook.streaming import arrivals, corrections, dedup, landing, live_reports, matching
+from tillbook.streaming.job import StreamingJob
+
+Job = Callable[..., DataFrame]
 
 PACKAGES = (reports, quality, ingest, plans, streaming, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in PACKAGES for name in package.__all__
+JOBS: dict[str, Job] = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
+
+# The classes behind the streaming jobs, which can also follow a landing area without end.
+STREAMS: dict[str, type[StreamingJob]] = {
+    "stream_arrival_monitor": arrivals.ArrivalMonitor,
+    "stream_csv_landing": landing.OrderFileIntake,
+    "stream_item_corrections": corrections.LiveCorrections,
+    "stream_item_dedup": dedup.LineDeduplication,
+    "stream_monthly_kpis": live_reports.LiveCategoryKpis,
+    "stream_order_item_match": matching.OrderLineMatching,
+    "stream_outlier_alerts": live_reports.LiveOutlierAlerts,
+    "stream_top_products": live_reports.LiveTopProducts,
+}
+
+# How a setting of each declared type is read from text.
+PARSERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    int: int,
+    float: float,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[int]: lambda text: tuple(map(int, text.split(","))),
+    Sequence[str]: lambda text: tuple(text.split(",")),
 }
 
 # Jobs that must end up with exactly the rows of another.
 SAME_RESULT_AS = {"stream_item_corrections": "merge_item_corrections", "stream_top_products": "top_products_daily"}
 
 
+class SettingError(ValueError):
+    """A job was given a setting that it cannot use. The message is meant for whoever started it."""
+
+
+def settings_of(job: Job) -> dict[str, inspect.Parameter]:
+    """A job's thresholds and dates: all its arguments but the session and the folders."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if name not in ("spark", "data_dir", "output")}
+
+
+def parse_settings(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn texts of the form ``name=value`` into keyword arguments of the types that the job declares."""
+    known, settings = settings_of(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise SettingError(f"{job.__name__} has no setting {name}. It has: {', '.join(known) or 'none'}.")
+        try:
+            settings[name] = PARSERS[known[name].annotation](text)
+        except (ArithmeticError, ValueError) as error:
+            raise SettingError(f"{name} cannot be '{text}'; its default is {known[name].default}.") from error
+    return settings
+
+
 def equivalent_sql(name: str) -> str | None:
     """Plain DuckDB SQL over the raw tables that gives a job's result, or None if SQL cannot state it.
 

@@ -1,16 +1,25 @@
-"""The command line: ``python -m tillbook``, or ``spark-submit`` with ``tillbook/__main__.py``."""
+"""The command line: ``python -m tillbook``, or ``spark-submit`` with ``tillbook/__main__.py``.
+
+Every command checks its arguments before it starts Spark.
+"""
 
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from tillbook.catalog import JOBS
-from tillbook.plans.analytics import audit_results, read_results, reconcile_results, run_analytics
+from tillbook.catalog import JOBS, STREAMS, SettingError, parse_settings, settings_of
+from tillbook.operators.sales import Sales
+from tillbook.plans import serving
+from tillbook.plans.analytics import build_results, read_results, read_sales_feeds
+from tillbook.plans.audit import audit_results, reconcile_results
 from tillbook.plans.exports import export_feeds
 from tillbook.plans.layout import store_bucketed
+from tillbook.plans.releases import Releases
 from tillbook.session import build_session
-from tillbook.sources.targets import PASSWORD_VARIABLE, Target, TargetError, open_target
+from tillbook.sources.targets import PASSWORD_VARIABLE, FolderTarget, Target, TargetError, open_target
+
+DATA_HELP = "folder with the raw Parquet tables, or catalog:<database>"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -18,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except TargetError as error:
+    except (SettingError, TargetError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -28,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(command=function)
         return subparser
@@ -39,57 +48,105 @@ def _parser() -> argparse.ArgumentParser:
     analytics.add_argument(
         "--single-line", action="store_true", help="no value holds a line break, so large files may be split"
     )
+    analytics.add_argument(
+        "--stand-in-stores", type=_positive, metavar="N", help="look for outliers in N random stores, not the real ones"
+    )
+    analytics.add_argument(
+        "--release", type=_positive, metavar="N", help="publish the tables together as release N, or finish it"
+    )
     _add_target(analytics, required=True)
 
-    _add_target(command("audit", _audit), required=True)
+    audit = command("audit", _audit)
+    audit.add_argument("--released", action="store_true", help="audit the latest release and show what it changed")
+    _add_target(audit, required=True)
+
+    serve = command("serve", _serve)
+    serve.add_argument("--data", required=True, help=DATA_HELP)
+    _add_target(serve, required=True)
 
     export = command("export", _export)
-    export.add_argument("--data", required=True, help="folder with the raw Parquet tables")
+    export.add_argument("--data", required=True, help=DATA_HELP)
     export.add_argument("--destination", required=True, help="folder or bucket to write to")
     export.add_argument("--prefix", default="", help="folder below the destination")
 
     layout = command("layout", _layout)
     layout.add_argument("--data", required=True, help="folder with the raw Parquet tables")
     layout.add_argument("--database", required=True, help="catalog database to store them in")
-    layout.add_argument("--buckets", type=int, required=True, help="about one for every 500 MB of order lines")
+    layout.add_argument("--buckets", type=_positive, required=True, help="about one for every 500 MB of order lines")
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
-    run.add_argument("--data", required=True, help="folder with the raw Parquet tables, or catalog:<database>")
+    run.add_argument("--data", required=True, help=DATA_HELP)
     run.add_argument("--output", help="folder for the tables that the job itself stores; scratch space by default")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="see the describe command")
     _add_target(run, required=False)
 
+    follow = command("follow", _follow)
+    follow.add_argument("job", choices=STREAMS, metavar="job", help=", ".join(STREAMS))
+    follow.add_argument("--landing", required=True, help="folder in which <table>/<delivery>/*.parquet arrive")
+    follow.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
+    follow.add_argument("--data", help=f"{DATA_HELP}, for a job that looks up orders, products or lines")
+    follow.add_argument("--every", help="time between batches, such as '1 hour'; without it, stop when all is read")
+    follow.add_argument("--max-files", type=_positive, help="most files in one batch")
+
     command("list", _list)
+    command("describe", _describe).add_argument("job", choices=JOBS, metavar="job")
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
 def _add_target(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument(
         "--target", required=required, help=f"folder, or JDBC address whose password is in {PASSWORD_VARIABLE}"
     )
     parser.add_argument("--jdbc-class", help="class of the database connector, such as com.mysql.cj.jdbc.Driver")
     parser.add_argument("--user", help="database user")
-    parser.add_argument("--connections", type=int, default=8, help="most database connections to use at once")
+    parser.add_argument("--connections", type=_positive, default=8, help="most database connections to use at once")
 
 
-def _target(args: argparse.Namespace) -> Target:
-    return open_target(args.target, args.user, args.connections, args.jdbc_class)
+def _target(args: argparse.Namespace, holds_releases: bool = False) -> Target:
+    target = open_target(args.target, args.user, args.connections, args.jdbc_class)
+    if holds_releases and not isinstance(target, FolderTarget):
+        raise TargetError("Releases are kept in a folder, not in a database.")
+    return target
 
 
 def _analytics(args: argparse.Namespace) -> None:
     """Replace the three result tables from the raw CSV feeds."""
-    target = _target(args)
-    run_analytics(build_session(), args.raw, target, args.infer_types, not args.single_line)
+    target, spark = _target(args, holds_releases=bool(args.release)), build_session()
+    sales = read_sales_feeds(spark, args.raw, args.infer_types, line_breaks_in_text=not args.single_line)
+    tables = build_results(sales, args.stand_in_stores)
+    if args.release:
+        Releases(spark, args.target).publish(args.release, tables)
+    else:
+        target.replace_all(spark, tables)
 
 
 def _audit(args: argparse.Namespace) -> None:
     """Preview and summarise the published result tables, and fail if they contradict each other."""
-    target, spark = _target(args), build_session()
+    target, spark = _target(args, holds_releases=args.released), build_session()
+    if args.released:
+        releases = Releases(spark, args.target)
+        target = releases.current()
+        if len(numbers := releases.published()) > 1:
+            releases.changes(*numbers[-2:]).orderBy("month", "result_table", ascending=False).show(truncate=False)
     audit_results(spark, target).show(truncate=False)
     if months := reconcile_results(read_results(spark, target)).where("NOT agrees").select("month").collect():
         raise TargetError(f"The result tables disagree about {', '.join(sorted(str(row.month) for row in months))}.")
 
 
+def _serve(args: argparse.Namespace) -> None:
+    """Refill the three serving tables, keeping their declared columns."""
+    target, sales = _target(args), Sales.read(build_session(), args.data)
+    for serve in (serving.serve_top_products, serving.serve_category_kpis, serving.serve_outliers):
+        serve(sales, target)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Deliver the five raw tables as CSV feeds."""
     print(export_feeds(build_session(), args.data, args.destination, args.prefix))
@@ -103,16 +160,37 @@ def _layout(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run any job, and store its result in the target or else show its first rows."""
     job, target = JOBS[args.job], args.target and _target(args)
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise TargetError(f"{args.job} stores no tables of its own; use --target to keep its result.")
-    result = job(build_session(), args.data, **({"output": args.output} if args.output else {}))
+    settings = parse_settings(job, args.set)
+    if args.output:
+        if "output" not in inspect.signature(job).parameters:
+            raise SettingError(f"{args.job} stores no tables of its own; use --target to keep its result.")
+        settings["output"] = args.output
+    result = job(build_session(), args.data, **settings)
     if target:
         target.replace(args.job, result)
     else:
         result.show(truncate=40)
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Run a streaming job on a landing area, going on from where it last stopped."""
+    job_class, arguments = STREAMS[args.job], {"folder": args.output}
+    if "data_dir" in inspect.signature(job_class).parameters:
+        if not args.data:
+            raise SettingError(f"{args.job} needs --data.")
+        arguments["data_dir"] = args.data
+    job_class(build_session(), **arguments).start(args.landing, args.every, args.max_files).awaitTermination()
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in JOBS.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    """Explain a job and list its settings with their defaults."""
+    print(inspect.getdoc(JOBS[args.job]), end="\n\n")
+    for name, setting in settings_of(JOBS[args.job]).items():
+        values = setting.default if isinstance(setting.default, tuple) else [setting.default]
+        print(f"--set '{name}={','.join(map(str, values))}'")

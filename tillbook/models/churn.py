@@ -66,4 +66,5 @@ def customer_churn_scores(
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((n_churned + 1) / (n_examples + 2))
-    return customers.select("customer_id", "n_orders", "recency_days", "churned", probability.alias("churn_probability"))
+    facts = ["customer_id", "n_orders", "recency_days", "churned"]
+    return customers.select(*facts, probability.alias("churn_probability"))

@@ -82,5 +82,6 @@ def store_sales_forecast(
         .withColumn("baseline_date", F.date_sub(F.lit(origin), F.pmod(origin.weekday() - F.col("weekday"), 7)))
         .join(days.toDF("store_id", "forecast_date", "actual"), ["store_id", "forecast_date"], "left")
         .join(days.toDF("store_id", "baseline_date", "baseline"), ["store_id", "baseline_date"], "left")
-        .select("store_id", "forecast_date", *[or_zero(name).alias(name) for name in ("actual", "baseline")], "forecast")
+        .withColumns({name: or_zero(name) for name in ("actual", "baseline")})
+        .select("store_id", "forecast_date", "actual", "baseline", "forecast")
     )

@@ -10,9 +10,10 @@ while little is known about them. The second is the product's share of the categ
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import or_zero
 from tillbook.operators.joins import as_lookup, join_null_safe, with_positions
 from tillbook.operators.ranking import top_ranked, with_running_totals
 from tillbook.operators.sales import Sales
@@ -23,6 +24,9 @@ HELD_OUT_FROM = date(2025, 1, 1)
 # The chain's taste weighs as much as so many products of the customer's own.
 CHAIN_TASTE_PRODUCTS = 3
 
+# A shelf lists products by their number of buyers: those of one category, or all of them.
+SHELF = ["is_overall", "category"]
+
 
 def recommend(purchases: DataFrame, products: DataFrame, k: int = 10, n_staples: int = 20) -> DataFrame:
     """The ``k`` best products that each customer has not bought, from distinct customer and product pairs.
@@ -31,28 +35,53 @@ def recommend(purchases: DataFrame, products: DataFrame, k: int = 10, n_staples:
 
     Customers are never paired with the whole catalogue. Within a category the order of the products is
     the same for everyone, and so it is across the categories that a customer has never bought from.
-    Someone who owns ``n`` products of such a list finds their best ``k`` among its first ``n + k``.
-    The result is exact, and the work grows with the purchases.
+    Someone who owns ``n`` products of such a shelf finds their best ``k`` among its first ``n + k``, and
+    needs nothing from any shelf that scores below the last of these. The result is exact, and the work
+    grows with the purchases.
     """
-    by_buyers = [F.desc("buyers"), "product_id"]
-    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    eligible = materialize(
-        popularity.join(popularity.orderBy(*by_buyers).limit(n_staples), "product_id", "left_anti").join(
-            products.select("product_id", "category"), "product_id"
-        )
+    popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    without_staples = popularity.join(popularity.orderBy(*_by_buyers()).limit(n_staples), "product_id", "left_anti")
+    eligible = materialize(without_staples.join(products.select("product_id", "category"), "product_id"))
+    shelves = as_lookup(_shelves(eligible))
+
+    taste = F.when(F.col("is_overall"), 0).otherwise(F.col("n_on_shelf") * F.col("shelf_share"))
+    score = (taste + CHAIN_TASTE_PRODUCTS * F.col("chain_share")) / (F.col("n_owned") + CHAIN_TASTE_PRODUCTS)
+    visits, depth = _shelves_to_visit(purchases, eligible), F.col("n_on_shelf") + k
+    ends = join_null_safe(visits.withColumn("place", depth), shelves, [*SHELF, "place"], "left")
+    bounded = ends.select(*visits.columns, or_zero(F.max(score).over(Window.partitionBy("customer_id"))).alias("floor"))
+    candidates = (
+        join_null_safe(with_positions(bounded, depth, "place"), shelves, [*SHELF, "place"])
+        .where(score >= F.col("floor"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(score).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
+    best = top_ranked(candidates, ["customer_id"], [F.desc("score"), "product_id"], k, "position")
+    return best.select("customer_id", "position", "product_id", "score")
+
+
+def _by_buyers() -> list[Column]:
+    return [F.desc("buyers"), F.asc("product_id")]
+
 
-    shelf = ["is_overall", "category"]
-    overall = {"is_overall": F.lit(True), "category": F.lit(None).cast("string")}
-    listed = eligible.withColumn("is_overall", F.lit(False)).unionByName(eligible.withColumns(overall))
-    shelves = with_running_totals(listed, shelf, by_buyers, {"products": F.lit(1), "buyers": F.col("buyers")}).select(
-        *shelf,
+def _on_overall_shelf(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"is_overall": F.lit(True), "category": F.lit(None).cast("string")})
+
+
+def _shelves(eligible: DataFrame) -> DataFrame:
+    """Each product's ``place`` on its category's shelf and on the overall one, with its shares of the buyers."""
+    listed = eligible.withColumn("is_overall", F.lit(False)).unionByName(_on_overall_shelf(eligible))
+    return with_running_totals(listed, SHELF, _by_buyers(), {"products": F.lit(1), "buyers": F.col("buyers")}).select(
+        *SHELF,
         (F.col("products_before") + 1).alias("place"),
         "product_id",
         (F.col("buyers") / F.col("buyers_total")).alias("shelf_share"),
         (F.col("buyers") / eligible.agg(F.sum("buyers")).scalar()).alias("chain_share"),
     )
 
+
+def _shelves_to_visit(purchases: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Each customer's own categories and the overall shelf, with the products owned there and in all."""
     owned = materialize(
         purchases.join(eligible, "product_id", "left")
         .groupBy("customer_id", "category")
@@ -60,19 +89,8 @@ def recommend(purchases: DataFrame, products: DataFrame, k: int = 10, n_staples:
         .withColumn("n_owned", F.sum("n_on_shelf").over(Window.partitionBy("customer_id")))
     )
     own_categories = owned.where(F.col("n_on_shelf") > 0).withColumn("is_overall", F.lit(False))
-    anywhere = owned.select("customer_id", "n_owned").distinct().withColumns({**overall, "n_on_shelf": F.col("n_owned")})
-    places = with_positions(own_categories.unionByName(anywhere), F.col("n_on_shelf") + k, "place")
-
-    taste = F.when(F.col("is_overall"), 0).otherwise(F.col("n_on_shelf") * F.col("shelf_share"))
-    score = (taste + CHAIN_TASTE_PRODUCTS * F.col("chain_share")) / (F.col("n_owned") + CHAIN_TASTE_PRODUCTS)
-    candidates = (
-        join_null_safe(places, as_lookup(shelves, max_row_bytes=128), [*shelf, "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-    )
-    best = top_ranked(candidates, ["customer_id"], [F.desc("score"), "product_id"], k, "position")
-    return best.select("customer_id", "position", "product_id", "score")
+    anywhere = owned.select("customer_id", "n_owned").distinct().withColumn("n_on_shelf", F.col("n_owned"))
+    return own_categories.unionByName(_on_overall_shelf(anywhere))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:

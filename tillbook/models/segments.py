@@ -1,7 +1,5 @@
 """Customer segments: k-means on the share of each customer's lines that falls in each category."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +11,8 @@ from tillbook.operators.ranking import number_distinct
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize, scratch_folder
 
+MAX_STARTS = 50
+
 
 def category_profiles(counts: DataFrame, categories: DataFrame) -> DataFrame:
     """Each customer's ``n_lines`` and ``profile``, an array of shares in the order of ``category_id``."""
@@ -43,10 +43,12 @@ def cluster_profiles(customers: DataFrame, k: int, seed: int) -> DataFrame:
     features = array_to_vector(F.col("profile"))
     points = points.repartition(shuffle_width(points), "profile").sortWithinPartitions("profile")
     k_means = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3)
-    models = (k_means.setSeed(attempt).fit(points.withColumn("features", features)) for attempt in itertools.count(seed))
     # Now and then a start leaves a cluster empty; the next seed is tried then.
-    model = next(model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == k)
-    return model.transform(customers.withColumn("features", features)).drop("features")
+    for attempt in range(MAX_STARTS):
+        model = k_means.setSeed(seed + attempt).fit(points.withColumn("features", features))
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return model.transform(customers.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"None of {MAX_STARTS} starts filled all {k} segments.")
 
 
 def customer_segments(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import shuffle_width, with_positions
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import Sales
+from tillbook.session import at_once
 from tillbook.sources.workspace import materialize
 
 MAX_ORDINARY_LINES = 512
@@ -42,15 +43,17 @@ class Baskets:
     @classmethod
     def of(cls, sales: Sales, min_baskets: int, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> "Baskets":
         """Gather and store the baskets. Raw line counts, cheap upper bounds, decide what is rare and what is bulk."""
-        sold = materialize(sales.in_catalogue(sales.items.groupBy("product_id").count()))
+
+        def of_known_orders(rows: DataFrame) -> DataFrame:
+            return rows.join(sales.orders, "order_id", "left_semi")
+
+        product_lines = sales.in_catalogue(sales.items.groupBy("product_id").count())
+        large = sales.items.groupBy("order_id").count().where(F.col("count") > max_ordinary_lines)
+        sold, bulk_orders = at_once(sales.items.sparkSession, materialize, [product_lines, of_known_orders(large)])
         # A rare product becomes null rather than vanishing, because its basket still counts.
         frequent = F.when(F.col("count") >= min_baskets, F.col("product_id")).alias("product_id")
         lines = sales.items.join(sold, "product_id").select("order_id", frequent)
 
-        def of_known_orders(rows: DataFrame) -> DataFrame:
-            return materialize(rows.join(sales.orders, "order_id", "left_semi"))
-
-        bulk_orders = of_known_orders(sales.items.groupBy("order_id").count().where(F.col("count") > max_ordinary_lines))
         bulk, n_bulk = None, 0
         if not bulk_orders.isEmpty():
             marked = materialize(lines.join(bulk_orders, "order_id", "left"))
@@ -58,7 +61,7 @@ class Baskets:
             bulk = materialize(marked.where(F.col("count").isNotNull()).drop("count").distinct())
             bulk, n_bulk = bulk.where(F.col("product_id").isNotNull()), bulk.select("order_id").distinct().count()
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        ordinary = of_known_orders(lines.groupBy("order_id").agg(products))
+        ordinary = materialize(of_known_orders(lines.groupBy("order_id").agg(products)))
         return cls(ordinary, bulk, ordinary.count() + n_bulk, min_baskets, max_ordinary_lines)
 
     def frequent_pairs(self) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order, nulls sorting first.
@@ -19,8 +17,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let the changes replace all stored rows with the same keys, null keys included."""
-    return join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    """Let each change replace the stored row with its key, null keys included. The changes are computed only once."""
+    both = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
+    return latest_per_key(both, keys, ["_is_change"]).drop("_is_change")
 
 
 def add_once(

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import shuffle_width
 from tillbook.sources.workspace import cached, materialize
 
 EDGES_PER_SHARD = 100_000
 STEPS_BETWEEN_CUTS = 5
+ENDS = ("node", "neighbour")
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -25,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     remaining = links.select("a", "b")
     while not merges or not remaining.isEmpty():
-        seed = F.lit(len(merges))
-        choices = [F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("id")) for end in ("node", "neighbour")]
-        merge = materialize(both_directions(remaining).groupBy("node").agg(F.min(F.least(*choices))["id"].alias("into")))
+        choices = [F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("id")) for end in ENDS]
+        into = F.min(F.least(*choices))["id"].alias("into")
+        merge = materialize(both_directions(remaining).groupBy("node").agg(into))
         merges.append(merge)
         remaining = materialize(
             remaining.join(merge.toDF("a", "into_a"), "a")
@@ -48,7 +50,8 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_sha
     """Each ``node`` with its ``strength``, the sum of its links' ``weight``, and its PageRank ``score``.
 
     The edges are partitioned once and stay where they are; a step shuffles only scores. A hub's edges
-    are split into shards, and its score is sent to each of them.
+    are split into shards, and its score is sent to each of them. Without hubs a node's score is summed
+    up where its edges lie, which saves one of the two shuffles of a step.
     """
     directed = both_directions(links)
     nodes = materialize(
@@ -56,7 +59,8 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_sha
             F.sum("weight").alias("strength"), F.ceil(F.count("*") / edges_per_shard).alias("n_shards")
         )
     )
-    n_nodes = max(nodes.count(), 1)
+    n_nodes, has_hubs = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.max("n_shards") > 1).first()
+    address = ["sender", "shard"] if has_hubs else ["sender"]
     routes = (
         directed.join(nodes, "node")
         .select(
@@ -65,16 +69,16 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_sha
             F.col("neighbour").alias("node"),
             (F.col("weight") / F.col("strength")).alias("share"),
         )
-        .join(nodes, "node")
+        .join(nodes.drop("strength"), "node")
     )
     new_score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    with cached(routes.repartition("sender", "shard")) as edges:
+    with cached(routes.repartition(shuffle_width(routes), *address)) as edges:
         for step in range(1, steps + 1):
             shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
             sent = scores.select(F.col("node").alias("sender"), shard, "score")
-            received = edges.join(sent.hint("shuffle_hash"), ["sender", "shard"])
-            scores = received.groupBy(*nodes.columns).agg(new_score.alias("score"))
+            received = edges.join(sent.hint("shuffle_hash"), address)
+            scores = received.groupBy("node").agg(F.max("n_shards").alias("n_shards"), new_score.alias("score"))
             if step % STEPS_BETWEEN_CUTS == 0 or step == steps:
                 scores = materialize(scores)
-    return scores.select("node", "strength", "score")
+    return nodes.join(scores.select("node", "score"), "node").drop("n_shards")

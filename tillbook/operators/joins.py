@@ -5,10 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
+from tillbook.functions.money import or_zero
 from tillbook.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a field takes in memory, apart from the text or bytes that it holds; wide decimals take the most.
+MAX_FIELD_BYTES = 24
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -61,10 +65,13 @@ def with_positions(rows: DataFrame, last: Column, name: str, block: int = 1_000)
     return spread.select(*rows.columns, F.explode(positions).alias(name))
 
 
-def as_lookup(rows: DataFrame, max_row_bytes: int) -> DataFrame:
-    """Prepare the table that exploded rows are joined to: broadcast if its counted size allows, else merged.
+def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Prepare a flat table that exploded rows are joined to: broadcast if its measured size allows, else merged.
 
     Spark assumes that exploding does not enlarge a table, and left alone might broadcast that side.
     """
     stored = materialize(rows)
-    return stored.hint("broadcast" if stored.count() * max_row_bytes <= MAX_BROADCAST_BYTES else "merge")
+    varying = [column.name for column in stored.schema if isinstance(column.dataType, StringType | BinaryType)]
+    row_bytes = sum((or_zero(F.octet_length(name)) for name in varying), F.lit(MAX_FIELD_BYTES * len(stored.columns)))
+    n_bytes = stored.agg(or_zero(F.sum(row_bytes))).first()[0]
+    return stored.hint("broadcast" if n_bytes <= max_bytes else "merge")

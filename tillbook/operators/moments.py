@@ -60,7 +60,8 @@ def with_moments(rows: DataFrame, value: str, frame: Frame, padded_to: int | Non
         "_squares": frame.exact_sum(F.col("_square")),
         "_variance": F.var_pop("_rough").over(frame.window),
     }
-    summed = rows.withColumns(terms).withColumn("_has_square", F.when(F.col("_square").isNotNull(), 1)).withColumns(sums)
+    has_square = F.when(F.col("_square").isNotNull(), 1)
+    summed = rows.withColumns(terms).withColumn("_has_square", has_square).withColumns(sums)
 
     n_values, total, spread = F.col("_n_values"), F.col("_total"), F.col("_spread")
     n = n_values if padded_to is None else F.lit(padded_to).cast("bigint")

@@ -1,11 +1,13 @@
 """Batch jobs of several steps that store, publish or maintain tables."""
 
-from tillbook.plans.analytics import result_tables_audit, result_tables_reconciliation, sales_analytics_job
-from tillbook.plans.corrections import merge_item_corrections, top_products_restatement
-from tillbook.plans.exports import raw_feed_export, sales_enriched, scan_csv_inferred
+from tillbook.plans.analytics import sales_analytics_job
+from tillbook.plans.audit import result_tables_audit, result_tables_reconciliation
+from tillbook.plans.corrections import merge_item_corrections
+from tillbook.plans.exports import raw_feed_export, sales_enriched
 from tillbook.plans.incremental import monthly_kpis_incremental
 from tillbook.plans.price_history import product_price_history
-from tillbook.plans.releases import publish_results_after_stop
+from tillbook.plans.releases import publish_results_after_stop, release_changes
+from tillbook.plans.restatements import monthly_kpis_restatement, outliers_restatement, top_products_restatement
 from tillbook.plans.serving import (
     publish_category_kpis_declared,
     publish_outliers_declared,
@@ -15,16 +17,18 @@ from tillbook.plans.serving import (
 __all__ = [
     "merge_item_corrections",
     "monthly_kpis_incremental",
+    "monthly_kpis_restatement",
+    "outliers_restatement",
     "product_price_history",
     "publish_category_kpis_declared",
     "publish_outliers_declared",
     "publish_results_after_stop",
     "publish_top_products_declared",
     "raw_feed_export",
+    "release_changes",
     "result_tables_audit",
     "result_tables_reconciliation",
     "sales_analytics_job",
     "sales_enriched",
-    "scan_csv_inferred",
     "top_products_restatement",
 ]

@@ -1,17 +1,14 @@
-"""Later corrections to order lines: keeping a corrected table, and showing what they do to published rankings."""
+"""Keeping a table of order lines with their later corrections applied."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY
 from tillbook.operators.changes import latest_per_key
-from tillbook.operators.ranking import greatest_first, top_ranked
-from tillbook.operators.sales import Sales
 from tillbook.sources import files
 from tillbook.sources.deliveries import split_deliveries
 from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
 from tillbook.sources.tables import FLAG, ID, INT, LINE_CONTENT, MOMENT, SCHEMAS, TEXT, read_table, schema_of
-from tillbook.sources.workspace import cached, materialize, scratch_folder
+from tillbook.sources.workspace import cached, scratch_folder
 
 # Of a line's corrections, the last in this order counts.
 VERSION = ["corrected_at", "correction_id"]
@@ -79,45 +76,6 @@ def merge_item_corrections(
     lines = CorrectedLines(spark, output or scratch_folder(spark, "corrections"))
     lines.load(read_table(spark, data_dir, "order_items"))
     corrections = read_table(spark, data_dir, "item_corrections")
-    for number, is_included in enumerate(split_deliveries(corrections, "correction_id", n_deliveries)):
-        lines.merge(corrections.where(is_included), f"backlog-{number}")
+    for number, delivery in enumerate(split_deliveries(corrections, "correction_id", n_deliveries)):
+        lines.merge(delivery, f"backlog-{number}")
     return lines.read()
-
-
-def top_products_restatement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The entries of the daily top ten that enter, leave or change once the corrections are applied.
-
-    Each line is marked as belonging to the old version, the new one or both. The join with the orders
-    and the aggregate, which are the large steps, then run once for the two rankings.
-    """
-    sales = Sales.read(spark, data_dir)
-    winners = materialize(winning_corrections(read_table(spark, data_dir, "item_corrections")))
-    originals = sales.items.join(winners.select("order_item_id", "correction_id"), "order_item_id", "left").select(
-        *LINE_CONTENT, F.lit(True).alias("old"), F.col("correction_id").isNull().alias("new")
-    )
-    upserts = winners.where(~F.col("deleted")).select(*LINE_CONTENT, F.lit(False).alias("old"), F.lit(True).alias("new"))
-
-    def total_in(version: str) -> Column:
-        total = F.sum(F.when(F.col(version), F.col("amount"))).cast(MONEY)
-        return F.struct(F.lit(version).alias("version"), F.bool_or(version).alias("sold"), total.alias("total"))
-
-    totals = (
-        Sales(originals.unionByName(upserts), sales.orders, sales.products)
-        .with_orders()
-        .groupBy("order_date", "product_id")
-        .agg(F.array(total_in("old"), total_in("new")).alias("versions"))
-    )
-    versions = sales.in_catalogue(totals).select("order_date", "product_id", F.inline("versions")).where("sold")
-
-    def entry_in(version: str, column: str) -> Column:
-        return F.max(F.when(F.col("version") == version, F.col(column))).alias(f"{version}_{column}")
-
-    entries = (
-        top_ranked(versions, ["order_date", "version"], greatest_first("total"), k)
-        .groupBy("order_date", "product_id")
-        .agg(*[entry_in(version, column) for version in ("old", "new") for column in ("ranking", "total")])
-    )
-    is_same = (F.col("old_ranking") == F.col("new_ranking")) & F.col("old_total").eqNullSafe(F.col("new_total"))
-    change = F.when(F.col("old_ranking").isNull(), "entered").when(F.col("new_ranking").isNull(), "left")
-    changes = entries.withColumn("change", change.when(~is_same, "changed")).where(F.col("change").isNotNull())
-    return changes.select("order_date", "product_id", "change", "old_ranking", "old_total", "new_ranking", "new_total")

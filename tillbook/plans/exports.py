@@ -10,7 +10,7 @@ from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
 from tillbook.session import at_once
-from tillbook.sources.csv_feeds import infer_feed, read_feed, write_feed
+from tillbook.sources.csv_feeds import read_feed, write_feed
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import FEED_TABLES, TEXT, feed_schema, read_table
 from tillbook.sources.workspace import scratch_folder
@@ -58,16 +58,11 @@ def raw_feed_export(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def scan_csv_inferred(spark: SparkSession, data_dir: str, output: str | None = None, feed: str = "orders") -> DataFrame:
-    """Export one feed and read it the way a receiver without our schema would: with inferred types."""
-    folder = export_feeds(spark, data_dir, output or scratch_folder(spark, "export"), feeds=[feed])
-    return infer_feed(spark, folder, feed)
-
-
 def enrich(sales: Sales) -> DataFrame:
     """Every sale line with the columns of its order and product, its ``importe_total`` and its month, ``mes``."""
     names = dict.fromkeys(name for feed in ("order_items", "orders", "products") for name in feed_schema(feed).names)
-    return sales.lines().select(*names, F.col("amount").cast("double").alias("importe_total"), month_label().alias("mes"))
+    amount = F.col("amount").cast("double")
+    return sales.lines().select(*names, amount.alias("importe_total"), month_label().alias("mes"))
 
 
 def sales_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tillbook.business import LATEST_MONTH_START
 from tillbook.functions.dates import moment, month_label, received_before
@@ -12,7 +11,7 @@ from tillbook.operators.sales import Sales
 from tillbook.reports.kpis import product_month_kpis
 from tillbook.sources import files
 from tillbook.sources.partitioned import PartitionedTable, distinct_values, is_among
-from tillbook.sources.tables import COUNT, FLAG, ID, MOMENT, TEXT, schema_of
+from tillbook.sources.tables import COUNT, FLAG, FLOAT, ID, MOMENT, TEXT, schema_of
 from tillbook.sources.workspace import scratch_folder
 
 COLUMNS = schema_of(
@@ -20,8 +19,8 @@ COLUMNS = schema_of(
     product_id=ID,
     clientes_unicos=COUNT,
     num_pedidos=COUNT,
-    ticket_medio=DoubleType(),
-    total_mensual=DoubleType(),
+    ticket_medio=FLOAT,
+    total_mensual=FLOAT,
     refreshed=FLAG,
 )
 

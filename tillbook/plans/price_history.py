@@ -51,7 +51,6 @@ def product_price_history(
 ) -> DataFrame:
     """Merge all price entries into the stored history, in the order they were entered, and return its periods."""
     history = PriceHistory(spark, output or scratch_folder(spark, "prices"))
-    entries = read_table(spark, data_dir, "price_changes")
-    for is_included in split_deliveries(entries, "change_id", n_deliveries):
-        history.merge(entries.where(is_included))
+    for delivery in split_deliveries(read_table(spark, data_dir, "price_changes"), "change_id", n_deliveries):
+        history.merge(delivery)
     return history.read()

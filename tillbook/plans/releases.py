@@ -12,10 +12,11 @@ from tillbook.functions.dates import received_before
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
-from tillbook.plans.analytics import TOP_PRODUCTS, build_results, read_results, summarise_results
+from tillbook.plans.analytics import TOP_PRODUCTS, build_results, read_results
+from tillbook.plans.audit import compare_results, summarise_results
 from tillbook.sources import files
 from tillbook.sources.targets import FolderTarget, TargetError
-from tillbook.sources.workspace import scratch_folder
+from tillbook.sources.workspace import materialize, scratch_folder
 
 MARKER = "_PUBLISHED"
 
@@ -27,10 +28,14 @@ class Releases:
     spark: SparkSession
     folder: str
 
+    def published(self) -> list[int]:
+        """The numbers of the published releases, in ascending order."""
+        markers = files.glob(self.spark, f"{self._folder_of('*')}/{MARKER}")
+        return sorted(int(path.split("/")[-2].partition("=")[2]) for path in markers)
+
     def latest(self) -> int:
         """The number of the latest published release, 0 before the first."""
-        markers = files.glob(self.spark, f"{self._folder_of('*')}/{MARKER}")
-        return max((int(path.split("/")[-2].partition("=")[2]) for path in markers), default=0)
+        return max(self.published(), default=0)
 
     def current(self) -> FolderTarget:
         """The tables of the latest published release."""
@@ -49,6 +54,11 @@ class Releases:
         """Write tables of a release without showing them to readers yet."""
         FolderTarget(self._folder_of(number)).replace_all(self.spark, tables)
 
+    def changes(self, old: int, new: int) -> DataFrame:
+        """What one release changed against another; see :func:`compare_results`."""
+        folders = (FolderTarget(self._folder_of(number)) for number in (old, new))
+        return compare_results(*[read_results(self.spark, folder) for folder in folders])
+
     def _folder_of(self, number: int | str) -> str:
         return f"{self.folder}/release={number}"
 
@@ -72,6 +82,20 @@ def publish_results_after_stop(
     releases.publish(first, build_results(sales.where_items(received_before(first_cut_off))))
     complete = build_results(sales)
     releases.prepare(first + 1, {TOP_PRODUCTS: complete[TOP_PRODUCTS]})
-    stopped = seen("stopped")
+    stopped = materialize(seen("stopped"))
     releases.publish(first + 1, complete)
     return union_all([stopped, seen("restarted")])
+
+
+def release_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_cut_off: datetime = LATEST_MONTH_START
+) -> DataFrame:
+    """How far back late lines reach into published figures: what a release changes in each month of the one before.
+
+    The first release holds the lines received before the cut-off, and the second all.
+    """
+    releases = Releases(spark, output or scratch_folder(spark, "releases"))
+    sales, first = Sales.read(spark, data_dir), releases.latest() + 1
+    releases.publish(first, build_results(sales.where_items(received_before(first_cut_off))))
+    releases.publish(first + 1, build_results(sales))
+    return releases.changes(first, first + 1)

@@ -1,30 +1,10 @@
 -- Readers see the release of the earlier lines while the next is stopped, and all lines after its restart.
-WITH sale_lines AS (
-    SELECT *, quantity::DECIMAL(24, 0) * unit_price AS amount, order_items.received_at AS line_received_at
-    FROM order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
-), visible AS (
-    SELECT 'stopped' AS moment, * FROM sale_lines WHERE line_received_at < TIMESTAMP '2025-03-01'
-    UNION ALL
-    SELECT 'restarted', * FROM sale_lines
-), top_products AS (
-    SELECT moment, order_date::VARCHAR AS period, sum(amount) AS total
-    FROM visible
-    GROUP BY moment, order_date, product_id
-    QUALIFY rank() OVER (PARTITION BY moment, order_date ORDER BY sum(amount) DESC NULLS LAST) <= 10
-), published AS (
-    SELECT 'consulta_a_top_productos' AS result_table, *, true AS present FROM top_products
-    UNION ALL
-    SELECT 'consulta_b_kpis_mensuales', moment, strftime(order_date, '%Y-%m') AS mes, sum(amount), true
-    FROM visible
-    GROUP BY moment, mes, product_id
-    UNION ALL
-    SELECT 'consulta_c_outliers', moment, order_date::VARCHAR, coalesce(sum(amount), 0), true
-    FROM visible
-    GROUP BY moment, order_date, store_id
+WITH published AS (
+    SELECT *, if(release = 1, 'stopped', 'restarted') AS moment FROM ({released_totals})
 ), names AS (
     SELECT unnest(['consulta_a_top_productos', 'consulta_b_kpis_mensuales', 'consulta_c_outliers']) AS result_table
 )
-SELECT moment, result_table, count(present) AS n_rows, coalesce(sum(total), 0)::DOUBLE AS total
+SELECT moment, result_table, count(release) AS n_rows, coalesce(sum(total), 0)::DOUBLE AS total
 FROM (SELECT unnest(['stopped', 'restarted']) AS moment, result_table FROM names)
 LEFT JOIN published USING (moment, result_table)
 GROUP BY moment, result_table

@@ -1,17 +1,7 @@
 -- The daily top-ten entries that differ before and after the corrections.
-WITH winners AS (
-    SELECT * FROM item_corrections
-    WHERE change_type IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY corrected_at DESC, correction_id DESC) = 1
-), versions AS (
-    SELECT 'old' AS version, order_id, product_id, quantity, unit_price FROM order_items
-    UNION ALL
-    SELECT 'new', order_id, product_id, quantity, unit_price FROM order_items ANTI JOIN winners USING (order_item_id)
-    UNION ALL
-    SELECT 'new', order_id, product_id, quantity, unit_price FROM winners WHERE change_type = 'upsert'
-), totals AS (
-    SELECT version, order_date, product_id, sum(quantity::DECIMAL(24, 0) * unit_price) AS total
-    FROM versions JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+WITH totals AS (
+    SELECT version, order_date, product_id, sum(amount) AS total
+    FROM ({sale_lines_before_and_after_corrections})
     GROUP BY ALL
 ), leaders AS (
     SELECT *, (rank() OVER (PARTITION BY version, order_date ORDER BY total DESC NULLS LAST))::INT AS ranking

@@ -103,12 +103,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _with_known_links(_count_copies(arrivals), sales).withColumn("amount", line_amount())
 
     dropped = F.when(F.col("has_order").isNull(), "no_order").when(F.col("has_product").isNull(), "no_product")
-    kept = F.when(F.col("amount").isNull(), "no_amount").when(F.col("order_date").isNull(), "no_date").otherwise("clean")
+    gap = F.when(F.col("amount").isNull(), "no_amount").when(F.col("order_date").isNull(), "no_date")
 
     def share(bucket: Column, n_rows: Column) -> Column:
         return F.struct(F.coalesce(dropped, bucket).alias("bucket"), n_rows.cast("bigint").alias("n_rows"))
 
-    first_and_repeats = F.array(share(kept, F.lit(1)), share(F.lit("repeat"), F.col("copies") - 1))
+    first_and_repeats = F.array(share(gap.otherwise("clean"), F.lit(1)), share(F.lit("repeat"), F.col("copies") - 1))
     return (
         lines.select("month", "amount", F.inline(first_and_repeats))
         .where(F.col("n_rows") > 0)

@@ -1,6 +1,7 @@
 """Counts of the rows that break the rules of the raw feed. Repeated rows count each time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,27 +58,11 @@ def _finding(table_name: str, rule: str, checked: Column, violations: Column) ->
     )
 
 
-def value_rules() -> dict[str, dict[str, Column]]:
-    """What each table's values must satisfy. A rule is null for a row that lacks a value it needs."""
-    return {
-        "order_items": {
-            "quantity": F.col("quantity") >= 1,
-            "discount": F.col("discount").between(0, business.MAX_DISCOUNT),
-        },
-        "shop_orders": {
-            "payment_method": F.col("payment_method").isin(*business.PAYMENT_METHODS),
-            "order_date": F.col("order_date").between(business.TRADING_START, business.REPORT_DAY),
-        },
-        "shop_products": {
-            "list_price": F.col("list_price") >= business.MIN_LIST_PRICE,
-            "category": F.col("category").isin(*business.CATEGORIES),
-            "name_prefix": F.col("product_name").startswith(F.upper(F.substring("category", 1, 3))),
-        },
-    }
-
-
 def check_values(table: DataFrame, table_name: str, rules: Mapping[str, Column]) -> DataFrame:
-    """One row per rule with the rows checked, missing a value and in violation, from one pass over the table."""
+    """One row per rule with the rows checked, missing a value and in violation, from one pass over the table.
+
+    A rule says what the values must satisfy, and is null for a row that lacks one that it needs.
+    """
     findings = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -91,11 +76,31 @@ def check_values(table: DataFrame, table_name: str, rules: Mapping[str, Column])
     return _findings(table, findings)
 
 
-def feed_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_value_checks(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = business.CATEGORIES,
+    payment_methods: Sequence[str] = business.PAYMENT_METHODS,
+    first_day: date = business.TRADING_START,
+    last_day: date = business.REPORT_DAY,
+) -> DataFrame:
     """Violations of the range, list, naming and date rules, with missing values shown apart."""
-    return union_all(
-        check_values(read_table(spark, data_dir, name), name, rules) for name, rules in value_rules().items()
-    )
+    rules = {
+        "order_items": {
+            "quantity": F.col("quantity") >= 1,
+            "discount": F.col("discount").between(0, business.MAX_DISCOUNT),
+        },
+        "shop_orders": {
+            "payment_method": F.col("payment_method").isin(*payment_methods),
+            "order_date": F.col("order_date").between(first_day, last_day),
+        },
+        "shop_products": {
+            "list_price": F.col("list_price") >= business.MIN_LIST_PRICE,
+            "category": F.col("category").isin(*categories),
+            "name_prefix": F.col("product_name").startswith(F.upper(F.substring("category", 1, 3))),
+        },
+    }
+    return union_all(check_values(read_table(spark, data_dir, name), name, rules[name]) for name in rules)
 
 
 def _findings(rows: DataFrame, findings: list[Column]) -> DataFrame:

@@ -103,7 +103,7 @@ def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store_id")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience"))
     )
-    stores = as_lookup(with_row_number(audiences, "store_id", "place"), max_row_bytes=16 << SKETCH_BITS)
+    stores = as_lookup(with_row_number(audiences, "store_id", "place"))
     pairs = (
         with_positions(stores.select(F.col("place").alias("place_b")), F.col("place_b") - 1, "place_a")
         .join(stores.toDF("place_a", "store_a", "audience_a"), "place_a")

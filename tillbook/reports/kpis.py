@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.business import CATEGORIES
 from tillbook.functions.dates import month_label, month_number, month_start
-from tillbook.functions.money import mean_to_cents, money_sum, ratio
+from tillbook.functions.money import MONEY, mean_to_cents, money_sum, ratio
+from tillbook.operators.bitmaps import count_ids, id_bitmaps
 from tillbook.operators.sales import Sales
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import COUNT, read_table
+
+# The columns of line_measures, and the types to store them in.
+LINE_MEASURES = {"n_lines": COUNT, "n_amounts": COUNT, "amount": MONEY}
 
 
 def line_measures() -> list[Column]:
@@ -39,22 +43,11 @@ def product_month_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_months(sales: Sales) -> DataFrame:
-    """Exact counts and sums per month (``mes``) and category.
-
-    Going through one row per order and category leaves a single distinct count to take. Two would
-    make Spark copy every line for each.
-    """
-    return (
-        sales.per_order(*line_measures(), by=["category"])
-        .groupBy(month_start().alias("mes"), "category")
-        .agg(
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.count("*").alias("n_orders"),
-            *[F.sum(measure).alias(measure) for measure in ("n_lines", "n_amounts", "amount")],
-        )
-        .withColumn("mes", month_label("mes"))
-    )
+def category_months(sales: Sales, **counted: str) -> DataFrame:
+    """The :func:`line_measures` per month (``mes``) and category, and under each keyword its id's distinct count."""
+    keys = ["mes", "category"]
+    bitmaps = id_bitmaps(sales.lines().withColumn("mes", month_start()), keys, list(counted.values()), line_measures())
+    return count_ids(bitmaps, keys, list(counted), list(LINE_MEASURES)).withColumn("mes", month_label("mes"))
 
 
 def monthly_kpis_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +77,7 @@ def monthly_kpis_by_official_category(spark: SparkSession, data_dir: str) -> Dat
 
 def _category_kpis(sales: Sales) -> DataFrame:
     amount = F.col("amount")
-    return category_months(sales).select(
+    return category_months(sales, n_customers="customer_id", n_orders="order_id").select(
         "mes",
         "category",
         F.col("n_customers").alias("clientes_unicos"),

@@ -25,10 +25,21 @@ def product_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(totals: DataFrame, products: DataFrame, k: int = 10, keep_ties: bool = True) -> DataFrame:
-    """Each day's ``k`` leading catalogue products among :func:`product_days`, with name and ``ranking``."""
+def daily_leaders(totals: DataFrame, k: int = 10, keep_ties: bool = True) -> DataFrame:
+    """Each day's ``k`` leading rows of :func:`product_days`, with their ``ranking``."""
     order = greatest_first("importe_total") + ([] if keep_ties else ["product_id"])
-    return top_ranked(_named(totals, products), ["order_date"], order, k)
+    return top_ranked(totals, ["order_date"], order, k)
+
+
+def with_names(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Put the ``product_name`` behind day and product. Rows of unknown products drop out."""
+    keys = ["order_date", "product_id"]
+    return totals.join(products, "product_id").select(*keys, "product_name", *totals.drop(*keys).columns)
+
+
+def best_sellers(totals: DataFrame, products: DataFrame, k: int = 10, keep_ties: bool = True) -> DataFrame:
+    """The named :func:`daily_leaders` among the catalogue's products."""
+    return daily_leaders(with_names(totals, products), k, keep_ties)
 
 
 def with_float_total(rows: DataFrame) -> DataFrame:
@@ -36,11 +47,6 @@ def with_float_total(rows: DataFrame) -> DataFrame:
     return rows.withColumn("importe_total", F.col("importe_total").cast("double"))
 
 
-def _named(totals: DataFrame, products: DataFrame) -> DataFrame:
-    named = totals.join(products, "product_id")
-    return named.select("order_date", "product_id", "product_name", "unidades", "importe_total")
-
-
 def top_products_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each day's ten products with the most revenue. Ties share a rank, so a day can have more rows.
 
@@ -59,13 +65,13 @@ def top_products_daily_exact10(spark: SparkSession, data_dir: str, k: int = 10)
 def daily_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue of every product on every day it sold: the table that replenishment plans from."""
     sales = Sales.read(spark, data_dir)
-    return with_float_total(_named(product_days(sales.with_orders()), sales.products))
+    return with_float_total(with_names(product_days(sales.with_orders()), sales.products))
 
 
 def daily_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's daily revenue rank, to follow those that are outside the top ten."""
     sales = Sales.read(spark, data_dir)
-    totals = materialize(_named(product_days(sales.with_orders()), sales.products))
+    totals = materialize(with_names(product_days(sales.with_orders()), sales.products))
     ranks = descending_ranks(totals, ["order_date"], "importe_total")
     return with_float_total(join_null_safe(totals, ranks, ["order_date", "importe_total"]))
 

@@ -7,7 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Input = TypeVar("Input")
+Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,8 +38,8 @@ def build_session(
     return spark
 
 
-def at_once(spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> list[T]:
+def at_once(spark: SparkSession, action: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
     """Run a few independent actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        running = [pool.submit(inheritable_thread_target(spark)(action), given) for given in inputs]
         return [future.result() for future in running]

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DateType, DecimalType, StructField
 
 from tillbook.functions.csv_text import quoted_if_needed
 from tillbook.sources import files
-from tillbook.sources.tables import DAY, TEXT, feed_header, feed_schema, schema_of
+from tillbook.sources.tables import TEXT, feed_header, feed_schema, schema_of
 
 CRLF = "\r\n"
 
@@ -54,9 +54,9 @@ def read_feed(
     if infer_types:
         rows = infer_feed(spark, folder, feed, line_breaks_in_text)
     else:
-        # The reader's date parser would roll 30 February over into March; the cast below refuses it.
-        dates_as_text = schema_of(**{f.name: TEXT if f.dataType == DAY else f.dataType for f in schema})
-        rows = _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), schema=dates_as_text)
+        # The reader's own parsers would roll 30 February over into March and take "6,5" for 65; the cast refuses both.
+        unparsed = {f.name: TEXT if isinstance(f.dataType, DateType | DecimalType) else f.dataType for f in schema}
+        rows = _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), schema_of(**unparsed))
     return rows.select([F.col(field.name).try_cast(field.dataType) for field in schema])
 
 

@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_deliveries(backlog: DataFrame, arrival: str, n_deliveries: int) -> list[Column]:
-    """Conditions that cut the values of a never-null column into successive ranges of about equal row counts.
+def delivery_number(backlog: DataFrame, arrival: str, n_deliveries: int) -> Column:
+    """A row's delivery, from 0, when a never-null column is cut into successive ranges of about equal row counts.
 
-    The first and last range are open-ended, so every value, also of another table, meets exactly one.
+    The first and last range are open-ended, so the rows of another table can be numbered by the same cuts.
+    The cuts are estimates and may differ from one call to the next.
     """
     shares = [number / n_deliveries for number in range(1, n_deliveries)]
     quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
     cuts = backlog.agg(quantiles).first()[0] if shares else None
-    is_before = [F.col(arrival) < F.lit(cut).cast(backlog.schema[arrival].dataType) for cut in cuts or []]
-    bounds = [F.lit(False), *is_before, F.lit(True)]
-    return [~start & end for start, end in zip(bounds, bounds[1:])]
+    passed = [F.col(arrival) >= F.lit(cut).cast(backlog.schema[arrival].dataType) for cut in cuts or []]
+    return sum((is_passed.cast("int") for is_passed in passed), F.lit(0))
+
+
+def split_deliveries(backlog: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
+    """The backlog's rows by :func:`delivery_number`."""
+    delivery = delivery_number(backlog, arrival, n_deliveries)
+    return [backlog.where(delivery == number) for number in range(n_deliveries)]

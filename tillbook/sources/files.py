@@ -31,6 +31,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Put a finished folder in a place that is still free."""
+    (file_system, here), (_, there) = _locate(spark, source), _locate(spark, destination)
+    file_system.mkdirs(there.getParent())
+    if file_system.exists(there) or not file_system.rename(here, there):
+        raise OSError(f"Cannot move {source} to {destination}.")
+
+
 def leading_bytes(spark: SparkSession, uri: str, limit: int) -> bytes:
     """Up to ``limit`` bytes from the start of a file that ``DataFrame.inputFiles`` names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()

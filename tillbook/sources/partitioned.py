@@ -42,27 +42,32 @@ def is_among(column: Column, values: Sequence) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one writer at a time.
+    """A table with one writer at a time. Its partition values are numbers, months, days or plain words.
 
-    Lists of ``partitions`` hold values of the first partition column: numbers, months or days.
+    Rows are shuffled to their partitions before they are written, so that these get few files. Where most
+    of each write falls in one or two partitions anyway, ``rebalanced=False`` saves that shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str]
+    partition_by: Sequence[str] = ()
+    rebalanced: bool = True
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none before the first write. Other partitions are not even listed."""
-        wanted = [self.path] if partitions is None else map(self._folder_of, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not folders:
+    def read(self, *partitions: Sequence | None) -> DataFrame:
+        """All rows, or those of some partitions; none before the first write. Other partitions are not even listed.
+
+        Each argument holds the wanted values of the partition column in its position, or None for all.
+        """
+        pattern = "/".join([self.path, *map(_folders_of, self.partition_by, partitions)])
+        if not files.any_match(self.spark, pattern):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(nulls).limit(0)
-        return self._read(*folders, basePath=self.path)
+        return self._read(pattern, basePath=self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A rewrite that was left open is closed first, or it would later undo this."""
+        self.finish_rewrite()
         self._writer(self._clustered(rows), "static").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
@@ -74,41 +79,46 @@ class PartitionedTable:
         self._writer(self._clustered(rows), "dynamic").parquet(self.path, mode="overwrite")
 
     def rewrite(self, partitions: Sequence, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by ``update(their rows)``, which must neither leave them nor empty one.
+        """Pass the rows with some values of the first partition column through ``update``, and store the result.
 
-        The new content depends on the files that it replaces, so it is staged first. If the job dies
-        while partitions are being swapped, the next rewrite completes the swap from the staged copy
-        before it reads anything.
+        It replaces the partitions that it falls in, so it must stay within these values and cannot empty a
+        partition. As it depends on the files that it replaces, it is staged first.
         """
-        self._apply_staged()
+        self.finish_rewrite()
         if not partitions:
             return
         updated = update(self.read(partitions))
         if files.exists(self.spark, self.path):
             self._clustered(updated).write.parquet(self._staged, mode="overwrite")
-            self._apply_staged()
+            self.finish_rewrite()
         else:
             self.replace_partitions(updated)
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}.staged"
-
-    def _apply_staged(self) -> None:
+    def finish_rewrite(self) -> None:
+        """Swap in what has been staged, if that is still to do. This mends the table if a job died in the swap."""
         applied = f"{self._staged}/_APPLIED"
         if files.is_complete(self.spark, self._staged) and not files.exists(self.spark, applied):
             self._writer(self._read(self._staged), "dynamic").parquet(self.path, mode="overwrite")
             files.touch(self.spark, applied)
 
-    def _folder_of(self, partition: str | int | None) -> str:
-        return f"{self.path}/{self.partition_by[0]}={NULL_PARTITION if partition is None else partition}"
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}.staged"
 
-    def _read(self, *folders: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**options).parquet(*folders).select(self.schema.names)
+    def _read(self, pattern: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(pattern).select(self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition. Unlike a repartition, a rebalance splits a hot partition among tasks."""
-        return rows.to(self.schema).hint("rebalance", *self.partition_by)
+        """Unlike a repartition, a rebalance splits a hot partition among tasks."""
+        typed = rows.to(self.schema)
+        return typed.hint("rebalance", *self.partition_by) if self.partition_by and self.rebalanced else typed
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
+
+def _folders_of(column: str, values: Sequence | None) -> str:
+    if values is None:
+        return f"{column}=*"
+    return column + "={" + ",".join(NULL_PARTITION if value is None else str(value) for value in values) + "}"

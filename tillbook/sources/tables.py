@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,6 +20,7 @@ CATALOG_PREFIX = "catalog:"
 ID = LongType()
 COUNT = LongType()
 INT = IntegerType()
+FLOAT = DoubleType()
 FLAG = BooleanType()
 TEXT = StringType()
 DAY = DateType()

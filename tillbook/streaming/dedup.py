@@ -1,18 +1,19 @@
 """From an at-least-once stream of order lines to a table that holds each line once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, received_date
-from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import SCHEMAS, TEXT, schema_of
 from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.log import ArrivalSpan
 
 
 class LineDeduplication(StreamingJob):
     """Appends the lines that the table ``order_lines`` does not hold yet.
 
-    Copies may come any time apart, but they are identical, arrival time included. So a line only has
-    to be looked for in its own month's partition, and a batch that is repeated finds nothing to add.
+    Copies may come any time apart, but they are identical, arrival time included. So a batch is only
+    compared with the lines that were received in its own span, and when it is repeated it finds nothing to add.
     """
 
     inputs = ("order_items",)
@@ -20,13 +21,13 @@ class LineDeduplication(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         columns = schema_of(*SCHEMAS["order_items"], received_month=TEXT)
-        self.lines = self._table("order_lines", columns, "received_month")
+        self.lines = self._table("order_lines", columns, "received_month", rebalanced=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        month = month_label(received_date())
-        stored = self.lines.read(distinct_values(batch, month))
+        span = ArrivalSpan.of(batch, F.col("received_at"))
+        stored = self.lines.read(span.months).where(span.covers("received_at"))
         new_lines = batch.dropDuplicates(["order_item_id"]).join(stored, "order_item_id", "left_anti")
-        self.lines.append(new_lines.withColumn("received_month", month))
+        self.lines.append(new_lines.withColumn("received_month", month_label(received_date())))
 
     def read(self) -> DataFrame:
         """Every line that has arrived, once."""

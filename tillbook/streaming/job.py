@@ -8,6 +8,7 @@ gives the same result when it is made twice.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.operators.sales import Sales
+from tillbook.session import at_once
 from tillbook.sources import files
-from tillbook.sources.deliveries import split_deliveries
+from tillbook.sources.deliveries import delivery_number
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import SCHEMAS, read_table
 from tillbook.sources.workspace import scratch_folder
+from tillbook.streaming.log import BatchLog
+
+# By default Spark silently skips a file that is a week older than the newest, as one that was held up would be.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamingJob(ABC):
@@ -52,9 +58,11 @@ class StreamingJob(ABC):
 
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run a batch at each interval, or without one stop when all is read."""
-        limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        options = {"maxFileAge": MAX_FILE_AGE}
+        if max_files_per_batch:
+            options["maxFilesPerTrigger"] = max_files_per_batch
         streams = [
-            self.spark.readStream.schema(SCHEMAS[name]).options(**limits).parquet(f"{landing}/{name}/*")
+            self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{landing}/{name}/*")
             for name in self.inputs
         ]
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
@@ -64,20 +72,33 @@ class StreamingJob(ABC):
     def backfill(self, data_dir: str, n_deliveries: int = 3) -> DataFrame:
         """Feed the stored tables through the job in order of arrival, and return its result.
 
-        The job is stopped after each delivery and resumed from its checkpoint for the next.
+        The job is stopped after each delivery and resumed from its checkpoint for the next. The tables are cut
+        into deliveries only once, so a backfill that was interrupted goes on with the very same ones.
         """
-        landing = f"{self.folder}/landing"
-        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        for number, is_included in enumerate(split_deliveries(tables[self.inputs[0]], self.arrival, n_deliveries)):
-            for name, table in tables.items():
-                delivery = f"{landing}/{name}/backfill-{number}"
-                if not files.is_complete(self.spark, delivery):
-                    table.where(is_included).write.parquet(delivery, mode="overwrite")
+        backlog, landing = f"{self.folder}/backlog", f"{self.folder}/landing"
+        delivery = delivery_number(read_table(self.spark, data_dir, self.inputs[0]), self.arrival, n_deliveries)
+
+        def cut(name: str) -> None:
+            writer = read_table(self.spark, data_dir, name).withColumn("delivery", delivery).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(f"{backlog}/{name}", partitionBy="delivery")
+
+        uncut = [name for name in self.inputs if not files.is_complete(self.spark, f"{backlog}/{name}")]
+        at_once(self.spark, cut, uncut)
+        waiting = defaultdict(dict)
+        for name in self.inputs:
+            for folder in files.glob(self.spark, f"{backlog}/{name}/delivery=*"):
+                waiting[int(folder.rpartition("=")[2])][name] = folder
+        for number in range(max(waiting, default=0) + 1):
+            for name, folder in waiting[number].items():
+                files.move(self.spark, folder, f"{landing}/{name}/backfill-{number}")
             self.start(landing).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: StructType, *partition_by: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: StructType, *partition_by: str, rebalanced: bool = True) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, rebalanced)
+
+    def _log(self, name: str, schema: StructType, *partition_by: str, rebalanced: bool = True) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, partition_by, rebalanced)
 
 
 class SalesStreamingJob(StreamingJob):

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label
 from tillbook.ingest.uploads import accepted_lines, parse_uploads, rejected_lines, skipped_files
 from tillbook.operators.changes import add_once
+from tillbook.session import at_once
 from tillbook.sources.partitioned import IdBuckets, distinct_values
 from tillbook.sources.tables import COUNT, DAY, ID, INT, MOMENT, TEXT, schema_of
-from tillbook.sources.targets import FolderTarget
 from tillbook.sources.workspace import cached
 from tillbook.streaming.job import StreamingJob
 
 # Where and when a line gave an order, then what it said. Of an order's sightings, the least counts.
 SIGHTING = schema_of(received_at=MOMENT, file_id=ID, line_no=INT, store_id=ID, order_date=DAY)
+REJECTED_LINE = schema_of(file_id=ID, line_no=INT, raw_text=TEXT, status=TEXT)
+SKIPPED_FILE = schema_of(file_id=ID, file_name=TEXT, received_at=MOMENT, reason=TEXT)
 
 
 class OrderFileIntake(StreamingJob):
@@ -28,20 +30,23 @@ class OrderFileIntake(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: IdBuckets = IdBuckets()) -> None:
         super().__init__(spark, folder)
         self.buckets = buckets
-        sightings = schema_of(order_id=ID, sighting=SIGHTING, displaced=SIGHTING, bucket=INT, batch_id=COUNT)
+        sightings = schema_of(order_id=ID, sighting=SIGHTING, displaced=SIGHTING, bucket=INT)
         counts = schema_of(store_id=ID, order_date=DAY, n_orders=COUNT, batch_id=COUNT, month=TEXT)
-        self.first_sightings = self._table("first_sightings", sightings, "bucket", "batch_id")
+        self.first_sightings = self._log("first_sightings", sightings, "bucket")
         self.order_counts = self._table("order_counts", counts, "month")
+        self.quarantine = self._log("quarantine", REJECTED_LINE, "status")
+        self.skipped = self._log("skipped_files", SKIPPED_FILE, "reason")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_uploads(batch, "orders")) as parsed:
-            refused = {
-                f"quarantine/batch_id={batch_id}": rejected_lines(parsed),
-                f"skipped_files/batch_id={batch_id}": skipped_files(batch, "orders"),
+            entries = {
+                self.first_sightings: self._winners(accepted_lines(parsed), batch_id),
+                self.quarantine: rejected_lines(parsed),
+                self.skipped: skipped_files(batch, "orders"),
             }
-            FolderTarget(self.folder).replace_all(batch.sparkSession, refused)
-            winners = self._log_winners(accepted_lines(parsed), batch_id)
+            at_once(batch.sparkSession, lambda log: log.add(entries[log], batch_id), entries)
 
+        winners = self.first_sightings.added_by(batch_id)
         moves = winners.select(F.inline(F.array_compact(F.array(_move("sighting", 1), _move("displaced", -1)))))
         moves, keys = moves.withColumn("month", month_label()), ["month", "store_id", "order_date"]
         self.order_counts.rewrite(
@@ -52,11 +57,10 @@ class OrderFileIntake(StreamingJob):
         """The number of orders per store and day."""
         return self.order_counts.read().where(F.col("n_orders") > 0).select("store_id", "order_date", "n_orders")
 
-    def _log_winners(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Log the batch's lines that are earlier than any read before, and return them from the log."""
+    def _winners(self, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines that are earlier than any read before for their order, with those that they displace."""
         bucket = self.buckets.of("order_id")
-        buckets = distinct_values(accepted, bucket)
-        logged = self.first_sightings.read(buckets).where(F.col("batch_id") < batch_id)
+        logged = self.first_sightings.before(batch_id, distinct_values(accepted, bucket))
         winners = (
             accepted.groupBy("order_id")
             .agg(F.min(F.struct(*SIGHTING.names)).alias("sighting"))
@@ -65,8 +69,7 @@ class OrderFileIntake(StreamingJob):
             .agg(F.min("rival").alias("displaced"))
             .where(F.col("displaced").isNull() | (F.col("sighting") < F.col("displaced")))
         )
-        self.first_sightings.replace_partitions(winners.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id)}))
-        return self.first_sightings.read(buckets).where(F.col("batch_id") == batch_id)
+        return winners.withColumn("bucket", bucket)
 
 
 def _move(sighting: str, step: int) -> Column:

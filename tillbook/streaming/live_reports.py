@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_label
+from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.money import MONEY
-from tillbook.operators.changes import add_once
-from tillbook.operators.joins import join_null_safe, union_all
-from tillbook.reports.kpis import kpi_columns, line_measures
+from tillbook.operators.bitmaps import BITMAP_COLUMNS, count_ids, id_bitmaps
+from tillbook.operators.changes import upsert
+from tillbook.operators.joins import union_all
+from tillbook.reports.kpis import LINE_MEASURES, kpi_columns, line_measures
 from tillbook.reports.outliers import judge_days, outlier_report, store_days
 from tillbook.reports.products import best_sellers, product_days, with_float_total
 from tillbook.sources.partitioned import distinct_values, is_among
-from tillbook.sources.tables import COUNT, DAY, ID, INT, TEXT, schema_of
-from tillbook.sources.workspace import cached
+from tillbook.sources.tables import COUNT, DAY, FLOAT, ID, INT, TEXT, schema_of
 from tillbook.streaming.job import SalesStreamingJob
 
 
 class LiveTopProducts(SalesStreamingJob):
     """Keeps the daily top ten in ``top_products``.
 
-    A return can push a leader down and bring back a product that had dropped out. The totals of all
-    products are therefore kept, in ``product_days``, and the days that a batch touches are ranked anew.
+    A return can push a leader down and bring back a product that had dropped out. What each batch sold of
+    every product is therefore logged, in ``product_days``, and the days that it touches are ranked anew.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None, k: int = 10) -> None:
         super().__init__(spark, data_dir, folder)
         self.k = k
-        keys, sums = {"order_date": DAY, "product_id": ID}, {"unidades": COUNT, "importe_total": MONEY}
-        self.totals = self._table("product_days", schema_of(**keys, **sums, batch_id=COUNT, month=TEXT), "month")
-        ranking = schema_of(**keys, product_name=TEXT, **sums, ranking=INT, month=TEXT)
+        keys = {"month": TEXT, "order_date": DAY, "product_id": ID}
+        self.sold = self._log("product_days", schema_of(**keys, quantity=COUNT, amount=MONEY), "month")
+        ranking = schema_of(**keys, product_name=TEXT, unidades=COUNT, importe_total=MONEY, ranking=INT)
         self.ranking = self._table("top_products", ranking, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sales = self.sales_of(batch)
-        keys, sums = ["month", "order_date", "product_id"], ["unidades", "importe_total"]
-        with cached(product_days(sales.with_orders()).withColumn("month", month_label())) as increments:
-            touched = increments.select("month", F.unix_date("order_date").alias("day")).distinct().collect()
-            months = list({row.month for row in touched})
-            self.totals.rewrite(months, lambda stored: add_once(stored, increments, keys, sums, batch_id))
-
-        is_touched = is_among(F.unix_date("order_date"), [row.day for row in touched]).eqNullSafe(True)
-        leaders = best_sellers(self.totals.read(months).where(is_touched), sales.products, self.k)
+        sold = product_days(sales.with_orders()).withColumnsRenamed({"unidades": "quantity", "importe_total": "amount"})
+        self.sold.add(sold.withColumn("month", month_label()), batch_id)
+
+        day = F.unix_date("order_date")
+        touched = self.sold.added_by(batch_id).select("month", day.alias("day")).distinct().collect()
+        months = list({row.month for row in touched})
+        is_touched = is_among(day, [row.day for row in touched]).eqNullSafe(True)
+        leaders = best_sellers(product_days(self.sold.read(months).where(is_touched)), sales.products, self.k)
         leaders = leaders.withColumn("month", month_label())
         self.ranking.rewrite(months, lambda stored: stored.where(~is_touched).unionByName(leaders))
 
@@ -52,63 +52,60 @@ class LiveTopProducts(SalesStreamingJob):
 class LiveCategoryKpis(SalesStreamingJob):
     """Keeps monthly category figures in ``category_kpis``, with exact unique customers.
 
-    ``counted_customers`` lists who has been counted in each month and category. A batch adds only those
-    who are not in it, so no set of customers is ever held in one row or one task.
+    Each batch logs its sums and a bitmap of its customers in ``buyers``. The rows that it changes are
+    worked out anew from that log, so no set of customers is ever held in one row or one task.
     """
 
+    keys = ("mes", "category")
+
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
         super().__init__(spark, data_dir, folder)
-        keys = {"mes": TEXT, "category": TEXT}
-        self.sums = {"n_customers": COUNT, "n_lines": COUNT, "n_amounts": COUNT, "amount": MONEY}
-        self.kpis = self._table("category_kpis", schema_of(**keys, **self.sums, batch_id=COUNT), "mes")
-        customers = schema_of(**keys, customer_id=ID, batch_id=COUNT)
-        self.counted = self._table("counted_customers", customers, "mes", "batch_id")
+        keys = dict.fromkeys(self.keys, TEXT)
+        self.buyers = self._log("buyers", schema_of(**keys, **BITMAP_COLUMNS, **LINE_MEASURES), "mes")
+        kpis = schema_of(**keys, clientes_unicos=COUNT, num_pedidos=COUNT, ticket_medio=FLOAT, total_mensual=FLOAT)
+        self.kpis = self._table("category_kpis", kpis, "mes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["mes", "category"]
-        lines = self.sales_of(batch).lines().withColumn("mes", month_label())
-        with cached(lines.groupBy(*keys, "customer_id").agg(*line_measures())) as buyers:
-            months = distinct_values(buyers, "mes")
-            counted = self.counted.read(months).where(F.col("batch_id") < batch_id)
-            known = buyers.where(F.col("customer_id").isNotNull())
-            uncounted = join_null_safe(known, counted, [*keys, "customer_id"], "left_anti")
-            self.counted.replace_partitions(uncounted.withColumn("batch_id", F.lit(batch_id)))
-
-            newcomers = self.counted.read(months).where(F.col("batch_id") == batch_id)
-            added = union_all([buyers.withColumn("n_customers", F.lit(0)), newcomers.withColumn("n_customers", F.lit(1))])
-            self.kpis.rewrite(months, lambda stored: add_once(stored, added, keys, list(self.sums), batch_id))
+        lines = self.sales_of(batch).lines().withColumn("mes", month_start())
+        buyers = id_bitmaps(lines, self.keys, ["customer_id"], line_measures())
+        self.buyers.add(buyers.withColumn("mes", month_label("mes")), batch_id)
+
+        months = distinct_values(self.buyers.added_by(batch_id), "mes")
+        logged = self.buyers.read(months).withColumn("n_new", (F.col("batch_id") == batch_id).cast("int"))
+        totals = count_ids(logged, self.keys, ["n_customers"], [*LINE_MEASURES, "n_new"])
+        changed = totals.where(F.col("n_new") > 0).select(*self.keys, *kpi_columns())
+        self.kpis.rewrite(months, lambda stored: upsert(stored, changed, self.keys))
 
     def read(self) -> DataFrame:
         """The current figures of every month and category."""
-        return self.kpis.read().select("mes", "category", *kpi_columns())
+        return self.kpis.read()
 
 
 class LiveOutlierAlerts(SalesStreamingJob):
     """Keeps the store days that currently stand out in ``alerts``.
 
-    A late line changes its own day and the statistics of the days after it. The totals in
-    ``store_days`` have one row per store and day whatever the volume, so after each batch the alerts
-    are simply derived from them again, which adds, revises and withdraws in one step.
+    A late line changes its own day and the statistics of the days after it. The totals have one row per
+    store and day whatever the volume, so after each batch the alerts are simply derived from them again,
+    which adds, revises and withdraws in one step. Even and odd batches write the totals to different
+    tables, so that a repeated batch finds its starting point unchanged.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
         super().__init__(spark, data_dir, folder)
-        columns = schema_of(store_id=ID, order_date=DAY, ventas_dia=MONEY, batch_id=COUNT, year=INT)
-        self.totals = self._table("store_days", columns, "year")
-        self.alerts_path = f"{self.folder}/alerts"
+        keys = {"store_id": ID, "order_date": DAY}
+        totals = schema_of(**keys, ventas_dia=MONEY)
+        self.totals = [self._table(f"store_days_{batches}", totals) for batches in ("even", "odd")]
+        self.alerts = self._table("alerts", schema_of(**keys, ventas_dia=FLOAT, media_30d=FLOAT, desviacion_30d=FLOAT))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["year", "store_id", "order_date"]
+        before, after = self.totals[(batch_id - 1) % 2], self.totals[batch_id % 2]
         tickets = self.sales_of(batch).priced().having("order_date", "store_id").tickets()
-        with cached(store_days(tickets).withColumn("year", F.year("order_date"))) as increments:
-            years = distinct_values(increments, "year")
-            self.totals.rewrite(years, lambda stored: add_once(stored, increments, keys, ["ventas_dia"], batch_id))
-        alerts = outlier_report(judge_days(self.totals.read().drop("year", "batch_id")).where("is_high"))
-        alerts.drop("is_outlier").write.parquet(self.alerts_path, mode="overwrite")
+        after.replace(store_days(union_all([tickets, before.read().withColumnRenamed("ventas_dia", "amount")])))
+        self.alerts.replace(outlier_report(judge_days(after.read()).where("is_high")))
 
     def read(self) -> DataFrame:
         """The standing alerts."""
-        return self.spark.read.parquet(self.alerts_path)
+        return self.alerts.read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

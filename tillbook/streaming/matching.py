@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label, received_date
 from tillbook.functions.money import line_amount, money_sum
 from tillbook.operators.joins import union_all
-from tillbook.sources.partitioned import distinct_values
-from tillbook.sources.tables import COUNT, MOMENT, SCHEMAS, TEXT, feed_schema, schema_of
+from tillbook.sources.tables import MOMENT, SCHEMAS, TEXT, feed_schema, schema_of
 from tillbook.sources.targets import FolderTarget
+from tillbook.sources.workspace import materialize
 from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.log import ArrivalSpan
 
 TOLERANCE = timedelta(hours=24)
 LINE = SCHEMAS["order_items"]
@@ -23,7 +24,7 @@ class OrderLineMatching(StreamingJob):
 
     Every line is logged in ``lines`` on arrival, as ``matched`` or ``waiting``. A waiting line is logged
     again as ``matched_later`` when its header turns up. Nothing expires, so one feed may lag any
-    distance behind the other; a batch reads only the months that its own rows could match in.
+    distance behind the other; a batch is joined only to what was received near enough to match it.
     """
 
     inputs = ("order_items", "shop_orders")
@@ -31,28 +32,28 @@ class OrderLineMatching(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, tolerance: timedelta = TOLERANCE) -> None:
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        log = {"received_month": TEXT, "batch_id": COUNT}
-        self.headers = self._table("headers", schema_of(*HEADER, **log), *log)
-        self.lines = self._table("lines", schema_of(*LINE, *HEADER[1:], state=TEXT, **log), *log, "state")
+        headers = schema_of(*HEADER, received_month=TEXT)
+        lines = schema_of(*LINE, *HEADER[1:], received_month=TEXT, state=TEXT)
+        self.headers = self._log("headers", headers, "received_month", rebalanced=False)
+        self.lines = self._log("lines", lines, "received_month", "state", rebalanced=False)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         lines, headers = streams
         return union_all([lines, headers.withColumnRenamed("received_at", "header_received_at")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def logged(rows: DataFrame, arrival: str) -> DataFrame:
-            return rows.withColumns({"received_month": month_label(F.to_date(arrival)), "batch_id": F.lit(batch_id)})
-
-        is_line, months = F.col("order_item_id").isNotNull(), self._months_in_reach(batch)
-        new_lines, new_headers = batch.where(is_line).select(LINE.names), batch.where(~is_line).select(HEADER.names)
-        self.headers.replace_partitions(logged(new_headers, "header_received_at"))
-
-        on_arrival = self._match(new_lines, self.headers.read(months).select(HEADER.names), "left").withColumn(
-            "state", F.when(F.col("header_received_at").isNull(), "waiting").otherwise("matched")
-        )
-        waiting = self.lines.read(months).where((F.col("state") == "waiting") & (F.col("batch_id") < batch_id))
-        later = self._match(waiting.select(LINE.names), new_headers, "inner").withColumn("state", F.lit("matched_later"))
-        self.lines.replace_partitions(logged(on_arrival.unionByName(later), "received_at"))
+        span = ArrivalSpan.of(batch, F.coalesce("received_at", "header_received_at"), self.tolerance)
+        is_line = F.col("order_item_id").isNotNull()
+        self.headers.add(_with_month(batch.where(~is_line), "header_received_at"), batch_id)
+
+        headers = self.headers.read(span.months).where(span.covers("header_received_at"))
+        waiting = self.lines.before(batch_id, span.months).where(F.col("state") == "waiting")
+        waiting = waiting.where(span.covers("received_at")).select(*LINE.names, "state")
+        pairs = self._with_headers(union_all([batch.where(is_line).select(LINE.names), waiting]), headers)
+        on_arrival = F.when(F.col("header_batch").isNull(), "waiting").otherwise("matched")
+        state = F.when(F.col("state").isNull(), on_arrival).when(F.col("header_batch") == batch_id, "matched_later")
+        news = pairs.withColumn("state", state).where(F.col("state").isNotNull())
+        self.lines.add(_with_month(news, "received_at"), batch_id)
 
     def matched(self) -> DataFrame:
         """The matched lines with their header's columns."""
@@ -60,25 +61,24 @@ class OrderLineMatching(StreamingJob):
 
     def unmatched(self) -> DataFrame:
         """The lines whose header came too early, too late or not at all so far."""
-        waiting, settled = (self.lines.read().where(F.col("state") == state) for state in ("waiting", "matched_later"))
-        settled_ids = settled.select("order_item_id").distinct()
+        lines, state = self.lines.read(), F.col("state")
+        waiting, settled = lines.where(state == "waiting"), lines.where(state == "matched_later")
+        settled_ids = materialize(settled.select("order_item_id").distinct())
         return waiting.join(settled_ids, "order_item_id", "left_anti").select(LINE.names)
 
     def read(self) -> DataFrame:
         """The number and amount of each day's matched and unmatched lines."""
         return _daily_outcomes(self.matched(), self.unmatched())
 
-    def _match(self, lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
+    def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         arrival = F.col("received_at")
         in_time = F.col("header_received_at").between(arrival - self.tolerance, arrival + self.tolerance)
-        keyed = headers.withColumnRenamed("order_id", "header_id")
-        return lines.join(keyed, (F.col("order_id") == F.col("header_id")) & in_time, how).drop("header_id")
-
-    def _months_in_reach(self, batch: DataFrame) -> list[str]:
-        days = batch.select(F.to_date(F.coalesce("received_at", "header_received_at")).alias("day")).distinct()
-        reach = self.tolerance.days + 1
-        nearby = days.select(F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))).alias("day"))
-        return distinct_values(nearby, month_label("day"))
+        keyed = headers.withColumnsRenamed({"order_id": "header_id", "batch_id": "header_batch"})
+        return lines.join(keyed, (F.col("order_id") == F.col("header_id")) & in_time, "left")
+
+
+def _with_month(rows: DataFrame, arrival: str) -> DataFrame:
+    return rows.withColumn("received_month", month_label(F.to_date(arrival)))
 
 
 def _daily_outcomes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
