@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    # A task gets two attempts.
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")

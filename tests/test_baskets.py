@@ -56,6 +56,14 @@ def test_an_order_with_the_whole_catalogue_is_counted_without_its_five_billion_p
     assert_same_rows(reports.basket_pair_rules(spark, shop.save()).collect(), [(7, 70_000, 5, 1.0, 1.0, 1.0, 1.0)])
 
 
+def test_a_bulk_order_without_a_header_is_set_apart_and_not_counted(spark, shop):
+    shop.basket(range(3))
+    for product in range(9):
+        shop.line(order=999, product=product % 3)
+    baskets = Baskets.of(Sales.read(spark, shop.save()), 1, max_ordinary_lines=4)
+    assert baskets.bulk.isEmpty() and baskets.count == 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2)]
     members = defaultdict(set)

@@ -1,6 +1,7 @@
 """No task may be handed a hot key's rows, on a session that is scaled down until small tables act like large ones."""
 
 import json
+import shutil
 import time
 import uuid
 from pathlib import Path
@@ -8,8 +9,11 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tests.awkward import awkward_shop
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.shop import Shop, day
-from tillbook.catalog import JOBS
+from tillbook.catalog import JOBS, equivalent_sql
+from tillbook.operators.sales import Sales
 
 N_ROWS = 90_000
 
@@ -29,6 +33,10 @@ def hot(column: str, n_values: int) -> str:
     return f"if(hash(i, '{column}') % 3 = 0, 0, hash('{column}', i) % {n_values})::BIGINT"
 
 
+def write_table(folder: str, name: str, sql: str) -> None:
+    duckdb.execute(f"COPY ({sql}) TO '{folder}/{name}.parquet' (ROW_GROUP_SIZE 4096)")
+
+
 @pytest.fixture(scope="module")
 def hot_data(tmp_path_factory):
     """One order, product, customer, store, day, category and email each hold a third of their table."""
@@ -37,9 +45,9 @@ def hot_data(tmp_path_factory):
     folder = shop.save()
     arrival, date = "TIMESTAMP '2024-06-01' AS received_at", "DATE '2024-01-01'"
     tables = {
-        "order_items": f"""i AS order_item_id, {hot("order", N_ROWS)} AS order_id, {hot("product", N_ROWS)} AS product_id,
-            (i % 9 - 1)::INT AS quantity, (hash(i) % 9999 / 100)::DECIMAL(12, 2) AS unit_price,
-            0::DECIMAL(4, 3) AS discount, {arrival}""",
+        "order_items": f"""i AS order_item_id, {hot("order", N_ROWS)} AS order_id,
+            {hot("product", N_ROWS)} AS product_id, (i % 9 - 1)::INT AS quantity,
+            (hash(i) % 9999 / 100)::DECIMAL(12, 2) AS unit_price, 0::DECIMAL(4, 3) AS discount, {arrival}""",
         "shop_orders": f"""i AS order_id, {hot("customer", N_ROWS)} AS customer_id, {hot("store", 20)} AS store_id,
             {date} + {hot("day", 300)}::INT AS order_date, 'card' AS payment_method, {arrival}""",
         "shop_products": f"""i AS product_id, 'DES-' || i AS product_name, 'C' || {hot("category", 8)} AS category,
@@ -48,7 +56,17 @@ def hot_data(tmp_path_factory):
             {date} AS signup_date""",
     }
     for name, columns in tables.items():
-        duckdb.execute(f"COPY (SELECT {columns} FROM range({N_ROWS}) t(i)) TO '{folder}/{name}.parquet' (ROW_GROUP_SIZE 4096)")
+        write_table(folder, name, f"SELECT {columns} FROM range({N_ROWS}) t(i)")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def copied_data(hot_data, tmp_path_factory):
+    """The same tables, but a third of the lines are copies of one, and the hot order has no header."""
+    folder = str(shutil.copytree(hot_data, tmp_path_factory.mktemp("copied") / "data"))
+    kept_ids = f"SELECT if(i % 3 = 0, 3, i) AS order_item_id FROM range({N_ROWS}) t(i)"
+    write_table(folder, "order_items", f"FROM ({kept_ids}) JOIN '{hot_data}/order_items.parquet' USING (order_item_id)")
+    write_table(folder, "shop_orders", f"FROM '{hot_data}/shop_orders.parquet' WHERE order_id <> 0")
     return folder
 
 
@@ -67,7 +85,12 @@ def most_rows_in_a_task(spark, action) -> int:
             assert time.monotonic() < deadline
             text += events.read()
     ends = [json.loads(line) for line in text.splitlines()[:-1] if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-    return max(end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends if "Task Metrics" in end)
+    reads = [end["Task Metrics"]["Shuffle Read Metrics"] for end in ends if "Task Metrics" in end]
+    return max(read["Total Records Read"] for read in reads)
+
+
+def run(spark, job: str, data_dir: str) -> None:
+    JOBS[job](spark, data_dir).write.format("noop").mode("overwrite").save()
 
 
 def test_a_plain_window_would_be_noticed(spark, configure, hot_data):
@@ -99,8 +122,25 @@ def test_a_plain_window_would_be_noticed(spark, configure, hot_data):
 )
 def test_no_task_gets_a_hot_key(spark, configure, hot_data, job):
     configure(SCALED_DOWN)
+    assert most_rows_in_a_task(spark, lambda: run(spark, job, hot_data)) < N_ROWS / 5
+
+
+@pytest.mark.parametrize("job", ["order_items_quarantine", "outliers_simulated_store", "stream_order_item_match"])
+def test_no_task_gets_all_copies_of_a_line(spark, configure, copied_data, job):
+    configure(SCALED_DOWN)
+    assert most_rows_in_a_task(spark, lambda: run(spark, job, copied_data)) < N_ROWS / 5
 
-    def run():
-        JOBS[job](spark, hot_data).write.format("noop").mode("overwrite").save()
 
-    assert most_rows_in_a_task(spark, run) < N_ROWS / 5
+@pytest.mark.parametrize(
+    "job", ["basket_pair_rules", "outliers_restatement", "sales_enriched", "stream_order_item_match"]
+)
+def test_salting_the_copies_of_a_line_changes_no_result(spark, configure, tmp_path, job):
+    shop = awkward_shop(tmp_path)
+    for order, product in [(5, 1), (None, 2), (6, None)]:
+        shop.line(order, product, copies=1500)
+    data = shop.save()
+    assert "_salt#" not in physical_plan(Sales.read(spark, data).lines())
+
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})
+    assert "_salt#" in physical_plan(Sales.read(spark, data).lines())
+    assert_matches_sql(JOBS[job](spark, data), equivalent_sql(job), data)

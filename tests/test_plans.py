@@ -27,7 +27,7 @@ REPORT_OF_TABLE = {
     analytics.MONTHLY_KPIS: "monthly_kpis_by_product",
     analytics.OUTLIERS: "outliers_daily_store",
 }
-SMALL_BUCKETS = IdBuckets(ids_per_block=8, n_buckets=5)
+SMALL_BUCKETS = IdBuckets(first_width=4, growth=1.5)
 
 
 @pytest.mark.parametrize("in_database, infer_types", [(True, False), (False, True)])
@@ -172,7 +172,12 @@ def test_a_refresh_rewrites_only_months_with_news_and_survives_a_stop(spark, sho
     assert data_files(output) == refreshed
 
 
-def test_corrections_may_be_split_reordered_and_replayed(spark, awkward_data, output):
+@pytest.mark.parametrize("too_large_to_broadcast", [False, True])
+def test_corrections_may_be_split_reordered_and_replayed(
+    spark, awkward_data, output, monkeypatch, too_large_to_broadcast
+):
+    if too_large_to_broadcast:
+        monkeypatch.setattr("tillbook.plans.corrections.MAX_BROADCAST_BYTES", 0)
     corrections = read_table(spark, awkward_data, "item_corrections")
     lines = CorrectedLines(spark, output, SMALL_BUCKETS)
     lines.load(read_table(spark, awkward_data, "order_items"))

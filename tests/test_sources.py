@@ -12,7 +12,7 @@ from tests.shop import data_files
 from tillbook.plans.exports import export_feeds
 from tillbook.sources.csv_feeds import read_feed, write_feed
 from tillbook.sources.deliveries import split_deliveries
-from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable
 from tillbook.sources.tables import FEED_TABLES, INT, TEXT, feed_header, feed_schema, schema_of
 from tillbook.sources.targets import DatabaseTarget, TargetError, open_target
 from tillbook.sources.workspace import materialize, shared_root
@@ -73,6 +73,13 @@ def test_deliveries_hold_every_row_once(spark):
     assert len(sizes) == 3 and sum(sizes) == 90 and all(sizes)
 
 
+@pytest.mark.parametrize("last_id", [10**8, 10**13, 2**63 - 1])
+def test_id_buckets_are_few_and_small_however_far_the_ids_run(spark, last_id):
+    ids = spark.range(-5, 10_001).select((F.col("id") * (last_id // 10_000)).alias("id"))
+    sizes = [size for _, size in ids.groupBy(IdBuckets().of("id")).count().collect()]
+    assert len(sizes) < 600 and max(sizes) < 0.06 * sum(sizes)
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(configured.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())

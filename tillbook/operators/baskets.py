@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.copies import Link, join_lines
 from tillbook.operators.joins import shuffle_width, with_positions
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import Sales
@@ -43,25 +44,26 @@ class Baskets:
     @classmethod
     def of(cls, sales: Sales, min_baskets: int, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> "Baskets":
         """Gather and store the baskets. Raw line counts, cheap upper bounds, decide what is rare and what is bulk."""
-
-        def of_known_orders(rows: DataFrame) -> DataFrame:
-            return rows.join(sales.orders, "order_id", "left_semi")
-
         product_lines = sales.in_catalogue(sales.items.groupBy("product_id").count())
-        large = sales.items.groupBy("order_id").count().where(F.col("count") > max_ordinary_lines)
-        sold, bulk_orders = at_once(sales.items.sparkSession, materialize, [product_lines, of_known_orders(large)])
-        # A rare product becomes null rather than vanishing, because its basket still counts.
-        frequent = F.when(F.col("count") >= min_baskets, F.col("product_id")).alias("product_id")
-        lines = sales.items.join(sold, "product_id").select("order_id", frequent)
-
-        bulk, n_bulk = None, 0
-        if not bulk_orders.isEmpty():
-            marked = materialize(lines.join(bulk_orders, "order_id", "left"))
-            lines = marked.where(F.col("count").isNull())
-            bulk = materialize(marked.where(F.col("count").isNotNull()).drop("count").distinct())
+        large = sales.items.groupBy("order_id").count().where(F.col("count") > max_ordinary_lines).dropna()
+        sold, bulk_orders = at_once(sales.items.sparkSession, materialize, [product_lines, large.drop("count")])
+
+        def frequent_lines(*links: Link) -> DataFrame:
+            # A rare product becomes null rather than vanishing, because its basket still counts.
+            frequent = F.when(F.col("count") >= min_baskets, F.col("product_id"))
+            return join_lines(sales.items, Link(sold, "product_id"), *links).withColumn("product_id", frequent)
+
+        if bulk_orders.isEmpty():
+            lines, bulk, n_bulk = frequent_lines(), None, 0
+        else:
+            known = sales.orders.select("order_id", F.lit(True).alias("is_known"))
+            marks = materialize(bulk_orders.withColumn("is_bulk", F.lit(True)).join(known, "order_id", "left"))
+            marked = materialize(frequent_lines(Link(marks, "order_id", "left")).select(*marks.columns, "product_id"))
+            lines = marked.where(F.col("is_bulk").isNull())
+            bulk = materialize(marked.where("is_known").select("order_id", "product_id").distinct())
             bulk, n_bulk = bulk.where(F.col("product_id").isNotNull()), bulk.select("order_id").distinct().count()
-        products = F.sort_array(F.collect_set("product_id")).alias("products")
-        ordinary = materialize(of_known_orders(lines.groupBy("order_id").agg(products)))
+        gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        ordinary = materialize(gathered.join(sales.orders, "order_id", "left_semi"))
         return cls(ordinary, bulk, ordinary.count() + n_bulk, min_baskets, max_ordinary_lines)
 
     def frequent_pairs(self) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_amount
+from tillbook.operators.copies import Link, join_lines
 from tillbook.sources.tables import read_table
 
 
@@ -37,6 +38,16 @@ class Sales:
         """The three Parquet tables of a data folder."""
         return cls(*(read_table(spark, data_dir, name) for name in ("order_items", "shop_orders", "shop_products")))
 
+    @property
+    def order_link(self) -> Link:
+        """How a line finds its order. ``received_at`` stays the line's own."""
+        return Link(self.orders.drop("received_at"), "order_id")
+
+    @property
+    def product_link(self) -> Link:
+        """How a line finds its product."""
+        return Link(self.products, "product_id")
+
     def where_items(self, condition: Column) -> "Sales":
         """Keep the order lines that meet a condition."""
         return replace(self, items=self.items.where(condition))
@@ -60,17 +71,23 @@ class Sales:
             sales = sales.where_orders(F.col(column).isNotNull())
         return sales
 
+    def around(self, recent: DataFrame) -> "Sales":
+        """Keep the range of order ids that some recent rows span. Ids rise with time, so scans skip the older files."""
+        lowest, highest = recent.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = F.col("order_id").between(lowest, highest)
+        return self.where_items(in_range).where_orders(in_range)
+
     def lines(self) -> DataFrame:
         """Every sale line with its ``amount`` and the columns of its order and product."""
-        return self.with_orders().join(self.products, "product_id")
+        return join_lines(self._amounts(), self.order_link, self.product_link)
 
     def with_products(self) -> DataFrame:
         """Lines with their ``amount`` and product. The caller still has to drop unknown orders."""
-        return self._amounts().join(self.products, "product_id")
+        return join_lines(self._amounts(), self.product_link)
 
     def with_orders(self) -> DataFrame:
         """Lines with their ``amount`` and order. The caller still has to drop unknown products."""
-        return self._amounts().join(self._headers(), "order_id")
+        return join_lines(self._amounts(), self.order_link)
 
     def in_catalogue(self, rows: DataFrame) -> DataFrame:
         """The rows whose product is known."""
@@ -78,7 +95,7 @@ class Sales:
 
     def per_order(self, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
         """Measures of each order's sale lines, optionally per line or product column, beside the order's columns."""
-        return self.with_products().groupBy("order_id", *by).agg(*measures).join(self._headers(), "order_id")
+        return self.with_products().groupBy("order_id", *by).agg(*measures).join(*self.order_link)
 
     def tickets(self) -> DataFrame:
         """Each order that has sale lines, with their summed ``amount``."""
@@ -86,6 +103,3 @@ class Sales:
 
     def _amounts(self) -> DataFrame:
         return self.items.withColumn("amount", line_amount())
-
-    def _headers(self) -> DataFrame:
-        return self.orders.drop("received_at")

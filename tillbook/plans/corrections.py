@@ -1,12 +1,15 @@
 """Keeping a table of order lines with their later corrections applied."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import latest_per_key
+from tillbook.operators.joins import MAX_BROADCAST_BYTES, MAX_FIELD_BYTES
 from tillbook.sources import files
 from tillbook.sources.deliveries import split_deliveries
-from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable
 from tillbook.sources.tables import FLAG, ID, INT, LINE_CONTENT, MOMENT, SCHEMAS, TEXT, read_table, schema_of
 from tillbook.sources.workspace import cached, scratch_folder
 
@@ -52,23 +55,28 @@ class CorrectedLines:
         return files.is_complete(self.table.spark, self.table.path)
 
     def merge(self, corrections: DataFrame, delivery: str) -> None:
-        """Apply a named delivery, rewriting only the buckets it touches. Unusable corrections are set aside."""
+        """Apply a named delivery, rewriting only the buckets it touches. Unusable corrections are set aside.
+
+        If the delivery is small enough to broadcast, the lines that it does not name are never shuffled.
+        """
         self.set_aside.replace_partitions(corrections.where(~is_applicable()).withColumn("delivery", F.lit(delivery)))
         with cached(winning_corrections(corrections).withColumn("bucket", self.bucket)) as winners:
-            self.table.rewrite(distinct_values(winners, "bucket"), lambda stored: _keep_newer(stored, winners))
+            sizes = dict(winners.groupBy("bucket").count().collect())
+            is_small = sum(sizes.values()) * MAX_FIELD_BYTES <= MAX_BROADCAST_BYTES
+            named = winners.select("order_item_id").hint("broadcast" if is_small else "merge")
+
+            def keep_newer(stored: DataFrame) -> DataFrame:
+                contested = stored.join(named, "order_item_id", "left_semi").unionByName(winners)
+                settled = latest_per_key(contested, ["order_item_id"], VERSION).hint("rebalance", "bucket")
+                return stored.join(named, "order_item_id", "left_anti").unionByName(settled)
+
+            replace(self.table, rebalanced=not is_small).rewrite(list(sizes), keep_newer)
 
     def read(self) -> DataFrame:
         """The lines as they now stand, with the ``correction_id`` that set them, null if untouched."""
         return self.table.read().where(~F.col("deleted")).select("order_item_id", *LINE_CONTENT, "correction_id")
 
 
-def _keep_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Only the lines that a delivery names are compared. With a small delivery the rest is not even shuffled."""
-    contested = stored.join(winners, "order_item_id", "left_semi").unionByName(winners)
-    untouched = stored.join(winners, "order_item_id", "left_anti")
-    return untouched.unionByName(latest_per_key(contested, ["order_item_id"], VERSION))
-
-
 def merge_item_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = 2
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Monthly product KPIs as a stored table, refreshed only where new or late rows have changed it."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.business import LATEST_MONTH_START
-from tillbook.functions.dates import moment, month_label, received_before
+from tillbook.functions.dates import moment, month_number, received_before
 from tillbook.operators.sales import Sales
 from tillbook.reports.kpis import product_month_kpis
 from tillbook.sources import files
@@ -53,7 +54,7 @@ class MonthlyKpiTable:
             return
         arrived = sales.where_items(received_before(until)).where_orders(received_before(until))
         if since is not None:
-            arrived = arrived.where_orders(is_among(month_label(), _months_with_news(arrived, since)))
+            arrived = arrived.where_orders(is_among(month_number(), _months_with_news(arrived, since)))
         kpis = arrived.in_catalogue(product_month_kpis(arrived.with_orders()))
         self.table.replace_partitions(kpis.withColumn("refreshed", F.lit(since is not None)))
         self._advance_cut_off(until)
@@ -63,16 +64,21 @@ class MonthlyKpiTable:
         entry.write.parquet(self.cut_off_log, mode="append")
 
 
+def _arrivals(sales: Sales) -> DataFrame:
+    return sales.items.select("order_id", "received_at").union(sales.orders.select("order_id", "received_at"))
+
+
 def _just_after_last_arrival(sales: Sales) -> datetime | None:
-    arrivals = sales.items.select("received_at").union(sales.orders.select("received_at"))
-    latest = arrivals.agg(F.max("received_at")).first()[0]
+    latest = _arrivals(sales).agg(F.max("received_at")).first()[0]
     return latest and latest + timedelta(microseconds=1)
 
 
-def _months_with_news(sales: Sales, since: datetime) -> list[str | None]:
-    """A line is new if it or its order is. Asking twice gives each join one side that the scan has made small."""
+def _months_with_news(sales: Sales, since: datetime) -> list[int | None]:
+    """The months of the sale lines that have been received since, or whose order has."""
     is_new = ~received_before(since)
-    return distinct_values(sales.where_items(is_new).lines().union(sales.where_orders(is_new).lines()), month_label())
+    recent = sales.around(_arrivals(sales).where(is_new))
+    lines = replace(recent, orders=recent.orders.withColumn("is_new_order", is_new)).lines()
+    return distinct_values(lines.where(is_new | F.col("is_new_order")), month_number())
 
 
 def monthly_kpis_incremental(

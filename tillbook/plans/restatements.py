@@ -7,14 +7,14 @@ if only the new version has it, ``left`` if only the old one does, and else ``ch
 
 import operator
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
-from tillbook.functions.money import MONEY
+from tillbook.functions.money import MONEY, line_amount
+from tillbook.operators.copies import Link, join_lines
 from tillbook.operators.moments import Frame
 from tillbook.operators.ranking import greatest_first, top_ranked
 from tillbook.operators.sales import Sales
@@ -28,16 +28,17 @@ VERSIONS = ("old", "new")
 
 def top_products_restatement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The entries of the daily top ten that enter, leave or change once the corrections are applied."""
-    sales, keys = _both_versions(spark, data_dir), ["order_date", "product_id"]
-    totals = sales.in_catalogue(_totals_by_version(sales.with_orders(), keys))
+    sales, keys = Sales.read(spark, data_dir), ["order_date", "product_id"]
+    totals = sales.in_catalogue(_totals_by_version(_both_versions(spark, data_dir, sales.order_link), keys))
     leaders = top_ranked(totals, ["order_date", "version"], greatest_first("total"), k)
     return _differences(leaders, keys, ["ranking", "total"])
 
 
 def monthly_kpis_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of products whose customers, lines or revenue change once the corrections are applied."""
-    sales, keys = _both_versions(spark, data_dir), ["mes", "product_id"]
-    buyers = _totals_by_version(sales.with_orders().withColumn("mes", month_start()), [*keys, "customer_id"])
+    sales, keys = Sales.read(spark, data_dir), ["mes", "product_id"]
+    lines = _both_versions(spark, data_dir, sales.order_link).withColumn("mes", month_start())
+    buyers = _totals_by_version(lines, [*keys, "customer_id"])
     kpis = buyers.groupBy(*keys, "version").agg(
         F.count("customer_id").alias("customers"), F.sum("lines").alias("lines"), F.sum("total").alias("total")
     )
@@ -50,22 +51,24 @@ def outliers_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A day can gain or lose its flag without a correction of its own, because its history has changed.
     """
-    keys = ["store_id", "order_date"]
-    days = _totals_by_version(_both_versions(spark, data_dir).lines(), keys).withColumn("ventas_dia", F.col("total"))
+    sales, keys = Sales.read(spark, data_dir), ["store_id", "order_date"]
+    lines = _both_versions(spark, data_dir, sales.order_link, sales.product_link)
+    days = _totals_by_version(lines, keys).withColumn("ventas_dia", F.col("total"))
     history = Frame(Window.partitionBy("version", "store_id").orderBy("order_date").rowsBetween, -HISTORY_DAYS, -1)
     return _differences(judge_days(days, history), keys, ["total", "is_high"])
 
 
-def _both_versions(spark: SparkSession, data_dir: str) -> Sales:
-    sales = Sales.read(spark, data_dir)
+def _both_versions(spark: SparkSession, data_dir: str, *links: Link) -> DataFrame:
+    """The original and the upserted lines with their ``amount``, marked ``old`` and ``new`` and joined to tables."""
     winners = materialize(winning_corrections(read_table(spark, data_dir, "item_corrections")))
 
-    def marked(lines: DataFrame, old: Column, new: Column) -> DataFrame:
-        return lines.select(*LINE_CONTENT, old.alias("old"), new.alias("new"))
+    def marked(lines: DataFrame, old: bool) -> DataFrame:
+        return lines.select("order_item_id", *LINE_CONTENT, line_amount().alias("amount"), F.lit(old).alias("old"))
 
-    originals = sales.items.join(winners.select("order_item_id", "correction_id"), "order_item_id", "left")
-    upserts = marked(winners.where(~F.col("deleted")), old=F.lit(False), new=F.lit(True))
-    return replace(sales, items=marked(originals, old=F.lit(True), new=F.col("correction_id").isNull()).union(upserts))
+    originals, upserts = read_table(spark, data_dir, "order_items"), winners.where(~F.col("deleted"))
+    corrected = Link(winners.select("order_item_id", "correction_id"), "order_item_id", "left")
+    joined = join_lines(marked(originals, old=True).union(marked(upserts, old=False)), corrected, *links)
+    return joined.withColumn("new", ~F.col("old") | F.col("correction_id").isNull())
 
 
 def _totals_by_version(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

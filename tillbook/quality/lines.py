@@ -47,7 +47,8 @@ def historic_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     overrides and typing errors.
     """
     dated = Sales.read(spark, data_dir).having("order_date").with_orders()
-    lines = materialize(dated.select("order_item_id", "product_id", "order_date", "quantity", "unit_price", "discount"))
+    needed = ["order_item_id", "product_id", "order_date", "quantity", "unit_price", "discount"]
+    lines = materialize(dated.select(needed).distinct())
     days = lines.select("product_id", "order_date").distinct()
     prices = materialize(with_historic_price(days, read_table(spark, data_dir, "price_changes")))
     return mispriced_lines(lines.join(prices, ["product_id", "order_date"]))

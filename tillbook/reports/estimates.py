@@ -10,12 +10,16 @@ from tillbook.functions.money import MONEY
 from tillbook.operators.joins import as_lookup, join_null_safe, with_positions
 from tillbook.operators.ranking import exact_percentiles, with_row_number
 from tillbook.operators.sales import Sales
+from tillbook.session import sql_setting
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import materialize, scratch_folder
 
 # Distinct-count sketches get 2**14 slots, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A task may hold a sketch for every month and category. Beyond its default of 128 it would sort all its lines.
+MORE_OPEN_SKETCHES = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024")
+
 # A double keeps fifteen digits, two of which are the cents.
 LARGEST_AMOUNT_IN_A_DOUBLE = 10**13
 
@@ -31,7 +35,8 @@ def approx_unique_customers(spark: SparkSession, data_dir: str, output: str | No
     sketches = lines.groupBy(month_start().alias("month"), "category").agg(
         F.count("*").alias("n_lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")
     )
-    sketches.withColumn("month", month_label("month")).write.parquet(path, mode="overwrite")
+    with sql_setting(spark, *MORE_OPEN_SKETCHES):
+        sketches.withColumn("month", month_label("month")).write.parquet(path, mode="overwrite")
     return roll_up_customer_sketches(spark.read.parquet(path))
 
 
@@ -54,12 +59,9 @@ def approx_line_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     """
     percents, group = (50, 90, 99), ["month", "category"]
     lines = Sales.read(spark, data_dir).priced().having("order_date").lines().withColumn("month", month_start())
-    sketched = materialize(
-        lines.groupBy(*group).agg(
-            F.count("*").alias("n_lines"),
-            F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy).alias("quantiles"),
-        )
-    )
+    sketch = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
+    with sql_setting(spark, *MORE_OPEN_SKETCHES):
+        sketched = materialize(lines.groupBy(*group).agg(F.count("*").alias("n_lines"), sketch.alias("quantiles")))
     keeps_cents = F.forall("quantiles", lambda amount: F.abs(amount) < LARGEST_AMOUNT_IN_A_DOUBLE)
     quantiles = [F.col("quantiles")[i].cast(MONEY).alias(f"p{percent}") for i, percent in enumerate(percents)]
     groups = sketched.where(keeps_cents).select(*group, "n_lines", *quantiles)

@@ -1,11 +1,12 @@
 """Starting a session for the command line, and keeping one busy. Library functions accept any session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Input = TypeVar("Input")
 Result = TypeVar("Result")
@@ -21,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the smaller side measures less than this, it is hashed and the lines are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -38,8 +41,26 @@ def build_session(
     return spark
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions inside the block only."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def at_once(spark: SparkSession, action: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
     """Run a few independent actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), given) for given in inputs]
         return [future.result() for future in running]
+
+
+def is_larger_than(rows: DataFrame, size_setting: str) -> bool:
+    """Whether the optimizer, going by file sizes alone, expects the rows to exceed a size setting of their session."""
+    spark = rows.sparkSession
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size_setting))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit

@@ -15,18 +15,20 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class IdBuckets:
-    """Partitions for ids. A block of neighbouring ids shares one, so that changes to recent rows touch few.
+    """Partitions for ids: successive ranges, each a little wider than the one before.
 
-    Choose a block of about a day's ids. A stored table has to be loaded anew if these numbers change.
+    Changes to recent rows touch only the last few, which hold about ``growth`` of the table each however
+    large it gets, and all 64-bit ids need fewer than 600. A stored table has to be loaded anew if these
+    numbers change.
     """
 
-    ids_per_block: int = 1 << 18
-    n_buckets: int = 4096
+    first_width: int = 1 << 18
+    growth: float = 0.05
 
     def of(self, column: str) -> Column:
-        """The bucket of each id in the column."""
-        block = F.call_function("div", F.col(column), F.lit(self.ids_per_block))
-        return F.pmod(F.xxhash64(block), F.lit(self.n_buckets)).cast("int")
+        """The bucket of each id in the column. Negative ids share the first."""
+        widths = F.greatest(F.col(column), F.lit(0)) / self.first_width
+        return F.floor(F.log1p(widths * self.growth) / F.log1p(F.lit(self.growth))).cast("int")
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> list:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: reading a landing area, and catching up on stored history through it.
 
 Rows arrive up to months late and none may be dropped, so no watermark could ever expire state. Most
-jobs therefore keep their state in partitioned tables and update it in ``foreachBatch``. A batch reads
+jobs therefore keep their state in partitioned logs and add to it in ``foreachBatch``. A batch reads
 only the partitions that it touches, and its joins run with adaptive execution, which splits hot keys
 but is switched off in stateful streams. Spark repeats the last batch after a crash, so every write
 gives the same result when it is made twice.
@@ -11,7 +11,6 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -75,25 +74,31 @@ class StreamingJob(ABC):
         The job is stopped after each delivery and resumed from its checkpoint for the next. The tables are cut
         into deliveries only once, so a backfill that was interrupted goes on with the very same ones.
         """
-        backlog, landing = f"{self.folder}/backlog", f"{self.folder}/landing"
-        delivery = delivery_number(read_table(self.spark, data_dir, self.inputs[0]), self.arrival, n_deliveries)
-
-        def cut(name: str) -> None:
-            writer = read_table(self.spark, data_dir, name).withColumn("delivery", delivery).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(f"{backlog}/{name}", partitionBy="delivery")
-
-        uncut = [name for name in self.inputs if not files.is_complete(self.spark, f"{backlog}/{name}")]
-        at_once(self.spark, cut, uncut)
-        waiting = defaultdict(dict)
-        for name in self.inputs:
-            for folder in files.glob(self.spark, f"{backlog}/{name}/delivery=*"):
-                waiting[int(folder.rpartition("=")[2])][name] = folder
+        landing = f"{self.folder}/landing"
+        waiting = self._waiting_deliveries(data_dir, n_deliveries)
         for number in range(max(waiting, default=0) + 1):
             for name, folder in waiting[number].items():
                 files.move(self.spark, folder, f"{landing}/{name}/backfill-{number}")
             self.start(landing).awaitTermination()
         return self.read()
 
+    def _waiting_deliveries(self, data_dir: str, n_deliveries: int) -> defaultdict[int, dict[str, str]]:
+        """The folders that have not landed yet, by delivery and table. Tables that were never cut are cut now."""
+        backlog = f"{self.folder}/backlog"
+        delivery = delivery_number(read_table(self.spark, data_dir, self.inputs[0]), self.arrival, n_deliveries)
+
+        def cut(name: str) -> list[str]:
+            if not files.is_complete(self.spark, f"{backlog}/{name}"):
+                rows = read_table(self.spark, data_dir, name).withColumn("delivery", delivery)
+                self._table(f"backlog/{name}", rows.schema, "delivery", rebalanced=False).replace(rows)
+            return files.glob(self.spark, f"{backlog}/{name}/delivery=*")
+
+        waiting = defaultdict(dict)
+        for name, folders in zip(self.inputs, at_once(self.spark, cut, self.inputs)):
+            for folder in folders:
+                waiting[int(folder.rpartition("=")[2])][name] = folder
+        return waiting
+
     def _table(self, name: str, schema: StructType, *partition_by: str, rebalanced: bool = True) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, rebalanced)
 
@@ -111,8 +116,7 @@ class SalesStreamingJob(StreamingJob):
         self.data_dir = data_dir
 
     def sales_of(self, batch: DataFrame) -> Sales:
-        """The batch's lines with their lookup tables. The scan of the orders skips ids outside the batch's range."""
-        lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        """The batch's lines with the products, and with the orders in their range of ids."""
         orders = read_table(batch.sparkSession, self.data_dir, "shop_orders")
         products = read_table(batch.sparkSession, self.data_dir, "shop_products")
-        return Sales(batch, orders.where(F.col("order_id").between(lowest, highest)), products)
+        return Sales(batch, orders, products).around(batch)

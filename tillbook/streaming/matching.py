@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, received_date
 from tillbook.functions.money import line_amount, money_sum
+from tillbook.operators.copies import Link, join_lines
 from tillbook.operators.joins import union_all
 from tillbook.sources.tables import MOMENT, SCHEMAS, TEXT, feed_schema, schema_of
 from tillbook.sources.targets import FolderTarget
@@ -49,9 +50,13 @@ class OrderLineMatching(StreamingJob):
         headers = self.headers.read(span.months).where(span.covers("header_received_at"))
         waiting = self.lines.before(batch_id, span.months).where(F.col("state") == "waiting")
         waiting = waiting.where(span.covers("received_at")).select(*LINE.names, "state")
-        pairs = self._with_headers(union_all([batch.where(is_line).select(LINE.names), waiting]), headers)
-        on_arrival = F.when(F.col("header_batch").isNull(), "waiting").otherwise("matched")
-        state = F.when(F.col("state").isNull(), on_arrival).when(F.col("header_batch") == batch_id, "matched_later")
+        lines = union_all([batch.where(is_line).select(LINE.names), waiting])
+        pairs = join_lines(lines, Link(headers, "order_id", "left"))
+
+        arrival = F.col("received_at")
+        in_time = F.col("header_received_at").between(arrival - self.tolerance, arrival + self.tolerance)
+        on_arrival = F.when(F.col("state").isNull(), F.when(in_time, "matched").otherwise("waiting"))
+        state = on_arrival.when(in_time & (F.col("batch_id") == batch_id), "matched_later")
         news = pairs.withColumn("state", state).where(F.col("state").isNotNull())
         self.lines.add(_with_month(news, "received_at"), batch_id)
 
@@ -64,18 +69,12 @@ class OrderLineMatching(StreamingJob):
         lines, state = self.lines.read(), F.col("state")
         waiting, settled = lines.where(state == "waiting"), lines.where(state == "matched_later")
         settled_ids = materialize(settled.select("order_item_id").distinct())
-        return waiting.join(settled_ids, "order_item_id", "left_anti").select(LINE.names)
+        return join_lines(waiting, Link(settled_ids, "order_item_id", "left_anti")).select(LINE.names)
 
     def read(self) -> DataFrame:
         """The number and amount of each day's matched and unmatched lines."""
         return _daily_outcomes(self.matched(), self.unmatched())
 
-    def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        arrival = F.col("received_at")
-        in_time = F.col("header_received_at").between(arrival - self.tolerance, arrival + self.tolerance)
-        keyed = headers.withColumnsRenamed({"order_id": "header_id", "batch_id": "header_batch"})
-        return lines.join(keyed, (F.col("order_id") == F.col("header_id")) & in_time, "left")
-
 
 def _with_month(rows: DataFrame, arrival: str) -> DataFrame:
     return rows.withColumn("received_month", month_label(F.to_date(arrival)))
