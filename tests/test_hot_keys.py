@@ -125,7 +125,9 @@ def test_no_task_gets_a_hot_key(spark, configure, hot_data, job):
     assert most_rows_in_a_task(spark, lambda: run(spark, job, hot_data)) < N_ROWS / 5
 
 
-@pytest.mark.parametrize("job", ["order_items_quarantine", "outliers_simulated_store", "stream_order_item_match"])
+@pytest.mark.parametrize(
+    "job", ["order_items_quarantine", "outliers_simulated_store", "stream_order_item_match", "top_products_daily"]
+)
 def test_no_task_gets_all_copies_of_a_line(spark, configure, copied_data, job):
     configure(SCALED_DOWN)
     assert most_rows_in_a_task(spark, lambda: run(spark, job, copied_data)) < N_ROWS / 5

@@ -54,6 +54,17 @@ def test_a_single_file_with_bad_dates(spark, tmp_path, line_end, options):
     assert_same_rows(read_feed(spark, str(tmp_path), "orders", **options).collect(), expected)
 
 
+@pytest.mark.parametrize("odd_name, is_split", [('a "b", c', True), ("a\r\nb", False), ('"\r"', False)])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, configure, tmp_path, odd_name, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    rows = [(number, odd_name if number == 300 else "Centro", "Vado") for number in range(400)]
+    with (tmp_path / "stores.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([feed_schema("stores").names, *rows])
+    stores = read_feed(spark, str(tmp_path), "stores")
+    assert (stores.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(stores.collect(), rows)
+
+
 def test_a_decimal_comma_is_not_read_as_a_larger_price(spark, tmp_path):
     # The damaged prices are made up for the test.
     (tmp_path / "products.csv").write_text(f'{feed_header("products")}\n1,a,b,"6,5"\n2,a,b,6.5\n3,a,b,1e99\n')

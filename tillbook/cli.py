@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     analytics.add_argument("--raw", required=True, help="folder with orders.csv, order_items.csv and products.csv")
     analytics.add_argument("--infer-types", action="store_true", help="infer column types by an extra pass")
     analytics.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so large files may be split"
+        "--single-line", action="store_true", help="no value holds a line break, so there is no need to look for one"
     )
     analytics.add_argument(
         "--stand-in-stores", type=_positive, metavar="N", help="look for outliers in N random stores, not the real ones"

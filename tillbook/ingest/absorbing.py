@@ -14,13 +14,14 @@ from tillbook.sources.workspace import materialize, scratch_folder
 def first_deliveries(uploads: DataFrame, feed: str, stored: DataFrame) -> DataFrame:
     """Each id of a feed as it was first delivered, with its number of ``copies`` and whether it ``is_new``.
 
-    The stored table is far larger than the uploads. It is only scanned for their ids, never grouped.
+    The stored table is far larger than the uploads, so only their range of ids is read from it.
     """
     key, *content = feed_schema(feed).names
     accepted = accepted_lines(parse_uploads(uploads, feed))
     first = F.min(F.struct("received_at", "file_id", "line_no", *content)).alias("first")
     delivered = materialize(accepted.groupBy(key).agg(first, F.count("*").alias("copies")))
-    known = materialize(stored.select(key).join(delivered, key, "left_semi")).groupBy(key).count()
+    in_range = F.col(key).between(*delivered.agg(F.min(key), F.max(key)).first())
+    known = stored.where(in_range).groupBy(key).count()
     return delivered.join(known, key, "left").select(key, "first.*", "copies", F.col("count").isNull().alias("is_new"))
 
 

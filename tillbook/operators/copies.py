@@ -58,5 +58,5 @@ def _heavy_lines(lines: DataFrame, keys: list[str]) -> list[Row]:
     line_id = F.col("order_item_id")
     most_frequent = F.call_function("approx_top_k", line_id, F.lit(MAX_HEAVY_LINES))
     n_sampled, leaders = lines.select(line_id).sample(SAMPLED_SHARE, seed=0).agg(F.count("*"), most_frequent).first()
-    ids = [leader for leader, copies in leaders if copies > 1 and copies * MAX_HEAVY_LINES >= n_sampled]
+    ids = [leader for leader, copies in leaders or [] if copies > 1 and copies * MAX_HEAVY_LINES >= n_sampled]
     return lines.where(line_id.isin(ids)).select(*{"order_item_id", *keys}).distinct().collect() if ids else []

@@ -11,6 +11,8 @@ Repeated rows count as often as they occur. A report picks the join order that s
 Do not group by a join's key straight after the join. Spark would reuse the join's partitions for the
 aggregate, and to keep them it would leave a hot key in one task.
 
+Copies of a line escape the skew join and are salted; see :mod:`tillbook.operators.copies`.
+
 No join is forced to broadcast. Orders and catalogue grow with the business, so Spark decides by size.
 """
 

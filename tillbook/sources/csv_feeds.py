@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField
 
 from tillbook.functions.csv_text import quoted_if_needed
+from tillbook.session import is_larger_than
 from tillbook.sources import files
 from tillbook.sources.tables import TEXT, feed_header, feed_schema, schema_of
 
@@ -47,8 +48,8 @@ def read_feed(
     A file with another header is an error, unless ``infer_types`` is set: the columns are then found by
     :func:`infer_feed`, so they may be reordered and have others among them.
 
-    A file whose text may hold line breaks cannot be split among tasks; pass
-    ``line_breaks_in_text=False`` for large single files that are known to have none.
+    A file with line breaks inside its values cannot be split among tasks, so a large feed with text columns is
+    searched for them first. Pass ``line_breaks_in_text=False`` to save that pass if it is known to have none.
     """
     schema = feed_schema(feed)
     if infer_types:
@@ -67,14 +68,22 @@ def infer_feed(spark: SparkSession, folder: str, feed: str, line_breaks_in_text:
 
 def _reader(spark: SparkSession, folder: str, feed: str, line_breaks_in_text: bool) -> DataFrameReader:
     reader = spark.read.options(header=True, escape='"', encoding="UTF-8", enforceSchema=False)
-    if line_breaks_in_text and any(field.dataType == TEXT for field in feed_schema(feed)):
-        reader = reader.option("multiLine", True)
-        if _has_crlf_line_ends(spark, feed_path(folder, feed)):
-            # Left to detect CRLF by itself, the reader would turn it into LF inside values too.
-            reader = reader.option("lineSep", CRLF)
-    return reader
+    if not line_breaks_in_text or all(field.dataType != TEXT for field in feed_schema(feed)):
+        return reader
+    lines = spark.read.text(feed_path(folder, feed))
+    if is_larger_than(lines, "spark.sql.files.maxPartitionBytes") and not _ends_a_line_inside_quotes(lines):
+        return reader
+    if _has_crlf_line_ends(lines):
+        # Left to detect CRLF by itself, the reader would turn it into LF inside values too.
+        reader = reader.option("lineSep", CRLF)
+    return reader.option("multiLine", True)
 
 
-def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
-    starts = (files.leading_bytes(spark, uri, 4096) for uri in spark.read.text(path).inputFiles())
+def _ends_a_line_inside_quotes(lines: DataFrame) -> bool:
+    line = F.col("value")
+    return not lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).isEmpty()
+
+
+def _has_crlf_line_ends(lines: DataFrame) -> bool:
+    starts = (files.leading_bytes(lines.sparkSession, uri, 4096) for uri in lines.inputFiles())
     return next(filter(None, starts), b"").partition(b"\n")[0].endswith(b"\r")
