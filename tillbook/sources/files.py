@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -56,10 +62,28 @@ def leading_bytes(spark: SparkSession, uri: str, limit: int) -> bytes:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and have it removed when the application ends."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+class TemporaryFolder:
+    """A folder that did not exist before, and that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

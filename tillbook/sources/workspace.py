@@ -1,30 +1,31 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import files
 
+# The folder behind each table that materialize has returned. Nothing else can be released.
+_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one uses its SQL warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared space that lasts as long as the application."""
-    folder = f"{shared_root(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,9 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     split a hot key, which Spark does only when both sides come straight from a shuffle.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
@@ -48,3 +61,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{shared_root(spark)}/tillbook-{label}-{uuid.uuid4().hex}")
