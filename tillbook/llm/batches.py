@@ -26,6 +26,8 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Text is worked on in slices of about this size. The arrays made from a slice take some fifty times as much.
 SLICE_BYTES = 1 << 18
 
+# What a row adds to the size of a slice by itself, so that a slice of empty texts is not endless.
+_ROW_SIZE = 128
 _LIBRARY = __name__.partition(".")[0]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLYING = Lock()
@@ -54,7 +56,7 @@ def map_slices(
 def slices(batches: Iterable[pa.RecordBatch], sized_by: Sequence[str], slice_size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that exceed ``slice_size`` bytes or items by less than their last row."""
     for batch in batches:
-        sizes = sum(_sizes(batch[name]) for name in sized_by) + 1
+        sizes = sum(_sizes(batch[name]) for name in sized_by) + _ROW_SIZE
         firsts = run_starts(offsets_of(sizes)[:-1] // slice_size)
         for first, length in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, length)

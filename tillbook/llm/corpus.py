@@ -40,15 +40,20 @@ def fold_number(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """Documents drawn by a hash, so that each value of ``label`` can expect an equal part of ``max_rows``.
+def draw_of(key: Column) -> Column:
+    """A number from 0 to 1 that looks random, but is always the same for the same key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
 
-    Rare values keep all their rows. The hash is added as ``draw``, from 0 to 1; no row moves.
+
+def balanced_sample(rows: DataFrame, label: str, key: Column, max_rows: int) -> DataFrame:
+    """Rows drawn by their key, so that each value of the never-null ``label`` can expect an equal part of ``max_rows``.
+
+    Rare values keep all their rows. Adds the row's ``draw`` and its ``weight``, the number of rows that it stands for.
     """
     counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_rows).collect()
-    chances = [F.lit(part) for value, count in counts for part in (value, max_rows / len(counts) / count)]
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(row_key()), 11) / float(1 << 53))
-    return drawn.where(F.col("draw") < F.create_map(*chances)[F.col(label)]) if counts else drawn
+    weights = [F.lit(part) for value, count in counts for part in (value, max(count * len(counts) / max_rows, 1.0))]
+    weight = F.create_map(*weights)[F.col(label)] if counts else F.lit(1.0)
+    return rows.withColumns({"weight": weight, "draw": draw_of(key) * weight}).where(F.col("draw") < 1)
 
 
 def collect_sample(drawn: DataFrame, max_rows: int) -> pa.Table:

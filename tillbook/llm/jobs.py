@@ -6,6 +6,8 @@ which runs can be compared without keeping another copy of the corpus.
 """
 
 import zlib
+from collections.abc import Callable
+from importlib import resources
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,18 +18,28 @@ from tillbook.llm import bpe
 from tillbook.llm.batches import Columns, flat_lists, map_slices
 from tillbook.llm.corpus import fold_number, read_corpus
 from tillbook.llm.exact_dedup import exact_duplicates
+from tillbook.llm.extraction import extract_main_text, fit_extractor
 from tillbook.llm.language import identify_languages
 from tillbook.llm.mixing import Weights, mix_sources
+from tillbook.llm.near_dedup import near_duplicates
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.top_k import quantize, top_k_inner_products
+from tillbook.llm.toxicity import fit_toxicity, score_toxicity
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.sources.workspace import scratch_folder
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of identical texts and the id of the one that stays, the largest."""
-    return exact_duplicates(read_corpus(spark, data_dir, "documents")).drop("row_key")
+    return exact_duplicates(read_corpus(spark, data_dir, "documents")).drop("n_chunks", "row_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. A fifth of them is ``held_out``: their labels are not learned from."""
+    documents, held_out = read_corpus(spark, data_dir, "documents"), fold_number(5).eqNullSafe(0)
+    model = fit_toxicity(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +82,17 @@ def source_mixture(spark: SparkSession, data_dir: str, weights: Weights | None =
     return mix_sources(read_corpus(spark, data_dir, "documents"), weights).drop("document")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without menus, adverts, comments and the like."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_extractor(pages))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
+    return near_duplicates(read_corpus(spark, data_dir, "documents")).drop("row_key")
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None, end_id: int = 1
 ) -> DataFrame:
@@ -86,6 +109,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
     return top_k_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
+    """Plain DuckDB SQL that gives a job's result with its default settings, or None if SQL cannot state it."""
+    file = resources.files(__package__) / "sql" / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def _checksums(batch: pa.RecordBatch) -> Columns:
     ids, offsets = flat_lists(batch["ids"])
     unsigned = ids.astype("<u4")

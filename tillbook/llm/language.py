@@ -111,7 +111,7 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, max_samp
         listed = (list_array(values, grams.offsets) for values in (grams.features, grams.counts))
         return batch["draw"], batch["lang"], *listed
 
-    drawn = balanced_sample(rows, "lang", max_sample).where(has_letter)
+    drawn = balanced_sample(rows, "lang", row_key(), max_sample).where(has_letter)
     counted = map_slices(drawn, count_grams, "draw double, lang string, features array<int>, counts array<int>")
     sample = collect_sample(counted, max_sample)
 
