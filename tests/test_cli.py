@@ -99,3 +99,9 @@ def test_following_a_landing_area_goes_on_where_it_stopped(spark, shop, output,
         write_rows(tmp_path / "order_items" / str(number) / "rows.parquet", "order_items", [line])
         assert cli.main([*follow, "--data", shop.save()]) == 0
     assert spark.read.parquet(f"{output}/top_products").first().importe_total == 7
+
+
+def test_a_published_release_is_not_published_again(spark, output, capsys):
+    Releases(spark, output).publish(7, {"a": spark.range(1)})
+    assert cli.main(["analytics", "--raw", "never read", "--target", output, "--release", "7"]) == 1
+    assert "Release 7 is already published" in capsys.readouterr().err

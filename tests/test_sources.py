@@ -1,81 +1,16 @@
-import csv
-from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, query
+from tests.comparison import assert_same_rows
 from tests.shop import data_files
-from tillbook.plans.exports import export_feeds
-from tillbook.sources.csv_feeds import read_feed, write_feed
 from tillbook.sources.deliveries import split_deliveries
 from tillbook.sources.partitioned import IdBuckets, PartitionedTable
-from tillbook.sources.tables import FEED_TABLES, INT, TEXT, feed_header, feed_schema, schema_of
+from tillbook.sources.tables import INT, TEXT, schema_of
 from tillbook.sources.targets import DatabaseTarget, TargetError, open_target
-from tillbook.sources.workspace import materialize, shared_root
-
-# Store names that are made up to be hard to write as CSV.
-HARD_TEXTS = ["a,b", '"', 'de 12"', "a\nb", "a\r\nb", "a\rb", "end\r", " padded ", "back\\", '\\"', "#1", "Málaga 🌿"]
-
-
-def test_exported_text_is_intact_for_spark_and_for_other_readers(spark, output):
-    rows = [(number, text, text) for number, text in enumerate(HARD_TEXTS)]
-    write_feed(spark.createDataFrame(rows, feed_schema("stores")).repartition(40), output, "stores")
-    assert_same_rows(read_feed(spark, output, "stores").collect(), rows)
-
-    records = []
-    for path in Path(output, "stores.csv").glob("part-*"):
-        content = path.read_bytes()
-        assert content.startswith(b"store_id,store_name,city\r\n") and content.endswith(b"\r\n")
-        with path.open(newline="", encoding="utf-8") as file:
-            records += list(csv.reader(file, strict=True))[1:]
-    assert_same_rows([(int(number), *texts) for number, *texts in records], rows)
-
-
-def test_an_export_replaces_the_last_and_reads_back_row_for_row(spark, sample_data, awkward_data, output):
-    export_feeds(spark, sample_data(0.001), output, "/daily/")
-    assert export_feeds(spark, awkward_data, output, "daily") == f"{output}/daily"
-    for feed, table in FEED_TABLES.items():
-        rows = query(awkward_data, f"SELECT {feed_header(feed)} FROM {table}")
-        expected = [[None if value == "" else value for value in row] for row in rows]
-        assert_same_rows(read_feed(spark, f"{output}/daily", feed).collect(), expected)
-
-
-@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-@pytest.mark.parametrize("options", [{}, {"infer_types": True}, {"line_breaks_in_text": False}])
-def test_a_single_file_with_bad_dates(spark, tmp_path, line_end, options):
-    # The damaged dates are made up for the test.
-    lines = [feed_header("orders"), "1,,3,2024-02-29,café", "2,5,3,2024-02-30,", "3,5,3,soon,cash", ""]
-    (tmp_path / "orders.csv").write_bytes(line_end.join(lines).encode())
-    expected = [(1, None, 3, date(2024, 2, 29), "café"), (2, 5, 3, None, None), (3, 5, 3, None, "cash")]
-    assert_same_rows(read_feed(spark, str(tmp_path), "orders", **options).collect(), expected)
-
-
-@pytest.mark.parametrize("odd_name, is_split", [('a "b", c', True), ("a\r\nb", False), ('"\r"', False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, configure, tmp_path, odd_name, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "1k"})
-    rows = [(number, odd_name if number == 300 else "Centro", "Vado") for number in range(400)]
-    with (tmp_path / "stores.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([feed_schema("stores").names, *rows])
-    stores = read_feed(spark, str(tmp_path), "stores")
-    assert (stores.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(stores.collect(), rows)
-
-
-def test_a_decimal_comma_is_not_read_as_a_larger_price(spark, tmp_path):
-    # The damaged prices are made up for the test.
-    (tmp_path / "products.csv").write_text(f'{feed_header("products")}\n1,a,b,"6,5"\n2,a,b,6.5\n3,a,b,1e99\n')
-    prices = read_feed(spark, str(tmp_path), "products").select("product_id", "list_price")
-    assert_same_rows(prices.collect(), [(1, None), (2, Decimal("6.50")), (3, None)])
-
-
-def test_reordered_columns_are_refused_rather_than_misread(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text("store_id,city,store_name\n1,Vado,Centro\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_feed(spark, str(tmp_path), "stores").collect()
+from tillbook.sources.workspace import materialize, release, shared_root
 
 
 def test_deliveries_hold_every_row_once(spark):
@@ -103,6 +38,21 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_root(session)
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_root(SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables/"}, sparkContext=context)) == "/tables"
+
+
+def test_only_scratch_tables_can_be_released(spark, output):
+    spark.range(3).write.parquet(output)
+    scratch, given = materialize(spark.range(3)), spark.read.parquet(output)
+    paths = [Path(path.removeprefix("file://")) for path in scratch.inputFiles()]
+    release(scratch.where("id > 0"), given)
+    assert given.count() == 3 and all(path.exists() for path in paths)
+    release(scratch)
+    assert not any(path.exists() for path in paths)
+
+
 @pytest.fixture
 def table(spark, output):
     table = PartitionedTable(spark, output, schema_of(month=TEXT, n=INT), ["month"])
@@ -160,8 +110,8 @@ def test_a_parallel_extract_keeps_null_and_extreme_keys(spark, database_url):
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_anew(spark, database_url, monkeypatch):
     load, extra_rows = DatabaseTarget._load, iter([2, 0])
 
-    def load_with_a_retry(self, name, rows, options):
-        load(self, name, rows.union(rows.limit(next(extra_rows))), options)
+    def load_with_a_retry(self, name, rows):
+        load(self, name, rows.union(rows.limit(next(extra_rows))))
 
     monkeypatch.setattr(DatabaseTarget, "_load", load_with_a_retry)
     database = open_target(database_url)

@@ -8,18 +8,23 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillbook.catalog import JOBS, STREAMS, SettingError, parse_settings, settings_of
 from tillbook.operators.sales import Sales
 from tillbook.plans import serving
-from tillbook.plans.analytics import build_results, read_results, read_sales_feeds
+from tillbook.plans.analytics import SALES_FEEDS, build_results, read_results, read_sales_feeds
 from tillbook.plans.audit import audit_results, reconcile_results
 from tillbook.plans.exports import export_feeds
 from tillbook.plans.layout import store_bucketed
 from tillbook.plans.releases import Releases
 from tillbook.session import build_session
+from tillbook.sources.csv_feeds import CRLF, FeedError
 from tillbook.sources.targets import PASSWORD_VARIABLE, FolderTarget, Target, TargetError, open_target
 
 DATA_HELP = "folder with the raw Parquet tables, or catalog:<database>"
+LINE_ENDS = {"crlf": CRLF, "lf": "\n"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -27,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (SettingError, TargetError) as error:
+    except (FeedError, SettingError, TargetError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -46,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     analytics.add_argument("--raw", required=True, help="folder with orders.csv, order_items.csv and products.csv")
     analytics.add_argument("--infer-types", action="store_true", help="infer column types by an extra pass")
     analytics.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so there is no need to look for one"
+        "--multi-line", nargs="+", default=[], choices=SALES_FEEDS, help="well-formed feeds with line breaks in values"
     )
+    analytics.add_argument("--line-end", default="crlf", choices=LINE_ENDS, help="line end of the multi-line feeds")
     analytics.add_argument(
         "--stand-in-stores", type=_positive, metavar="N", help="look for outliers in N random stores, not the real ones"
     )
@@ -119,14 +125,26 @@ def _target(args: argparse.Namespace, holds_releases: bool = False) -> Target:
 def _analytics(args: argparse.Namespace) -> None:
     """Replace the three result tables from the raw CSV feeds."""
     target, spark = _target(args, holds_releases=bool(args.release)), build_session()
-    sales = read_sales_feeds(spark, args.raw, args.infer_types, line_breaks_in_text=not args.single_line)
+    releases = Releases(spark, args.target)
+    if args.release and args.release in releases.published():
+        raise TargetError(f"Release {args.release} is already published in {args.target}. Choose a new number.")
+    sales, files = read_sales_feeds(spark, args.raw, args.infer_types, args.multi_line, LINE_ENDS[args.line_end])
+    _report_skipped(files)
     tables = build_results(sales, args.stand_in_stores)
     if args.release:
-        Releases(spark, args.target).publish(args.release, tables)
+        releases.publish(args.release, tables)
     else:
         target.replace_all(spark, tables)
 
 
+def _report_skipped(files: DataFrame) -> None:
+    """Name every file that is left out, and stop if that leaves nothing of a feed."""
+    for skipped in files.where(~F.col("is_read")).toLocalIterator():
+        print(f"tillbook: skipped {skipped.file}, which begins with {skipped.first_line!r}", file=sys.stderr)
+    if lost := files.groupBy("feed").agg(F.max("is_read").alias("is_read")).where(~F.col("is_read")).first():
+        raise FeedError(f"No file of the feed {lost.feed} has its header. Try --infer-types if columns have moved.")
+
+
 def _audit(args: argparse.Namespace) -> None:
     """Preview and summarise the published result tables, and fail if they contradict each other."""
     target, spark = _target(args, holds_releases=args.released), build_session()
@@ -141,10 +159,9 @@ def _audit(args: argparse.Namespace) -> None:
 
 
 def _serve(args: argparse.Namespace) -> None:
-    """Refill the three serving tables, keeping their declared columns."""
+    """Create the three serving tables where they are missing, and replace their rows."""
     target, sales = _target(args), Sales.read(build_session(), args.data)
-    for serve in (serving.serve_top_products, serving.serve_category_kpis, serving.serve_outliers):
-        serve(sales, target)
+    serving.serve_all(sales, target)
 
 
 def _export(args: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ judged as they were sent, so these expressions give null wherever the text is no
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINE_END = r"\r?\n"
@@ -41,6 +41,12 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(matches(line, f"{FIELD}(?:,{FIELD})*+"), fields)
 
 
+def leading_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes, up to the first whose quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
+
 def unquoted(field: Column) -> Column:
     """The text that one of :func:`split_fields` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
@@ -70,3 +76,18 @@ def parse_date(text: Column, allow_time: bool = False) -> Column:
     rest = "(?s:[ T].*)?" if allow_time else ""
     well_formed = matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + rest)
     return F.when(well_formed, F.substring(text, 1, 10).try_cast("date"))
+
+
+def parse_value(text: Column, data_type: DataType) -> Column:
+    """Text as a value of a feed's column. The 64-bit columns are ids, and a date may be followed by a time."""
+    if data_type == StringType():
+        return text
+    if data_type == DateType():
+        return parse_date(text, allow_time=True)
+    return parse_id(text) if data_type == LongType() else parse_number(text, data_type)
+
+
+def parse_field(field: Column, data_type: DataType) -> Column:
+    """The value of a field without its quotes and outer spaces. Only quotes make an empty text other than null."""
+    value = parse_value(F.trim(unquoted(field)), data_type)
+    return F.when(F.trim(field) != "", value) if data_type == StringType() else value

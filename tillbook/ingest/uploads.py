@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tillbook.functions import csv_text
 from tillbook.sources.tables import DAY, FEED_TABLES, ID, TEXT, feed_header, feed_schema
@@ -65,7 +64,7 @@ def parse_uploads(uploads: DataFrame, feed: str) -> DataFrame:
     schema = feed_schema(feed)
     lines = data_lines(uploads.where((F.col("feed") == feed) & file_fault().isNull()), "received_at")
     trimmed = lines.withColumns({f"{name}_text": _field_text(position) for position, name in enumerate(schema.names)})
-    typed = trimmed.withColumns({field.name: _parse(F.col(f"{field.name}_text"), field.dataType) for field in schema})
+    typed = trimmed.withColumns({f.name: csv_text.parse_value(F.col(f"{f.name}_text"), f.dataType) for f in schema})
 
     numbers = [field for field in schema if field.dataType not in (TEXT, DAY)]
     unreadable = [F.col(f"{field.name}_text").isNotNull() & F.col(field.name).isNull() for field in numbers]
@@ -98,13 +97,3 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _field_text(position: int) -> Column:
     return F.nullif(F.trim(csv_text.unquoted(F.get("fields", position))), F.lit(""))
-
-
-def _parse(text: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return text
-    if data_type == DAY:
-        return csv_text.parse_date(text, allow_time=True)
-    if data_type == ID:
-        return csv_text.parse_id(text)
-    return csv_text.parse_number(text, data_type)

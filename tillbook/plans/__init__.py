@@ -1,6 +1,6 @@
 """Batch jobs of several steps that store, publish or maintain tables."""
 
-from tillbook.plans.analytics import sales_analytics_job
+from tillbook.plans.analytics import damaged_feed_analytics, sales_analytics_job
 from tillbook.plans.audit import result_tables_audit, result_tables_reconciliation
 from tillbook.plans.corrections import merge_item_corrections
 from tillbook.plans.exports import raw_feed_export, sales_enriched
@@ -15,6 +15,7 @@ from tillbook.plans.serving import (
 )
 
 __all__ = [
+    "damaged_feed_analytics",
     "merge_item_corrections",
     "monthly_kpis_incremental",
     "monthly_kpis_restatement",

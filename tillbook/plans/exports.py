@@ -2,60 +2,89 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero
+from tillbook.operators.bitmaps import bit_of, word_of
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
 from tillbook.session import at_once
-from tillbook.sources.csv_feeds import read_feed, write_feed
+from tillbook.sources.csv_feeds import read_exported, write_feed
 from tillbook.sources.partitioned import PartitionedTable
-from tillbook.sources.tables import FEED_TABLES, TEXT, feed_schema, read_table
+from tillbook.sources.tables import DAY, FEED_TABLES, FLAG, INT, TEXT, feed_schema, literal_rows, read_table, schema_of
 from tillbook.sources.workspace import scratch_folder
 
 
 def export_feeds(
-    spark: SparkSession, data_dir: str, destination: str, prefix: str = "", feeds: Iterable[str] = tuple(FEED_TABLES)
+    spark: SparkSession,
+    data_dir: str,
+    destination: str,
+    prefix: str = "",
+    feeds: Iterable[str] = tuple(FEED_TABLES),
+    keep_empty_text: bool = False,
 ) -> str:
     """Replace the CSV feeds under ``<destination>/<prefix>`` with the raw tables, and return that folder."""
     folder = f"{destination.rstrip('/')}/{prefix.strip('/')}".rstrip("/")
 
     def export(feed: str) -> None:
-        write_feed(read_table(spark, data_dir, FEED_TABLES[feed]), folder, feed)
+        write_feed(read_table(spark, data_dir, FEED_TABLES[feed]), folder, feed, keep_empty_text)
 
     at_once(spark, export, feeds)
     return folder
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
-    """Each column's position and its counts of rows, nulls, distinct values and, for text, characters."""
-    descriptions = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(column.name).isNull()).alias("n_null"),
-            F.count_distinct(column.name).alias("n_distinct"),
-            (or_zero(F.sum(F.length(column.name))) if column.dataType == TEXT else F.lit(None))
-            .cast("bigint")
-            .alias("n_chars"),
-        )
-        for position, column in enumerate(table.schema, start=1)
-    ]
-    return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    """Each column's position and its counts of rows, nulls, distinct values and, for text, characters.
+
+    The table is read once. Numbers and dates are counted in bitmaps, so that 64 neighbouring ids share a shuffled row.
+    """
+    numbered = list(enumerate(table.schema, start=1))
+    cells = F.array(*[F.struct(F.lit(position).alias("position"), *_cell(column)) for position, column in numbered])
+    bit = F.when(F.col("text").isNotNull(), 1).otherwise(bit_of("number"))
+    values = table.select(F.inline(cells)).groupBy("position", word_of("number"), "text")
+    counts = {
+        "n_rows": F.col("n"),
+        "n_null": F.when(F.col("bits").isNull(), F.col("n")),
+        "n_distinct": F.bit_count("bits"),
+        "n_chars": F.length("text") * F.col("n"),
+    }
+    totals = values.agg(F.count("*").alias("n"), F.bit_or(bit).alias("bits")).groupBy("position")
+    columns = [(column.name, position, column.dataType == TEXT) for position, column in numbered]
+    return (
+        literal_rows(table.sparkSession, columns, schema_of(column_name=TEXT, position=INT, is_text=FLAG))
+        .join(totals.agg(*[F.sum(value).alias(name) for name, value in counts.items()]), "position", "left")
+        .withColumns({name: or_zero(name) for name in counts})
+        .withColumn("n_chars", F.when(F.col("is_text"), F.col("n_chars")))
+        .select("column_name", "position", *counts)
+    )
+
+
+def _cell(column: StructField) -> tuple[Column, Column]:
+    """A value as either a whole ``number`` or a ``text``, such that different values stay different."""
+    number, text = F.col(column.name), F.lit(None)
+    if column.dataType == TEXT:
+        number, text = text, number
+    elif column.dataType == DAY:
+        number = F.unix_date(number)
+    elif isinstance(column.dataType, DecimalType):
+        number = number * 10**column.dataType.scale
+    return number.cast("bigint").alias("number"), text.cast(TEXT).alias("text")
 
 
 def raw_feed_export(spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = "raw") -> DataFrame:
     """Export the five raw tables as CSV and describe what reads back, as control totals for the receiver.
 
-    Every row is kept and text survives unchanged, except that CSV cannot tell empty text from null.
+    Every row is kept and text survives unchanged, except that empty text comes back as null.
     """
     folder = export_feeds(spark, data_dir, output or scratch_folder(spark, "export"), prefix)
-    return union_all(
-        describe_columns(read_feed(spark, folder, feed)).select(F.lit(feed).alias("feed"), "*") for feed in FEED_TABLES
-    )
+
+    def describe(feed: str) -> DataFrame:
+        return describe_columns(read_exported(spark, folder, feed)).select(F.lit(feed).alias("feed"), "*")
+
+    return union_all(at_once(spark, describe, FEED_TABLES))
 
 
 def enrich(sales: Sales) -> DataFrame:

@@ -1,13 +1,26 @@
-"""Raw tables as CSV feeds: UTF-8, a header in every file, RFC 4180 quoting and CRLF line ends."""
+"""Raw tables as CSV feeds: UTF-8, a header in every file and RFC 4180 quoting.
+
+There are two ways to read a feed, and the caller chooses. Neither depends on how large the files are.
+
+* :func:`read_delivered` takes files as senders deliver them. A row is a line, so a damaged line costs only itself, line
+  ends may be mixed, and a large file is split among tasks.
+* :func:`read_exported` takes well-formed files whose values may hold line breaks, such as those of :func:`write_feed`.
+  There a stray quote would swallow the rows after it, so broken quoting is an error.
+"""
+
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField
 
-from tillbook.functions.csv_text import quoted_if_needed
-from tillbook.session import is_larger_than
+from tillbook.functions import csv_text
+from tillbook.session import at_once
 from tillbook.sources import files
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import TEXT, feed_header, feed_schema, schema_of
+from tillbook.sources.workspace import cached, materialize, release
 
 CRLF = "\r\n"
 
@@ -15,75 +28,138 @@ CRLF = "\r\n"
 _IDS_PER_PARTITION = 1 << 33
 
 
+class FeedError(RuntimeError):
+    """A feed cannot be read as asked. The message is meant for whoever started the job."""
+
+
+@dataclass(frozen=True)
+class DeliveredFeed:
+    """A feed's typed ``rows``, and its ``files``: each ``file`` with its ``first_line`` and whether it ``is_read``."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
 def feed_path(folder: str, feed: str) -> str:
     """Where a feed lies. This may be one file or a folder of files."""
     return f"{folder}/{feed}.csv"
 
 
-def write_feed(table: DataFrame, folder: str, feed: str) -> None:
-    """Replace a feed with a table's rows, one file per partition.
+def write_feed(table: DataFrame, folder: str, feed: str, keep_empty_text: bool = False) -> None:
+    """Replace a feed with a table's rows, one file per partition, with CRLF line ends.
+
+    Empty text is written like null, unless ``keep_empty_text`` has it written as a pair of quotes.
 
     The lines are put together here because Spark's CSV writer, once asked for CRLF, also rewrites
     the line breaks inside values. Spark writes a file for the first partition even if it has no rows,
     so that one is given a placeholder which becomes a header and nothing else.
     """
     placeholder = table.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast(TEXT).alias("line"))
-    lines = placeholder.union(table.select(F.concat_ws(",", *[_as_field(field) for field in feed_schema(feed)])))
+    fields = [_as_field(field, keep_empty_text) for field in feed_schema(feed)]
+    lines = placeholder.union(table.select(F.concat_ws(",", *fields)))
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     text = F.concat_ws(CRLF, F.when(opens_file, feed_header(feed)), "line")
     writer = lines.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.text(feed_path(folder, feed), lineSep=CRLF)
 
 
-def _as_field(field: StructField) -> Column:
+def _as_field(field: StructField, keep_empty_text: bool) -> Column:
     text = F.col(field.name).cast("string")
-    return F.coalesce(quoted_if_needed(text) if field.dataType == TEXT else text, F.lit(""))
+    if field.dataType == TEXT:
+        text = F.when((text == "") & keep_empty_text, '""').otherwise(csv_text.quoted_if_needed(text))
+    return F.coalesce(text, F.lit(""))
 
 
-def read_feed(
-    spark: SparkSession, folder: str, feed: str, infer_types: bool = False, line_breaks_in_text: bool = True
-) -> DataFrame:
-    """Read a feed into its declared types. A value that doesn't fit becomes null.
+def land_uploads(uploads: DataFrame, folder: str, feed: str) -> None:
+    """Replace a feed with one file for each distinct ``body`` among its uploads, byte for byte.
+
+    Spark's writer ends every file with a line separator. Each body's own last character is therefore used as that
+    separator, which takes one more write for each character that a cut-off file ends in. A write may also leave a
+    file without any bytes, which no reader sees.
+    """
+    spark, path = uploads.sparkSession, feed_path(folder, feed)
+    body, ending = F.col("body"), F.col("ending")
+    bodies = uploads.where((F.col("feed") == feed) & body.isNotNull()).select(body).distinct()
+    parts = bodies.select(F.right(body, F.lit(1)).alias("ending"), F.left(body, F.length(body) - 1).alias("rest"))
+
+    def write(rows: DataFrame, last: str, destination: str) -> None:
+        writer = rows.where(ending == last).select("rest").write.mode("overwrite").option("maxRecordsPerFile", 1)
+        writer.text(destination, lineSep=last)
+
+    with cached(parts):
+        write(parts, "\n", path)
+        cut_off = materialize(parts.where(ending != "\n").hint("rebalance"))
+    endings = distinct_values(cut_off, ending)
+    at_once(spark, lambda last: write(cut_off, last, f"{path}/cut-off-{ord(last):x}"), filter(None, endings))
+    if "" in endings:
+        files.touch(spark, f"{path}/empty.txt")
+    release(cut_off)
+
+
+def read_delivered(spark: SparkSession, folder: str, feed: str) -> DeliveredFeed:
+    """Read a feed line by line into its declared types, leaving out the files whose first line is not its header.
+
+    Lines end at CRLF or LF, even inside quotes, and blank ones are passed over. Fields lose their outer spaces, and
+    surplus ones are ignored. Missing fields, a badly quoted one and all after it are null, as is a value that is not
+    exactly of its type. Files whose names begin with a dot or an underscore are hidden, as everywhere in Spark.
+    """
+    schema, line = feed_schema(feed), F.col("line")
+    lines = _lines(spark, folder, feed)
+    first_lines = lines.where(F.col("split_start") == 0).withColumn("number", F.monotonically_increasing_id())
+    found = first_lines.groupBy("file").agg(F.min_by(F.left(line, F.lit(1000)), "number").alias("first_line"))
+    judged = materialize(found.withColumn("is_read", F.col("first_line") == feed_header(feed)))
+
+    data = lines.join(materialize(judged.where(~F.col("is_read")).select("file")), "file", "left_anti")
+    # As a plain column, the split would be copied into a later filter once for every field that it tests.
+    fields = F.explode(F.array(csv_text.leading_fields(line))).alias("fields")
+    split = data.where(~line.isin("", feed_header(feed))).select(fields)
+    typed = [csv_text.parse_field(F.get("fields", place), field.dataType) for place, field in enumerate(schema)]
+    return DeliveredFeed(split.select(typed).toDF(*schema.names), judged)
 
-    A file with another header is an error, unless ``infer_types`` is set: the columns are then found by
-    :func:`infer_feed`, so they may be reordered and have others among them.
 
-    A file with line breaks inside its values cannot be split among tasks, so a large feed with text columns is
-    searched for them first. Pass ``line_breaks_in_text=False`` to save that pass if it is known to have none.
+def read_exported(spark: SparkSession, folder: str, feed: str, line_end: str = CRLF) -> DataFrame:
+    """Read well-formed files into the feed's declared types, with all text unchanged. A misfit value becomes null.
+
+    Another header or broken quoting is an error. If the feed has text columns, each file is read by one task.
     """
     schema = feed_schema(feed)
-    if infer_types:
-        rows = infer_feed(spark, folder, feed, line_breaks_in_text)
-    else:
-        # The reader's own parsers would roll 30 February over into March and take "6,5" for 65; the cast refuses both.
-        unparsed = {f.name: TEXT if isinstance(f.dataType, DateType | DecimalType) else f.dataType for f in schema}
-        rows = _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), schema_of(**unparsed))
-    return rows.select([F.col(field.name).try_cast(field.dataType) for field in schema])
+    # The reader's own parsers would roll 30 February over into March and take "6,5" for 65; the cast refuses both.
+    unparsed = {f.name: TEXT if isinstance(f.dataType, DateType | DecimalType) else f.dataType for f in schema}
+    rows = _reader(spark, folder, feed, line_end).csv(feed_path(folder, feed), schema_of(**unparsed))
+    return as_declared(rows, feed)
 
 
-def infer_feed(spark: SparkSession, folder: str, feed: str, line_breaks_in_text: bool = True) -> DataFrame:
-    """Read a feed with the columns that its header names and the types that an extra pass over it suggests."""
-    return _reader(spark, folder, feed, line_breaks_in_text).csv(feed_path(folder, feed), inferSchema=True)
+def infer_feed(spark: SparkSession, folder: str, feed: str, multi_line_end: str | None = None) -> DataFrame:
+    """Read a feed with the columns that its header names and the types that an extra pass over it suggests.
 
+    A row is a line, unless ``multi_line_end`` gives the line end of files that are fit for :func:`read_exported`.
+    """
+    return _reader(spark, folder, feed, multi_line_end).csv(feed_path(folder, feed), inferSchema=True)
 
-def _reader(spark: SparkSession, folder: str, feed: str, line_breaks_in_text: bool) -> DataFrameReader:
-    reader = spark.read.options(header=True, escape='"', encoding="UTF-8", enforceSchema=False)
-    if not line_breaks_in_text or all(field.dataType != TEXT for field in feed_schema(feed)):
-        return reader
-    lines = spark.read.text(feed_path(folder, feed))
-    if is_larger_than(lines, "spark.sql.files.maxPartitionBytes") and not _ends_a_line_inside_quotes(lines):
-        return reader
-    if _has_crlf_line_ends(lines):
-        # Left to detect CRLF by itself, the reader would turn it into LF inside values too.
-        reader = reader.option("lineSep", CRLF)
-    return reader.option("multiLine", True)
 
+def as_declared(rows: DataFrame, feed: str) -> DataFrame:
+    """The feed's own columns among those of the rows, in their declared order and types."""
+    return rows.select([F.col(field.name).try_cast(field.dataType) for field in feed_schema(feed)])
 
-def _ends_a_line_inside_quotes(lines: DataFrame) -> bool:
-    line = F.col("value")
-    return not lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).isEmpty()
 
+def _lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Every ``line`` without its end, with its ``file`` and the offset at which its task's part of the file starts."""
+    text = F.col("value")
+    return spark.read.text(feed_path(folder, feed), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
 
-def _has_crlf_line_ends(lines: DataFrame) -> bool:
-    starts = (files.leading_bytes(lines.sparkSession, uri, 4096) for uri in lines.inputFiles())
-    return next(filter(None, starts), b"").partition(b"\n")[0].endswith(b"\r")
+
+def _reader(spark: SparkSession, folder: str, feed: str, multi_line_end: str | None) -> DataFrameReader:
+    # Only if null is spelled in a way that never occurs does the reader tell a pair of quotes from an empty field.
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, nullValue=uuid.uuid4().hex)
+    if not multi_line_end or all(field.dataType != TEXT for field in feed_schema(feed)):
+        return reader
+    quoted = _lines(spark, folder, feed).where(F.col("line").contains('"'))
+    n_quotes = quoted.groupBy("file").agg(F.sum(F.regexp_count("line", F.lit('"'))).alias("n_quotes"))
+    if unclosed := n_quotes.where(F.col("n_quotes") % 2 == 1).first():
+        raise FeedError(f"{unclosed.file} has a quote that is never closed. Read the feed line by line instead.")
+    # Left to detect CRLF by itself, the reader would turn it into LF inside values too.
+    return reader.options(multiLine=True, lineSep=multi_line_end, unescapedQuoteHandling="RAISE_ERROR")

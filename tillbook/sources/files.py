@@ -51,15 +51,10 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}.")
 
 
-def leading_bytes(spark: SparkSession, uri: str, limit: int) -> bytes:
-    """Up to ``limit`` bytes from the start of a file that ``DataFrame.inputFiles`` names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readNBytes(limit))
-    finally:
-        stream.close()
+    file_system.mkdirs(location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

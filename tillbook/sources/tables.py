@@ -1,6 +1,9 @@
 """The raw tables and their declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -80,3 +83,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_PREFIX):
         return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}").select(SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of rows as a table. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<{schema.simpleString()}>")))

@@ -1,16 +1,20 @@
 """Places that result tables are published to: a folder of Parquet tables or a JDBC database."""
 
 import os
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
 from tillbook.session import at_once
 from tillbook.sources import files
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, release
 
 PASSWORD_VARIABLE = "DB_PASSWORD"
 WRITE_ATTEMPTS = 3
@@ -34,6 +38,9 @@ class FolderTarget:
         """Replace several tables, side by side."""
         at_once(spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def declare(self, spark: SparkSession, name: str, declared: StructType) -> None:
+        """Nothing has to be set up in a folder: a table's files carry its columns."""
+
     def refill(self, name: str, rows: DataFrame, declared: StructType) -> None:
         """Replace the rows of a table that has the declared columns, creating it if it is missing."""
         self.replace(name, conform(rows, declared))
@@ -72,14 +79,56 @@ class DatabaseTarget:
         for name, rows in tables.items():
             self.replace(name, rows)
 
+    def declare(self, spark: SparkSession, name: str, declared: StructType) -> None:
+        """Create a missing table with the declared columns. One that exists is left as it is, or refused."""
+        found = self.columns(spark, name)
+        if found is None:
+            columns = ", ".join(f"{self._quoted(c.name)} {c.dataType.simpleString()}" for c in declared)
+            self.execute(spark, f"CREATE TABLE {name} ({columns})")
+        elif sorted(found) != sorted(declared.names):
+            raise TargetError(f"Table {name} has the columns {', '.join(found)}, not {', '.join(declared.names)}.")
+
     def refill(self, name: str, rows: DataFrame, declared: StructType) -> None:
-        """Replace the table's rows but keep its definition; a missing table gets the declared columns."""
-        options = {"truncate": "true"}
-        texts = [f"{c.name} {c.dataType.simpleString()}" for c in declared if isinstance(c.dataType, VarcharType)]
-        # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses. Lengths are enforced either way.
-        if texts and not self.url.startswith("jdbc:derby:"):
-            options["createTableColumnTypes"] = ", ".join(texts)
-        self._write(name, conform(rows, declared), **options)
+        """Replace the rows of a declared table, and keep its definition.
+
+        The rows are loaded into a table of their own and moved over in one transaction. Readers never see the table
+        half filled, and if the database refuses a row, the old rows stay.
+        """
+        spark, staged = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+        self.declare(spark, name, declared)
+        own_names = {column.lower(): column for column in self.read(spark, name).columns}
+        into = ", ".join(self._quoted(own_names[column]) for column in declared.names)
+        try:
+            self._write(staged, conform(rows, declared))
+            self.execute(spark, f"DELETE FROM {name}", f"INSERT INTO {name} ({into}) SELECT * FROM {staged}")
+        finally:
+            if self.columns(spark, staged):
+                self.execute(spark, f"DROP TABLE {staged}")
+
+    def columns(self, spark: SparkSession, name: str) -> dict[str, str] | None:
+        """A table's column names in lower case, with their types as the database has them. None if it is missing."""
+        with self._connection(spark) as connection:
+            try:
+                described = connection.createStatement().executeQuery(f"SELECT * FROM {name} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return None
+            positions = range(1, described.getColumnCount() + 1)
+            return {described.getColumnName(at).lower(): _sql_type(described, at) for at in positions}
+
+    def count(self, spark: SparkSession, name: str) -> int:
+        """A table's number of rows."""
+        return self._ask(spark, f"SELECT COUNT(*) AS n_rows FROM {name}")[0]
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._connection(spark) as connection:
+            for statement in statements:
+                try:
+                    connection.createStatement().execute(statement)
+                except Py4JJavaError as error:
+                    cause = error.java_exception.getMessage()
+                    raise TargetError(f"The database refused {statement}: {cause}") from error
+            connection.commit()
 
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel ranges of the integer column ``split_by`` if it has one of that name."""
@@ -91,13 +140,13 @@ class DatabaseTarget:
             raise TargetError(f"Result table {name} is missing or cannot be read: {cause}") from error
         if split_by not in table.columns:
             return table
-        column = f"`{split_by}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{split_by}"'
+        column = self._quoted(split_by)
         low, high = self._ask(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}")
         if low is None:
             return table
         return reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high).load()
 
-    def _write(self, name: str, rows: DataFrame, **options: str) -> None:
+    def _write(self, name: str, rows: DataFrame) -> None:
         """Overwrite the table and check its row count.
 
         The rows are computed first, so that a failing query leaves the old table alone. A task that is
@@ -106,19 +155,35 @@ class DatabaseTarget:
         finished = materialize(rows)
         expected = finished.count()
         for _ in range(WRITE_ATTEMPTS):
-            self._load(name, finished, options)
-            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n_rows FROM {name}")[0] == expected:
+            self._load(name, finished)
+            if self.count(rows.sparkSession, name) == expected:
+                release(finished)
                 return
         raise TargetError(f"Table {name} does not hold the {expected} rows that were written to it.")
 
-    def _load(self, name: str, rows: DataFrame, options: Mapping[str, str]) -> None:
+    def _load(self, name: str, rows: DataFrame) -> None:
         writer = rows.repartition(self.max_connections).write.format("jdbc").mode("overwrite")
-        writer.options(**self._options(name), **options).save()
+        writer.options(**self._options(name)).save()
 
     def _ask(self, spark: SparkSession, aggregate: str) -> Row:
         """Let the database compute one row, so that the table need not travel over one connection for it."""
         return spark.read.format("jdbc").options(**self._options(f"({aggregate}) answer")).load().first()
 
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection for what Spark's reader and writer cannot do. What is not committed on it is undone."""
+        if self.jdbc_class:
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.jdbc_class)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
+
     def _options(self, table: str) -> dict[str, str | int]:
         given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
         login = {key: value for key, value in given.items() if value}
@@ -151,3 +216,13 @@ def conform(rows: DataFrame, declared: StructType) -> DataFrame:
             for column in declared
         ]
     )
+
+
+def _sql_type(described: JavaObject, position: int) -> str:
+    """A column's type from JDBC metadata, spelled as in standard SQL."""
+    name, precision = described.getColumnTypeName(position).upper(), described.getPrecision(position)
+    if name in ("CHAR", "VARCHAR"):
+        return f"{name}({precision})"
+    if name in ("DECIMAL", "NUMERIC"):
+        return f"DECIMAL({precision},{described.getScale(position)})"
+    return "INTEGER" if name == "INT" else name
