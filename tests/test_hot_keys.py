@@ -104,18 +104,23 @@ def test_a_plain_window_would_be_noticed(spark, configure, hot_data):
     "job",
     [
         "active_customers_30d",
+        "customer_churn_scores",
+        "customer_segments",
         "daily_product_rank",
+        "discount_response_model",
         "duplicate_customer_accounts",
         "feed_key_checks",
         "historic_price_check",
         "monthly_kpis_by_category",
         "monthly_kpis_by_product",
         "net_price_check",
+        "order_anomaly_scores",
         "order_totals",
         "outliers_daily_store",
         "repurchase_intervals",
         "sales_cube",
         "sales_enriched",
+        "store_sales_forecast",
         "ticket_percentiles",
         "top_products_daily",
     ],
@@ -146,3 +151,16 @@ def test_salting_the_copies_of_a_line_changes_no_result(spark, configure, tmp_pa
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})
     assert "_salt#" in physical_plan(Sales.read(spark, data).lines())
     assert_matches_sql(JOBS[job](spark, data), equivalent_sql(job), data)
+
+
+@pytest.mark.parametrize("width, is_salted", [(4, False), (64, True), (4000, True)])
+def test_a_line_is_heavy_by_the_rows_of_a_partition(spark, configure, shop, width, is_salted):
+    for _ in range(30_000):
+        shop.line(order=1)
+    copied = shop.line(order=2, copies=900)
+    configure({**SCALED_DOWN, "spark.sql.shuffle.partitions": str(width)})
+    sales = Sales.read(spark, shop.save())
+    assert [line.order_item_id for line in sales.heavy_lines.keys] == [copied] * is_salted
+    assert ("_salt#" in physical_plan(sales.lines())) == is_salted
+    assert sales.having("store_id").heavy_lines is sales.heavy_lines
+    assert not sales.without_copies().priced().heavy_lines.may_have_copies

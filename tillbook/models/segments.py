@@ -76,4 +76,6 @@ def customer_segments(
     means = spark.read.parquet(path).groupBy("segment").agg(mean_profile.alias("mean_profile"))
     squares = F.zip_with("profile", "mean_profile", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(means, "segment").select("customer_id", "n_lines", "segment", distance.alias("distance"))
+    # There are only k means, and a shuffle on so few keys would put each segment in one task.
+    placed = members.join(F.broadcast(means), "segment")
+    return placed.select("customer_id", "n_lines", "segment", distance.alias("distance"))

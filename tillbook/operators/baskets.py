@@ -21,7 +21,7 @@ from tillbook.operators.joins import shuffle_width, with_positions
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.sales import Sales
 from tillbook.session import at_once
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, release
 
 MAX_ORDINARY_LINES = 512
 PAIR = ["a", "b"]
@@ -93,10 +93,13 @@ class Baskets:
         }
         pairs = materialize(self.with_product_counts(self.frequent_pairs()).withColumns(as_sets))
         found = newest = pairs.select("prefix", "last", "n_baskets")
-        sightings = self._sightings_of(pairs)
+        sightings, earlier_offers = self._sightings_of(pairs), []
         while not newest.isEmpty():
             offers = sightings.groupBy("order_id", "prefix").agg(F.sort_array(F.collect_list("last")).alias("products"))
-            candidates = _walk(materialize(offers.where(F.size("products") > 1))).select(
+            offers = materialize(offers.where(F.size("products") > 1))
+            release(*earlier_offers)
+            earlier_offers = [offers]
+            candidates = _walk(offers).select(
                 "order_id", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("last")
             )
             newest = materialize(_count(candidates, ["prefix", "last"]).where(F.col("n_baskets") >= self.min_baskets))

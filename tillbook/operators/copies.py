@@ -5,19 +5,24 @@ nothing, so it can overlook them; they are found in a sample of the ids and salt
 decides only which task a line goes to, never what the join returns.
 """
 
+import operator
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import shuffle_width
 from tillbook.session import is_larger_than
+from tillbook.sources.partitioned import is_among
 
 SAMPLED_SHARE = 0.02
-# A line is heavy if its copies are one in so many of all rows, so there are at most so many heavy lines.
-MAX_HEAVY_LINES = 100
-# In a shuffle this wide even compressed copies stand out, and the pass over the ids is saved.
-WIDE_SHUFFLE = 2_000
+# A line is heavy if its copies are as many as this share of the rows that a shuffle partition gets on average.
+HEAVY_SHARE_OF_PARTITION = 0.5
+# What lines are joined on.
+JOIN_KEYS = ("order_item_id", "order_id", "product_id")
+# Spark's sketch of frequent items tracks no more than so many.
+_MAX_TRACKED = 1_000_000
 
 
 class Link(NamedTuple):
@@ -28,35 +33,52 @@ class Link(NamedTuple):
     how: str = "inner"
 
 
-def join_lines(lines: DataFrame, *links: Link) -> DataFrame:
+class HeavyLines:
+    """The heavy ones among some lines. They are looked for when a join first needs them, and only once."""
+
+    def __init__(self, lines: DataFrame, may_have_copies: bool = True) -> None:
+        self.lines = lines
+        self.may_have_copies = may_have_copies
+
+    @cached_property
+    def keys(self) -> list[Row]:
+        """Their join keys: at most two rows for each shuffle partition, however wide the shuffle is.
+
+        There are none if all lines together are too few for Spark to call a partition of them skewed.
+        """
+        threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+        if not self.may_have_copies or not is_larger_than(self.lines, threshold):
+            return []
+        line_id, most = F.col("order_item_id"), int(shuffle_width(self.lines) / HEAVY_SHARE_OF_PARTITION)
+        limits = [F.lit(min(limit, _MAX_TRACKED)) for limit in (most, max(20 * most, 10_000))]
+        sample = self.lines.select(line_id).dropna().sample(SAMPLED_SHARE, seed=0)
+        n_sampled, leaders = sample.agg(F.count("*"), F.call_function("approx_top_k", line_id, *limits)).first()
+        ids = [leader for leader, copies in leaders or [] if copies > 1 and copies * most >= n_sampled]
+        keys = self.lines.select([key for key in JOIN_KEYS if key in self.lines.columns])
+        return keys.where(line_id.isin(ids)).dropDuplicates(["order_item_id"]).collect() if ids else []
+
+
+def join_lines(lines: DataFrame, *links: Link, heavy_lines: HeavyLines | None = None) -> DataFrame:
     """Join order lines to each table in turn, dealing the copies of heavy lines out over all tasks.
 
     Copies differ only by their position, which a retried task must find unchanged. Lines that may still
     have copies must therefore come from files, not from a shuffle.
     """
-    heavy = _heavy_lines(lines, [link.key for link in links])
+    heavy = (heavy_lines or HeavyLines(lines)).keys
     if not heavy:
         for table, key, how in links:
             lines = lines.join(table, key, how)
         return lines
 
+    def is_heavy(key: str) -> Column:
+        return is_among(F.col(key), [line[key] for line in heavy])
+
     n_salts = shuffle_width(lines)
-    is_heavy = F.col("order_item_id").isin([line.order_item_id for line in heavy])
+    # In a damaged feed, rows with one id need not be copies. Those with other keys must not be salted.
+    is_copy = reduce(operator.and_, [is_heavy(link.key) for link in links], is_heavy("order_item_id"))
     salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_salts)).cast("int")
-    lines = lines.withColumn("_salt", F.when(is_heavy, salt).otherwise(0))
+    lines = lines.withColumn("_salt", F.when(is_copy, salt).otherwise(0))
     for table, key, how in links:
-        last_salt = F.when(F.col(key).isin([line[key] for line in heavy]), n_salts - 1).otherwise(0)
+        last_salt = F.when(is_heavy(key), n_salts - 1).otherwise(0)
         lines = lines.join(table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))), [key, "_salt"], how)
     return lines.drop("_salt")
-
-
-def _heavy_lines(lines: DataFrame, keys: list[str]) -> list[Row]:
-    """The ids and keys of the heavy lines, unless Spark needs no help or the rows are too few to be worth splitting."""
-    worth_splitting = is_larger_than(lines, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-    if not worth_splitting or shuffle_width(lines) >= WIDE_SHUFFLE:
-        return []
-    line_id = F.col("order_item_id")
-    most_frequent = F.call_function("approx_top_k", line_id, F.lit(MAX_HEAVY_LINES))
-    n_sampled, leaders = lines.select(line_id).sample(SAMPLED_SHARE, seed=0).agg(F.count("*"), most_frequent).first()
-    ids = [leader for leader, copies in leaders or [] if copies > 1 and copies * MAX_HEAVY_LINES >= n_sampled]
-    return lines.where(line_id.isin(ids)).select(*{"order_item_id", *keys}).distinct().collect() if ids else []

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import shuffle_width
-from tillbook.sources.workspace import cached, materialize
+from tillbook.sources.workspace import cached, materialize, release
 
 EDGES_PER_SHARD = 100_000
 STEPS_BETWEEN_CUTS = 5
@@ -31,13 +31,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         into = F.min(F.least(*choices))["id"].alias("into")
         merge = materialize(both_directions(remaining).groupBy("node").agg(into))
         merges.append(merge)
-        remaining = materialize(
+        contracted = materialize(
             remaining.join(merge.toDF("a", "into_a"), "a")
             .join(merge.toDF("b", "into_b"), "b")
             .where(F.col("into_a") != F.col("into_b"))
             .select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b"))
             .distinct()
         )
+        release(remaining)
+        remaining = contracted
+    release(remaining)
 
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
@@ -72,7 +75,7 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_sha
         .join(nodes.drop("strength"), "node")
     )
     new_score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    scores = last_cut = nodes.withColumn("score", F.lit(1 / n_nodes))
     with cached(routes.repartition(shuffle_width(routes), *address)) as edges:
         for step in range(1, steps + 1):
             shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
@@ -81,4 +84,6 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_sha
             scores = received.groupBy("node").agg(F.max("n_shards").alias("n_shards"), new_score.alias("score"))
             if step % STEPS_BETWEEN_CUTS == 0 or step == steps:
                 scores = materialize(scores)
+                release(last_cut)
+                last_cut = scores
     return nodes.join(scores.select("node", "score"), "node").drop("n_shards")

@@ -1,7 +1,9 @@
 """Putting tables together when keys may be null or hot."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +67,24 @@ def with_positions(rows: DataFrame, last: Column, name: str, block: int = 1_000)
     return spread.select(*rows.columns, F.explode(positions).alias(name))
 
 
+def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 16, n_slices: int = 4096) -> Column:
+    """A condition that all non-null values of an id column meet, made of a few ranges that a scan can push down.
+
+    The ids' span is cut into slices, and the ranges are what remains between the widest gaps among these. A few stray
+    ids therefore get ranges of their own, and do not widen that of the others.
+    """
+    ids = rows.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    by_slice = ids.groupBy(F.shiftright(key, ((highest - lowest) // n_slices).bit_length()))
+    spans = sorted((first, last) for _, first, last in by_slice.agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    bounds = [lowest, *chain.from_iterable(widest), highest]
+    return reduce(operator.or_, map(F.col(key).between, bounds[::2], bounds[1::2]))
+
+
 def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Prepare a flat table that exploded rows are joined to: broadcast if its measured size allows, else merged.
 

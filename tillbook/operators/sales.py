@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_amount
-from tillbook.operators.copies import Link, join_lines
+from tillbook.operators.copies import HeavyLines, Link, join_lines
+from tillbook.operators.joins import covering_ranges
 from tillbook.sources.tables import read_table
 
 
@@ -34,6 +35,14 @@ class Sales:
     items: DataFrame
     orders: DataFrame
     products: DataFrame
+    heavy_lines: HeavyLines | None = None
+
+    def __post_init__(self) -> None:
+        """Sales that are derived from others share their heavy lines for as long as they have the same items."""
+        inherited = self.heavy_lines
+        if inherited is None or inherited.lines is not self.items:
+            may_have_copies = inherited is None or inherited.may_have_copies
+            object.__setattr__(self, "heavy_lines", HeavyLines(self.items, may_have_copies))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Sales":
@@ -64,7 +73,8 @@ class Sales:
 
     def without_copies(self) -> "Sales":
         """Keep each line once, however often it was sent."""
-        return replace(self, items=self.items.dropDuplicates(["order_item_id"]))
+        items = self.items.dropDuplicates(["order_item_id"])
+        return replace(self, items=items, heavy_lines=HeavyLines(items, may_have_copies=False))
 
     def having(self, *columns: str) -> "Sales":
         """Keep the orders in which all the given columns are filled."""
@@ -74,22 +84,21 @@ class Sales:
         return sales
 
     def around(self, recent: DataFrame) -> "Sales":
-        """Keep the range of order ids that some recent rows span. Ids rise with time, so scans skip the older files."""
-        lowest, highest = recent.agg(F.min("order_id"), F.max("order_id")).first()
-        in_range = F.col("order_id").between(lowest, highest)
+        """Keep a few ranges of order ids that cover those of some rows. Ids rise with time, so scans skip the rest."""
+        in_range = covering_ranges(recent, "order_id")
         return self.where_items(in_range).where_orders(in_range)
 
     def lines(self) -> DataFrame:
         """Every sale line with its ``amount`` and the columns of its order and product."""
-        return join_lines(self._amounts(), self.order_link, self.product_link)
+        return self.joined(self.order_link, self.product_link)
 
     def with_products(self) -> DataFrame:
         """Lines with their ``amount`` and product. The caller still has to drop unknown orders."""
-        return join_lines(self._amounts(), self.product_link)
+        return self.joined(self.product_link)
 
     def with_orders(self) -> DataFrame:
         """Lines with their ``amount`` and order. The caller still has to drop unknown products."""
-        return join_lines(self._amounts(), self.order_link)
+        return self.joined(self.order_link)
 
     def in_catalogue(self, rows: DataFrame) -> DataFrame:
         """The rows whose product is known."""
@@ -103,5 +112,6 @@ class Sales:
         """Each order that has sale lines, with their summed ``amount``."""
         return self.per_order(F.sum("amount").alias("amount"))
 
-    def _amounts(self) -> DataFrame:
-        return self.items.withColumn("amount", line_amount())
+    def joined(self, *links: Link) -> DataFrame:
+        """Lines with their ``amount``, joined to each table in turn."""
+        return join_lines(self.items.withColumn("amount", line_amount()), *links, heavy_lines=self.heavy_lines)

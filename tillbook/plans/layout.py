@@ -1,5 +1,7 @@
 """Storing the raw tables so that the join of lines and orders, the largest step of most jobs, needs no shuffle."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ def store_bucketed(spark: SparkSession, data_dir: str, database: str, n_buckets:
         writer = rows.write
         if name in BUCKETED_TABLES and _fills_buckets_evenly(rows, n_buckets):
             writer = rows.repartition(n_buckets, "order_id").write.bucketBy(n_buckets, "order_id").sortBy("order_id")
+        elif name in BUCKETED_TABLES:
+            warnings.warn(f"{name} is stored without buckets: it is empty, or one order would overfill its bucket.")
         writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite")
     return CATALOG_PREFIX + database
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.business import MAX_DISCOUNT
 from tillbook.functions.dates import month_label, month_start, received_date
 from tillbook.functions.money import MONEY, line_amount, money_sum, ratio
+from tillbook.operators.copies import Link
 from tillbook.operators.sales import Sales
-from tillbook.reports.pricing import with_historic_price
+from tillbook.reports.pricing import daily_prices
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import materialize, scratch_folder
 
@@ -46,12 +47,12 @@ def historic_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Against today's catalogue every older line of a repriced product looks wrong. This leaves the real
     overrides and typing errors.
     """
-    dated = Sales.read(spark, data_dir).having("order_date").with_orders()
-    needed = ["order_item_id", "product_id", "order_date", "quantity", "unit_price", "discount"]
-    lines = materialize(dated.select(needed).distinct())
-    days = lines.select("product_id", "order_date").distinct()
-    prices = materialize(with_historic_price(days, read_table(spark, data_dir, "price_changes")))
-    return mispriced_lines(lines.join(prices, ["product_id", "order_date"]))
+    sales = Sales.read(spark, data_dir).having("order_date")
+    valid_to = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    periods = materialize(daily_prices(read_table(spark, data_dir, "price_changes")).withColumn("valid_to", valid_to))
+    day = F.col("order_date")
+    is_in_force = (day >= F.col("valid_from")) & F.coalesce(day < F.col("valid_to"), F.lit(True))
+    return mispriced_lines(sales.joined(sales.order_link, Link(periods, "product_id")).where(is_in_force))
 
 
 def _with_known_links(lines: DataFrame, sales: Sales) -> DataFrame:
