@@ -1,8 +1,10 @@
 """What the batch jobs promise beyond their rows: reruns, restarts and deliveries in any order."""
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillbook.plans.incremental import MonthlyKpiTable
 from tillbook.plans.layout import store_bucketed
 from tillbook.plans.price_history import PriceHistory
 from tillbook.plans.releases import Releases
-from tillbook.sources.partitioned import IdBuckets
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable
 from tillbook.sources.tables import read_table
 from tillbook.sources.targets import FolderTarget, TargetError, open_target
 
@@ -34,13 +36,11 @@ SMALL_BUCKETS = IdBuckets(first_width=4, growth=1.5)
 def test_the_main_run_replaces_all_three_reports(spark, awkward_data, output, database_url, in_database, infer_types):
     target = open_target(database_url if in_database else f"{output}/results")
     target.replace_all(spark, dict.fromkeys(REPORT_OF_TABLE, spark.range(3)))
-    analytics.run_analytics(spark, export_feeds(spark, awkward_data, output, "raw"), target, infer_types)
+    raw_folder = export_feeds(spark, awkward_data, output, "raw", keep_empty_text=True)
+    sales, _ = analytics.read_sales_feeds(spark, raw_folder, infer_types, multi_line=analytics.SALES_FEEDS)
+    analytics.publish_results(sales, target)
     for name, table in analytics.read_results(spark, target).items():
-        sql = equivalent_sql(REPORT_OF_TABLE[name])
-        if "product_name" in table.columns:
-            # CSV has one way to write an empty name and a missing one.
-            sql = f"SELECT * REPLACE (nullif(product_name, '') AS product_name) FROM ({sql})"
-        assert_matches_sql(table, sql, awkward_data)
+        assert_matches_sql(table, equivalent_sql(REPORT_OF_TABLE[name]), awkward_data)
 
 
 def test_the_kpi_table_comes_back_from_a_database(spark, awkward_data, database_url):
@@ -88,7 +88,8 @@ def test_lines_are_not_bucketed_if_one_order_would_overfill_its_bucket(spark, co
     for _ in range(200):
         shop.sale(1)
     shop.basket(range(100))
-    sales = Sales.read(spark, store_bucketed(spark, shop.save(), "unevenly", n_buckets=16))
+    with pytest.warns(UserWarning, match="order_items is stored without buckets"):
+        sales = Sales.read(spark, store_bucketed(spark, shop.save(), "unevenly", n_buckets=16))
     assert physical_plan(sales.with_orders()).count("Bucketed: true") == 1
     assert sales.with_orders().count() == 300
 
@@ -172,6 +173,52 @@ def test_a_refresh_rewrites_only_months_with_news_and_survives_a_stop(spark, sho
     assert data_files(output) == refreshed
 
 
+def test_a_refresh_reads_only_the_ranges_of_its_months(spark, configure, shop, output, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    for number in range(90):
+        arrival = datetime(2024, 1, 1) + timedelta(days=number)
+        shop.sale(number, {3: None, 4: day(400), 80: None, 81: day(400)}.get(number, day(number)), at=arrival)
+    shop.line(order=90, price=1000, at=datetime(2024, 1, 5))
+    data, kpis, written = shop.save(), MonthlyKpiTable(spark, output), []
+    kpis.refresh(Sales.read(spark, data), datetime(2024, 3, 15))
+
+    write = PartitionedTable.replace_partitions
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda *call: (written.append(call[1]), write(*call)))
+    kpis.refresh(Sales.read(spark, data))
+    assert_matches_sql(kpis.table.read().drop("refreshed"), equivalent_sql("monthly_kpis_by_product"), data)
+    pushed = dict(re.findall(r"/(\w+)\.parquet\].*PushedFilters: (.*)", physical_plan(written[0])))
+    assert "GreaterThanOrEqual(order_date,2024-03-01)" in pushed["shop_orders"]
+    for table in ("order_items", "shop_orders"):
+        ids = [int(bound) for bound in re.findall(r"Equal\(order_id,(\d+)", pushed[table])]
+        assert (min(ids), max(ids)) == (61, 90)
+
+
+@pytest.mark.parametrize("n_lines", [30, 3000])
+def test_one_correction_writes_one_row_however_large_the_table(spark, shop, output, n_lines):
+    for _ in range(n_lines):
+        shop.line(order=1)
+    shop.correction(7, "delete", datetime(2024, 2, 1))
+    data, lines = shop.save(), CorrectedLines(spark, output)
+    lines.load(read_table(spark, data, "order_items"))
+    loaded = data_files(output)
+    lines.merge(read_table(spark, data, "item_corrections"), "first")
+    assert loaded < data_files(output)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(output) - loaded) == 1
+    assert lines.read().count() == n_lines - 1
+
+
+def test_a_bucket_is_compacted_once_a_tenth_of_it_is_pending(spark, shop, output):
+    for _ in range(18):
+        shop.correction(shop.line(order=1), "upsert", datetime(2024, 2, 1), order=2)
+    data, lines, n_stored = shop.save(), CorrectedLines(spark, output), []
+    lines.load(read_table(spark, data, "order_items"))
+    for number in (1, 2, 3):
+        lines.merge(read_table(spark, data, "item_corrections").where(f"correction_id = {number}"), str(number))
+        n_stored.append(lines.table.read().count())
+    assert n_stored == [19, 18, 19]
+    assert_same_rows(lines.read().groupBy("order_id").count().collect(), [(1, 15), (2, 3)])
+
+
 @pytest.mark.parametrize("too_large_to_broadcast", [False, True])
 def test_corrections_may_be_split_reordered_and_replayed(
     spark, awkward_data, output, monkeypatch, too_large_to_broadcast

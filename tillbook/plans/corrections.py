@@ -1,7 +1,5 @@
 """Keeping a table of order lines with their later corrections applied."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +7,13 @@ from tillbook.operators.changes import latest_per_key
 from tillbook.operators.joins import MAX_BROADCAST_BYTES, MAX_FIELD_BYTES
 from tillbook.sources import files
 from tillbook.sources.deliveries import split_deliveries
-from tillbook.sources.partitioned import IdBuckets, PartitionedTable
+from tillbook.sources.partitioned import IdBuckets, PartitionedTable, distinct_values
 from tillbook.sources.tables import FLAG, ID, INT, LINE_CONTENT, MOMENT, SCHEMAS, TEXT, read_table, schema_of
 from tillbook.sources.workspace import cached, scratch_folder
 
 # Of a line's corrections, the last in this order counts.
 VERSION = ["corrected_at", "correction_id"]
+MAX_PENDING_SHARE = 0.1
 
 
 def is_applicable() -> Column:
@@ -33,14 +32,18 @@ class CorrectedLines:
 
     Each row keeps the version of the correction that wrote it, and a deleted line leaves a tombstone.
     An older correction that arrives late therefore loses, and cannot bring a line back.
+
+    A delivery only appends its own rows, marked as ``pending``, and readers let these override the older ones. A bucket
+    is rewritten once its pending rows are a tenth of it. Over time, a correction therefore costs a fixed number of
+    written rows, however large the table is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: IdBuckets = IdBuckets()) -> None:
         self.bucket = buckets.of("order_item_id")
         columns = schema_of(
-            order_item_id=ID, **LINE_CONTENT, correction_id=ID, corrected_at=MOMENT, deleted=FLAG, bucket=INT
+            order_item_id=ID, **LINE_CONTENT, correction_id=ID, corrected_at=MOMENT, deleted=FLAG, pending=FLAG
         )
-        self.table = PartitionedTable(spark, f"{folder}/order_lines", columns, ["bucket"])
+        self.table = PartitionedTable(spark, f"{folder}/order_lines", schema_of(*columns, bucket=INT), ["bucket"])
         self.set_aside = PartitionedTable(
             spark, f"{folder}/set_aside", schema_of(*SCHEMAS["item_corrections"], delivery=TEXT), ["delivery"]
         )
@@ -48,33 +51,36 @@ class CorrectedLines:
     def load(self, items: DataFrame) -> None:
         """Start afresh from the raw lines, each once."""
         lines = items.select("order_item_id", *LINE_CONTENT).distinct()
-        self.table.replace(lines.withColumns({"deleted": F.lit(False), "bucket": self.bucket}))
+        self.table.replace(lines.withColumns({"deleted": F.lit(False), "pending": F.lit(False), "bucket": self.bucket}))
 
     def is_loaded(self) -> bool:
         """Whether :meth:`load` has run to its end."""
         return files.is_complete(self.table.spark, self.table.path)
 
     def merge(self, corrections: DataFrame, delivery: str) -> None:
-        """Apply a named delivery, rewriting only the buckets it touches. Unusable corrections are set aside.
-
-        If the delivery is small enough to broadcast, the lines that it does not name are never shuffled.
-        """
+        """Apply a named delivery. Unusable corrections are set aside."""
         self.set_aside.replace_partitions(corrections.where(~is_applicable()).withColumn("delivery", F.lit(delivery)))
-        with cached(winning_corrections(corrections).withColumn("bucket", self.bucket)) as winners:
-            sizes = dict(winners.groupBy("bucket").count().collect())
-            is_small = sum(sizes.values()) * MAX_FIELD_BYTES <= MAX_BROADCAST_BYTES
-            named = winners.select("order_item_id").hint("broadcast" if is_small else "merge")
-
-            def keep_newer(stored: DataFrame) -> DataFrame:
-                contested = stored.join(named, "order_item_id", "left_semi").unionByName(winners)
-                settled = latest_per_key(contested, ["order_item_id"], VERSION).hint("rebalance", "bucket")
-                return stored.join(named, "order_item_id", "left_anti").unionByName(settled)
-
-            replace(self.table, rebalanced=not is_small).rewrite(list(sizes), keep_newer)
+        self.table.finish_rewrite()
+        marks = {"pending": F.lit(True), "bucket": self.bucket}
+        with cached(winning_corrections(corrections).withColumns(marks)) as winners:
+            self.table.append(winners)
+            touched = self.table.read(distinct_values(winners, "bucket"))
+        shares = touched.groupBy("bucket").agg(F.avg(F.col("pending").cast("int")).alias("share"))
+        due = distinct_values(shares.where(F.col("share") >= MAX_PENDING_SHARE), "bucket")
+        self.table.rewrite(due, lambda stored: _settled(stored).withColumn("pending", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The lines as they now stand, with the ``correction_id`` that set them, null if untouched."""
-        return self.table.read().where(~F.col("deleted")).select("order_item_id", *LINE_CONTENT, "correction_id")
+        lines = _settled(self.table.read()).where(~F.col("deleted"))
+        return lines.select("order_item_id", *LINE_CONTENT, "correction_id")
+
+
+def _settled(stored: DataFrame) -> DataFrame:
+    """The row that counts for each line. If few enough are pending to broadcast, the other lines are not shuffled."""
+    named = stored.where("pending").select("order_item_id")
+    named = named.hint("broadcast" if named.count() * MAX_FIELD_BYTES <= MAX_BROADCAST_BYTES else "merge")
+    contested = latest_per_key(stored.join(named, "order_item_id", "left_semi"), ["order_item_id"], VERSION)
+    return stored.join(named, "order_item_id", "left_anti").unionByName(contested)
 
 
 def merge_item_corrections(

@@ -1,19 +1,21 @@
 """Monthly product KPIs as a stored table, refreshed only where new or late rows have changed it."""
 
+import operator
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.business import LATEST_MONTH_START
-from tillbook.functions.dates import moment, month_number, received_before
+from tillbook.functions.dates import moment, month_start, received_before, received_date
 from tillbook.operators.sales import Sales
 from tillbook.reports.kpis import product_month_kpis
 from tillbook.sources import files
-from tillbook.sources.partitioned import PartitionedTable, distinct_values, is_among
+from tillbook.sources.partitioned import PartitionedTable, distinct_values
 from tillbook.sources.tables import COUNT, FLAG, FLOAT, ID, MOMENT, TEXT, schema_of
-from tillbook.sources.workspace import scratch_folder
+from tillbook.sources.workspace import materialize, release, scratch_folder
 
 COLUMNS = schema_of(
     mes=TEXT,
@@ -24,6 +26,10 @@ COLUMNS = schema_of(
     total_mensual=FLOAT,
     refreshed=FLAG,
 )
+LINE_COLUMNS = ["order_date", "product_id", "customer_id", "amount"]
+
+# An order that is dated further than this from its arrival is a stray. If this changes, load the table anew.
+STRAY_DAYS = 90
 
 
 class MonthlyKpiTable:
@@ -31,12 +37,17 @@ class MonthlyKpiTable:
 
     Distinct customers cannot be added to, so a month with anything new is computed again as a whole.
     ``refreshed`` is false in the months that still stand as the first load wrote them.
+
+    A month's orders are read by their dates and its lines by the ranges of these orders' ids, so a refresh scans only
+    the part of the raw tables that it needs. The ids of undated and misdated orders lie all over these tables. Their
+    lines are therefore kept in ``stray_lines`` as they arrive, and never fetched again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.table = PartitionedTable(spark, f"{folder}/monthly_kpis", COLUMNS, ["mes"])
         self.cut_off_log = f"{folder}/cut_offs"
+        self.stray_lines = f"{folder}/stray_lines"
 
     def cut_off(self) -> datetime | None:
         """The table holds everything that was received before this time. None before the first load."""
@@ -53,32 +64,60 @@ class MonthlyKpiTable:
         if until is None or (since is not None and until <= since):
             return
         arrived = sales.where_items(received_before(until)).where_orders(received_before(until))
-        if since is not None:
-            arrived = arrived.where_orders(is_among(month_number(), _months_with_news(arrived, since)))
-        kpis = arrived.in_catalogue(product_month_kpis(arrived.with_orders()))
+        if since is None:
+            lines = _marked(arrived).with_orders()
+            self._keep_strays(lines, "start")
+        else:
+            news = materialize(_new_lines(_marked(arrived), since).select(*LINE_COLUMNS, "is_stray"))
+            self._keep_strays(news, f"{since:%Y%m%dT%H%M%S%f}")
+            lines = self._lines_of(arrived, distinct_values(arrived.in_catalogue(news), F.unix_date(month_start())))
+            release(news)
+        kpis = arrived.in_catalogue(product_month_kpis(lines))
         self.table.replace_partitions(kpis.withColumn("refreshed", F.lit(since is not None)))
         self._advance_cut_off(until)
 
+    def _keep_strays(self, lines: DataFrame, since: str) -> None:
+        """A refresh that is repeated starts from the same cut-off, and so replaces what it had kept before."""
+        strays = lines.where("is_stray").select(LINE_COLUMNS).hint("rebalance", "order_date")
+        strays.write.parquet(f"{self.stray_lines}/since-{since}", mode="overwrite")
+
+    def _lines_of(self, sales: Sales, months: list[int | None]) -> DataFrame:
+        """All lines of the months whose first days are given, as days since 1970."""
+        regular = sales.where_orders(_is_in(months) & ~_is_stray())
+        lines = regular.around(regular.orders).with_orders().select(LINE_COLUMNS)
+        return lines.union(self.spark.read.schema(lines.schema).parquet(f"{self.stray_lines}/*").where(_is_in(months)))
+
     def _advance_cut_off(self, until: datetime) -> None:
         entry = self.spark.range(1, numPartitions=1).select(moment(until).alias("until"))
         entry.write.parquet(self.cut_off_log, mode="append")
 
 
-def _arrivals(sales: Sales) -> DataFrame:
-    return sales.items.select("order_id", "received_at").union(sales.orders.select("order_id", "received_at"))
-
-
 def _just_after_last_arrival(sales: Sales) -> datetime | None:
-    latest = _arrivals(sales).agg(F.max("received_at")).first()[0]
+    arrivals = sales.items.select("received_at").union(sales.orders.select("received_at"))
+    latest = arrivals.agg(F.max("received_at")).first()[0]
     return latest and latest + timedelta(microseconds=1)
 
 
-def _months_with_news(sales: Sales, since: datetime) -> list[int | None]:
-    """The months of the sale lines that have been received since, or whose order has."""
-    is_new = ~received_before(since)
-    recent = sales.around(_arrivals(sales).where(is_new))
-    lines = replace(recent, orders=recent.orders.withColumn("is_new_order", is_new)).lines()
-    return distinct_values(lines.where(is_new | F.col("is_new_order")), month_number())
+def _is_stray() -> Column:
+    return F.coalesce(F.abs(F.datediff(received_date(), "order_date")) > STRAY_DAYS, F.lit(True))
+
+
+def _is_in(months: list[int | None]) -> Column:
+    """Plain comparisons of the date, which a scan can push down."""
+    day, starts = F.col("order_date"), [F.date_from_unix_date(F.lit(month)) for month in months if month is not None]
+    is_undated = day.isNull() if None in months else F.lit(False)
+    return reduce(operator.or_, [day.between(start, F.last_day(start)) for start in starts], is_undated)
+
+
+def _marked(sales: Sales) -> Sales:
+    return replace(sales, orders=sales.orders.withColumn("is_stray", _is_stray()))
+
+
+def _new_lines(sales: Sales, since: datetime) -> DataFrame:
+    """The lines that have been received since, and the older ones of the orders that have."""
+    is_old = received_before(since)
+    late, waiting = sales.where_items(~is_old), sales.where_items(is_old).where_orders(~is_old)
+    return late.around(late.items).with_orders().union(waiting.around(waiting.orders).with_orders())
 
 
 def monthly_kpis_incremental(
