@@ -13,6 +13,7 @@ from tests.shop import ARRIVAL, data_files, day, write_rows
 from tillbook.catalog import STREAMS, equivalent_sql
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import INT, TEXT, schema_of
+from tillbook.sources.targets import TargetError
 from tillbook.streaming.corrections import LiveCorrections
 from tillbook.streaming.dedup import LineDeduplication
 from tillbook.streaming.job import SalesStreamingJob
@@ -150,3 +151,43 @@ def test_a_log_reuses_its_slots_and_loses_nothing_in_a_crash(spark, output, monk
     assert_same_rows(log.added_by(3).collect(), [("2024-01", 3, 3), (None, 3, 3)])
     assert_same_rows(log.read().collect(), [(month, n, n) for month in ("2024-01", None) for n in range(4)])
     assert len({path.parent for path in data_files(output)}) == 4
+
+
+def test_a_backfill_refuses_tables_that_have_changed_since_it_ran(spark, shop, output):
+    shop.sale(1)
+    for _ in range(2):
+        assert LineDeduplication(spark, output).backfill(shop.save(), n_deliveries=1).count() == 1
+    shop.sale(2)
+    with pytest.raises(TargetError, match="order_items has changed"):
+        LineDeduplication(spark, output).backfill(shop.save(), n_deliveries=1)
+
+
+@pytest.mark.parametrize("job_class, total", [(LiveTopProducts, "importe_total"), (LiveCategoryKpis, "total_mensual")])
+def test_a_line_counts_once_its_order_and_product_have_arrived(spark, shop, landing, output, job_class, total):
+    def counted(**tables):
+        job = job_class(spark, shop.save(), output)
+        landing.deliver(job, **tables)
+        return sum(row[total] for row in job.read().collect())
+
+    shop.sale(1)
+    shop.line(order=2, price=20)
+    shop.line(order=1, product=2, price=300)
+    assert counted(order_items=shop.rows["order_items"]) == 1
+    shop.order(key=2)
+    assert counted() == 21
+    shop.product(2)
+    shop.line(order=1, price=4000)
+    assert counted(order_items=shop.rows["order_items"][-1:]) == 4321
+    assert counted() == 4321
+
+
+def test_an_alert_is_raised_once_the_order_of_its_line_has_arrived(spark, shop, landing, output):
+    for number, price in enumerate([10, 11]):
+        shop.sale(price, day(number))
+    shop.line(order=3, price=500)
+    job = LiveOutlierAlerts(spark, shop.save(), output)
+    landing.deliver(job, order_items=shop.rows["order_items"])
+    assert job.read().isEmpty()
+    shop.order(day(2))
+    landing.deliver(LiveOutlierAlerts(spark, shop.save(), output))
+    assert_same_rows(job.read().select("order_date", "ventas_dia").collect(), [(day(2), 500.0)])

@@ -10,16 +10,19 @@ gives the same result when it is made twice.
 from abc import ABC, abstractmethod
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.operators.copies import Link
 from tillbook.operators.sales import Sales
 from tillbook.session import at_once
 from tillbook.sources import files
 from tillbook.sources.deliveries import delivery_number
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import SCHEMAS, read_table
+from tillbook.sources.targets import TargetError
 from tillbook.sources.workspace import scratch_folder
 from tillbook.streaming.log import BatchLog
 
@@ -72,7 +75,8 @@ class StreamingJob(ABC):
         """Feed the stored tables through the job in order of arrival, and return its result.
 
         The job is stopped after each delivery and resumed from its checkpoint for the next. The tables are cut
-        into deliveries only once, so a backfill that was interrupted goes on with the very same ones.
+        into deliveries only once, so a backfill that was interrupted goes on with the very same ones. If the
+        tables have changed since, it refuses to run: new rows have to come through the landing area.
         """
         landing = f"{self.folder}/landing"
         waiting = self._waiting_deliveries(data_dir, n_deliveries)
@@ -91,6 +95,11 @@ class StreamingJob(ABC):
             if not files.is_complete(self.spark, f"{backlog}/{name}"):
                 rows = read_table(self.spark, data_dir, name).withColumn("delivery", delivery)
                 self._table(f"backlog/{name}", rows.schema, "delivery", rebalanced=False).replace(rows)
+            elif _checksum(read_table(self.spark, data_dir, name)) != _checksum(self._cut_rows(name)):
+                raise TargetError(
+                    f"{name} has changed since it was fed into {self.folder}. "
+                    f"Deliver the new rows to {self.folder}/landing and follow that, or choose a new folder."
+                )
             return files.glob(self.spark, f"{backlog}/{name}/delivery=*")
 
         waiting = defaultdict(dict)
@@ -99,6 +108,12 @@ class StreamingJob(ABC):
                 waiting[int(folder.rpartition("=")[2])][name] = folder
         return waiting
 
+    def _cut_rows(self, name: str) -> DataFrame:
+        """A table as it was when it was cut into deliveries, whether these have landed or not."""
+        patterns = (f"{self.folder}/backlog/{name}/delivery=*", f"{self.folder}/landing/{name}/backfill-*")
+        folders = [folder for pattern in patterns for folder in files.glob(self.spark, pattern)]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*folders, recursiveFileLookup=True)
+
     def _table(self, name: str, schema: StructType, *partition_by: str, rebalanced: bool = True) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, rebalanced)
 
@@ -107,16 +122,54 @@ class StreamingJob(ABC):
 
 
 class SalesStreamingJob(StreamingJob):
-    """A job on the stream of order lines that looks up orders and products in the tables of ``data_dir``."""
+    """A job on the stream of order lines that looks up orders and products in the tables of ``data_dir``.
+
+    A line whose order or product is not there yet waits, and is tried again with every batch and whenever the job is
+    started. Even and odd batches write the waiting lines to different tables, so that a repeated batch finds its
+    starting point unchanged.
+    """
 
     inputs = ("order_items",)
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.data_dir = data_dir
+        self.waiting = [self._table(f"waiting_{batches}", SCHEMAS["order_items"]) for batches in ("even", "odd")]
+        # Spark runs a batch only for a new file. An empty one in this table asks for a batch when no line has come.
+        self.reminders = self._table("reminders", SCHEMAS["order_items"])
+
+    def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
+        files.make_folder(self.spark, self.reminders.path)
+        commits = files.glob(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*")
+        if commits:
+            waiting = self.waiting[max(int(path.rpartition("/")[2]) for path in commits) % 2]
+            if not self._sales(waiting.read()).lines().isEmpty():
+                self.reminders.append(waiting.read().limit(0))
+        return super().start(landing, every, max_files_per_batch)
 
-    def sales_of(self, batch: DataFrame) -> Sales:
-        """The batch's lines with the products, and with the orders in their range of ids."""
-        orders = read_table(batch.sparkSession, self.data_dir, "shop_orders")
-        products = read_table(batch.sparkSession, self.data_dir, "shop_products")
-        return Sales(batch, orders, products).around(batch)
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        reminders = self.spark.readStream.schema(self.reminders.schema).parquet(self.reminders.path)
+        return super().prepare(*streams).union(reminders)
+
+    def sales_of(self, batch: DataFrame, batch_id: int) -> Sales:
+        """The batch's lines and those that were waiting, with the products and the orders in their ranges of ids.
+
+        The lines that are still no sale lines are stored for the next batch, so the caller must count none of them.
+        """
+        before, after = self.waiting[(batch_id - 1) % 2], self.waiting[batch_id % 2]
+        lines = batch.union(before.read())
+        sales = self._sales(lines).around(lines)
+        keys = {"order_id": sales.orders, "product_id": sales.products}
+        links = [Link(table.select(key, F.col(key).alias(f"found_{key}")), key, "left") for key, table in keys.items()]
+        is_early = F.col("found_order_id").isNull() | F.col("found_product_id").isNull()
+        after.replace(sales.joined(*links).dropna(subset=list(keys)).where(is_early))
+        return sales
+
+    def _sales(self, lines: DataFrame) -> Sales:
+        tables = (read_table(lines.sparkSession, self.data_dir, name) for name in ("shop_orders", "shop_products"))
+        return Sales(lines, *tables)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """The same for the same rows in any order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()

@@ -32,9 +32,9 @@ class LiveTopProducts(SalesStreamingJob):
         self.ranking = self._table("top_products", ranking, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sales = self.sales_of(batch)
+        sales = self.sales_of(batch, batch_id)
         sold = product_days(sales.with_orders()).withColumnsRenamed({"unidades": "quantity", "importe_total": "amount"})
-        self.sold.add(sold.withColumn("month", month_label()), batch_id)
+        self.sold.add(sales.in_catalogue(sold).withColumn("month", month_label()), batch_id)
 
         day = F.unix_date("order_date")
         touched = self.sold.added_by(batch_id).select("month", day.alias("day")).distinct().collect()
@@ -66,7 +66,7 @@ class LiveCategoryKpis(SalesStreamingJob):
         self.kpis = self._table("category_kpis", kpis, "mes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.sales_of(batch).lines().withColumn("mes", month_start())
+        lines = self.sales_of(batch, batch_id).lines().withColumn("mes", month_start())
         buyers = id_bitmaps(lines, self.keys, ["customer_id"], line_measures())
         self.buyers.add(buyers.withColumn("mes", month_label("mes")), batch_id)
 
@@ -99,7 +99,7 @@ class LiveOutlierAlerts(SalesStreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.totals[(batch_id - 1) % 2], self.totals[batch_id % 2]
-        tickets = self.sales_of(batch).priced().having("order_date", "store_id").tickets()
+        tickets = self.sales_of(batch, batch_id).priced().having("order_date", "store_id").tickets()
         after.replace(store_days(union_all([tickets, before.read().withColumnRenamed("ventas_dia", "amount")])))
         self.alerts.replace(outlier_report(judge_days(after.read()).where("is_high")))
 
