@@ -83,6 +83,18 @@ def test_stand_in_stores_stay_even_when_one_line_is_a_third_of_all(spark, shop):
     assert all(abs(n - 3003 / 5) <= 3 * math.sqrt(3003) for n in shares.values())
 
 
+def test_later_lines_never_change_the_stand_in_stores_of_earlier_days(spark, shop):
+    def first_day():
+        return reports.outliers_simulated_store(spark, shop.save()).where(f"order_date = '{day(0)}'").collect()
+
+    for number in range(4000):
+        shop.sale(1, day(number % 100))
+    shop.line(order=1, copies=50)
+    before = first_day()
+    shop.line(shop.order(day(300)), copies=2000)
+    assert_same_rows(first_day(), before)
+
+
 def clip(values):
     passes, remaining = 0, [Fraction(value) for value in values]
     while len(remaining) > 1:

@@ -15,8 +15,9 @@ ORIGIN = REPORT_DAY - timedelta(days=HORIZON_DAYS)
 
 # A store is forecast if it sold within so many days up to the origin.
 ACTIVE_DAYS = 28
-HISTORY_DAYS = 364
+# Every day up to the origin is learned from. Its weight halves with each of these spans of its age.
 LEVEL_HALF_LIFE_DAYS = 42
+PROFILE_HALF_LIFE_DAYS = 364
 # Days above this quantile of their store are lowered to it, so that a bulk order does not lift the level.
 PEAK_QUANTILE = 0.95
 # The chain's weekday profile weighs as much as so many selling days of the store's own.
@@ -37,21 +38,22 @@ def fit_weekday_forecast(days: DataFrame, origin: date) -> DataFrame:
     peak = F.percentile("revenue", PEAK_QUANTILE).over(store)
     history = (
         days.withColumn("age", F.datediff(F.lit(origin), "order_date"))
-        .where(age.between(0, HISTORY_DAYS - 1))
+        .where(age >= 0)
         .withColumn("interval", F.coalesce(F.lead(age).over(store.orderBy(age)) - age, F.lit(1)))
         .withColumn("closure", F.greatest(F.median(interval).over(store) * CLOSURE_INTERVALS, F.lit(7)))
         .withColumn("takings", F.greatest(F.least(F.col("revenue").cast("double"), peak), F.lit(0)))
     )
 
-    weight = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
+    weight, profile_weight = (F.pow(0.5, age / days) for days in (LEVEL_HALF_LIFE_DAYS, PROFILE_HALF_LIFE_DAYS))
     open_days = F.when(interval > F.col("closure"), F.col("closure") / CLOSURE_INTERVALS).otherwise(interval)
     stores = history.groupBy("store_id").agg(
         F.when(F.min(age) < F.max("closure"), F.sum(weight * takings) / F.sum(weight * open_days)).alias("level"),
-        F.count("*").alias("n_days"),
+        F.sum(profile_weight).alias("n_days"),
         F.min(age).alias("silent_days"),
     )
 
-    by_weekday = history.groupBy("store_id", F.weekday("order_date").alias("weekday")).agg(F.sum(takings).alias("own"))
+    weekday = F.weekday("order_date").alias("weekday")
+    by_weekday = history.groupBy("store_id", weekday).agg(F.sum(profile_weight * takings).alias("own"))
     chain = by_weekday.groupBy("weekday").agg(F.sum("own").alias("chain"))
     own_share, chain_share = (or_zero(ratio(F.col(name), F.sum(name).over(store))) for name in ("own", "chain"))
     share = (own_share * F.col("n_days") + chain_share * CHAIN_PROFILE_DAYS) / (F.col("n_days") + CHAIN_PROFILE_DAYS)
@@ -72,7 +74,7 @@ def store_sales_forecast(
     Beside each stand what really sold and the ``baseline`` to beat: the same weekday of the last week.
     """
     tickets = Sales.read(spark, data_dir).priced().having("order_date", "store_id").tickets()
-    relevant = F.col("order_date").between(origin - timedelta(HISTORY_DAYS), origin + timedelta(horizon_days))
+    relevant = F.col("order_date") <= origin + timedelta(horizon_days)
     days = materialize(tickets.where(relevant).groupBy("store_id", "order_date").agg(money_sum().alias("revenue")))
     horizon = F.sequence(F.lit(origin + timedelta(1)), F.lit(origin + timedelta(horizon_days)))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import received_date
-from tillbook.functions.money import MONEY, money_sum, or_zero
+from tillbook.functions.money import MONEY, line_amount, money_sum, or_zero
 from tillbook.operators.joins import with_group_summary
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
@@ -33,33 +33,41 @@ def misdated_orders(spark: SparkSession, data_dir: str, max_delay_days: int = 90
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that repeat an earlier one of the same customer, store and day line for line: likely rung up twice.
 
+    Every line counts, also one without a price or a known product; its re-sent copies count once. The original is the
+    order that was received first, or else has the smaller id.
+
     No two orders are ever compared. Each gets a fingerprint, the sum of its lines' hashes, which ignores
-    their order and can be added up in parts. Re-sent copies of a line count once.
+    their order and can be added up in parts.
     """
-    sales = Sales.read(spark, data_dir).priced().having("customer_id", "store_id", "order_date")
-    line_hash = F.xxhash64("product_id", "quantity", "unit_price").cast("decimal(20,0)")
-    orders = sales.without_copies().per_order(
-        F.sum(line_hash).alias("fingerprint"), F.count("*").alias("n_lines"), money_sum().alias("total")
+    sales = Sales.read(spark, data_dir).having("customer_id", "store_id", "order_date").without_copies()
+    # A hash passes over nulls, so it is also told which of the values are missing.
+    content = [F.col(name) for name in ("product_id", "quantity", "unit_price")]
+    line_hash = F.xxhash64(*content, *[value.isNull() for value in content]).cast("decimal(20,0)")
+    contents = sales.items.groupBy("order_id").agg(
+        F.sum(line_hash).alias("fingerprint"), F.count("*").alias("n_lines"), money_sum(line_amount()).alias("total")
     )
     visit = ["customer_id", "store_id", "order_date"]
     compared = with_group_summary(
-        materialize(orders.drop("payment_method")),
+        materialize(contents.join(sales.orders.drop("payment_method"), "order_id")),
         [*visit, "fingerprint", "n_lines", "total"],
         "order_id",
-        minimums={"duplicate_of": F.col("order_id")},
-    )
+        minimums={"original": F.struct("received_at", "order_id")},
+    ).withColumn("duplicate_of", F.col("original.order_id"))
     repeats = compared.where(F.col("order_id") != F.col("duplicate_of"))
     return repeats.select("order_id", "duplicate_of", *visit, "n_lines", "total")
 
 
 def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's returns of a customer and product, set against their latest purchase of it up to that day.
+    """Each day's returns of a customer and product, set against what they had bought of it up to that day.
+
+    The ``verdict`` is the first that applies of ``no_purchase``, ``more_than_bought`` if their returns so far exceed
+    all their purchases, ``over_refund`` if a unit was refunded at more than ``price_paid``, and ``ok``. That price is
+    the highest of their last purchase day that has one; lines without a price still count by their quantity.
 
-    The ``verdict`` is ``no_purchase``, ``over_refund`` if a unit was refunded at more than was paid for
-    any on that last occasion, or ``ok``. Lines are summed per day first, so that even the walk-in
-    account's history of the best seller has no more rows than the calendar.
+    Lines are summed per day first, so that even the walk-in account's history of the best seller has no more rows than
+    the calendar.
     """
-    sales = Sales.read(spark, data_dir).without_copies().priced().having("customer_id", "order_date")
+    sales = Sales.read(spark, data_dir).without_copies().having("customer_id", "order_date")
     quantity, price = F.col("quantity").cast("bigint"), F.col("unit_price")
     days = (
         sales.with_orders()
@@ -67,6 +75,8 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.max(F.when(quantity > 0, price)).alias("price_paid"),
             F.max(F.when(quantity < 0, price)).alias("price_refunded"),
+            F.max(quantity > 0).alias("has_purchase"),
+            F.sum(quantity).alias("net_units"),
             F.sum(F.when(quantity < 0, -quantity)).alias("units_returned"),
             money_sum(F.when(quantity < 0, -F.col("amount"))).alias("refund"),
         )
@@ -74,12 +84,14 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     so_far = Window.partitionBy("customer_id", "product_id").orderBy("order_date")
     returns = days.withColumns(
         {
-            "last_purchase_date": F.max(F.when(F.col("price_paid").isNotNull(), F.col("order_date"))).over(so_far),
+            "last_purchase_date": F.max(F.when(F.col("has_purchase"), F.col("order_date"))).over(so_far),
             "price_paid": F.last("price_paid", ignorenulls=True).over(so_far),
+            "units_held": F.sum("net_units").over(so_far),
         }
     ).where(F.col("units_returned").isNotNull())
     verdict = (
-        F.when(F.col("price_paid").isNull(), "no_purchase")
+        F.when(F.col("last_purchase_date").isNull(), "no_purchase")
+        .when(F.col("units_held") < 0, "more_than_bought")
         .when(F.col("price_refunded") > F.col("price_paid"), "over_refund")
         .otherwise("ok")
     )

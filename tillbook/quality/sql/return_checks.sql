@@ -1,22 +1,23 @@
--- Each day's returns of a customer and product against their latest purchase up to that day.
+-- Each day's returns of a customer and product against all their lines of it up to that day.
 WITH lines AS (
     SELECT customer_id, product_id, order_date, quantity::BIGINT AS quantity, unit_price
     FROM (SELECT DISTINCT * FROM order_items) JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
-    WHERE unit_price IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), returns AS (
     SELECT customer_id, product_id, order_date, sum(-quantity)::BIGINT AS units_returned,
-        sum(-quantity::DECIMAL(24, 0) * unit_price) AS refund, max(unit_price) AS price_refunded
+        coalesce(sum(-quantity::DECIMAL(24, 0) * unit_price), 0) AS refund, max(unit_price) AS price_refunded
     FROM lines
     WHERE quantity < 0
     GROUP BY ALL
-), purchases AS (
-    SELECT customer_id, product_id, order_date AS last_purchase_date, max(unit_price) AS price_paid
-    FROM lines
-    WHERE quantity > 0
+), histories AS (
+    SELECT r.*, sum(l.quantity) AS units_held, max(l.order_date) FILTER (l.quantity > 0) AS last_purchase_date,
+        last(l.unit_price ORDER BY l.order_date, l.unit_price) FILTER (l.quantity > 0 AND l.unit_price IS NOT NULL)
+            AS price_paid
+    FROM returns r JOIN lines l
+        ON r.customer_id = l.customer_id AND r.product_id = l.product_id AND r.order_date >= l.order_date
     GROUP BY ALL
 )
-SELECT r.customer_id, r.product_id, order_date, units_returned, refund, last_purchase_date, price_paid,
-    CASE WHEN price_paid IS NULL THEN 'no_purchase' WHEN price_refunded > price_paid THEN 'over_refund' ELSE 'ok' END
-        AS verdict
-FROM returns r ASOF LEFT JOIN purchases p
-    ON r.customer_id = p.customer_id AND r.product_id = p.product_id AND order_date >= last_purchase_date
+SELECT customer_id, product_id, order_date, units_returned, refund, last_purchase_date, price_paid,
+    CASE WHEN last_purchase_date IS NULL THEN 'no_purchase' WHEN units_held < 0 THEN 'more_than_bought'
+        WHEN price_refunded > price_paid THEN 'over_refund' ELSE 'ok' END AS verdict
+FROM histories

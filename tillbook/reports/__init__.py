@@ -57,6 +57,7 @@ from tillbook.reports.stores import (
     store_assortment_gaps,
     store_monthly_scorecard,
     store_sales_gaps,
+    store_sales_seasonality,
 )
 
 __all__ = [
@@ -102,6 +103,7 @@ __all__ = [
     "store_baseline_clipped",
     "store_monthly_scorecard",
     "store_sales_gaps",
+    "store_sales_seasonality",
     "suspected_stockouts",
     "ticket_percentiles",
     "top_product_streaks",

@@ -118,7 +118,8 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A product that sold in both months has this month's units valued at last month's mean price. The step
     up to that value is its ``volume_effect`` and the rest its ``price_effect``. The four effects add up to
-    the change, to the cent. Returns are left out.
+    the change, to the cent. A category has a row if it sold in either month, so a month's rows add up to
+    the change of the whole chain. The first month of trading has no rows. Returns are left out.
     """
     sales = Sales.read(spark, data_dir).priced().where_items(F.col("quantity") > 0).having("order_date")
     sold = (
@@ -146,10 +147,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
             money_sum(F.when(prev_revenue.isNull(), revenue)).alias("new_products"),
             money_sum(F.when(revenue.isNull(), -prev_revenue)).alias("lost_products"),
             money_sum(revenue).alias("revenue"),
-            ((F.count(revenue) > 0) & (F.count(prev_revenue) > 0)).alias("sold_in_both"),
         )
     )
-    return categories.where("sold_in_both").drop("sold_in_both").withColumn("month", month_label("month"))
+    month, all_months = F.col("month"), Window.partitionBy()
+    inner = categories.withColumn("is_edge", month.isin(F.min(month).over(all_months), F.max(month).over(all_months)))
+    return inner.where(~F.col("is_edge")).drop("is_edge").withColumn("month", month_label("month"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

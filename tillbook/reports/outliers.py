@@ -4,15 +4,12 @@ Every window here runs over daily totals. A partition therefore holds at most on
 day, however large a share of the lines one store or product has.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum, or_zero, ratio
 from tillbook.operators.moments import Frame, stands_out, with_moments
 from tillbook.operators.sales import Sales
-from tillbook.sources.workspace import materialize
 
 HISTORY_DAYS = 30
 DEVIATIONS = 2
@@ -94,30 +91,16 @@ def stand_in_store_days(lines: DataFrame, n_stores: int, seed: int = 42) -> Data
     """Like :func:`store_days`, with ``n_lines``, for stand-in stores that receive the sale lines evenly at random.
 
     A line's store comes from a hash of its id, so neither reruns nor retried tasks nor another file
-    layout can change it. That puts all copies of a line in one store. Only if they are so many that the
-    stores come out uneven are the lines shuffled, to count the copies and deal them to the stores in turn.
+    layout can change it. The copies of a line are counted and dealt to the stores in turn from there, so the
+    stores stay even however many there are. A day's figures depend on that day's lines alone.
     """
-    first_store = F.pmod(F.xxhash64(F.lit(seed), "order_item_id"), F.lit(n_stores))
-
-    def totals(rows: DataFrame, store: Column, n_lines: Column, amount: Column) -> DataFrame:
-        days = rows.groupBy((store + 1).alias("store_id"), "order_date")
-        return days.agg(F.sum(n_lines).alias("n_lines"), F.sum(amount).alias("ventas_dia"))
-
-    by_id = materialize(totals(lines, first_store, F.lit(1), F.col("amount")))
-    if _are_even(by_id, n_stores):
-        return by_id
     copies, turn = F.col("count"), F.col("turn")
     counted = lines.groupBy("order_item_id", "order_date", "amount").count()
     dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n_stores)) - 1)))
+    store = (F.pmod(F.xxhash64(F.lit(seed), "order_item_id"), F.lit(n_stores)) + turn) % n_stores + 1
     share = F.ceil((copies - turn) / n_stores)
-    return totals(dealt, (first_store + turn) % n_stores, share, F.col("amount") * share)
-
-
-def _are_even(days: DataFrame, n_stores: int) -> bool:
-    """Whether every store has its share of ``n`` lines to within ``2 * sqrt(n)``, which is over four deviations."""
-    sizes = [size for _, size in days.groupBy("store_id").sum("n_lines").collect()]
-    n_lines, without_lines = sum(sizes), [0] * (n_stores - len(sizes))
-    return all(abs(size - n_lines / n_stores) <= 2 * math.sqrt(n_lines) for size in sizes + without_lines)
+    days = dealt.groupBy(store.alias("store_id"), "order_date")
+    return days.agg(F.sum(share).alias("n_lines"), F.sum(F.col("amount") * share).alias("ventas_dia"))
 
 
 def outliers_simulated_store(spark: SparkSession, data_dir: str, n_stores: int = 5, seed: int = 42) -> DataFrame:

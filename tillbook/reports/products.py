@@ -14,9 +14,6 @@ from tillbook.operators.ranking import descending_ranks, greatest_first, top_ran
 from tillbook.operators.sales import Sales
 from tillbook.sources.workspace import materialize
 
-# With fewer selling days a product has no usual pace to fall behind.
-MIN_SELLING_DAYS = 20
-
 
 def product_days(lines: DataFrame) -> DataFrame:
     """Units (``unidades``) and exact revenue (``importe_total``) per day and product."""
@@ -186,12 +183,13 @@ def suspected_stockouts(
     first_day: date = TRADING_START,
     last_day: date = REPORT_DAY,
     max_chance: float = 0.001,
+    prior_idle_days: int = 28,
 ) -> DataFrame:
     """Pauses in a product's sales that are too long to be luck, after which it sold again: the shelves were empty.
 
-    A product that otherwise sells on a share ``p`` of the days skips ``n`` in a row with a ``chance`` of
-    ``(1 - p) ** n``. Its usual pace is taken from its first to its last sale, without the pause itself, and
-    two idle days are added so that a short unbroken history does not make ``p`` a certainty.
+    A product that sells on a share ``p`` of the days skips ``n`` in a row with a ``chance`` of ``(1 - p) ** n``. Its
+    usual pace is taken from its first to its last sale, without the pause itself. Every product is judged, however
+    rarely it sold: ``prior_idle_days`` are added to its history, so that a few sales in a row do not make it a staple.
     """
     sales = Sales.read(spark, data_dir).where_items(F.col("quantity") > 0)
     lines = sales.where_orders(F.col("order_date").between(first_day, last_day)).with_orders()
@@ -211,6 +209,6 @@ def suspected_stockouts(
         "first_date",
         "last_date",
         "n_days",
-        F.pow(1 - F.col("selling_days") / (other_days + 2), "n_days").alias("chance"),
+        F.pow(1 - F.col("selling_days") / (other_days + prior_idle_days), "n_days").alias("chance"),
         (F.col("units") / other_days * F.col("n_days")).alias("missed_units"),
-    ).where((F.col("chance") < max_chance) & (F.col("selling_days") >= MIN_SELLING_DAYS))
+    ).where(F.col("chance") < max_chance)

@@ -15,12 +15,12 @@ WITH sale_lines AS (
     FROM sold x FULL JOIN sold y ON x.product_id = y.product_id AND x.month = y.month + INTERVAL 1 MONTH
 )
 SELECT strftime(month, '%Y-%m') AS month, category,
-    sum(before) * 0.01 AS prev_revenue,
+    coalesce(sum(before), 0) * 0.01 AS prev_revenue,
     coalesce(sum(now - at_prev_price), 0) * 0.01 AS price_effect,
     coalesce(sum(at_prev_price - before), 0) * 0.01 AS volume_effect,
     coalesce(sum(now) FILTER (before IS NULL), 0) * 0.01 AS new_products,
     coalesce(sum(-before) FILTER (now IS NULL), 0) * 0.01 AS lost_products,
-    sum(now) * 0.01 AS revenue
+    coalesce(sum(now), 0) * 0.01 AS revenue
 FROM paired
+WHERE paired.month > (SELECT min(month) FROM sold) AND paired.month <= (SELECT max(month) FROM sold)
 GROUP BY ALL
-HAVING count(now) > 0 AND count(before) > 0

@@ -8,14 +8,13 @@ WITH days AS (
     SELECT product_id, count(*) AS selling_days, sum(units) AS total, max(order_date) - min(order_date) + 1 AS span
     FROM days
     GROUP BY ALL
-    HAVING selling_days >= 20
 ), pauses AS (
     SELECT x.product_id, y.order_date + 1 AS first_date, x.order_date - 1 AS last_date,
         (last_date - first_date + 1)::INT AS n_days
     FROM days x ASOF JOIN days y ON x.product_id = y.product_id AND x.order_date > y.order_date
 )
 SELECT product_id, first_date, last_date, n_days,
-    pow(1 - selling_days / (span - n_days + 2), n_days) AS chance,
+    pow(1 - selling_days / (span - n_days + 28), n_days) AS chance,
     total / (span - n_days) * n_days AS missed_units
 FROM pauses JOIN paces USING (product_id)
 WHERE chance < 0.001

@@ -140,3 +140,40 @@ def store_assortment_gaps(
             (F.col("chain_revenue") * store_share).alias("expected_revenue"),
         )
     )
+
+
+def store_sales_seasonality(
+    spark: SparkSession, data_dir: str, first_day: date = TRADING_START, last_day: date = REPORT_DAY
+) -> DataFrame:
+    """Each store's daily sales as a trend and a weekday pattern, and adjusted so that any two days can be compared.
+
+    A store has a row for every day from its first sale to its last. The ``trend`` is the mean of the week around the
+    day, and null where that week is incomplete. The ``weekday_index`` is the store's sales on that weekday over their
+    trend, and null unless that trend is positive. ``adjusted_sales`` are the sales over a positive index.
+    """
+    sales = Sales.read(spark, data_dir).priced().having("store_id")
+    tickets = sales.where_orders(F.col("order_date").between(first_day, last_day)).tickets()
+    by_date = Window.partitionBy("store_id").orderBy("order_date")
+    # Each selling day brings the silent days after it.
+    last_silent_day = F.coalesce(F.date_sub(F.lead("order_date").over(by_date), 1), "order_date")
+    selling_days = tickets.groupBy("store_id", "order_date").agg(money_sum().alias("sales"))
+    days = (
+        selling_days.withColumn("until", last_silent_day)
+        .select("store_id", F.posexplode(F.sequence("order_date", "until")).alias("step", "order_date"), "sales")
+        .withColumn("sales", F.when(F.col("step") == 0, F.col("sales")).otherwise(0))
+    )
+    week, weekday = by_date.rowsBetween(-3, 3), Window.partitionBy("store_id", F.weekday("order_date"))
+    week_total, index = F.col("week_total"), F.col("weekday_index")
+    own, usual = (F.sum(value).over(weekday) for value in (F.when(week_total.isNotNull(), F.col("sales")), week_total))
+    return (
+        days.withColumn("week_total", F.when(F.count("*").over(week) == 7, F.sum("sales").over(week)))
+        .withColumn("weekday_index", F.when(usual > 0, 7 * ratio(own, usual)))
+        .select(
+            "store_id",
+            "order_date",
+            "sales",
+            ratio(week_total, F.lit(7)).alias("trend"),
+            index,
+            F.when(index > 0, ratio(F.col("sales"), index)).alias("adjusted_sales"),
+        )
+    )
