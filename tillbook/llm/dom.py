@@ -17,6 +17,9 @@ UNSHOWN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The blocks that structure running text. The others are boxes that lay out the page.
+PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_BOX_TAGS = BLOCK_TAGS - PROSE_TAGS
 # An element ends where one of these begins, if it has not been closed.
 ENDED_BY = {
     "p": BLOCK_TAGS,
@@ -64,18 +67,37 @@ class Node:
     text: str = ""
     n_chars: int = 0
     n_link_chars: int = 0
+    echoes_title: bool = False
 
 
 def parse_page(html: str) -> list[Node]:
-    """The nodes of a page in page order, the root first. Any string is accepted, however broken its markup."""
+    """The nodes of a page in page order, the root first. Any string is accepted, however broken its markup.
+
+    Elements without text are left out, and so are those without a cue that only wrap one box.
+    """
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    nodes = builder.nodes
+    nodes, title = builder.nodes, " ".join("".join(builder.title).split())
     for node in reversed(nodes[1:]):
+        node.echoes_title = 3 * len(node.text) > len(title) and node.text in title
         nodes[node.parent].n_chars += node.n_chars
         nodes[node.parent].n_link_chars += node.n_link_chars
-    return nodes
+    return _pruned(nodes)
+
+
+def _pruned(nodes: list[Node]) -> list[Node]:
+    wrappers = {node.parent for node in nodes if node.tag in _BOX_TAGS and node.n_chars == nodes[node.parent].n_chars}
+    kept, new_numbers = nodes[:1], [0]
+    for number, node in enumerate(nodes[1:], start=1):
+        parent = new_numbers[node.parent]
+        if node.n_chars and (node.cue or number not in wrappers):
+            node.parent, node.depth = parent, kept[parent].depth + 1
+            new_numbers.append(len(kept))
+            kept.append(node)
+        else:
+            new_numbers.append(parent)
+    return kept
 
 
 @lru_cache(4096)
@@ -100,6 +122,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node(parent=0, depth=0)]
+        self.title: list[str] = []
         # For each open element: its name, the innermost block, and whether it is inside a link and out of sight.
         self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
         self._n_open: Counter[str] = Counter()
@@ -142,8 +165,10 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, in_link, is_hidden = self._open[-1]
-        if not is_hidden:
+        tag, _, in_link, is_hidden = self._open[-1]
+        if tag == "title" and not self._n_open["svg"]:
+            self.title.append(data)
+        elif not is_hidden:
             self._pending.append(data)
             if in_link:
                 self._pending_link_chars += len(data.strip())

@@ -10,7 +10,8 @@ elements supply them. Each labelled page is also shown with that markup hidden,
 article of a page that has none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of, owners_of
-from tillbook.llm.batches import Columns, flat_lists, list_array, map_slices, strings
+from tillbook.llm.batches import SLICE_BYTES, Columns, flat_lists, list_array, map_batches, map_slices, slices, strings
 from tillbook.llm.corpus import collect_sample, draw_of, whole_text
-from tillbook.llm.dom import HEADINGS, Cue, Node, parse_page
-from tillbook.llm.tree_crf import Forest, TreeModel
+from tillbook.llm.dom import PROSE_TAGS, Cue, Node, parse_page
+from tillbook.llm.tree_crf import Forest, TreeModel, levels_of
 
 FRAME, CONTENT, FURNITURE = range(3)
 
@@ -33,8 +34,11 @@ PRIOR_BELIEFS = {
     "is_element": (0, 0, 0),
     "is_text": (-9, 0, 0),
     "is_root": (1, 0, 0),
-    "article_markup": (0, 4, 0),
+    "is_longest_article": (0, 3, 0),
+    "in_longest_article": (-3, 1, -1),
+    "holds_longest_article": (3, -3, -3),
     "main_markup": (2, 2, 0),
+    "outside_marked_content": (0, -1, 0),
     "content_name": (1, 1, 0),
     "page_header": (0, 0, 8),
     "furniture_markup": (0, -4, 10),
@@ -44,18 +48,20 @@ PRIOR_BELIEFS = {
     "is_link_list": (0, -3, 3),
     "text_length": (0, 0.3, 0),
     "is_paragraph": (-3, 0, 0),
-    "is_title": (0, 2, 0),
+    "is_title": (0, 4, 0),
+    "echoes_title": (0, 3, 0),
     "is_densest": (0, 6, 0),
-    "holds_densest": (2, 0, -2),
+    "holds_densest": (3, -1, -3),
     "rivals_densest": (0, 1, 0),
 }
-# The same for a child's state (columns) under its parent's (rows). No article lies within furniture.
-PRIOR_EDGES = ((0, -3, 0), (-9, 0, -3), (-9, -9, 0))
+# The same for a child's state (columns) under its parent's (rows). No article lies within furniture. The second table
+# is for insets, such as marked adverts and lists of links. These turn up anywhere and say nothing about their parent.
+PRIOR_EDGES = (((0, -3, 0), (-9, 0, -3), (-9, -9, 0)), ((0, -3, 0), (-9, 0, 0), (-9, -9, 0)))
 PRIOR = TreeModel(np.array(list(PRIOR_BELIEFS.values()), float), np.array(PRIOR_EDGES, float))
 
-# Elements that structure running text. Their text counts towards the nearest element around them that is none of these.
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-_PRIOR_WEIGHT_PER_PAGE = 0.02
+_PRIOR_WEIGHT_PER_VIEW = 0.01
+# The densest box is the one with the most text of its own. Text beside the headline counts so many times.
+_HEADLINE_BOOST = 4
 
 
 class PageTrees:
@@ -66,28 +72,38 @@ class PageTrees:
         self.offsets = offsets_of([len(page) for page in pages])
         self.texts = [node.text for node in nodes]
         facts = [
-            (n.parent, n.depth, n.cue, n.n_chars, n.n_link_chars, bool(n.text), n.tag in _PROSE_TAGS, n.tag == "h1")
+            (n.parent, n.depth, n.cue, n.n_chars, n.n_link_chars, bool(n.text), n.tag in PROSE_TAGS, n.tag == "h1")
             for n in nodes
         ]
         parents, depths, cues, self._n_chars, self._n_link_chars, *flags = np.array(facts, int).reshape(-1, 8).T
         self._is_text, self._is_prose, self._is_title = (flag.astype(bool) for flag in flags)
+        self._echoes_title = np.array([node.echoes_title for node in nodes], bool)
         self._pages = owners_of(np.diff(self.offsets))
-        self._shape = Forest(parents + self.offsets[self._pages], depths, np.zeros((len(nodes), 0)))
+        self._parents, self._depths, self._levels = parents + self.offsets[self._pages], depths, levels_of(depths)
         self._cues = np.zeros_like(cues) if hide_markup else cues
         self._is_furniture = self._marked_furniture()
 
     def forest(self) -> Forest:
         """The trees with the features of ``PRIOR_BELIEFS``."""
         in_furniture, link_share = self._within(self._is_furniture), self._n_link_chars / np.maximum(self._n_chars, 1)
+        is_longest_article, _ = self._leaders(self._n_chars * ((self._cues == Cue.ARTICLE) & ~in_furniture))
+        n_marked = self._count_below(self._within((self._cues == Cue.MAIN) | is_longest_article))
+        is_outside = (n_marked == 0) & (n_marked[self.offsets[self._pages]] > 0)
         plain_chars = (self._n_chars - self._n_link_chars) * self._is_text
-        density = np.bincount(self._containers(), plain_chars * ~in_furniture, len(plain_chars))
+        containers, is_plain = self._containers(), (plain_chars > 0) & ~in_furniture
+        is_headline, _ = self._leaders((2 * self._echoes_title + self._is_title[self._parents]) * is_plain)
+        density = np.bincount(containers, plain_chars * (is_plain & ~is_outside), len(plain_chars))
+        density[containers[is_headline]] *= _HEADLINE_BOOST
         is_densest, relative_density = self._leaders(density)
         features = {
             "is_element": ~self._is_text,
             "is_text": self._is_text,
-            "is_root": self._shape.depths == 0,
-            "article_markup": self._cues == Cue.ARTICLE,
+            "is_root": self._depths == 0,
+            "is_longest_article": is_longest_article,
+            "in_longest_article": self._within(is_longest_article) & ~in_furniture & (link_share < 0.7),
+            "holds_longest_article": (self._count_below(is_longest_article) > 0) & ~is_longest_article,
             "main_markup": self._cues == Cue.MAIN,
+            "outside_marked_content": is_outside,
             "content_name": self._cues == Cue.NAMED_CONTENT,
             "page_header": self._is_furniture & (self._cues == Cue.HEADER),
             "furniture_markup": self._is_furniture & (self._cues == Cue.FURNITURE),
@@ -98,12 +114,13 @@ class PageTrees:
             "text_length": np.log1p(plain_chars / 80),
             "is_paragraph": self._is_prose,
             "is_title": self._is_title & ~in_furniture,
+            "echoes_title": is_headline & self._echoes_title,
             "is_densest": is_densest,
             "holds_densest": (self._count_below(is_densest) > 0) & ~is_densest,
             "rivals_densest": relative_density * ~is_densest,
         }
         columns = np.array([features[name] for name in PRIOR_BELIEFS], float)
-        return Forest(self._shape.parents, self._shape.depths, columns.T)
+        return Forest(self._parents, self._depths, columns.T, (self._is_furniture | features["is_link_list"]) * 1)
 
     def content_by_markup(self) -> np.ndarray:
         """The blocks in each page's longest ``article`` or else its ``main``, but not in furniture within it."""
@@ -118,10 +135,10 @@ class PageTrees:
 
     def states(self, is_content: np.ndarray) -> np.ndarray:
         """The state of every node. The article begins at the innermost container that holds all its blocks."""
-        n_below, parents = self._count_below(is_content), self._shape.parents
+        n_below, parents = self._count_below(is_content), self._parents
         holds_all = (n_below == n_below[self.offsets[self._pages]]) & ~self._is_text & ~self._is_prose
         is_frame = np.zeros(len(parents), bool)
-        is_frame[parents[(self._count_below(holds_all) > 0) & (self._shape.depths > 0)]] = True
+        is_frame[parents[(self._count_below(holds_all) > 0) & (self._depths > 0)]] = True
         return np.where(n_below == 0, FURNITURE, np.where(is_frame, FRAME, CONTENT))
 
     def _marked_furniture(self) -> np.ndarray:
@@ -133,22 +150,23 @@ class PageTrees:
         return (cues >= Cue.FURNITURE) & ~wraps_article | (cues == Cue.HEADER) & ~in_article
 
     def _containers(self) -> np.ndarray:
+        """For each node, the innermost box that it is or lies in."""
         containers = np.arange(len(self._pages))
-        for nodes in self._shape.levels[1:]:
+        for nodes in self._levels[1:]:
             inner = nodes[self._is_text[nodes] | self._is_prose[nodes]]
-            containers[inner] = containers[self._shape.parents[inner]]
+            containers[inner] = containers[self._parents[inner]]
         return containers
 
     def _within(self, marked: np.ndarray) -> np.ndarray:
         inside = marked.copy()
-        for nodes in self._shape.levels[1:]:
-            inside[nodes] |= inside[self._shape.parents[nodes]]
+        for nodes in self._levels[1:]:
+            inside[nodes] |= inside[self._parents[nodes]]
         return inside
 
     def _count_below(self, marked: np.ndarray) -> np.ndarray:
         counts = marked.astype(np.int64)
-        for nodes in reversed(self._shape.levels[1:]):
-            np.add.at(counts, self._shape.parents[nodes], counts[nodes])
+        for nodes in reversed(self._levels[1:]):
+            np.add.at(counts, self._parents[nodes], counts[nodes])
         return counts
 
     def _leaders(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,25 +191,26 @@ def fit_extractor(
         draw_of(F.struct("page_id", "url")).alias("draw"), whole_text("html").alias("html"), wanted.alias("wanted")
     ).where(F.col("draw") * labelled.count() < max_sample)
 
-    def label(batch: pa.RecordBatch) -> Columns:
+    def label(batch: pa.RecordBatch) -> Iterator[Columns]:
         parsed = [parse_page(html) for html in strings(batch["html"])]
         trees = PageTrees(parsed)
         is_content = trees.content_by_markup() if main_text is None else trees.content_by_text(strings(batch["wanted"]))
-        shown, hidden = trees.forest(), PageTrees(parsed, hide_markup=True).forest()
-        per_node = (np.arange(len(is_content)) - shown.parents, shown.depths, trees.states(is_content))
-        both = np.hstack([shown.features, hidden.features])
-        listed = (list_array(values, trees.offsets) for values in per_node)
-        return batch["draw"], *listed, list_array(both.astype(np.float32).ravel(), trees.offsets * both.shape[1])
-
-    schema = "draw double, to_parents array<int>, depths array<int>, states array<int>, features array<float>"
+        states = list_array(trees.states(is_content), trees.offsets)
+        for forest in (trees.forest(), PageTrees(parsed, hide_markup=True).forest()):
+            per_node = (np.arange(len(is_content)) - forest.parents, forest.depths, forest.edge_kinds)
+            features = list_array(forest.features.ravel(), trees.offsets * len(PRIOR_BELIEFS))
+            yield batch["draw"], *(list_array(values, trees.offsets) for values in per_node), states, features
+
+    lists = ", ".join(f"{name} array<int>" for name in ("to_parents", "depths", "edge_kinds", "states"))
+    schema = f"draw double, {lists}, features array<double>"
     is_usable = F.array_contains("states", CONTENT) & (F.size("states") <= max_nodes)
-    sample = collect_sample(map_slices(drawn, label, schema, sized_by=["html"]).where(is_usable), max_sample)
+    views = map_batches(drawn, lambda batches: chain(*map(label, slices(batches, ["html"], SLICE_BYTES))), schema)
+    sample = collect_sample(views.where(is_usable), 2 * max_sample)
     if not len(sample):
         return PRIOR
-    to_parents, depths, states, features = (flat_lists(column.combine_chunks())[0] for column in sample.columns[1:])
-    both_views = np.vstack(np.hsplit(features.reshape(len(states), -1), 2)).astype(float)
-    forest = Forest(np.arange(len(both_views)) - np.tile(to_parents, 2), np.tile(depths, 2), both_views)
-    return PRIOR.fitted(forest, np.tile(states, 2), 1 + _PRIOR_WEIGHT_PER_PAGE * len(sample))
+    to_parents, depths, kinds, states, features = (flat_lists(part.combine_chunks())[0] for part in sample.columns[1:])
+    forest = Forest(np.arange(len(states)) - to_parents, depths, features.reshape(len(states), -1), kinds)
+    return PRIOR.fitted(forest, states, 1 + _PRIOR_WEIGHT_PER_VIEW * len(sample))
 
 
 def main_texts(htmls: Sequence[str], model: TreeModel) -> list[str]:

@@ -11,22 +11,28 @@ from tillbook.llm.optimize import minimize
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of some trees: each one's parent, its depth, which is 0 for a root, and its row of features."""
+    """The nodes of some trees: each one's parent, depth (0 for a root), features and kind of edge to the parent."""
 
     parents: np.ndarray
     depths: np.ndarray
     features: np.ndarray
+    edge_kinds: np.ndarray
 
     @cached_property
     def levels(self) -> list[np.ndarray]:
-        """The nodes of each depth, from the roots down. Messages pass a whole level of all trees at a time."""
-        order = np.argsort(self.depths, kind="stable")
-        return np.split(order, run_starts(self.depths[order])[1:])
+        """Messages pass a whole level of all trees at a time."""
+        return levels_of(self.depths)
+
+
+def levels_of(depths: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each depth, from the roots down."""
+    order = np.argsort(depths, kind="stable")
+    return np.split(order, run_starts(depths[order])[1:])
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log potentials: of each state by a node's features, and of each pair of a parent's and its child's state."""
+    """Log potentials: of each state by a node's features, and by kind of edge, parent's state and child's state."""
 
     feature_weights: np.ndarray
     edge_weights: np.ndarray
@@ -42,7 +48,7 @@ class TreeModel:
         sent = []
         for nodes in reversed(lower_levels):
             fits, scales = _normalised(inside[nodes])
-            messages = fits @ edges.T
+            messages = np.einsum("npc,nc->np", edges[forest.edge_kinds[nodes]], fits)
             for state, logarithms in enumerate((np.log(messages) + scales).T):
                 np.add.at(inside[:, state], forest.parents[nodes], logarithms)
             sent.append((nodes, fits, messages))
@@ -51,22 +57,26 @@ class TreeModel:
         marginals[roots], log_partitions = _normalised(inside[roots])
         for nodes, fits, messages in reversed(sent):
             outside = marginals[forest.parents[nodes]] / messages
-            marginals[nodes] = outside @ edges * fits
-            pairs += outside.T @ fits * edges
+            kinds = forest.edge_kinds[nodes]
+            marginals[nodes] = np.einsum("np,npc->nc", outside, edges[kinds]) * fits
+            pairs += [outside[kinds == kind].T @ fits[kinds == kind] for kind in range(len(edges))] * edges
         return marginals, pairs, float(log_partitions.sum())
 
     def fitted(self, forest: Forest, states: np.ndarray, prior_weight: float, max_steps: int = 30) -> "TreeModel":
         """The likeliest model given the nodes' true states, under a Gaussian prior that is centred on this one."""
-        truth, is_child = np.eye(len(self.edge_weights))[states], forest.depths > 0
-        observed = np.vstack([forest.features.T @ truth, truth[forest.parents[is_child]].T @ truth[is_child]]).ravel()
-        centre = np.vstack([self.feature_weights, self.edge_weights]).ravel()
+        truth, is_child = np.eye(self.feature_weights.shape[1])[states], forest.depths > 0
+        true_pairs = np.zeros_like(self.edge_weights)
+        np.add.at(true_pairs, (forest.edge_kinds, states[forest.parents], states), is_child)
+        observed = np.append(forest.features.T @ truth, true_pairs)
+        centre = np.append(self.feature_weights, self.edge_weights)
 
         def model_of(parameters: np.ndarray) -> TreeModel:
-            return TreeModel(*np.split(parameters.reshape(-1, len(self.edge_weights)), [len(self.feature_weights)]))
+            by_feature, by_edge = np.split(parameters, [self.feature_weights.size])
+            return TreeModel(by_feature.reshape(self.feature_weights.shape), by_edge.reshape(self.edge_weights.shape))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             marginals, pairs, log_partition = model_of(parameters).infer(forest)
-            expected, moved = np.vstack([forest.features.T @ marginals, pairs]).ravel(), parameters - centre
+            expected, moved = np.append(forest.features.T @ marginals, pairs), parameters - centre
             value = log_partition - parameters @ observed + prior_weight / 2 * (moved @ moved)
             return value, expected - observed + prior_weight * moved
 
