@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import GOLDEN, mix, owners_of, ranges
 from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_slices
 from tillbook.llm.corpus import ROW_KEY, keyed_texts, store, with_keys
-from tillbook.operators.joins import with_group_summary
+from tillbook.operators.joins import with_group_summary, with_positions
 from tillbook.sources.workspace import release
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
@@ -115,7 +115,7 @@ def exact_duplicates(
         sums={"group_size": F.col("n_rows")},
         minimums={"complement": F.bitwise_not("row_key.doc_id")},
     )
-    rows = groups.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = with_positions(groups.withColumn("n_chunks", F.size("recipe")).drop("recipe"), F.col("n_rows"), "repeat")
     keep_id = F.bitwise_not("complement")
     return rows.select(
         "row_key.doc_id",
@@ -123,7 +123,7 @@ def exact_duplicates(
         "group_size",
         (keep_id.eqNullSafe(F.col("row_key.doc_id")) & (F.col("repeat") == 1)).alias("kept"),
         "text_sha256",
-        F.size("recipe").alias("n_chunks"),
+        "n_chunks",
         "row_key",
     )
 

@@ -109,6 +109,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
     return top_k_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (
+        exact_duplicate_groups,
+        near_duplicate_classes,
+        repeated_passages,
+        language_predictions,
+        toxicity_scores,
+        page_main_texts,
+        source_mixture,
+        bpe_round_trip,
+        token_file_index,
+        nearest_embeddings,
+    )
+}
+
+
 def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
     """Plain DuckDB SQL that gives a job's result with its default settings, or None if SQL cannot state it."""
     file = resources.files(__package__) / "sql" / f"{job.__name__}.sql"

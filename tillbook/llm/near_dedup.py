@@ -30,7 +30,7 @@ from tillbook.llm.batches import (
 )
 from tillbook.llm.components import component_roots
 from tillbook.llm.corpus import ROW_KEY, keyed_texts, store, with_keys
-from tillbook.operators.joins import union_all, with_group_summary
+from tillbook.operators.joins import union_all, with_group_summary, with_positions
 from tillbook.sources.workspace import release
 
 NODES_PER_BLOCK = 1024
@@ -79,7 +79,7 @@ def near_duplicates(
 
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
     summed = with_group_summary(members, ["class"], "row_key", {"class_size": F.col("n_rows")}, {"first": precedence})
-    return summed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+    return with_positions(summed, F.col("n_rows"), "repeat").select(
         "row_key.doc_id",
         F.col("first.row_key.doc_id").alias("class_id"),
         "class_size",
