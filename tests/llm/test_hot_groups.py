@@ -24,7 +24,7 @@ OPERATORS = {
 def hot_corpus(spark):
     seeds = [number * (number % 3 > 0) for number in range(N_ROWS)]
     rows = [(number, prose(seed, 30)[:90], "aa", f"source {seed % 30}") for number, seed in enumerate(seeds)]
-    return store(documents(spark, rows))
+    return store(documents(spark, rows).repartition(4))
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
@@ -34,6 +34,8 @@ def test_no_task_gets_a_hot_group(spark, configure, hot_corpus, vocabulary, oper
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
         }
     )
     assert most_rows_in_a_task(spark, lambda: OPERATORS[operator](hot_corpus, vocabulary).collect()) < N_ROWS / 4

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import GOLDEN, mix, owners_of, ranges
 from tillbook.llm.batches import Columns, binary_array, flat_bytes, map_slices
 from tillbook.llm.corpus import ROW_KEY, keyed_texts, store, with_keys
-from tillbook.operators.joins import with_group_summary, with_positions
+from tillbook.operators.joins import as_lookup, with_group_summary, with_positions
 from tillbook.sources.workspace import release
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
@@ -89,7 +89,7 @@ def chunk_recipes(
     )
     step = F.struct("position", "fingerprint", F.coalesce("variant", F.lit(0)).alias("variant"))
     recipes = store(
-        chunks.join(variants, ["fingerprint", "content"], "left")
+        chunks.join(as_lookup(variants), ["fingerprint", "content"], "left")
         .groupBy("row_key", "text_sha256")
         .agg(F.sort_array(F.collect_set(step)).alias("recipe"), F.count_if(F.col("position") == 0).alias("n_rows"))
     )
