@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import shuffle_width
 from tillbook.session import sql_setting
 from tillbook.sources.workspace import materialize, release
 
@@ -72,6 +73,25 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: Column) -> DataFrame:
+    """An inner join to a stored table with one row of numbers per 64-bit key, however many rows share a key.
+
+    ``weight`` is a column of the table that grows with the key's number of rows. Only the heaviest keys, two for each
+    shuffle partition, can overfill one. Their values are broadcast, and their rows are dealt out by ``spread_by``.
+    """
+    values = F.struct(*(name for name in table.columns if name != key))
+    heaviest = table.orderBy(F.desc(weight), key).limit(2 * shuffle_width(rows)).select(key, values.alias("hot"))
+    address = F.when(F.col("hot").isNull(), F.col(key)).otherwise(F.xxhash64(spread_by))
+    return (
+        rows.join(F.broadcast(heaviest), key, "left")
+        .withColumn("address", address)
+        .join(table.select(F.col(key).alias("address"), values.alias("usual")).hint("merge"), "address", "left")
+        .withColumn("found", F.coalesce("hot", "usual"))
+        .where(F.col("found").isNotNull())
+        .select(*rows.columns, "found.*")
+    )
+
+
 def with_keys(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is among the chosen; one row for each key."""
     others = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text")).cast("string")

@@ -31,7 +31,7 @@ from tillbook.llm.batches import (
     map_slices,
     whole_groups,
 )
-from tillbook.llm.corpus import ROW_KEY, keyed_texts, store
+from tillbook.llm.corpus import ROW_KEY, join_with_hot_keys, keyed_texts, store
 from tillbook.llm.suffix_sort import anchor_runs, sort_suffixes
 from tillbook.sources.workspace import release
 
@@ -99,7 +99,8 @@ def _tied_runs(texts: DataFrame, depth: int, suffixes_per_shard: int) -> DataFra
         .drop("n_places")
     )
     run = F.struct("begin", "length", "anchor", "n_shards")
-    tied = store(runs.join(shared, "anchor").groupBy("row_key").agg(F.collect_set(run).alias("runs")))
+    sharing = join_with_hot_keys(runs, shared, "anchor", "n_shards", F.struct("row_key", "begin"))
+    tied = store(sharing.groupBy("row_key").agg(F.collect_set(run).alias("runs")))
     release(runs, shared)
     return tied
 
