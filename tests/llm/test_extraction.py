@@ -20,7 +20,8 @@ LAYOUTS = {
         <article><header>{title}</header>{body}<aside>{long}</aside><div class='share'>{links}</div>
         <section id='comments'><h2>{short}</h2><article>{long}{long}</article></section></article></main>
         <form><label>{short}</label><input><button>Go</button></form><footer>{long}</footer>""",
-    "named": """<div id='header'>{short}{links}</div><div class='page has-sidebar'><div class='post'>{title}
+    "named": """<div id='header'>{short}{links}</div><div class='page has-sidebar'><div class='post tag-ads'>
+        <div class='entry-header'>{title}</div>
         <div class='entry-content'>{body}<div class='advert'>{short}</div></div></div><div class='sidebar'>{long}</div>
         <div class='commentList'>{long}{long}{long}</div></div><div class='footer'>{short}</div>""",
     "unnamed": """<div class='x1'>{links}</div><div class='x2'>{short}</div><div class='x3'><div class='x4'>

@@ -1,6 +1,7 @@
 """Running numpy code over the Arrow batches of a DataFrame, in slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -136,7 +137,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(resources.files(_LIBRARY), _LIBRARY):
                 archive.writestr(name, source)
-        path = f"{scratch_folder(spark, 'code')}/{_LIBRARY}-sources.zip"
+        path = f"{scratch_folder(spark, 'code')}/{_LIBRARY}-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
         _SUPPLIED.add(spark.sparkContext)

@@ -41,6 +41,8 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" say something about an element, but not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -102,16 +104,16 @@ def _pruned(nodes: list[Node]) -> list[Node]:
 
 @lru_cache(4096)
 def _cue(tag: str, role: str | None, names: str) -> Cue:
-    words = {word.lower() for word in _NAME_PART.findall(names)}
+    words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))}
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return Cue.FURNITURE
     if "main" in (tag, role):
         return Cue.MAIN
-    if words & FURNITURE_WORDS and words.isdisjoint(("has", "with", "no")):
+    if words & FURNITURE_WORDS:
         return Cue.NAMED_FURNITURE
     if "article" in (tag, role):
         return Cue.ARTICLE
-    if tag == "header" or "header" in words:
+    if (tag == "header" or "header" in words) and words.isdisjoint(("article", "entry", "post", "story")):
         return Cue.HEADER
     return Cue.NAMED_CONTENT if words & CONTENT_WORDS else Cue.NONE
 

@@ -145,7 +145,8 @@ class PageTrees:
         """Markup is not believed where it would take in the whole article, as a form around a page does."""
         cues, page_chars = self._cues, self._n_chars[self.offsets[self._pages]]
         titled = (self._count_below(self._is_title) > 0) & (2 * self._n_chars > page_chars)
-        wraps_article = (self._count_below(cues == Cue.MAIN) > 0) | titled
+        heads_article = self._echoes_title & self._is_title[self._parents] & self._within(cues == Cue.ARTICLE)
+        wraps_article = (self._count_below((cues == Cue.MAIN) | heads_article) > 0) | titled
         in_article = self._within((cues == Cue.ARTICLE) | (cues == Cue.MAIN) | (cues == Cue.NAMED_CONTENT))
         return (cues >= Cue.FURNITURE) & ~wraps_article | (cues == Cue.HEADER) & ~in_article
 

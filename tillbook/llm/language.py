@@ -27,7 +27,7 @@ MAX_SAMPLE = 4_000
 _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
-_K_MEANS_ROUNDS = 6
+_K_MEANS_STEPS = 6
 # Texts are compared with others whose number of letters has the same power of two.
 _N_LENGTH_BANDS = 32
 
@@ -191,7 +191,7 @@ def _spherical_k_means(grams: GramCounts, idf: np.ndarray, k: int) -> np.ndarray
     """Up to ``k`` unit centroids as columns. The clusters start as equal parts of the texts by their length."""
     weights, lengths = grams.unit_weights(idf), np.diff(grams.offsets)
     clusters = np.argsort(np.argsort(lengths, kind="stable")) * k // len(lengths)
-    for _ in range(_K_MEANS_ROUNDS):
+    for _ in range(_K_MEANS_STEPS):
         cells = grams.features.astype(np.int64) * k + np.repeat(clusters, lengths)
         sums = np.bincount(cells, weights, _N_FEATURES * k).reshape(_N_FEATURES, k)
         norms = np.linalg.norm(sums, axis=0)
