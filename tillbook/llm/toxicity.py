@@ -24,6 +24,7 @@ from tillbook.llm.corpus import balanced_sample, collect_sample, draw_of, store,
 from tillbook.llm.identity_terms import TermSwapper
 from tillbook.llm.optimize import minimize
 from tillbook.llm.words import Words, letters
+from tillbook.operators.joins import as_lookup
 from tillbook.sources.workspace import release
 
 MAX_SAMPLE = 8_000
@@ -131,7 +132,7 @@ def fit_toxicity(
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    drawn = store(balanced_sample(verdicts, "toxic", F.col("doc_id"), max_sample))
+    drawn = as_lookup(balanced_sample(verdicts, "toxic", F.col("doc_id"), max_sample))
     texts = store(documents.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id"))
     lexicon = _toxic_lexicon(texts, max_features)
 
@@ -141,7 +142,7 @@ def fit_toxicity(
     measured = map_slices(texts, measure, f"draw double, toxic int, weight double, {_SPARSE_ROW}")
     examples = collect_sample(measured, max_sample)
     changes = collect_sample(_counterfactual_changes(texts, lexicon, swapper), max_pairs)
-    release(drawn, texts)
+    release(texts)
     return _regress(lexicon, examples, SparseRows.stored_in(changes), pairing_weight)
 
 
