@@ -130,6 +130,12 @@ def test_no_task_gets_a_hot_key(spark, configure, hot_data, job):
     assert most_rows_in_a_task(spark, lambda: run(spark, job, hot_data)) < N_ROWS / 5
 
 
+def test_no_task_gets_the_candidates_of_a_hot_customer(spark, configure, hot_data):
+    # Recommending makes some twenty candidates of every purchase, so an even share of them needs more partitions.
+    configure({**SCALED_DOWN, "spark.sql.shuffle.partitions": "96"})
+    assert most_rows_in_a_task(spark, lambda: run(spark, "product_recommendations", hot_data)) < N_ROWS / 5
+
+
 @pytest.mark.parametrize(
     "job", ["order_items_quarantine", "outliers_simulated_store", "stream_order_item_match", "top_products_daily"]
 )

@@ -191,3 +191,14 @@ def test_an_alert_is_raised_once_the_order_of_its_line_has_arrived(spark, shop,
     shop.order(day(2))
     landing.deliver(LiveOutlierAlerts(spark, shop.save(), output))
     assert_same_rows(job.read().select("order_date", "ventas_dia").collect(), [(day(2), 500.0)])
+
+
+def test_a_line_keeps_waiting_through_batches_that_read_other_orders(spark, shop, landing, output):
+    shop.line(order=900, price=20)
+    for _ in range(2):
+        shop.sale(1)
+    for number, row in enumerate(shop.rows["order_items"]):
+        write_rows(landing.folder / "order_items" / f"early-{number}" / "rows.parquet", "order_items", [row])
+    job = LiveOutlierAlerts(spark, shop.save(), output)
+    job.start(str(landing.folder), max_files_per_batch=1).awaitTermination()
+    assert [row.order_id for row in job.waiting[0].read().collect()] == [900]

@@ -9,6 +9,7 @@ gives the same result when it is made twice.
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -124,21 +125,25 @@ class StreamingJob(ABC):
 class SalesStreamingJob(StreamingJob):
     """A job on the stream of order lines that looks up orders and products in the tables of ``data_dir``.
 
-    A line whose order or product is not there yet waits, and is tried again with every batch and whenever the job is
-    started. Even and odd batches write the waiting lines to different tables, so that a repeated batch finds its
-    starting point unchanged.
+    A line whose order or product is not there yet waits. Every batch tries the waiting lines against the orders that it
+    reads anyway, those around its own lines. All other orders are searched for them whenever the job is started, and
+    then once in ``batches_per_search``. Even and odd batches write the waiting lines to different tables, so that a
+    repeated batch finds its starting point unchanged.
     """
 
     inputs = ("order_items",)
+    batches_per_search = 24
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.data_dir = data_dir
+        self._next_search = 0
         self.waiting = [self._table(f"waiting_{batches}", SCHEMAS["order_items"]) for batches in ("even", "odd")]
         # Spark runs a batch only for a new file. An empty one in this table asks for a batch when no line has come.
         self.reminders = self._table("reminders", SCHEMAS["order_items"])
 
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
+        self._next_search = 0
         files.make_folder(self.spark, self.reminders.path)
         commits = files.glob(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*")
         if commits:
@@ -152,13 +157,15 @@ class SalesStreamingJob(StreamingJob):
         return super().prepare(*streams).union(reminders)
 
     def sales_of(self, batch: DataFrame, batch_id: int) -> Sales:
-        """The batch's lines and those that were waiting, with the products and the orders in their ranges of ids.
+        """The batch's lines and those that were waiting, with the products and the orders to try them against.
 
         The lines that are still no sale lines are stored for the next batch, so the caller must count none of them.
         """
         before, after = self.waiting[(batch_id - 1) % 2], self.waiting[batch_id % 2]
         lines = batch.union(before.read())
-        sales = self._sales(lines).around(lines)
+        if searches_all := batch_id >= self._next_search:
+            self._next_search = batch_id + self.batches_per_search
+        sales = replace(self._sales(lines).around(lines if searches_all else batch), items=lines)
         keys = {"order_id": sales.orders, "product_id": sales.products}
         links = [Link(table.select(key, F.col(key).alias(f"found_{key}")), key, "left") for key, table in keys.items()]
         is_early = F.col("found_order_id").isNull() | F.col("found_product_id").isNull()
