@@ -28,6 +28,8 @@ LAYOUTS = {
         {title}{body}</div><div class='x5'><h3>{short}</h3>{links}</div></div><div class='x6'>{short}</div>""",
     "title apart": "<div><h1>{short}</h1>{links}</div><div>{title}<div>{body}{links}</div></div><div>{short}</div>",
     "teasers": "<div>{short}" * 8 + "<article>{title}<div><div>{body}</div></div></article><article>{short}</article>",
+    "only teasers": "<div><article>{short}</article><article>{short}</article></div><div>{title}{body}</div>",
+    "captioned": "<article>{title}{body}<div><h3>2 Comments</h3>{long}{long}</div></article>",
     "nested": "<div>{short}" * 8 + "<div>{title}{body}</div>",
     "table": "<table><tr><td>{links}<td>{title}{body}<td>{short}<tr><td colspan=3>{short}</table>",
     "in a form": "<form><div class='menu'>{links}</div><main>{title}{body}</main><p>{short}</p></form>",

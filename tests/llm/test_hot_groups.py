@@ -8,12 +8,14 @@ from tillbook.llm import bpe
 from tillbook.llm.corpus import store
 from tillbook.llm.exact_dedup import exact_duplicates
 from tillbook.llm.mixing import mix_sources
+from tillbook.llm.near_dedup import Similarity, near_duplicates
 from tillbook.llm.repeats import remove_repeats
 
 N_ROWS = 3000
 
 OPERATORS = {
     "exact duplicates": lambda table, _: exact_duplicates(table),
+    "near duplicates": lambda table, _: near_duplicates(table, Similarity(n_bands=2)),
     "mixing": lambda table, _: mix_sources(table),
     "repeats": lambda table, _: remove_repeats(table, min_bytes=90, suffixes_per_shard=50),
     "encoding": bpe.encode,

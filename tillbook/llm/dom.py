@@ -38,6 +38,12 @@ FURNITURE_WORDS = frozenset(
     "copyright discussion footer login masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# How such parts announce themselves in their first line.
+FURNITURE_CAPTION = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|advertisement|sponsored|"
+    r"related( articles| posts| stories)?|share( this)?",
+    re.IGNORECASE,
+)
 CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -47,7 +53,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Cue(IntEnum):
-    """What an element's markup says about it. Named cues come from its class or id, and are less reliable."""
+    """What an element's markup says about it. Named cues come from its class, id or caption, and are less reliable."""
 
     NONE = 0
     ARTICLE = 1
@@ -85,7 +91,16 @@ def parse_page(html: str) -> list[Node]:
         node.echoes_title = 3 * len(node.text) > len(title) and node.text in title
         nodes[node.parent].n_chars += node.n_chars
         nodes[node.parent].n_link_chars += node.n_link_chars
-    return _pruned(nodes)
+    nodes = _pruned(nodes)
+    _mark_captioned_boxes(nodes)
+    return nodes
+
+
+def _mark_captioned_boxes(nodes: list[Node]) -> None:
+    for box, heading, block in zip(nodes[1:], nodes[2:], nodes[3:]):
+        is_caption = heading.tag in HEADINGS and heading.tag != "h1" and FURNITURE_CAPTION.fullmatch(block.text)
+        if is_caption and box.tag and not box.cue:
+            box.cue = Cue.NAMED_FURNITURE
 
 
 def _pruned(nodes: list[Node]) -> list[Node]:

@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import offsets_of, owners_of
 from tillbook.llm.batches import SLICE_BYTES, Columns, flat_lists, list_array, map_batches, map_slices, slices, strings
 from tillbook.llm.corpus import collect_sample, draw_of, whole_text
-from tillbook.llm.dom import PROSE_TAGS, Cue, Node, parse_page
-from tillbook.llm.tree_crf import Forest, TreeModel, levels_of
-
-FRAME, CONTENT, FURNITURE = range(3)
+from tillbook.llm.dom import parse_page
+from tillbook.llm.page_trees import CONTENT, PageTrees
+from tillbook.llm.tree_crf import Forest, TreeModel
 
 MAX_SAMPLE = 600
 MAX_SAMPLE_NODES = 1_500
@@ -34,9 +32,9 @@ PRIOR_BELIEFS = {
     "is_element": (0, 0, 0),
     "is_text": (-9, 0, 0),
     "is_root": (1, 0, 0),
-    "is_longest_article": (0, 3, 0),
-    "in_longest_article": (-3, 1, -1),
-    "holds_longest_article": (3, -3, -3),
+    "is_main_article": (0, 3, 0),
+    "in_main_article": (-3, 1, -1),
+    "holds_main_article": (3, -3, -3),
     "main_markup": (2, 2, 0),
     "outside_marked_content": (0, -1, 0),
     "content_name": (1, 1, 0),
@@ -48,7 +46,7 @@ PRIOR_BELIEFS = {
     "is_link_list": (0, -3, 3),
     "text_length": (0, 0.3, 0),
     "is_paragraph": (-3, 0, 0),
-    "is_title": (0, 4, 0),
+    "is_h1": (0, 4, 0),
     "echoes_title": (0, 3, 0),
     "is_densest": (0, 6, 0),
     "holds_densest": (3, -1, -3),
@@ -60,122 +58,13 @@ PRIOR_EDGES = (((0, -3, 0), (-9, 0, -3), (-9, -9, 0)), ((0, -3, 0), (-9, 0, 0),
 PRIOR = TreeModel(np.array(list(PRIOR_BELIEFS.values()), float), np.array(PRIOR_EDGES, float))
 
 _PRIOR_WEIGHT_PER_VIEW = 0.01
-# The densest box is the one with the most text of its own. Text beside the headline counts so many times.
-_HEADLINE_BOOST = 4
-
-
-class PageTrees:
-    """The nodes of some pages as arrays, with what can be said of each from its place in its tree."""
-
-    def __init__(self, pages: Sequence[Sequence[Node]], hide_markup: bool = False) -> None:
-        nodes = [node for page in pages for node in page]
-        self.offsets = offsets_of([len(page) for page in pages])
-        self.texts = [node.text for node in nodes]
-        facts = [
-            (n.parent, n.depth, n.cue, n.n_chars, n.n_link_chars, bool(n.text), n.tag in PROSE_TAGS, n.tag == "h1")
-            for n in nodes
-        ]
-        parents, depths, cues, self._n_chars, self._n_link_chars, *flags = np.array(facts, int).reshape(-1, 8).T
-        self._is_text, self._is_prose, self._is_title = (flag.astype(bool) for flag in flags)
-        self._echoes_title = np.array([node.echoes_title for node in nodes], bool)
-        self._pages = owners_of(np.diff(self.offsets))
-        self._parents, self._depths, self._levels = parents + self.offsets[self._pages], depths, levels_of(depths)
-        self._cues = np.zeros_like(cues) if hide_markup else cues
-        self._is_furniture = self._marked_furniture()
-
-    def forest(self) -> Forest:
-        """The trees with the features of ``PRIOR_BELIEFS``."""
-        in_furniture, link_share = self._within(self._is_furniture), self._n_link_chars / np.maximum(self._n_chars, 1)
-        is_longest_article, _ = self._leaders(self._n_chars * ((self._cues == Cue.ARTICLE) & ~in_furniture))
-        n_marked = self._count_below(self._within((self._cues == Cue.MAIN) | is_longest_article))
-        is_outside = (n_marked == 0) & (n_marked[self.offsets[self._pages]] > 0)
-        plain_chars = (self._n_chars - self._n_link_chars) * self._is_text
-        containers, is_plain = self._containers(), (plain_chars > 0) & ~in_furniture
-        is_headline, _ = self._leaders((2 * self._echoes_title + self._is_title[self._parents]) * is_plain)
-        density = np.bincount(containers, plain_chars * (is_plain & ~is_outside), len(plain_chars))
-        density[containers[is_headline]] *= _HEADLINE_BOOST
-        is_densest, relative_density = self._leaders(density)
-        features = {
-            "is_element": ~self._is_text,
-            "is_text": self._is_text,
-            "is_root": self._depths == 0,
-            "is_longest_article": is_longest_article,
-            "in_longest_article": self._within(is_longest_article) & ~in_furniture & (link_share < 0.7),
-            "holds_longest_article": (self._count_below(is_longest_article) > 0) & ~is_longest_article,
-            "main_markup": self._cues == Cue.MAIN,
-            "outside_marked_content": is_outside,
-            "content_name": self._cues == Cue.NAMED_CONTENT,
-            "page_header": self._is_furniture & (self._cues == Cue.HEADER),
-            "furniture_markup": self._is_furniture & (self._cues == Cue.FURNITURE),
-            "furniture_name": self._is_furniture & (self._cues == Cue.NAMED_FURNITURE),
-            "in_furniture": in_furniture,
-            "link_share": link_share,
-            "is_link_list": (link_share > 0.7) & (self._count_below(self._is_text) > 1),
-            "text_length": np.log1p(plain_chars / 80),
-            "is_paragraph": self._is_prose,
-            "is_title": self._is_title & ~in_furniture,
-            "echoes_title": is_headline & self._echoes_title,
-            "is_densest": is_densest,
-            "holds_densest": (self._count_below(is_densest) > 0) & ~is_densest,
-            "rivals_densest": relative_density * ~is_densest,
-        }
-        columns = np.array([features[name] for name in PRIOR_BELIEFS], float)
-        return Forest(self._parents, self._depths, columns.T, (self._is_furniture | features["is_link_list"]) * 1)
-
-    def content_by_markup(self) -> np.ndarray:
-        """The blocks in each page's longest ``article`` or else its ``main``, but not in furniture within it."""
-        is_clear = ~self._within(self._is_furniture)
-        rank = (self._cues == Cue.MAIN) + (self._cues == Cue.ARTICLE) * 2 * self._n_chars
-        return self._within(self._leaders(rank * is_clear)[0]) & is_clear & self._is_text
-
-    def content_by_text(self, known_texts: Sequence[str]) -> np.ndarray:
-        """The blocks that are among those of their page's known main text."""
-        blocks = [set(text.split("\n\n")) for text in known_texts]
-        return np.array([text in blocks[page] for page, text in zip(self._pages, self.texts)], bool) & self._is_text
-
-    def states(self, is_content: np.ndarray) -> np.ndarray:
-        """The state of every node. The article begins at the innermost container that holds all its blocks."""
-        n_below, parents = self._count_below(is_content), self._parents
-        holds_all = (n_below == n_below[self.offsets[self._pages]]) & ~self._is_text & ~self._is_prose
-        is_frame = np.zeros(len(parents), bool)
-        is_frame[parents[(self._count_below(holds_all) > 0) & (self._depths > 0)]] = True
-        return np.where(n_below == 0, FURNITURE, np.where(is_frame, FRAME, CONTENT))
-
-    def _marked_furniture(self) -> np.ndarray:
-        """Markup is not believed where it would take in the whole article, as a form around a page does."""
-        cues, page_chars = self._cues, self._n_chars[self.offsets[self._pages]]
-        titled = (self._count_below(self._is_title) > 0) & (2 * self._n_chars > page_chars)
-        heads_article = self._echoes_title & self._is_title[self._parents] & self._within(cues == Cue.ARTICLE)
-        wraps_article = (self._count_below((cues == Cue.MAIN) | heads_article) > 0) | titled
-        in_article = self._within((cues == Cue.ARTICLE) | (cues == Cue.MAIN) | (cues == Cue.NAMED_CONTENT))
-        return (cues >= Cue.FURNITURE) & ~wraps_article | (cues == Cue.HEADER) & ~in_article
-
-    def _containers(self) -> np.ndarray:
-        """For each node, the innermost box that it is or lies in."""
-        containers = np.arange(len(self._pages))
-        for nodes in self._levels[1:]:
-            inner = nodes[self._is_text[nodes] | self._is_prose[nodes]]
-            containers[inner] = containers[self._parents[inner]]
-        return containers
-
-    def _within(self, marked: np.ndarray) -> np.ndarray:
-        inside = marked.copy()
-        for nodes in self._levels[1:]:
-            inside[nodes] |= inside[self._parents[nodes]]
-        return inside
-
-    def _count_below(self, marked: np.ndarray) -> np.ndarray:
-        counts = marked.astype(np.int64)
-        for nodes in reversed(self._levels[1:]):
-            np.add.at(counts, self._parents[nodes], counts[nodes])
-        return counts
-
-    def _leaders(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each node is its page's first with the highest value above 0, and each value relative to that."""
-        leaders = np.lexsort((-values, self._pages))[self.offsets[:-1]]
-        is_leader = np.zeros(len(values), bool)
-        is_leader[leaders] = values[leaders] > 0
-        return is_leader, values / np.maximum(values[leaders], 1)[self._pages]
+
+
+def as_forest(trees: PageTrees) -> Forest:
+    """The trees with the features of ``PRIOR_BELIEFS`` and the kinds of edge of ``PRIOR_EDGES``."""
+    features = trees.features()
+    columns = np.array([features[name] for name in PRIOR_BELIEFS], float)
+    return Forest(trees.parents, trees.depths, columns.T, features["is_inset"].astype(int))
 
 
 def fit_extractor(
@@ -197,7 +86,7 @@ def fit_extractor(
         trees = PageTrees(parsed)
         is_content = trees.content_by_markup() if main_text is None else trees.content_by_text(strings(batch["wanted"]))
         states = list_array(trees.states(is_content), trees.offsets)
-        for forest in (trees.forest(), PageTrees(parsed, hide_markup=True).forest()):
+        for forest in map(as_forest, (trees, PageTrees(parsed, hide_markup=True))):
             per_node = (np.arange(len(is_content)) - forest.parents, forest.depths, forest.edge_kinds)
             features = list_array(forest.features.ravel(), trees.offsets * len(PRIOR_BELIEFS))
             yield batch["draw"], *(list_array(values, trees.offsets) for values in per_node), states, features
@@ -217,7 +106,7 @@ def fit_extractor(
 def main_texts(htmls: Sequence[str], model: TreeModel) -> list[str]:
     """For each page, the blocks that are more likely content than not, in page order and joined by blank lines."""
     trees = PageTrees([parse_page(html) for html in htmls])
-    marginals, _, _ = model.infer(trees.forest())
+    marginals, _, _ = model.infer(as_forest(trees))
     chosen = np.flatnonzero(marginals[:, CONTENT] >= 0.5)
     by_page = np.split(chosen, np.searchsorted(chosen, trees.offsets[1:-1]))
     return ["\n\n".join(filter(None, (trees.texts[node] for node in nodes))) for nodes in by_page]
