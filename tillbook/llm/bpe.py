@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import offsets_of, ranges
 from tillbook.llm.batches import Columns, flat_lists, list_array, map_batches, map_slices, strings, whole_groups
 from tillbook.llm.corpus import ROW_KEY, keyed_texts, store
-from tillbook.llm.vocabulary import WORD_BOUNDARY, Vocabulary
+from tillbook.llm.vocabulary import Vocabulary, split_words
 from tillbook.sources.workspace import release
 
 MAX_BROADCAST_BYTES = 48 * 1024 * 1024
@@ -30,7 +30,9 @@ MAX_BROADCAST_BYTES = 48 * 1024 * 1024
 _ROW_OVERHEAD = 80
 # Stands in a document's ids where those of a rare word are still missing, and ends these in the list that fills them.
 _GAP = -1
-_ROWS_PER_GATHER = 100_000
+# Passing a row to Python costs far more than a lookup, so a row holds several neighbouring positions.
+_POSITIONS_PER_ROW = 12
+_ROWS_PER_GATHER = 10_000
 
 
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -50,8 +52,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     There is one row per input row, also for repeated rows and null ids. A null or empty text has no ids. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    split = F.posexplode(F.split("text", WORD_BOUNDARY)).alias("position", "word")
-    words = keyed_texts(documents).select("row_key", split)
+    texts = keyed_texts(documents)
+    words = texts.select("row_key", F.posexplode(split_words("text")).alias("position", "word"))
     table = store(word_table(words, vocabulary))
     is_frequent = F.col("count") >= _count_that_fits(table, max_broadcast_bytes)
     frequent = F.broadcast(store(table.where(is_frequent).select("word", "ids")))
@@ -66,12 +68,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     release(table)
 
     id_type = np.min_scalar_type(pc.max(vocabulary.pieces()["id"]).as_py() - _GAP)
-    known = words.join(frequent, "word", "left").select(
-        "position",
-        _on_first_row("row_key.doc_id").alias("doc_id"),
-        _on_first_row("row_key.text_hash").alias("text_hash"),
-        F.coalesce("ids", F.array(F.lit(_GAP))).alias("ids"),
-    )
+    stretches, found = _join_by_position(texts.select("row_key", split_words("text").alias("items")), frequent)
+    gaps = [F.when(F.col("stretch")[at].isNull(), F.array()).otherwise(F.lit([_GAP])) for at in range(len(found))]
+    known = stretches.select("position", "row_key.*", F.concat(*map(F.coalesce, found, gaps)).alias("ids"))
     drafts = map_batches(known, partial(_gather_drafts, id_type=id_type), f"{ROW_KEY}, draft binary")
     completed = drafts.join(fillings, "row_key", "left")
     return map_slices(completed, partial(_fill_gaps, id_type=id_type), "doc_id bigint, ids array<int>", ["draft"])
@@ -86,12 +85,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.tokenizer.decoder is not None:
         raise ValueError("This tokenizer has a decoder of its own, which a join of ids to pieces does not reproduce.")
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    tokens = (
-        encoded.select(F.col("doc_id").cast("bigint"), F.posexplode_outer("ids").alias("position", "id"))
-        .withColumn("position", F.coalesce("position", F.lit(0)))
-        .join(pieces, "id", "left")
-        .select("position", "doc_id", "id", "piece")
-    )
+    listed = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.array()).alias("items"))
+    stretches, found = _join_by_position(listed, pieces)
+    ids = F.array(*[F.when(piece.isNotNull(), F.col("stretch")[place]) for place, piece in enumerate(found)])
+    text = F.when(F.coalesce(*found).isNotNull(), F.concat_ws(" ", *found))
+    tokens = stretches.select("position", "doc_id", ids.alias("ids"), text.alias("text"))
     return map_batches(tokens, _gather_texts, "doc_id bigint, ids array<int>, decoded string")
 
 
@@ -105,8 +103,20 @@ def _count_that_fits(table: DataFrame, max_bytes: int) -> float:
     return min((row.lowest for row, total in zip(steps, totals) if total <= max_bytes), default=float("inf"))
 
 
-def _on_first_row(column: str) -> Column:
-    return F.when(F.col("position") == 0, F.col(column))
+def _join_by_position(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Join each of a row's ``items`` to a broadcast table of a key and a value.
+
+    Every row becomes one or more, each with a ``stretch`` of its items and that stretch's ``position``. The last is
+    padded with nulls. Beside these rows come the columns with the value for each place, null where the table has none.
+    """
+    places, items = range(_POSITIONS_PER_ROW), F.col("items")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(_POSITIONS_PER_ROW))
+    stretches = F.transform(starts, lambda start: F.array(*[F.get(items, start + place) for place in places]))
+    joined = rows.select("*", F.posexplode(stretches).alias("position", "stretch")).drop("items")
+    for place in places:
+        lookup = table.toDF(f"key_{place}", f"value_{place}")
+        joined = joined.join(lookup, F.col("stretch")[place] == F.col(f"key_{place}"), "left")
+    return joined, [F.col(f"value_{place}") for place in places]
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -147,9 +157,12 @@ def _fill_gaps(batch: pa.RecordBatch, id_type: np.dtype) -> Columns:
 
 def _gather_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch, bounds in _documents(batches):
-        doc_ids = batch["doc_id"].take(bounds[:-1])
-        if batch["piece"].null_count:
-            is_known = batch["piece"].is_valid()
-            batch, bounds = batch.filter(is_known), offsets_of(is_known.to_numpy(zero_copy_only=False))[bounds]
-        pieces = list_array(batch["piece"].cast(pa.string()), bounds)
-        yield doc_ids, list_array(batch["id"], bounds), pc.binary_join(pieces, " ")
+        ids = _without_nulls(batch["ids"].flatten(), bounds * _POSITIONS_PER_ROW)
+        texts = _without_nulls(batch["text"].cast(pa.string()), bounds)
+        yield batch["doc_id"].take(bounds[:-1]), ids, pc.binary_join(texts, " ")
+
+
+def _without_nulls(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The lists that the offsets delimit, less their nulls."""
+    nulls = pc.indices_nonzero(values.is_null()).to_numpy().view(np.int64)
+    return list_array(values.drop_null(), offsets - np.searchsorted(nulls, offsets))

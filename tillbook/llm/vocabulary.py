@@ -14,6 +14,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import offsets_of
@@ -35,6 +37,12 @@ def tokenizer_path(tokenizer_file: str | None = None) -> str:
     return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def split_words(text: str) -> Column:
+    """The words of a text column by ``WORD_BOUNDARY``. Splitting at a space is far faster than at that pattern."""
+    spaced = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" ")), f"[{MARKS}](?<=[A-Za-z].)", " $0")
+    return F.split(spaced, " ")
+
+
 class Vocabulary:
     """Carries the tokenizer's definition with it, so that executors need no access to its file."""
 
