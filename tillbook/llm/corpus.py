@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import shuffle_width
+from tillbook.operators.joins import as_lookup, shuffle_width
 from tillbook.session import sql_setting
 from tillbook.sources.workspace import materialize, release
 
@@ -74,18 +74,19 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: Column) -> DataFrame:
-    """An inner join to a stored table with one row of numbers per 64-bit key, however many rows share a key.
+    """An inner join to a stored table with one row of numbers per key, however many rows share a key.
 
     ``weight`` is a column of the table that grows with the key's number of rows. Only the heaviest keys, two for each
     shuffle partition, can overfill one. Their values are broadcast, and their rows are dealt out by ``spread_by``.
     """
     values = F.struct(*(name for name in table.columns if name != key))
     heaviest = table.orderBy(F.desc(weight), key).limit(2 * shuffle_width(rows)).select(key, values.alias("hot"))
-    address = F.when(F.col("hot").isNull(), F.col(key)).otherwise(F.xxhash64(spread_by))
+    # A literal salt would be folded into a filter, and the rows would be shuffled by their key alone after all.
+    usual = table.select(key, F.explode(F.lit([0])).alias("salt"), values.alias("usual"))
     return (
         rows.join(F.broadcast(heaviest), key, "left")
-        .withColumn("address", address)
-        .join(table.select(F.col(key).alias("address"), values.alias("usual")).hint("merge"), "address", "left")
+        .withColumn("salt", F.when(F.col("hot").isNull(), 0).otherwise(F.hash(spread_by)))
+        .join(usual.hint("merge"), [key, "salt"], "left")
         .withColumn("found", F.coalesce("hot", "usual"))
         .where(F.col("found").isNotNull())
         .select(*rows.columns, "found.*")
@@ -104,4 +105,5 @@ def with_keys(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 def without_keys(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the dropped."""
     wrapped = documents.select(row_key(), F.struct("*").alias("row"))
-    return wrapped.join(store(dropped.select("row_key").distinct()), "row_key", "left_anti").select("row.*")
+    keys = as_lookup(dropped.select("row_key.*").distinct()).select(F.struct("*").alias("row_key"))
+    return wrapped.join(keys, "row_key", "left_anti").select("row.*")

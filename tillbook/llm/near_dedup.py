@@ -10,6 +10,7 @@ decided exactly, but the pairs of a bucket are never listed:
    verified, and the step is repeated with more partners per node until no tile has had to hold any back.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,25 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import offsets_of, owners_of, ranges, run_starts
 from tillbook.llm.bag_minhash import Bags, band_keys
 from tillbook.llm.batches import (
     Columns,
-    arrow_schema,
-    as_batch,
     binary_array,
     flat_bytes,
     list_array,
+    map_batches,
     map_slices,
     strings,
+    whole_groups,
 )
 from tillbook.llm.components import component_roots
-from tillbook.llm.corpus import ROW_KEY, keyed_texts, store, with_keys
-from tillbook.operators.joins import union_all, with_group_summary, with_positions
+from tillbook.llm.corpus import ROW_KEY, join_with_hot_keys, keyed_texts, store, with_keys
+from tillbook.operators.joins import shuffle_width, union_all, with_group_summary, with_positions
 from tillbook.sources.workspace import release
 
 NODES_PER_BLOCK = 1024
 
-_PROPOSALS = "node bigint, other bigint, has_more boolean"
+_TILE = ("bucket", "low", "high")
+_PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -69,12 +72,13 @@ def near_duplicates(
     sketches = store(_sketches(texts, similarity))
     nodes = store(
         sketches.groupBy("digest")
-        .agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"))
+        .agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"), F.count("*").alias("n_copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     roots = _roots(nodes, texts, similarity, nodes_per_block)
-    classes = store(nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class")))
-    members = store(sketches.join(classes, "digest").groupBy("row_key", "class").agg(F.count("*").alias("n_rows")))
+    classes = store(_with_class(nodes, roots).select("digest", "class", "n_copies"))
+    classed = join_with_hot_keys(sketches.drop("buckets"), classes, "digest", "n_copies", F.col("row_key"))
+    members = store(classed.groupBy("row_key", "class").agg(F.count("*").alias("n_rows")))
     release(sketches, nodes, roots, classes)
 
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
@@ -132,6 +136,10 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity, nodes_per
     return roots
 
 
+def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """One row per ``node`` and ``bucket`` that it shares with others, with the first of them all as ``leader``."""
     memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -140,7 +148,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
     )
-    members = store(memberships.join(shared.select("bucket", "leader").hint("merge"), "bucket"))
+    members = store(join_with_hot_keys(memberships, shared, "bucket", "n_nodes", F.col("node")))
     release(shared)
     return members
 
@@ -174,8 +182,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
     A bucket's largest class is its ``core``, of ``n_core`` nodes; the other ``n_loose`` nodes are loose.
     """
-    own_class = F.coalesce("root", "node").alias("class")
-    classed = store(members.join(roots, "node", "left").select("bucket", "node", own_class))
+    classed = store(_with_class(members.select("bucket", "node"), roots))
     mixed = store(
         classed.groupBy("bucket", "class")
         .count()
@@ -183,11 +190,12 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(
             F.max_by("class", "count").alias("core"),
             F.max("count").alias("n_core"),
-            (F.sum("count") - F.max("count")).alias("n_loose"),
+            F.sum("count").alias("n_nodes"),
         )
+        .withColumn("n_loose", F.col("n_nodes") - F.col("n_core"))
         .where(F.col("n_loose") > 0)
     )
-    unsettled = store(classed.join(mixed, "bucket"))
+    unsettled = store(join_with_hot_keys(classed, mixed, "bucket", "n_nodes", F.col("node")))
     release(classed, mixed)
     return unsettled
 
@@ -200,10 +208,11 @@ def _proposals(
     A bucket's blocks are numbered with those of loose nodes first. Each loose block meets itself and every later block
     in a tile. Blocks of the core need not meet each other.
     """
-    schema = arrow_schema(_PROPOSALS)
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(_closest_partners(tile, threshold, max_partners), schema)])
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for whole_tiles in whole_groups(batches, _tile_starts):
+            for nodes, others, bounds in _open_pairs(whole_tiles, threshold):
+                yield _closest_partners(nodes, others, bounds, max_partners)
 
     n_loose_blocks, n_core_blocks = (F.ceil(F.col(count) / nodes_per_block) for count in ("n_loose", "n_core"))
     is_loose, draw = F.col("class") != F.col("core"), F.xxhash64("node")
@@ -213,28 +222,46 @@ def _proposals(
         members.join(candidates.select("node", "size", "bitmap"), "node")
         .withColumns({"block": block, "met": F.explode(F.sequence(F.lit(0), n_met - 1))})
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .select("bucket", "low", "high", "block", "node", "class", "size", "bitmap")
+        .select(*_TILE, "block", "node", "class", "size", "bitmap")
+        .repartition(shuffle_width(members), *_TILE)
+        .sortWithinPartitions(*_TILE, "block")
     )
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(search_tile, _PROPOSALS)
-
-
-def _closest_partners(tile: pa.Table, threshold: float, max_partners: int) -> Columns:
-    nodes, classes, sizes, blocks = (tile[name].to_numpy() for name in ("node", "class", "size", "block"))
-    bitmaps = flat_bytes(tile["bitmap"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
-    rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    differing = np.zeros((len(rows), len(columns)), np.uint16)
-    for ours, theirs in zip(bitmaps[rows].T, bitmaps[columns].T.copy()):
-        differing += np.bitwise_count(ours[:, None] ^ theirs)
-    totals = sizes[rows, None] + sizes[columns]
-    least_difference = np.maximum(differing, np.abs(sizes[rows, None] - sizes[columns]))
-    at_most = (totals - least_difference) / (totals + least_difference)
-    is_open = (at_most >= threshold) & (classes[rows, None] != classes[columns])
-
-    asking = np.flatnonzero(is_open.any(axis=1))
-    closest = np.argsort(np.where(is_open[asking], -at_most[asking], 1), axis=1)[:, :max_partners]
-    row, place = np.nonzero(np.take_along_axis(is_open[asking], closest, axis=1))
-    ours, theirs = nodes[rows[asking[row]]], nodes[columns[closest[row, place]]]
-    return np.maximum(ours, theirs), np.minimum(ours, theirs), is_open[asking].sum(axis=1)[row] > max_partners
+    return map_batches(tiles, search_tiles, "node bigint, other bigint, has_more boolean")
+
+
+def _tile_starts(tiles: pa.RecordBatch) -> np.ndarray:
+    return run_starts(*(tiles[name].to_numpy() for name in _TILE))
+
+
+def _open_pairs(tiles: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of nodes from different classes that their bitmaps cannot rule out, with a bound on their similarity.
+
+    A row of a tile's low block meets the rows of the high block, or the rows after it if both blocks are the same.
+    """
+    nodes, classes, sizes, blocks = (tiles[name].to_numpy() for name in ("node", "class", "size", "block"))
+    bitmaps = flat_bytes(tiles["bitmap"])[0].view(np.uint64).reshape(len(tiles), -1)
+    is_low, is_high, starts = blocks == tiles["low"].to_numpy(), blocks == tiles["high"].to_numpy(), _tile_starts(tiles)
+    tile = owners_of(np.diff(starts, append=len(tiles)))
+    ends, n_high = np.append(starts[1:], len(tiles))[tile], np.add.reduceat(is_high, starts, dtype=np.int64)[tile]
+    n_met = is_low * np.minimum(n_high, ends - np.arange(len(tiles)) - 1)
+    for rows in np.split(np.arange(len(tiles)), run_starts(offsets_of(n_met)[:-1] // _PAIRS_AT_ONCE)[1:]):
+        ours, theirs = np.repeat(rows, n_met[rows]), ranges(ends[rows] - n_met[rows], n_met[rows])
+        are_apart = classes[ours] != classes[theirs]
+        ours, theirs = ours[are_apart], theirs[are_apart]
+        differing_bits = np.bitwise_count(bitmaps[ours] ^ bitmaps[theirs]).sum(axis=1, dtype=np.int64)
+        differing, total = np.maximum(differing_bits, np.abs(sizes[ours] - sizes[theirs])), sizes[ours] + sizes[theirs]
+        bounds = (total - differing) / (total + differing)
+        is_open = bounds >= threshold
+        yield nodes[ours[is_open]], nodes[theirs[is_open]], bounds[is_open]
+
+
+def _closest_partners(nodes: np.ndarray, others: np.ndarray, bounds: np.ndarray, max_partners: int) -> Columns:
+    order = np.lexsort((-bounds, nodes))
+    firsts = run_starts(nodes[order])
+    n_open = np.diff(firsts, append=len(order))
+    n_named = np.minimum(n_open, max_partners)
+    pairs = np.stack([nodes, others])[:, order[ranges(firsts, n_named)]]
+    return pairs.max(axis=0), pairs.min(axis=0), np.repeat(n_open > n_named, n_named)
 
 
 def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
