@@ -308,11 +308,11 @@ def test_returns_are_held_against_the_units_bought_with_or_without_a_price(spark
 
 
 def test_a_product_with_few_selling_days_is_judged_by_the_chance_alone(spark, shop):
-    for product, comeback in [(1, 60), (2, 20)]:
-        for number in (*range(6), comeback):
+    for product, numbers in [(1, [*range(6), 60]), (2, [*range(6), 20]), (3, [0, 400])]:
+        for number in numbers:
             shop.sale(1, day(number), product)
     pauses = reports.suspected_stockouts(spark, shop.save())
-    assert_same_rows(pauses.collect(), [(1, day(6), day(59), 54, 0.8**54, 54.0)])
+    assert_same_rows(pauses.collect(), [(1, day(6), day(59), 54, (2 / 9) ** 54, 54.0)])
 
 
 def test_the_forecast_learns_from_days_of_more_than_a_year_ago(spark, shop):

@@ -17,7 +17,7 @@ ORIGIN = REPORT_DAY - timedelta(days=HORIZON_DAYS)
 ACTIVE_DAYS = 28
 # Every day up to the origin is learned from. Its weight halves with each of these spans of its age.
 LEVEL_HALF_LIFE_DAYS = 42
-PROFILE_HALF_LIFE_DAYS = 364
+PROFILE_HALF_LIFE_WEEKS = 104
 # Days above this quantile of their store are lowered to it, so that a bulk order does not lift the level.
 PEAK_QUANTILE = 0.95
 # The chain's weekday profile weighs as much as so many selling days of the store's own.
@@ -44,7 +44,9 @@ def fit_weekday_forecast(days: DataFrame, origin: date) -> DataFrame:
         .withColumn("takings", F.greatest(F.least(F.col("revenue").cast("double"), peak), F.lit(0)))
     )
 
-    weight, profile_weight = (F.pow(0.5, age / days) for days in (LEVEL_HALF_LIFE_DAYS, PROFILE_HALF_LIFE_DAYS))
+    weight = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
+    # The days of one week weigh the same, or the profile would lean towards the weekday of the origin.
+    profile_weight = F.pow(0.5, F.floor(age / 7) / PROFILE_HALF_LIFE_WEEKS)
     open_days = F.when(interval > F.col("closure"), F.col("closure") / CLOSURE_INTERVALS).otherwise(interval)
     stores = history.groupBy("store_id").agg(
         F.when(F.min(age) < F.max("closure"), F.sum(weight * takings) / F.sum(weight * open_days)).alias("level"),

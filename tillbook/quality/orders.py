@@ -60,9 +60,9 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's returns of a customer and product, set against what they had bought of it up to that day.
 
-    The ``verdict`` is the first that applies of ``no_purchase``, ``more_than_bought`` if their returns so far exceed
-    all their purchases, ``over_refund`` if a unit was refunded at more than ``price_paid``, and ``ok``. That price is
-    the highest of their last purchase day that has one; lines without a price still count by their quantity.
+    The ``verdict`` is the first that applies of ``no_purchase``, ``more_than_bought`` if they return more units than
+    they still hold, ``over_refund`` if a unit was refunded at more than ``price_paid``, and ``ok``. That price is the
+    highest of their last purchase day that has one; lines without a price still count by their quantity.
 
     Lines are summed per day first, so that even the walk-in account's history of the best seller has no more rows than
     the calendar.
@@ -82,13 +82,16 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("customer_id", "product_id").orderBy("order_date")
-    returns = days.withColumns(
+    histories = days.withColumns(
         {
             "last_purchase_date": F.max(F.when(F.col("has_purchase"), F.col("order_date"))).over(so_far),
             "price_paid": F.last("price_paid", ignorenulls=True).over(so_far),
-            "units_held": F.sum("net_units").over(so_far),
+            "balance": F.sum("net_units").over(so_far),
         }
-    ).where(F.col("units_returned").isNotNull())
+    )
+    # An earlier excess is written off, so that it does not count against later returns.
+    written_off = F.least(F.min("balance").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    returns = histories.withColumn("units_held", F.col("balance") - written_off).dropna(subset="units_returned")
     verdict = (
         F.when(F.col("last_purchase_date").isNull(), "no_purchase")
         .when(F.col("units_held") < 0, "more_than_bought")

@@ -10,7 +10,7 @@ WITH lines AS (
     WHERE quantity < 0
     GROUP BY ALL
 ), histories AS (
-    SELECT r.*, sum(l.quantity) AS units_held, max(l.order_date) FILTER (l.quantity > 0) AS last_purchase_date,
+    SELECT r.*, sum(l.quantity) AS balance, max(l.order_date) FILTER (l.quantity > 0) AS last_purchase_date,
         last(l.unit_price ORDER BY l.order_date, l.unit_price) FILTER (l.quantity > 0 AND l.unit_price IS NOT NULL)
             AS price_paid
     FROM returns r JOIN lines l
@@ -18,6 +18,10 @@ WITH lines AS (
     GROUP BY ALL
 )
 SELECT customer_id, product_id, order_date, units_returned, refund, last_purchase_date, price_paid,
-    CASE WHEN last_purchase_date IS NULL THEN 'no_purchase' WHEN units_held < 0 THEN 'more_than_bought'
+    CASE WHEN last_purchase_date IS NULL THEN 'no_purchase'
+        WHEN balance < least(min(balance) OVER earlier_returns, 0) THEN 'more_than_bought'
         WHEN price_refunded > price_paid THEN 'over_refund' ELSE 'ok' END AS verdict
 FROM histories
+WINDOW earlier_returns AS (
+    PARTITION BY customer_id, product_id ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)

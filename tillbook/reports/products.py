@@ -183,13 +183,15 @@ def suspected_stockouts(
     first_day: date = TRADING_START,
     last_day: date = REPORT_DAY,
     max_chance: float = 0.001,
-    prior_idle_days: int = 28,
 ) -> DataFrame:
     """Pauses in a product's sales that are too long to be luck, after which it sold again: the shelves were empty.
 
-    A product that sells on a share ``p`` of the days skips ``n`` in a row with a ``chance`` of ``(1 - p) ** n``. Its
-    usual pace is taken from its first to its last sale, without the pause itself. Every product is judged, however
-    rarely it sold: ``prior_idle_days`` are added to its history, so that a few sales in a row do not make it a staple.
+    A product that otherwise sells on a share ``p`` of the days skips ``n`` in a row with a ``chance`` of
+    ``(1 - p) ** n``. Its usual pace is taken from its first to its last sale, without the pause itself, and
+    two idle days are added so that a short unbroken history does not make ``p`` a certainty.
+
+    Every product is judged, however rarely it sold. As a few sales say little about a pace, the pause must be just as
+    unlikely if the product's selling days had fallen at random between its first and its last.
     """
     sales = Sales.read(spark, data_dir).where_items(F.col("quantity") > 0)
     lines = sales.where_orders(F.col("order_date").between(first_day, last_day)).with_orders()
@@ -204,11 +206,14 @@ def suspected_stockouts(
         F.sum("units").over(product).alias("units"),
     ).withColumn("n_days", F.datediff("last_date", "first_date") + 1)
     other_days = F.col("span") - F.col("n_days")
-    return pauses.select(
+    inner_days, inner_sales = F.greatest(F.col("span") - 2, F.lit(1)), F.col("selling_days") - 2
+    # Each bounds the chance that no inner selling day falls in the pause.
+    bounds = F.pow(1 - inner_sales / inner_days, "n_days"), F.pow(1 - F.col("n_days") / inner_days, inner_sales)
+    return pauses.where(F.least(*bounds) < max_chance).select(
         "product_id",
         "first_date",
         "last_date",
         "n_days",
-        F.pow(1 - F.col("selling_days") / (other_days + prior_idle_days), "n_days").alias("chance"),
+        F.pow(1 - F.col("selling_days") / (other_days + 2), "n_days").alias("chance"),
         (F.col("units") / other_days * F.col("n_days")).alias("missed_units"),
     ).where(F.col("chance") < max_chance)

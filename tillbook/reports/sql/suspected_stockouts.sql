@@ -14,7 +14,8 @@ WITH days AS (
     FROM days x ASOF JOIN days y ON x.product_id = y.product_id AND x.order_date > y.order_date
 )
 SELECT product_id, first_date, last_date, n_days,
-    pow(1 - selling_days / (span - n_days + 28), n_days) AS chance,
+    pow(1 - selling_days / (span - n_days + 2), n_days) AS chance,
     total / (span - n_days) * n_days AS missed_units
 FROM pauses JOIN paces USING (product_id)
-WHERE chance < 0.001
+WHERE chance < 0.001 AND n_days > 0
+    AND least(pow(1 - (selling_days - 2) / (span - 2), n_days), pow(1 - n_days / (span - 2), selling_days - 2)) < 0.001
