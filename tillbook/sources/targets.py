@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
@@ -99,7 +99,7 @@ class DatabaseTarget:
         own_names = {column.lower(): column for column in self.read(spark, name).columns}
         into = ", ".join(self._quoted(own_names[column]) for column in declared.names)
         try:
-            self._write(staged, conform(rows, declared))
+            self._write(staged, conform(rows, declared, counts_utf16_units=self.url.startswith("jdbc:derby:")))
             self.execute(spark, f"DELETE FROM {name}", f"INSERT INTO {name} ({into}) SELECT * FROM {staged}")
         finally:
             if self.columns(spark, staged):
@@ -206,11 +206,23 @@ def open_target(
     return DatabaseTarget(address, user, password, max_connections, jdbc_class)
 
 
-def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Give rows the declared columns without losing any: long text is cut, too large a number becomes null."""
+def conform(rows: DataFrame, declared: StructType, counts_utf16_units: bool = False) -> DataFrame:
+    """Give rows the declared columns without losing any: long text is cut, too large a number becomes null.
+
+    Lengths are in characters, except in a database that ``counts_utf16_units``, of which an emoji takes two.
+    """
+
+    def cut(name: str, length: int) -> Column:
+        text = F.substring(name, 1, length)
+        if not counts_utf16_units:
+            return text
+        # One mark for each unit, with a dot for the last unit of each character.
+        units = F.regexp_replace(F.regexp_replace(text, r"[\x{0}-\x{FFFF}]", "."), "[^.]", "-.")
+        return F.left(text, F.regexp_count(F.substring(units, 1, length), F.lit("[.]")))
+
     return rows.select(
         [
-            F.substring(column.name, 1, column.dataType.length).alias(column.name)
+            cut(column.name, column.dataType.length).alias(column.name)
             if isinstance(column.dataType, VarcharType)
             else F.col(column.name).try_cast(column.dataType)
             for column in declared
