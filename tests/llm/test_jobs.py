@@ -76,6 +76,19 @@ def test_digests_of_ids_and_token_files(spark, sample_data, tokenizer):
     assert_same_rows(jobs.token_file_index(spark, sample_data(0.001)).collect(), indexed)
 
 
+def test_the_report_of_repeated_passages_counts_bytes_and_runs(spark, tmp_path):
+    first, second = "é" + prose(1, 40), prose(2, 40)
+    rows = [(1, f"<{first}|{second}>"), (2, second + first), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    n_repeated = len(first + second) + 1
+    expected = [
+        (1, n_repeated + 3, n_repeated, 2, sha256("<|>")),
+        (2, n_repeated, n_repeated, 1, sha256("")),
+        (3, 0, 0, 0, sha256("")),
+    ]
+    assert_same_rows(jobs.repeated_passages(spark, str(tmp_path)).collect(), expected)
+
+
 def test_each_stage_of_the_pipeline_drops_what_it_should(spark, tokenizer):
     clean = [(number, prose(number, 300), "aa", "web") for number in range(20)]
     planted = [(30, clean[0][1]), (31, edited(clean[1][1], 100)), (32, "Совсем другой язык. " * 20, None)]
