@@ -69,8 +69,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
 
     id_type = np.min_scalar_type(pc.max(vocabulary.pieces()["id"]).as_py() - _GAP)
     stretches, found = _join_by_position(texts.select("row_key", split_words("text").alias("items")), frequent)
-    gaps = [F.when(F.col("stretch")[at].isNull(), F.array()).otherwise(F.lit([_GAP])) for at in range(len(found))]
-    known = stretches.select("position", "row_key.*", F.concat(*map(F.coalesce, found, gaps)).alias("ids"))
+    lists = [F.coalesce(ids, F.when(word.isNotNull(), F.lit([_GAP])), F.array()) for word, ids in found]
+    known = stretches.select("position", "row_key.*", F.concat(*lists).alias("ids"))
     drafts = map_batches(known, partial(_gather_drafts, id_type=id_type), f"{ROW_KEY}, draft binary")
     completed = drafts.join(fillings, "row_key", "left")
     return map_slices(completed, partial(_fill_gaps, id_type=id_type), "doc_id bigint, ids array<int>", ["draft"])
@@ -87,8 +87,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
     listed = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.array()).alias("items"))
     stretches, found = _join_by_position(listed, pieces)
-    ids = F.array(*[F.when(piece.isNotNull(), F.col("stretch")[place]) for place, piece in enumerate(found)])
-    text = F.when(F.coalesce(*found).isNotNull(), F.concat_ws(" ", *found))
+    ids = F.array(*[F.when(piece.isNotNull(), number) for number, piece in found])
+    parts = [piece for _, piece in found]
+    text = F.when(F.coalesce(*parts).isNotNull(), F.concat_ws(" ", *parts))
     tokens = stretches.select("position", "doc_id", ids.alias("ids"), text.alias("text"))
     return map_batches(tokens, _gather_texts, "doc_id bigint, ids array<int>, decoded string")
 
@@ -103,20 +104,19 @@ def _count_that_fits(table: DataFrame, max_bytes: int) -> float:
     return min((row.lowest for row, total in zip(steps, totals) if total <= max_bytes), default=float("inf"))
 
 
-def _join_by_position(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, list[Column]]:
+def _join_by_position(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, list[tuple[Column, Column]]]:
     """Join each of a row's ``items`` to a broadcast table of a key and a value.
 
-    Every row becomes one or more, each with a ``stretch`` of its items and that stretch's ``position``. The last is
-    padded with nulls. Beside these rows come the columns with the value for each place, null where the table has none.
+    Every row becomes one or more, each with a stretch of its items and that stretch's ``position``. The last is padded
+    with nulls. Beside these rows come each place's columns: its item and its value, null where the table has none.
     """
     places, items = range(_POSITIONS_PER_ROW), F.col("items")
     starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(_POSITIONS_PER_ROW))
-    stretches = F.transform(starts, lambda start: F.array(*[F.get(items, start + place) for place in places]))
-    joined = rows.select("*", F.posexplode(stretches).alias("position", "stretch")).drop("items")
-    for place in places:
-        lookup = table.toDF(f"key_{place}", f"value_{place}")
-        joined = joined.join(lookup, F.col("stretch")[place] == F.col(f"key_{place}"), "left")
-    return joined, [F.col(f"value_{place}") for place in places]
+    joined = rows.select("*", F.posexplode_outer(starts).alias("position", "start"))
+    joined = joined.withColumns({f"key_{at}": F.get(items, F.col("start") + at) for at in places}).drop("items")
+    for at in places:
+        joined = joined.join(table.toDF(f"key_{at}", f"value_{at}"), f"key_{at}", "left")
+    return joined, [(F.col(f"key_{at}"), F.col(f"value_{at}")) for at in places]
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
