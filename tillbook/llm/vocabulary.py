@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import offsets_of
 from tillbook.llm.batches import binary_array, flat_bytes, flat_lists, list_array, strings
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -29,7 +29,7 @@ MARKS = ".,;:!?"
 WORD_BOUNDARY = f"[{SPACES}]|(?=[{MARKS}])(?<=[A-Za-z])"
 
 _PROBE = "It's 12.5 o'clock,  said the Café;\n\tthen... été?! "
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 
 def tokenizer_path(tokenizer_file: str | None = None) -> str:
@@ -59,7 +59,7 @@ class Vocabulary:
         added = vocabulary.tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "x".join(token.content for token in added)
         by_word = vocabulary.encode_words(re.split(WORD_BOUNDARY, probe)).flatten().to_pylist()
-        if by_word != vocabulary.tokenizer.encode(probe, add_special_tokens=False).ids:
+        if by_word != vocabulary._ids_of(probe):
             raise ValueError("This tokenizer keeps white space or merges across words; it cannot go word by word.")
         return vocabulary
 
@@ -78,21 +78,38 @@ class Vocabulary:
 
     def encode_words(self, words: Sequence[str]) -> pa.Array:
         """The list of ids of each word."""
-        ids, counts = [], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain, others = list(compress(words, is_plain)), list(compress(words, ~is_plain))
+        calls = [plain[first : first + _WORDS_PER_CALL] for first in range(0, len(plain), _WORDS_PER_CALL)]
+        encoded = pa.concat_arrays([*map(self._encode_together, calls), self._encode_singly(others)])
+        return encoded.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _encode_together(self, words: Sequence[str]) -> pa.Array:
+        """One text is much faster to encode than many. If as many of its pieces end a word as it has, they part it."""
+        ids = np.array(self._ids_of(" ".join(words)), np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return list_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_singly(words)
+
+    def _encode_singly(self, words: Sequence[str]) -> pa.Array:
+        return pa.array(map(self._ids_of, words), pa.list_(pa.int32()))
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, pieces = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.pieces()
+        ends_word = np.zeros(pc.max(pieces["id"]).as_py() + 1, bool)
+        ends_word[pieces["id"]] = pc.ends_with(pieces["piece"], suffix) if suffix else False
+        return ends_word
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class CachingEncoder:
-    """Encodes whole texts within one process, and remembers the ids of the first ``max_words`` words that recur."""
+    """Encodes whole texts within one process, and remembers the ids of the first ``max_words`` words it meets."""
 
     MAX_WORD_BYTES = 64
 
-    def __init__(self, vocabulary: Vocabulary, max_words: int = 400_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_words: int = 1_000_000) -> None:
         self._vocabulary = vocabulary
         self._max_words = max_words
         self._words = pa.array([], pa.large_binary())
@@ -102,23 +119,24 @@ class CachingEncoder:
         """The ids of texts without nulls, end to end, and the offsets that delimit the texts."""
         words, first_words = _split(texts)
         encoded = words.dictionary_encode()
-        recurs = np.bincount(encoded.indices.to_numpy(), minlength=len(encoded.dictionary)) > 1
-        ids, offsets = flat_lists(self._look_up(encoded.dictionary, recurs).take(encoded.indices))
+        ids, offsets = flat_lists(self._look_up(encoded.dictionary).take(encoded.indices))
         return ids, offsets[first_words]
 
-    def _look_up(self, words: pa.Array, recurs: np.ndarray) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new_words = words.filter(is_new)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # The remembered words are looked for among the given ones, because it is the smaller side that gets hashed.
+        found_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found_at.drop_null()] = pc.indices_nonzero(found_at.is_valid())
+        new_words = words.filter(places < 0)
         new_ids = self._vocabulary.encode_words(strings(new_words))
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        found = pa.concat_arrays([self._ids, new_ids]).take(places)
-
-        worthwhile = recurs[is_new] & (pc.binary_length(new_words).to_numpy() <= self.MAX_WORD_BYTES)
-        admitted = np.flatnonzero(worthwhile)[: self._max_words - len(self._words)]
-        self._words = pa.concat_arrays([self._words, new_words.take(admitted)])
-        self._ids = pa.concat_arrays([self._ids, new_ids.take(admitted)])
-        return found
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, new_ids]).take(places)
+
+        short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= self.MAX_WORD_BYTES)
+        if len(admitted := short[: self._max_words - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, new_words.take(admitted)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(admitted)])
+        return ids
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
