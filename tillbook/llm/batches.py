@@ -1,6 +1,8 @@
 """Running numpy code over the Arrow batches of a DataFrame, in slices of bounded size."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -40,7 +42,12 @@ def map_batches(
     """Like ``mapInArrow``, for a function that yields plain columns. They are given the types of the schema."""
     ship_library(rows.sparkSession)
     target = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, target) for columns in function(batches)), schema)
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, target) for columns in function(batches))
+        return_free_memory()
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_slices(
@@ -128,6 +135,13 @@ def strings(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values.cast(pa.large_binary()).to_pylist()]
 
 
+def return_free_memory() -> None:
+    """Hand freed memory back to the system. A long-lived process would otherwise stay as large as it has ever been."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, also where it is not installed there."""
     with _SUPPLYING:

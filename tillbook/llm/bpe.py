@@ -67,7 +67,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     )
     release(table)
 
-    id_type = np.min_scalar_type(pc.max(vocabulary.pieces()["id"]).as_py() - _GAP)
+    id_type = np.min_scalar_type(pc.max(vocabulary.pieces["id"]).as_py() - _GAP)
     stretches, found = _join_by_position(texts.select("row_key", split_words("text").alias("items")), frequent)
     lists = [F.coalesce(ids, F.when(word.isNotNull(), F.lit([_GAP])), F.array()) for word, ids in found]
     known = stretches.select("position", "row_key.*", F.concat(*lists).alias("ids"))
@@ -82,9 +82,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Returns ``doc_id``, ``ids`` and ``decoded``, one row per input row. A tokenizer without a decoder of its own, the
     only kind accepted, puts one space between pieces. Null and unknown ids are left out, and a null list is empty.
     """
-    if vocabulary.tokenizer.decoder is not None:
+    if vocabulary.has_decoder:
         raise ValueError("This tokenizer has a decoder of its own, which a join of ids to pieces does not reproduce.")
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
+    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces))
     listed = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.array()).alias("items"))
     stretches, found = _join_by_position(listed, pieces)
     ids = F.array(*[F.when(piece.isNotNull(), number) for number, piece in found])

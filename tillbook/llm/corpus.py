@@ -57,12 +57,17 @@ def balanced_sample(rows: DataFrame, label: str, key: Column, max_rows: int) ->
     return rows.withColumns({"weight": weight, "draw": draw_of(key) * weight}).where(F.col("draw") < 1)
 
 
-def collect_sample(drawn: DataFrame, max_rows: int) -> pa.Table:
-    """Fetch the rows with the ``max_rows`` lowest values of ``draw``, in that order, to fit a model on."""
-    stored = store(drawn)
+def lowest_draws(stored: DataFrame, max_rows: int) -> DataFrame:
+    """The rows of a stored table with the ``max_rows`` lowest values of ``draw``. This makes a sample's bound firm."""
     last_draw = stored.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     lowest = stored.where(F.col("draw") <= F.lit(last_draw))
-    sample = (lowest if lowest.count() <= max_rows else lowest.orderBy("draw").limit(max_rows)).toArrow()
+    return lowest if lowest.count() <= max_rows else lowest.orderBy("draw").limit(max_rows)
+
+
+def collect_sample(drawn: DataFrame, max_rows: int) -> pa.Table:
+    """Fetch the :func:`lowest_draws` in ascending order, to fit a model on."""
+    stored = store(drawn)
+    sample = lowest_draws(stored, max_rows).toArrow()
     release(stored)
     return sample.sort_by("draw")
 

@@ -12,14 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import owners_of, run_starts
 from tillbook.llm.batches import SLICE_BYTES, Columns, flat_lists, list_array, map_batches, map_slices, slices, strings
-from tillbook.llm.corpus import ROW_KEY, balanced_sample, collect_sample, row_key, store, whole_text, without_keys
+from tillbook.llm.corpus import ROW_KEY, balanced_sample, lowest_draws, row_key, store, whole_text, without_keys
 from tillbook.llm.words import SEPARATOR, fold, letters
+from tillbook.sources.workspace import release
 
 UNDETERMINED = "und"
 MAX_SAMPLE = 4_000
@@ -100,7 +100,7 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, max_samp
     """Learn from the rows of ``doc_id``, ``text`` and ``lang`` whose language is not null and whose text has a letter.
 
     Document frequencies are counted over all of them. The centroids are fitted on at most ``max_sample`` whole texts,
-    shared equally among the languages; only their n-gram counts leave the executors.
+    shared equally among the languages.
     """
     rows = labelled.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string")).dropna(subset="lang")
     has_letter = F.col("text").rlike(r"\p{L}")
@@ -113,16 +113,14 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, max_samp
 
     drawn = balanced_sample(rows, "lang", row_key(), max_sample).where(has_letter)
     counted = map_slices(drawn, count_grams, "draw double, lang string, features array<int>, counts array<int>")
-    sample = collect_sample(counted, max_sample)
+    drawn_counts = store(counted)
+    sample = lowest_draws(drawn_counts, max_sample)
 
     # A few mislabelled texts would get a centroid of their own, in the middle of the language that they are really in.
-    coarse = _clustered(sample, idf, 1)
-    if not coarse.languages:
-        return coarse
-    grams, labels = GramCounts.stored_in(sample), np.array(sample["lang"].to_pylist())
-    nearest = grams.cosines(grams.unit_weights(idf), coarse.centroids).argmax(1)
-    is_credible = np.array(coarse.languages)[nearest] == labels
-    return _clustered(sample.filter(is_credible | ~np.isin(labels, labels[is_credible])), idf, centroids_per_language)
+    coarse = _clustered(sample, LanguageModel(idf, np.zeros((_N_FEATURES, 0), np.float32), []), 1)
+    model = _clustered(sample, coarse, centroids_per_language)
+    release(drawn_counts)
+    return model
 
 
 def identify_languages(
@@ -178,13 +176,27 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
 
-def _clustered(sample: pa.Table, idf: np.ndarray, centroids_per_language: int) -> LanguageModel:
-    centroids, languages = [np.zeros((_N_FEATURES, 0), np.float32)], []
-    for language in sorted(sample["lang"].unique().to_pylist()):
-        own = GramCounts.stored_in(sample.filter(pc.field("lang") == language))
-        centroids.append(_spherical_k_means(own, idf, centroids_per_language))
-        languages += [language] * centroids[-1].shape[1]
-    return LanguageModel(idf, np.ascontiguousarray(np.hstack(centroids)), languages)
+def _clustered(sample: DataFrame, earlier: LanguageModel, centroids_per_language: int) -> LanguageModel:
+    """Fit each language's centroids in a task of its own, on the texts that an earlier model finds in that language.
+
+    If it finds none there, all the texts with the label are used.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(earlier)
+
+    def cluster(own: pa.Table) -> pa.Table:
+        own = own.sort_by("draw")
+        language, model, grams = own["lang"][0].as_py(), shared.value, GramCounts.stored_in(own)
+        if model.languages:
+            nearest = grams.cosines(grams.unit_weights(model.idf), model.centroids).argmax(1)
+            is_credible = np.array(model.languages, object)[nearest] == language
+            grams = GramCounts.stored_in(own.filter(is_credible)) if is_credible.any() else grams
+        centroids = _spherical_k_means(grams, model.idf, centroids_per_language).T
+        return pa.table({"lang": [language], "centroids": [centroids.tobytes()]})
+
+    fitted = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
+    blocks = {row.lang: np.frombuffer(row.centroids, np.float32).reshape(-1, _N_FEATURES) for row in fitted}
+    centroids = np.vstack([np.zeros((0, _N_FEATURES), np.float32), *blocks.values()]).T.copy()
+    return LanguageModel(earlier.idf, centroids, [language for language, block in blocks.items() for _ in block])
 
 
 def _spherical_k_means(grams: GramCounts, idf: np.ndarray, k: int) -> np.ndarray:

@@ -5,9 +5,11 @@ end-of-word suffix do. A text's ids are then the ids of its words, one after ano
 encoded only once.
 """
 
+import json
 import os
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import compress
 from pathlib import Path
@@ -29,6 +31,7 @@ MARKS = ".,;:!?"
 WORD_BOUNDARY = f"[{SPACES}]|(?=[{MARKS}])(?<=[A-Za-z])"
 
 _PROBE = "It's 12.5 o'clock,  said the Café;\n\tthen... été?! "
+_REFUSAL = "This tokenizer keeps white space or merges across words; it cannot go word by word."
 _WORDS_PER_CALL = 256
 
 
@@ -43,39 +46,43 @@ def split_words(text: str) -> Column:
     return F.split(spaced, " ")
 
 
+@dataclass
 class Vocabulary:
-    """Carries the tokenizer's definition with it, so that executors need no access to its file."""
+    """A tokenizer's definition, so that executors need no access to its file, and every ``id`` with its ``piece``.
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    The tokenizer itself takes thirty times the memory of its definition. It is built only where words are encoded.
+    """
+
+    definition: str = field(repr=False)
+    pieces: pa.Table
+    has_decoder: bool
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, (self._definition,)
+        return Vocabulary, (self.definition, self.pieces, self.has_decoder)
 
     @classmethod
     def load(cls, tokenizer_file: str | None = None) -> "Vocabulary":
-        """Read a tokenizer's JSON file, and refuse a tokenizer that gives other ids word by word than at once."""
-        vocabulary = cls(Path(tokenizer_path(tokenizer_file)).read_text(encoding="utf-8"))
-        added = vocabulary.tokenizer.get_added_tokens_decoder().values()
-        probe = _PROBE + "x".join(token.content for token in added)
-        by_word = vocabulary.encode_words(re.split(WORD_BOUNDARY, probe)).flatten().to_pylist()
-        if by_word != vocabulary._ids_of(probe):
-            raise ValueError("This tokenizer keeps white space or merges across words; it cannot go word by word.")
-        return vocabulary
+        """Read a tokenizer's JSON file, and refuse one that does not mark the ends of words."""
+        definition = Path(tokenizer_path(tokenizer_file)).read_text(encoding="utf-8")
+        parts = json.loads(definition)
+        if not parts["model"].get("end_of_word_suffix"):
+            raise ValueError(_REFUSAL)
+        ids = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
+        pieces = pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+        return cls(definition, pieces, parts["decoder"] is not None)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The tokenizer, without truncation and padding."""
-        tokenizer = Tokenizer.from_str(self._definition)
+        """The tokenizer, without truncation and padding. It must give the same ids word by word as at once."""
+        tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        probe = _PROBE + "x".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        by_word = tokenizer.encode(re.split(WORD_BOUNDARY, probe), is_pretokenized=True, add_special_tokens=False)
+        if by_word.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError(_REFUSAL)
         return tokenizer
 
-    def pieces(self) -> pa.Table:
-        """Every ``id`` with its ``piece``, special tokens included."""
-        ids = self.tokenizer.get_vocab(with_added_tokens=True)
-        return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
-
     def encode_words(self, words: Sequence[str]) -> pa.Array:
         """The list of ids of each word."""
         is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
@@ -95,9 +102,8 @@ class Vocabulary:
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
-        suffix, pieces = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.pieces()
-        ends_word = np.zeros(pc.max(pieces["id"]).as_py() + 1, bool)
-        ends_word[pieces["id"]] = pc.ends_with(pieces["piece"], suffix) if suffix else False
+        ends_word = np.zeros(pc.max(self.pieces["id"]).as_py() + 1, bool)
+        ends_word[self.pieces["id"]] = pc.ends_with(self.pieces["piece"], self.tokenizer.model.end_of_word_suffix)
         return ends_word
 
     def _ids_of(self, text: str) -> list[int]:
