@@ -36,14 +36,26 @@ def ids_of(tokenizer, text) -> tuple[int, ...]:
     return tuple(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 20_000, 1 << 25], ids=["all rare", "some rare", "none rare"])
-def test_the_word_table_encodes_and_decodes_as_the_library_does(spark, vocabulary, tokenizer, max_broadcast_bytes):
-    found = bpe.decode(bpe.encode(documents(spark, ROWS), vocabulary, max_broadcast_bytes), vocabulary).collect()
+@pytest.mark.parametrize(
+    "limits",
+    [(0, 1), (20_000, 1), (1 << 25, 1), (1 << 25, bpe.SAMPLE_SHARE)],
+    ids=["all rare", "some rare", "none rare", "missed by the sample"],
+)
+def test_the_word_table_encodes_and_decodes_as_the_library_does(spark, vocabulary, tokenizer, limits):
+    found = bpe.decode(bpe.encode(documents(spark, ROWS), vocabulary, *limits), vocabulary).collect()
     encoded = [(row[0], ids_of(tokenizer, row[1])) for row in ROWS]
     expected = Counter((doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded)
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in found) == expected
 
 
+def test_rare_words_of_repeated_rows_count_once_across_batches(spark, configure, vocabulary, tokenizer):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "300"})
+    rows = [(1, prose(1, 30))] * 5 + [(None, prose(1, 30))] * 3 + [(1, prose(2, 30))]
+    found = bpe.encode(documents(spark, rows), vocabulary, sample_share=0).collect()
+    expected = Counter((doc_id, ids_of(tokenizer, text)) for doc_id, text in rows)
+    assert Counter((row.doc_id, tuple(row.ids)) for row in found) == expected
+
+
 def test_null_and_unknown_ids_are_not_decoded(spark, vocabulary):
     encoded = spark.createDataFrame(pa.table({"doc_id": [1, 2, 3], "ids": [[0, None, 10**6, 2], None, [-5]]}))
     assert sorted(bpe.decode(encoded, vocabulary).collect()) == [(1, [0, 2], "! #"), (2, [], ""), (3, [], "")]

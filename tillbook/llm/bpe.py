@@ -2,12 +2,14 @@
 
 Spark splits the texts into words, each distinct word is encoded once, and its ids are joined back by position. The
 table grows with the corpus, so it is joined in two parts. The most frequent words, up to a fixed size, are broadcast;
-they are nearly all of the text and all of its hot keys. Only the occurrences of the other words are shuffled.
+they are nearly all of the text and all of its hot keys. Only the occurrences of the other words are shuffled. A sample
+tells which words are frequent. It decides only through which of the two joins a word gets its ids.
 
 A broadcast join leaves the rows of a document together and in order, so they are gathered again without a shuffle.
 """
 
 from collections.abc import Iterator
+from copy import copy
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -18,13 +20,24 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import offsets_of, ranges
-from tillbook.llm.batches import Columns, flat_lists, list_array, map_batches, map_slices, strings, whole_groups
-from tillbook.llm.corpus import ROW_KEY, keyed_texts, store
+from tillbook.llm.arrays import offsets_of, ranges, run_starts
+from tillbook.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    flat_lists,
+    list_array,
+    map_batches,
+    map_slices,
+    slices,
+    strings,
+    whole_groups,
+)
+from tillbook.llm.corpus import store, whole_text
 from tillbook.llm.vocabulary import Vocabulary, split_words
 from tillbook.sources.workspace import release
 
 MAX_BROADCAST_BYTES = 48 * 1024 * 1024
+SAMPLE_SHARE = 1 / 8
 
 # What a row of a broadcast table takes in memory apart from its word and ids.
 _ROW_OVERHEAD = 80
@@ -33,47 +46,51 @@ _GAP = -1
 # Passing a row to Python costs far more than a lookup, so a row holds several neighbouring positions.
 _POSITIONS_PER_ROW = 12
 _ROWS_PER_GATHER = 10_000
+# Tells documents apart. Spark sorts by plain numbers far faster than by a struct, and unlike ids they are never null.
+_KEY = ["text_hash", "id_hash"]
+_KEY_SCHEMA = "text_hash bigint, id_hash bigint"
 
 
-def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ``ids``."""
-    shared = words.sparkSession.sparkContext.broadcast(vocabulary)
+def word_table(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``ids`` to a table of each distinct ``word`` and its ``count``."""
+    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode_words(batch: pa.RecordBatch) -> Columns:
-        return batch["word"], batch["count"], shared.value.encode_words(strings(batch["word"]))
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The task's own copy takes the tokenizer with it when it goes. A broadcast value stays in the worker.
+        own = copy(shared.value)
+        for batch in slices(batches, ["word"], SLICE_BYTES):
+            yield batch["word"], batch["count"], own.encode_words(strings(batch["word"]))
 
-    counts = words.groupBy("word").count()
-    return map_slices(counts, encode_words, "word string, count bigint, ids array<int>", sized_by=["word"])
+    return map_batches(counts, encode_words, "word string, count bigint, ids array<int>")
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    sample_share: float = SAMPLE_SHARE,
+) -> DataFrame:
     """The ``ids`` that the tokenizer gives each whole ``text`` without adding special tokens, beside its ``doc_id``.
 
+    The words that are most frequent in a ``sample_share`` of the rows are broadcast, up to ``max_broadcast_bytes``.
+    Neither setting changes the result.
+
     There is one row per input row, also for repeated rows and null ids. A null or empty text has no ids. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    texts = keyed_texts(documents)
-    words = texts.select("row_key", F.posexplode(split_words("text")).alias("position", "word"))
-    table = store(word_table(words, vocabulary))
-    is_frequent = F.col("count") >= _count_that_fits(table, max_broadcast_bytes)
-    frequent = F.broadcast(store(table.where(is_frequent).select("word", "ids")))
-
-    filling = F.struct("position", F.array_append("ids", _GAP).alias("ids"))
-    fillings = store(
-        words.join(frequent, "word", "left_anti")
-        .join(table.where(~is_frequent).hint("merge"), "word")
-        .groupBy("row_key")
-        .agg(F.flatten(F.sort_array(F.collect_set(filling))["ids"]).alias("fillings"))
-    )
-    release(table)
-
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "id_hash": F.xxhash64("doc_id")})
     id_type = np.min_scalar_type(pc.max(vocabulary.pieces["id"]).as_py() - _GAP)
-    stretches, found = _join_by_position(texts.select("row_key", split_words("text").alias("items")), frequent)
+    frequent = F.broadcast(_frequent_words(texts.sample(float(sample_share), seed=0), vocabulary, max_broadcast_bytes))
+    fillings = _fillings(texts, frequent, vocabulary, id_type)
+
+    stretches, found = _join_by_position(texts.select("doc_id", *_KEY, split_words("text").alias("items")), frequent)
     lists = [F.coalesce(ids, F.when(word.isNotNull(), F.lit([_GAP])), F.array()) for word, ids in found]
-    known = stretches.select("position", "row_key.*", F.concat(*lists).alias("ids"))
-    drafts = map_batches(known, partial(_gather_drafts, id_type=id_type), f"{ROW_KEY}, draft binary")
-    completed = drafts.join(fillings, "row_key", "left")
-    return map_slices(completed, partial(_fill_gaps, id_type=id_type), "doc_id bigint, ids array<int>", ["draft"])
+    known = stretches.select("position", "doc_id", *_KEY, F.concat(*lists).alias("ids"))
+    drafts = map_batches(known, partial(_gather_drafts, id_type=id_type), f"doc_id bigint, {_KEY_SCHEMA}, draft binary")
+    completed = drafts.join(fillings.hint("merge"), _KEY, "left").drop(*_KEY)
+    fill_gaps = partial(_fill_gaps, id_type=id_type)
+    return map_slices(completed, fill_gaps, "doc_id bigint, ids array<int>", sized_by=["draft", "filling"])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,10 +111,33 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(tokens, _gather_texts, "doc_id bigint, ids array<int>, decoded string")
 
 
-def _count_that_fits(table: DataFrame, max_bytes: int) -> float:
+def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> DataFrame:
+    """The stored word table of the texts' most frequent words, measured to take at most ``max_bytes``."""
+    counts = store(texts.select(F.explode(split_words("text")).alias("word")).groupBy("word").count())
+    word_bytes = _ROW_OVERHEAD + 2 * F.octet_length("word").cast("bigint")
+    likely = counts.where(F.col("count") >= _count_that_fits(counts, word_bytes, max_bytes))
+    encoded = store(word_table(likely, vocabulary))
+    lowest = _count_that_fits(encoded, word_bytes + 4 * F.size("ids").cast("bigint"), max_bytes)
+    frequent = store(encoded.where(F.col("count") >= lowest).drop("count"))
+    release(counts, encoded)
+    return frequent
+
+
+def _fillings(texts: DataFrame, frequent: DataFrame, vocabulary: Vocabulary, id_type: np.dtype) -> DataFrame:
+    """For each document with words that are not frequent, the ids of these in order, as its stored ``filling``."""
+    words = texts.select(*_KEY, F.posexplode(split_words("text")).alias("position", "word"))
+    rare = store(words.join(frequent, "word", "left_anti"))
+    table = store(word_table(rare.groupBy("word").count(), vocabulary))
+    found = rare.join(table.hint("merge"), "word").select(*_KEY, "position", F.array_append("ids", _GAP).alias("ids"))
+    ordered = found.repartition(*_KEY).sortWithinPartitions(*_KEY, "position")
+    fillings = store(map_batches(ordered, partial(_gather_fillings, id_type=id_type), f"{_KEY_SCHEMA}, filling binary"))
+    release(rare, table)
+    return fillings
+
+
+def _count_that_fits(table: DataFrame, row_bytes: Column, max_bytes: int) -> float:
     """The lowest count, in steps of a tenth, from which on all words together measure at most ``max_bytes``."""
     step = F.floor(F.log(1.1, "count")).alias("step")
-    row_bytes = _ROW_OVERHEAD + 2 * F.octet_length("word").cast("bigint") + 4 * F.size("ids").cast("bigint")
     steps = table.groupBy(step).agg(F.min("count").alias("lowest"), F.sum(row_bytes).alias("n_bytes")).collect()
     steps.sort(key=lambda row: -row.step)
     totals = accumulate(row.n_bytes for row in steps)
@@ -133,26 +173,48 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _gather_drafts(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Columns]:
-    """Each document's ids, gaps included. They are compressed, because they are about to be shuffled."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    """Each document's ids, gaps included."""
     for batch, bounds in _documents(batches):
-        ids, offsets = flat_lists(batch["ids"])
-        narrow = (ids - _GAP).astype(id_type)
-        drafts = [compressor.compress(narrow[first:end].tobytes()) for first, end in pairwise(offsets[bounds].tolist())]
-        yield batch.select(["doc_id", "text_hash"]).take(bounds[:-1]).to_struct_array(), drafts
+        yield *batch.select(["doc_id", *_KEY]).take(bounds[:-1]).columns, _packed(batch["ids"], bounds, id_type)
+
+
+def _gather_fillings(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Columns]:
+    """The ids of each document's rare words. Repeated rows bring the same positions again, which count once."""
+
+    def first_rows(batch: pa.RecordBatch, *more_keys: str) -> np.ndarray:
+        return run_starts(*(batch[name].to_numpy() for name in (*_KEY, *more_keys)))
+
+    def without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(first_rows(batch, "position"))
+
+    for batch in map(without_repeats, whole_groups(map(without_repeats, batches), first_rows, _ROWS_PER_GATHER)):
+        bounds = np.append(first_rows(batch), len(batch))
+        yield *batch.select(_KEY).take(bounds[:-1]).columns, _packed(batch["ids"], bounds, id_type)
+
+
+def _packed(lists: pa.Array, bounds: np.ndarray, id_type: np.dtype) -> list[bytes]:
+    """The ids between each two bounds, narrowed and compressed, because they are about to be shuffled."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    ids, offsets = flat_lists(lists)
+    narrow = (ids - _GAP).astype(id_type)
+    return [compressor.compress(narrow[first:end].tobytes()) for first, end in pairwise(offsets[bounds].tolist())]
+
+
+def _unpacked(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of packed values, end to end, and the offsets that delimit the values."""
+    contents = list(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
+    ids = np.frombuffer(b"".join(contents), id_type).astype(np.int32) + _GAP
+    return ids, offsets_of([len(content) // id_type.itemsize for content in contents])
 
 
 def _fill_gaps(batch: pa.RecordBatch, id_type: np.dtype) -> Columns:
-    decompressor = zstandard.ZstdDecompressor()
-    drafts = [decompressor.decompress(draft) for draft in batch["draft"].to_pylist()]
-    known = np.frombuffer(b"".join(drafts), id_type).astype(np.int32) + _GAP
-    fillings, _ = flat_lists(batch["fillings"])
+    known, bounds = _unpacked(batch["draft"], id_type)
+    fillings, _ = _unpacked(batch["filling"].drop_null(), id_type)
     widths = np.ones(len(known), np.int64)
     widths[known == _GAP] = np.diff(np.flatnonzero(fillings == _GAP), prepend=-1) - 1
     ids = np.repeat(known, widths)
     ids[ids == _GAP] = fillings[fillings != _GAP]
-    bounds = offsets_of([len(draft) // id_type.itemsize for draft in drafts])
-    return batch["row_key"].field("doc_id"), list_array(ids, offsets_of(widths)[bounds])
+    return batch["doc_id"], list_array(ids, offsets_of(widths)[bounds])
 
 
 def _gather_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
