@@ -24,6 +24,8 @@ from tillbook.llm.arrays import offsets_of, ranges, run_starts
 from tillbook.llm.batches import (
     SLICE_BYTES,
     Columns,
+    binary_array,
+    flat_bytes,
     flat_lists,
     list_array,
     map_batches,
@@ -52,16 +54,22 @@ _KEY_SCHEMA = "text_hash bigint, id_hash bigint"
 
 
 def word_table(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``ids`` to a table of each distinct ``word`` and its ``count``."""
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    """Add the ``codes`` to a table of each distinct ``word`` and its ``count``.
+
+    Codes are the word's ids plus one, end to end in the narrowest unsigned type. Spark moves and concatenates such
+    bytes far more cheaply than lists.
+    """
+    shared, code_type = counts.sparkSession.sparkContext.broadcast(vocabulary), _code_type(vocabulary)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # The task's own copy takes the tokenizer with it when it goes. A broadcast value stays in the worker.
         own = copy(shared.value)
         for batch in slices(batches, ["word"], SLICE_BYTES):
-            yield batch["word"], batch["count"], own.encode_words(strings(batch["word"]))
+            ids, offsets = flat_lists(own.encode_words(strings(batch["word"])))
+            codes = binary_array((ids - _GAP).astype(code_type), offsets * code_type.itemsize)
+            yield batch["word"], batch["count"], codes
 
-    return map_batches(counts, encode_words, "word string, count bigint, ids array<int>")
+    return map_batches(counts, encode_words, "word string, count bigint, codes binary")
 
 
 def encode(
@@ -80,16 +88,15 @@ def encode(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "id_hash": F.xxhash64("doc_id")})
-    id_type = np.min_scalar_type(pc.max(vocabulary.pieces["id"]).as_py() - _GAP)
     frequent = F.broadcast(_frequent_words(texts.sample(float(sample_share), seed=0), vocabulary, max_broadcast_bytes))
-    fillings = _fillings(texts, frequent, vocabulary, id_type)
+    fillings = _fillings(texts, frequent, vocabulary)
 
     stretches, found = _join_by_position(texts.select("doc_id", *_KEY, split_words("text").alias("items")), frequent)
-    lists = [F.coalesce(ids, F.when(word.isNotNull(), F.lit([_GAP])), F.array()) for word, ids in found]
-    known = stretches.select("position", "doc_id", *_KEY, F.concat(*lists).alias("ids"))
-    drafts = map_batches(known, partial(_gather_drafts, id_type=id_type), f"doc_id bigint, {_KEY_SCHEMA}, draft binary")
+    parts = [F.coalesce(codes, F.when(word.isNotNull(), _gap_code(vocabulary)), F.lit(b"")) for word, codes in found]
+    known = stretches.select("position", "doc_id", *_KEY, F.concat(*parts).alias("codes"))
+    drafts = map_batches(known, _gather_drafts, f"doc_id bigint, {_KEY_SCHEMA}, draft binary")
     completed = drafts.join(fillings.hint("merge"), _KEY, "left").drop(*_KEY)
-    fill_gaps = partial(_fill_gaps, id_type=id_type)
+    fill_gaps = partial(_fill_gaps, code_type=_code_type(vocabulary))
     return map_slices(completed, fill_gaps, "doc_id bigint, ids array<int>", sized_by=["draft", "filling"])
 
 
@@ -111,27 +118,38 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(tokens, _gather_texts, "doc_id bigint, ids array<int>, decoded string")
 
 
+def _code_type(vocabulary: Vocabulary) -> np.dtype:
+    return np.min_scalar_type(pc.max(vocabulary.pieces["id"]).as_py() - _GAP)
+
+
+def _gap_code(vocabulary: Vocabulary) -> Column:
+    return F.lit(bytes(_code_type(vocabulary).itemsize))
+
+
 def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> DataFrame:
     """The stored word table of the texts' most frequent words, measured to take at most ``max_bytes``."""
     counts = store(texts.select(F.explode(split_words("text")).alias("word")).groupBy("word").count())
     word_bytes = _ROW_OVERHEAD + 2 * F.octet_length("word").cast("bigint")
     likely = counts.where(F.col("count") >= _count_that_fits(counts, word_bytes, max_bytes))
     encoded = store(word_table(likely, vocabulary))
-    lowest = _count_that_fits(encoded, word_bytes + 4 * F.size("ids").cast("bigint"), max_bytes)
+    lowest = _count_that_fits(encoded, word_bytes + F.octet_length("codes"), max_bytes)
     frequent = store(encoded.where(F.col("count") >= lowest).drop("count"))
     release(counts, encoded)
     return frequent
 
 
-def _fillings(texts: DataFrame, frequent: DataFrame, vocabulary: Vocabulary, id_type: np.dtype) -> DataFrame:
-    """For each document with words that are not frequent, the ids of these in order, as its stored ``filling``."""
+def _fillings(texts: DataFrame, frequent: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each document with words that are not frequent, their codes in order, as its stored ``filling``."""
     words = texts.select(*_KEY, F.posexplode(split_words("text")).alias("position", "word"))
     rare = store(words.join(frequent, "word", "left_anti"))
     table = store(word_table(rare.groupBy("word").count(), vocabulary))
-    found = rare.join(table.hint("merge"), "word").select(*_KEY, "position", F.array_append("ids", _GAP).alias("ids"))
-    ordered = found.repartition(*_KEY).sortWithinPartitions(*_KEY, "position")
-    fillings = store(map_batches(ordered, partial(_gather_fillings, id_type=id_type), f"{_KEY_SCHEMA}, filling binary"))
+    ended = F.concat("codes", _gap_code(vocabulary)).alias("codes")
+    # Storing this frees the join's shuffle files before those of the regrouping are written.
+    found = store(rare.join(table.hint("merge"), "word").select(*_KEY, "position", ended))
     release(rare, table)
+    ordered = found.repartition(*_KEY).sortWithinPartitions(*_KEY, "position")
+    fillings = store(map_batches(ordered, _gather_fillings, f"{_KEY_SCHEMA}, filling binary"))
+    release(found)
     return fillings
 
 
@@ -172,14 +190,14 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         yield batch, bounds
 
 
-def _gather_drafts(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Columns]:
-    """Each document's ids, gaps included."""
+def _gather_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each document's codes, gaps included."""
     for batch, bounds in _documents(batches):
-        yield *batch.select(["doc_id", *_KEY]).take(bounds[:-1]).columns, _packed(batch["ids"], bounds, id_type)
+        yield *batch.select(["doc_id", *_KEY]).take(bounds[:-1]).columns, _packed(batch["codes"], bounds)
 
 
-def _gather_fillings(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Columns]:
-    """The ids of each document's rare words. Repeated rows bring the same positions again, which count once."""
+def _gather_fillings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The codes of each document's rare words. Repeated rows bring the same positions again, which count once."""
 
     def first_rows(batch: pa.RecordBatch, *more_keys: str) -> np.ndarray:
         return run_starts(*(batch[name].to_numpy() for name in (*_KEY, *more_keys)))
@@ -189,27 +207,26 @@ def _gather_fillings(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> It
 
     for batch in map(without_repeats, whole_groups(map(without_repeats, batches), first_rows, _ROWS_PER_GATHER)):
         bounds = np.append(first_rows(batch), len(batch))
-        yield *batch.select(_KEY).take(bounds[:-1]).columns, _packed(batch["ids"], bounds, id_type)
+        yield *batch.select(_KEY).take(bounds[:-1]).columns, _packed(batch["codes"], bounds)
 
 
-def _packed(lists: pa.Array, bounds: np.ndarray, id_type: np.dtype) -> list[bytes]:
-    """The ids between each two bounds, narrowed and compressed, because they are about to be shuffled."""
+def _packed(codes: pa.Array, bounds: np.ndarray) -> list[bytes]:
+    """The codes between each two bounds. They are compressed, because they are about to be shuffled."""
     compressor = zstandard.ZstdCompressor(level=1)
-    ids, offsets = flat_lists(lists)
-    narrow = (ids - _GAP).astype(id_type)
-    return [compressor.compress(narrow[first:end].tobytes()) for first, end in pairwise(offsets[bounds].tolist())]
+    data, offsets = flat_bytes(codes)
+    return [compressor.compress(data[first:end].tobytes()) for first, end in pairwise(offsets[bounds].tolist())]
 
 
-def _unpacked(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(packed: pa.Array, code_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of packed values, end to end, and the offsets that delimit the values."""
     contents = list(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
-    ids = np.frombuffer(b"".join(contents), id_type).astype(np.int32) + _GAP
-    return ids, offsets_of([len(content) // id_type.itemsize for content in contents])
+    ids = np.frombuffer(b"".join(contents), code_type).astype(np.int32) + _GAP
+    return ids, offsets_of([len(content) // code_type.itemsize for content in contents])
 
 
-def _fill_gaps(batch: pa.RecordBatch, id_type: np.dtype) -> Columns:
-    known, bounds = _unpacked(batch["draft"], id_type)
-    fillings, _ = _unpacked(batch["filling"].drop_null(), id_type)
+def _fill_gaps(batch: pa.RecordBatch, code_type: np.dtype) -> Columns:
+    known, bounds = _unpacked(batch["draft"], code_type)
+    fillings, _ = _unpacked(batch["filling"].drop_null(), code_type)
     widths = np.ones(len(known), np.int64)
     widths[known == _GAP] = np.diff(np.flatnonzero(fillings == _GAP), prepend=-1) - 1
     ids = np.repeat(known, widths)
