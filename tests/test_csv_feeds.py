@@ -1,6 +1,8 @@
 """Writing and reading CSV feeds. All damaged lines and values in here are made up for the tests."""
 
 import csv
+import gzip
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +14,9 @@ from tests.shop import day
 from tillbook import cli, plans
 from tillbook.plans.analytics import OUTLIERS
 from tillbook.plans.exports import export_feeds
+from tillbook.sources import csv_feeds
 from tillbook.sources.csv_feeds import FeedError, as_declared, infer_feed, read_delivered, read_exported, write_feed
-from tillbook.sources.tables import FEED_TABLES, feed_header, feed_schema
+from tillbook.sources.tables import FEED_TABLES, feed_header, feed_schema, read_table
 
 # Store names that are made up to be hard to write as CSV.
 HARD_TEXTS = ["a,b", '"', 'de 12"', "a\nb", "a\r\nb", "a\rb", "end\r", " padded ", "back\\", '\\"', "#1", "Málaga 🌿"]
@@ -165,3 +168,55 @@ def test_uploads_land_byte_for_byte_and_replace_the_last(spark, shop, awkward_da
     assert "" in landed and sorted(filter(None, landed)) == sorted(filter(None, bodies))
     skipped = spark.read.parquet(f"{output}/results/skipped_files").select("feed", "first_line")
     assert_same_rows(skipped.collect(), [("orders", "other,header"), ("orders", "x")])
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_many_uploads_land_in_subfolders_and_share_tasks(spark, configure, shop, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(csv_feeds, "FILES_PER_FOLDER", 50, raising=False)
+    monkeypatch.setattr(csv_feeds, "FOLDERS_PER_BATCH", 3, raising=False)
+    # Left to itself, Spark would give each file a task.
+    configure({"spark.sql.files.maxPartitionBytes": "4m", "fs.viewfs.mounttable.lake.link./in": tmp_path.as_uri()})
+    bodies = [text_of([HEADER, order]) for order in ORDERS[1:]]
+    bodies += [f"{HEADER}\n{ORDERS[0]}", text_of(["id", HEADER, "7"])]
+    for body in bodies * 2:
+        shop.upload("orders", body)
+    raw = f"{tmp_path}/raw data" if is_mounted else "viewfs://lake/in/raw data"
+    csv_feeds.land_uploads(read_table(spark, shop.save(), "feed_files"), raw, "orders")
+
+    landed = [path for path in (tmp_path / "raw data").rglob("[!._]*.txt") if path.stat().st_size]
+    assert sorted(path.read_bytes().decode() for path in landed) == sorted(bodies)
+    assert max(Counter(path.parent for path in landed).values()) < 100
+    assert any((tmp_path / "raw data").glob("orders.csv/*/.*.crc")) != is_mounted
+
+    delivered = read_delivered(spark, raw, "orders")
+    assert_same_rows(delivered.rows.collect(), [(number, 5, 3, day(0), "card") for number in range(200)])
+    assert_same_rows(delivered.files.drop("file").collect(), [(HEADER, True)] * 200 + [("id", False)])
+    # Nine subfolders, and one for the cut-off file, make four batches.
+    assert delivered.rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("place, is_read", [(".", True), ("b/c", True), ("b [1]", True), ("_b", False), (".b", False)])
+def test_a_feed_in_subfolders_loses_no_file_and_gains_no_hidden_one(spark, tmp_path, place, is_read):
+    for subfolder, order in zip(["a", place], ORDERS):
+        (tmp_path / "orders.csv" / subfolder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "orders.csv" / subfolder / "file.csv").write_text(text_of([HEADER, order], "\n"))
+    orders = read_delivered(spark, str(tmp_path), "orders").rows
+    assert sorted(row.order_id for row in orders.collect()) == ([0, 1] if is_read else [0])
+
+
+@pytest.mark.parametrize("bytes_per_task", [1_000, 1_000_000])
+def test_files_read_the_same_in_subfolders_whatever_their_size(spark, tmp_path, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(csv_feeds, "TEXT_BYTES_PER_TASK", bytes_per_task)
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    texts = [body for bodies in UNTIDY_FEEDS.values() for body in bodies]
+    texts += ["", mark, "\n", f"\n{HEADER}\n1", f"{mark}{HEADER}\r\n1,2\r3\r\r\n4,5\r", f"{mark}{mark}{HEADER}\n1"]
+    contents = {f"{number}.csv": text.encode() for number, text in enumerate(texts)}
+    contents["latin.txt"] = f"{HEADER}\n1,5,3,2024-01-01,café\n2,5".encode("latin-1")
+    contents["packed.csv.gz"] = gzip.compress(text_of([HEADER, "900,5"]).encode())
+    for number, (name, content) in enumerate(contents.items()):
+        for folder in (tmp_path / "flat" / "orders.csv", tmp_path / "nested" / "orders.csv" / str(number)):
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(content)
+    flat, nested = (read_delivered(spark, str(tmp_path / layout), "orders") for layout in ("flat", "nested"))
+    assert_same_rows(nested.rows.collect(), flat.rows.collect())
+    assert_same_rows(*([(Path(file).name, *rest) for file, *rest in feed.files.collect()] for feed in (nested, flat)))

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it. None if only Hadoop's clients can reach it."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def parts_of(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders, if a folder has all its data in plainly named ones. Empty for any other path."""
+    file_system, location = _locate(spark, folder)
+    parts = []
+    for entry in file_system.listStatus(location) if file_system.isDirectory(location) else []:
+        name = entry.getPath().getName()
+        if entry.isDirectory() and re.fullmatch(r"(?!_)\w[\w=-]*", name):
+            parts.append(name)
+        elif entry.isDirectory() or (entry.getLen() and not name.startswith((".", "_SUCCESS"))):
+            return []
+    return sorted(parts)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
