@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, received_date
 from tillbook.ingest.uploads import accepted_lines, parse_uploads
+from tillbook.operators.bitmaps import bit_of, word_of
 from tillbook.operators.joins import union_all
 from tillbook.session import at_once
+from tillbook.sizing import in_bounded_tasks
 from tillbook.sources.tables import FEED_TABLES, SCHEMAS, feed_schema, read_table
 from tillbook.sources.workspace import materialize, scratch_folder
 
@@ -14,17 +16,20 @@ from tillbook.sources.workspace import materialize, scratch_folder
 def first_deliveries(uploads: DataFrame, feed: str, stored: DataFrame) -> DataFrame:
     """Each id of a feed as it was first delivered, with its number of ``copies`` and whether it ``is_new``.
 
-    The stored table is far larger than the uploads, so only their range of ids is read from it.
+    The stored table is far larger than the uploads, so only their range of ids is read from it, into a bitmap.
     """
     key, *content = feed_schema(feed).names
     accepted = accepted_lines(parse_uploads(uploads, feed))
     first = F.min(F.struct("received_at", "file_id", "line_no", *content)).alias("first")
     delivered = materialize(accepted.groupBy(key).agg(first, F.count("*").alias("copies")))
     in_range = F.col(key).between(*delivered.agg(F.min(key), F.max(key)).first())
-    known = stored.where(in_range).groupBy(key).count()
-    return delivered.join(known, key, "left").select(key, "first.*", "copies", F.col("count").isNull().alias("is_new"))
+    known = stored.where(in_range).groupBy(word_of(key)).agg(F.bit_or(bit_of(key)).alias("bits"))
+    is_new = F.coalesce(F.col("bits").bitwiseAND(bit_of(key)) == 0, F.lit(True))
+    looked_up = delivered.select("*", word_of(key)).join(known, "word", "left")
+    return looked_up.select(key, "first.*", "copies", is_new.alias("is_new"))
 
 
+@in_bounded_tasks("feed_files")
 def absorb_uploaded_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the uploaded orders and lines into rows for the raw tables, and account for every accepted line.
 

@@ -28,14 +28,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a table in the shared space, and read them from there.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, into a table in the shared space, and read them from there, by default in their own session.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the true
     size of the rows, so that it broadcasts them only if they are small, and it lets a later join
     split a hot key, which Spark does only when both sides come straight from a shuffle.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = _new_folder(spark, "step")
     rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
