@@ -66,6 +66,7 @@ def monthly_kpis_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return _category_kpis(Sales.read(spark, data_dir))
 
 
+@in_bounded_tasks()
 def monthly_kpis_by_official_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly category figures after mending the catalogue's spellings, which would split a category in several.
 
