@@ -20,12 +20,14 @@ from tillbook.operators.ranking import greatest_first, top_ranked
 from tillbook.operators.sales import Sales
 from tillbook.plans.corrections import winning_corrections
 from tillbook.reports.outliers import HISTORY_DAYS, judge_days
+from tillbook.sizing import in_bounded_tasks
 from tillbook.sources.tables import LINE_CONTENT, read_table
 from tillbook.sources.workspace import materialize
 
 VERSIONS = ("old", "new")
 
 
+@in_bounded_tasks("item_corrections")
 def top_products_restatement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The entries of the daily top ten that enter, leave or change once the corrections are applied."""
     sales, keys = Sales.read(spark, data_dir), ["order_date", "product_id"]
@@ -46,6 +48,7 @@ def monthly_kpis_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.in_catalogue(changes).withColumn("mes", month_label("mes"))
 
 
+@in_bounded_tasks("item_corrections")
 def outliers_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store days whose takings or flag change once the corrections are applied.
 
