@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.shop import Shop
@@ -10,6 +11,8 @@ from tests.test_hot_keys import most_rows_in_a_task, write_table
 from tillbook import sizing
 from tillbook.catalog import JOBS, equivalent_sql
 from tillbook.ingest.absorbing import first_deliveries
+from tillbook.operators import baskets
+from tillbook.operators.sales import Sales
 from tillbook.sources.tables import feed_header, read_table
 
 N_LINES = 24_000
@@ -17,6 +20,7 @@ WIDTH = "spark.sql.shuffle.partitions"
 
 SIZED_JOBS = [
     "absorb_uploaded_sales",
+    "basket_pair_rules",
     "monthly_kpis_by_category",
     "monthly_kpis_by_official_category",
     "top_products_restatement",
@@ -76,3 +80,12 @@ def test_an_id_is_new_although_its_neighbours_are_stored(spark, shop):
     data = shop.save()
     found = first_deliveries(read_table(spark, data, "feed_files"), "orders", read_table(spark, data, "shop_orders"))
     assert_same_rows(found.select("order_id", "is_new").collect(), is_new.items())
+
+
+def test_baskets_are_dealt_out_by_their_number_of_pairs(spark, monkeypatch, shop):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 2_000)
+    for _ in range(2_000):
+        shop.basket(range(10))
+    gathered = baskets.Baskets.of(Sales.read(spark, shop.save()), min_baskets=5)
+    assert max(n for _, n in gathered._ordinary_pairs().groupBy(F.spark_partition_id()).count().collect()) < 4_000
+    assert [pair.n_baskets for pair in gathered.frequent_pairs().collect()] == [2_000] * 45

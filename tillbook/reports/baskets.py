@@ -12,9 +12,11 @@ from tillbook.operators.baskets import Baskets
 from tillbook.operators.graph import both_directions, connected_components, page_rank
 from tillbook.operators.joins import with_group_summary
 from tillbook.operators.sales import Sales
+from tillbook.sizing import in_bounded_tasks
 from tillbook.sources.workspace import materialize
 
 
+@in_bounded_tasks()
 def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least five baskets, with support, confidence and lift, for cross-selling."""
     baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
@@ -30,6 +32,7 @@ def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5)
     )
 
 
+@in_bounded_tasks()
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:
     """Every set of two or more products that at least twenty baskets hold whole, as candidates for bundles."""
     baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
@@ -61,6 +64,7 @@ def product_affinity_groups(
     return groups.select(F.col("node").alias("product_id"), "group_id", "group_size", "n_links")
 
 
+@in_bounded_tasks()
 def product_copurchase_rank(spark: SparkSession, data_dir: str, min_baskets: int = 2, steps: int = 20) -> DataFrame:
     """The products that anchor baskets: PageRank on the network whose weights are the shared baskets."""
     baskets = Baskets.of(Sales.read(spark, data_dir), min_baskets)
