@@ -12,6 +12,7 @@ from tillbook.functions.money import MONEY, money_sum, or_zero, ratio
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ranking import descending_ranks, greatest_first, top_ranked, with_running_totals
 from tillbook.operators.sales import Sales
+from tillbook.sizing import in_bounded_tasks
 from tillbook.sources.workspace import materialize
 
 
@@ -128,6 +129,7 @@ def product_abc_classes(
     )
 
 
+@in_bounded_tasks()
 def top_product_streaks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each unbroken run of calendar days that a product spent in the daily top ten."""
     sales = Sales.read(spark, data_dir).priced().having("order_date")
