@@ -44,6 +44,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 20)
     )
 
 
+@in_bounded_tasks()
 def product_affinity_groups(
     spark: SparkSession, data_dir: str, min_baskets: int = 3, min_overlap: Decimal = Decimal("0.02")
 ) -> DataFrame:
