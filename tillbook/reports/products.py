@@ -45,6 +45,7 @@ def with_float_total(rows: DataFrame) -> DataFrame:
     return rows.withColumn("importe_total", F.col("importe_total").cast("double"))
 
 
+@in_bounded_tasks()
 def top_products_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each day's ten products with the most revenue. Ties share a rank, so a day can have more rows.
 
@@ -60,12 +61,14 @@ def top_products_daily_exact10(spark: SparkSession, data_dir: str, k: int = 10)
     return with_float_total(best_sellers(product_days(sales.with_orders()), sales.products, k, keep_ties=False))
 
 
+@in_bounded_tasks()
 def daily_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue of every product on every day it sold: the table that replenishment plans from."""
     sales = Sales.read(spark, data_dir)
     return with_float_total(with_names(product_days(sales.with_orders()), sales.products))
 
 
+@in_bounded_tasks()
 def daily_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's daily revenue rank, to follow those that are outside the top ten."""
     sales = Sales.read(spark, data_dir)
