@@ -55,6 +55,7 @@ def top_products_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return with_float_total(best_sellers(product_days(sales.with_orders()), sales.products, k))
 
 
+@in_bounded_tasks()
 def top_products_daily_exact10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The daily best sellers for a list with room for ten: a tie goes to the smaller product id."""
     sales = Sales.read(spark, data_dir)
