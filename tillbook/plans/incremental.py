@@ -12,6 +12,7 @@ from tillbook.business import LATEST_MONTH_START
 from tillbook.functions.dates import moment, month_start, received_before, received_date
 from tillbook.operators.sales import Sales
 from tillbook.reports.kpis import product_month_kpis
+from tillbook.sizing import in_bounded_tasks
 from tillbook.sources import files
 from tillbook.sources.partitioned import PartitionedTable, distinct_values
 from tillbook.sources.tables import COUNT, FLAG, FLOAT, ID, MOMENT, TEXT, schema_of
@@ -120,6 +121,7 @@ def _new_lines(sales: Sales, since: datetime) -> DataFrame:
     return late.around(late.items).with_orders().union(waiting.around(waiting.orders).with_orders())
 
 
+@in_bounded_tasks()
 def monthly_kpis_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, first_cut_off: datetime = LATEST_MONTH_START
 ) -> DataFrame:

@@ -51,6 +51,7 @@ def category_months(sales: Sales, **counted: str) -> DataFrame:
     return count_ids(bitmaps, keys, list(counted), list(LINE_MEASURES)).withColumn("mes", month_label("mes"))
 
 
+@in_bounded_tasks()
 def monthly_kpis_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique customers, line count, mean line amount and revenue of every product in every month."""
     sales = Sales.read(spark, data_dir)
