@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.shop import day
 from tillbook import plans
+from tillbook.business import LATEST_MONTH_START
 from tillbook.catalog import equivalent_sql
+from tillbook.operators.sales import Sales
+from tillbook.plans.analytics import join_once
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +55,24 @@ def test_the_main_run_shuffles_prices_and_not_amounts_through_its_joins(spark, o
     (join,) = [plan for plan in ran if "order_items.csv" in plan and "Join" in plan]
     shuffled = " ".join(re.findall(r"Exchange\nInput.*", join))
     assert "unit_price#" in shuffled and "amount#" not in shuffled
+
+
+def test_both_releases_of_the_recovery_drill_come_from_one_join(spark, odd_shop):
+    odd_shop.line(order=1, price=7, at=LATEST_MONTH_START, copies=2)
+    odd_shop.line(odd_shop.order(day(2), at=LATEST_MONTH_START))
+    data = odd_shop.save()
+    result, ran = with_plans(spark, lambda: plans.publish_results_after_stop(spark, data))
+    assert_matches_sql(result, equivalent_sql("publish_results_after_stop"), data)
+    assert [sum(f"{table}.parquet" in plan for plan in ran) for table in ("order_items", "shop_orders")] == [1, 1]
+
+
+def test_a_line_received_at_the_cut_off_is_only_in_the_second_release(spark, shop):
+    shop.product(1)
+    shop.line(shop.order(), price=7, at=LATEST_MONTH_START, copies=2)
+    seen = plans.publish_results_after_stop(spark, shop.save()).drop("result_table")
+    assert_same_rows(seen.collect(), [("stopped", 0, 0.0), ("restarted", 1, 14.0)] * 3)
+
+
+def test_a_filter_on_orders_is_refused_once_the_lines_are_joined(spark, shop):
+    with pytest.raises(TypeError, match="before the lines are joined"):
+        join_once(Sales.read(spark, shop.save()), filter_columns=[]).having("store_id")

@@ -12,7 +12,7 @@ from tillbook.functions.dates import received_before
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.operators.sales import Sales
-from tillbook.plans.analytics import TOP_PRODUCTS, build_results, read_results
+from tillbook.plans.analytics import TOP_PRODUCTS, build_results, join_once, read_results
 from tillbook.plans.audit import compare_results, summarise_results
 from tillbook.sources import files
 from tillbook.sources.targets import FolderTarget, TargetError
@@ -69,10 +69,11 @@ def publish_results_after_stop(
     """A recovery drill: what readers see while a release is stopped halfway, and after it has been restarted.
 
     The first release holds the lines received before the cut-off. The second holds all; it is stopped
-    after its first table, which the restart does not write again.
+    after its first table, which the restart does not write again. The tables are joined once for both.
     """
     releases = Releases(spark, output or scratch_folder(spark, "releases"))
     sales = Sales.read(spark, data_dir)
+    sales = join_once(sales, filter_columns=["received_at"])
 
     def seen(moment: str) -> DataFrame:
         summary = summarise_results(read_results(spark, releases.current()))
