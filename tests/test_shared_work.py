@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.shop import day
+from tests.shop import day, write_rows
 from tillbook import plans
 from tillbook.business import LATEST_MONTH_START
 from tillbook.catalog import equivalent_sql
 from tillbook.operators.sales import Sales
 from tillbook.plans.analytics import join_once
+from tillbook.streaming.live_reports import LiveTopProducts
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +77,26 @@ def test_a_line_received_at_the_cut_off_is_only_in_the_second_release(spark, sho
 def test_a_filter_on_orders_is_refused_once_the_lines_are_joined(spark, shop):
     with pytest.raises(TypeError, match="before the lines are joined"):
         join_once(Sales.read(spark, shop.save()), filter_columns=[]).having("store_id")
+
+
+def test_one_join_gives_the_live_ranking_its_sale_lines_and_those_that_wait(spark, odd_shop, output):
+    data = odd_shop.save()
+    job = LiveTopProducts(spark, data, output)
+    result, ran = with_plans(spark, lambda: job.backfill(data, n_deliveries=1))
+    assert_matches_sql(result, equivalent_sql("stream_top_products"), data)
+    early = [line for line in odd_shop.rows["order_items"] if line[1:3] in [(99, 1), (2, 99), (99, 99)]]
+    assert_same_rows(job.waiting[0].read().collect(), early)
+
+    (join,) = [plan for plan in ran if "shop_orders.parquet" in plan]
+    assert not re.search(r"status#\d+ ASC", join)
+
+
+def test_a_batch_without_sale_lines_does_not_count_those_of_the_batch_before(spark, shop, tmp_path, output):
+    shop.sale(5)
+    shop.line(order=None)
+    shop.line(order=99)
+    for number, line in enumerate(shop.rows["order_items"]):
+        write_rows(tmp_path / "order_items" / str(number) / "rows.parquet", "order_items", [line])
+        job = LiveTopProducts(spark, shop.save(), output)
+        job.start(str(tmp_path)).awaitTermination()
+        assert [row.importe_total for row in job.read().collect()] == [5]

stream_top_products: join each batch to its orders once

Symptom: Every batch was joined to the orders to find the lines that have to wait, and then read and joined again for the totals.
Evidence: At 0.09 GB the second join read 3.6 million orders again and shuffled 118 MB of lines and orders. It also held the largest task, 117 MB.
Fix: The first join brings the order date along and stores the waiting lines and the narrow sale lines apart, in one write. The totals come from the stored lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1290 -> 750 s, shuffle 4.81 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5911 -> 4070 s, shuffle 49.19 -> 38.84 GB, spill 0.42 -> 1.18 GB, read 34.49 -> 24.84 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 973 -> 941 MB; with hot keys, at 1 GB of input CPU 970 -> 772 s, shuffle 4.29 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,6 +9,7 @@ gives the same result when it is made twice.
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.functions.money import line_amount
 from tillbook.operators.copies import Link
-from tillbook.operators.sales import Sales
-from tillbook.session import at_once
+from tillbook.operators.sales import JoinedSales, Sales
+from tillbook.session import at_once, sql_setting
 from tillbook.sources import files
 from tillbook.sources.deliveries import delivery_number
 from tillbook.sources.partitioned import PartitionedTable
@@ -30,6 +32,9 @@ from tillbook.streaming.log import BatchLog
 # By default Spark silently skips a file that is a week older than the newest, as one that was held up would be.
 MAX_FILE_AGE = "36500d"
 
+# The status of a line that has found its order and product, and of one that has to wait for them.
+SOLD, EARLY = "sold", "early"
+
 
 class StreamingJob(ABC):
     """A job that follows ``<landing>/<table>/<delivery>/*.parquet`` and keeps tables in its own folder.
@@ -156,21 +161,42 @@ class SalesStreamingJob(StreamingJob):
         reminders = self.spark.readStream.schema(self.reminders.schema).parquet(self.reminders.path)
         return super().prepare(*streams).union(reminders)
 
-    def sales_of(self, batch: DataFrame, batch_id: int) -> Sales:
+    def sales_of(self, batch: DataFrame, batch_id: int, order_columns: Sequence[str] = ()) -> Sales:
         """The batch's lines and those that were waiting, with the products and the orders to try them against.
 
         The lines that are still no sale lines are stored for the next batch, so the caller must count none of them.
+        Finding them joins every line to its order and product. A caller that names the ``order_columns`` it needs gets
+        the sale lines from that same join, with these columns and their product, quantity, price and amount.
         """
         before, after = self.waiting[(batch_id - 1) % 2], self.waiting[batch_id % 2]
         lines = batch.union(before.read())
         if searches_all := batch_id >= self._next_search:
             self._next_search = batch_id + self.batches_per_search
         sales = replace(self._sales(lines).around(lines if searches_all else batch), items=lines)
-        keys = {"order_id": sales.orders, "product_id": sales.products}
-        links = [Link(table.select(key, F.col(key).alias(f"found_{key}")), key, "left") for key, table in keys.items()]
-        is_early = F.col("found_order_id").isNull() | F.col("found_product_id").isNull()
-        after.replace(sales.joined(*links).dropna(subset=list(keys)).where(is_early))
-        return sales
+        orders = sales.orders.select("order_id", *order_columns, F.lit(True).alias("has_order"))
+        products = sales.products.select("product_id", F.lit(True).alias("has_product"))
+        tried = (
+            sales.joined(Link(orders, "order_id", "left"), Link(products, "product_id", "left"))
+            .dropna(subset=["order_id", "product_id"])
+            .withColumn("status", F.when(F.col("has_order") & F.col("has_product"), SOLD).otherwise(EARLY))
+        )
+        if not order_columns:
+            after.replace(tried.where(F.col("status") == EARLY))
+            return sales
+        early, sold = self._store_apart(tried, [*order_columns, "product_id", "quantity", "unit_price"])
+        after.replace(early)
+        return JoinedSales(sold.withColumn("amount", line_amount()), sales.orders, sales.products)
+
+    def _store_apart(self, tried: DataFrame, needed: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The early lines in full and the ``needed`` columns of the sale lines, from one write to ``last_batch``."""
+        is_early = F.col("status") == EARLY
+        others = [name for name in SCHEMAS["order_items"].names if name not in needed]
+        rows = tried.select(*needed, *[F.when(is_early, F.col(name)).alias(name) for name in others], "status")
+        table = self._table("last_batch", rows.schema, "status", rebalanced=False)
+        # A task sorts its rows by status unless it may keep more files open than there are statuses.
+        with sql_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            table.replace(rows)
+        return table.read([EARLY]), table.read([SOLD]).select(needed)
 
     def _sales(self, lines: DataFrame) -> Sales:
         tables = (read_table(lines.sparkSession, self.data_dir, name) for name in ("shop_orders", "shop_products"))

@@ -32,7 +32,7 @@ class LiveTopProducts(SalesStreamingJob):
         self.ranking = self._table("top_products", ranking, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sales = self.sales_of(batch, batch_id)
+        sales = self.sales_of(batch, batch_id, order_columns=["order_date"])
         sold = product_days(sales.with_orders()).withColumnsRenamed({"unidades": "quantity", "importe_total": "amount"})
         self.sold.add(sales.in_catalogue(sold).withColumn("month", month_label()), batch_id)
 
