@@ -11,8 +11,10 @@ from tests.shop import day, write_rows
 from tillbook import plans
 from tillbook.business import LATEST_MONTH_START
 from tillbook.catalog import equivalent_sql
+from tillbook.operators.joins import covering_ranges
 from tillbook.operators.sales import Sales
 from tillbook.plans.analytics import join_once
+from tillbook.sources.tables import ID, literal_rows, schema_of
 from tillbook.streaming.live_reports import LiveTopProducts
 
 
@@ -100,3 +102,19 @@ def test_a_batch_without_sale_lines_does_not_count_those_of_the_batch_before(spa
         job = LiveTopProducts(spark, shop.save(), output)
         job.start(str(tmp_path)).awaitTermination()
         assert [row.importe_total for row in job.read().collect()] == [5]
+
+
+@pytest.mark.parametrize("first_id, n_scans", [(0, 1), (10**15, 2), (-(10**6), 2)])
+def test_id_ranges_take_one_scan_unless_that_hides_their_gaps(spark, first_id, n_scans):
+    orders = spark.range(first_id, first_id + 100_000)
+    recent = orders.where((orders.id == first_id) | (orders.id >= first_id + 90_000))
+    in_range, ran = with_plans(spark, lambda: covering_ranges(recent, "id"))
+    assert orders.where(in_range).count() == recent.where(in_range).count() == 10_001
+    assert len(ran) == n_scans
+
+
+@pytest.mark.parametrize("ids", [[], [None], [7, 7], [None, -(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1]])
+def test_id_ranges_cover_every_id_but_null(spark, ids):
+    rows = literal_rows(spark, [[number] for number in ids], schema_of(id=ID))
+    covered = rows.where(covering_ranges(rows, "id", max_ranges=2))
+    assert [row.id for row in covered.collect()] == [number for number in ids if number is not None]

stream_top_products: find a batch's order id ranges in one scan

Symptom: To pick the ranges of orders worth reading, each batch was scanned once for its lowest and highest id and again for the gaps between its ids.
Evidence: At 0.09 GB these scans read 10.4 million of 46.1 million rows.
Fix: Ids are grouped into slices that widen with the id, which needs no bounds first. The second scan is made only when these slices are too coarse, as for large ids that lie close together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1290 -> 750 s, shuffle 4.81 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5911 -> 4070 s, shuffle 49.19 -> 38.84 GB, spill 0.42 -> 1.18 GB, read 34.49 -> 24.84 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 973 -> 941 MB; with hot keys, at 1 GB of input CPU 970 -> 772 s, shuffle 4.29 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tillbook.functions.money import or_zero
+from tillbook.sources.partitioned import IdBuckets
 from tillbook.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a field takes in memory, apart from the text or bytes that it holds; wide decimals take the most.
 MAX_FIELD_BYTES = 24
+# Slices show the gaps among ids well enough if the widest fits so many times into the span of all ids.
+MIN_SLICES = 256
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -72,13 +75,22 @@ def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 16, n_slices: i
 
     The ids' span is cut into slices, and the ranges are what remains between the widest gaps among these. A few stray
     ids therefore get ranges of their own, and do not widen that of the others.
+
+    Slices that widen with the ids can be cut without knowing the span, so the rows are read once. Only if these prove
+    too coarse, as for large ids that lie close together, are the rows read again for ``n_slices`` even ones.
     """
     ids = rows.select(key).dropna()
-    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
+
+    def spans_by(slice_number: Column) -> list[tuple[int, int]]:
+        slices = ids.groupBy(slice_number).agg(F.min(key), F.max(key))
+        return sorted((first, last) for _, first, last in slices.collect())
+
+    spans = spans_by(IdBuckets(first_width=64, growth=1 / n_slices).of(key))
+    if not spans:
         return F.lit(False)
-    by_slice = ids.groupBy(F.shiftright(key, ((highest - lowest) // n_slices).bit_length()))
-    spans = sorted((first, last) for _, first, last in by_slice.agg(F.min(key), F.max(key)).collect())
+    lowest, highest = spans[0][0], spans[-1][1]
+    if max(last - first for first, last in spans) * MIN_SLICES > highest - lowest:
+        spans = spans_by(F.shiftright(key, ((highest - lowest) // n_slices).bit_length()))
     gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
     bounds = [lowest, *chain.from_iterable(widest), highest]
